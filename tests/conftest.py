@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 from tests.support import write_table
+from userlake.generation.word_lists import WordLists
 from userlake.operators.skew import HOT_KEY_ROWS_SETTING
 from userlake.schemas import TABLES
 from userlake.sources.lake import Lake
@@ -52,6 +53,20 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def any_dir(request):
+    """The sample tables, and then the awkward ones on the routes of large inputs."""
+    if request.param == "sample":
+        return request.getfixturevalue("data_dir")
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue("awkward_dir")
+
+
+@pytest.fixture(scope="session")
+def words(spark, awkward_dir):
+    return WordLists.load(spark, awkward_dir)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
@@ -60,15 +75,18 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def set_conf(spark):
     """Changes session settings until the end of the test."""
-    changed = []
+    originals = {}
 
     def change(key, value):
-        changed.append(key)
+        originals.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in originals.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

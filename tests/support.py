@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from userlake.schemas import TABLES
@@ -91,3 +92,35 @@ def assert_same_rows(actual, expected):
     for found, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
     assert len(actual_rows) == len(expected_rows)
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def failing(rows, column):
+    """The same rows, but any job that reads ``column`` fails."""
+    is_any_row = F.spark_partition_id() >= 0
+    return rows.withColumn(column, F.when(is_any_row, F.raise_error("planned failure")).otherwise(F.col(column)))
+
+
+def stop_once(monkeypatch, owner, name, after=False):
+    """Make the next call of a function raise ``InterruptedError``, before or after it has done its work."""
+    original = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        monkeypatch.setattr(owner, name, original)
+        if after:
+            original(*args, **kwargs)
+        raise InterruptedError("planned stop")
+
+    monkeypatch.setattr(owner, name, stop)
+
+
+def edit_distance(left, right):
+    row = list(range(len(right) + 1))
+    for i, a in enumerate(left, 1):
+        diagonal, row[0] = row[0], i
+        for j, b in enumerate(right, 1):
+            diagonal, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, diagonal + (a != b))
+    return row[-1]

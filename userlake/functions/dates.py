@@ -25,11 +25,13 @@ def parse_timestamp(text: Column, strict: bool = False) -> Column:
     def shaped(pattern: str) -> Column:
         return trimmed.rlike(rf"^{pattern}\z")
 
+    # Naming the zone makes the cast several times dearer, so it is left out where the session is in UTC anyway.
+    utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), "").otherwise("Z")
     complete = (
-        F.when(shaped(_TO_SECOND), F.concat(trimmed, F.lit("Z")))
-        .when(shaped(ISO_DATE), F.concat(trimmed, F.lit("T00:00:00Z")))
+        F.when(shaped(_TO_SECOND), F.concat(trimmed, utc))
+        .when(shaped(ISO_DATE), F.concat(trimmed, F.lit("T00:00:00"), utc))
         .when(shaped(_TO_SECOND + _ZONE), trimmed)
-        .when(shaped(_TO_MINUTE), F.concat(trimmed, F.lit(":00Z")))
+        .when(shaped(_TO_MINUTE), F.concat(trimmed, F.lit(":00"), utc))
         .when(shaped(_TO_MINUTE + _ZONE), F.overlay(trimmed, F.lit(":00"), _TO_MINUTE_LENGTH + 1, 0))
     )
     instant = complete.try_cast("timestamp")

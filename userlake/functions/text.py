@@ -58,7 +58,8 @@ def fold(text: Column) -> Column:
     """Lower case without accents, whether these were composed or written as separate marks."""
     letters = _base_letters()
     unmarked = F.regexp_replace(F.lower(text), r"\p{M}", "")
-    return F.translate(unmarked, "".join(letters), "".join(letters.values()))
+    plain = F.translate(unmarked, "".join(letters), "".join(letters.values()))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(plain)
 
 
 def city_name_key(city: Column) -> Column:

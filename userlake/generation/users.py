@@ -43,7 +43,8 @@ def invent_daily_users(batches: DataFrame, words: WordLists, seed: int = SEED) -
 
 def invent_api_users(requests: DataFrame, words: WordLists, seed: int = SEED) -> DataFrame:
     """The records granted to validated ``requests``; ``id`` counts from 1 within each request."""
-    blanks = repeat_rows(requests.select("request_id", "requested_at", "n_granted"), "n_granted", "id", ["request_id"])
+    orders = requests.select("request_id", "requested_at", "n_granted")
+    blanks = repeat_rows(orders, "n_granted", "id", ["request_id"], split=False)
     draws = Draws(seed, "request_id", "id")
     people = _with_name_and_email(blanks, words, draws)
     signed_up = F.unix_seconds("requested_at") - draws.index("signup", SIGNUP_SPAN_DAYS * SECONDS_PER_DAY)

@@ -1,27 +1,29 @@
 """The lists of names, mail domains and cities from which users are drawn."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userlake.functions.draws import Draws
 from userlake.functions.text import fold
 from userlake.operators.ordered import scan, sum_before
-from userlake.session import materialize
+from userlake.operators.skew import NO_HOT_KEYS
 from userlake.sources.tables import read_table
 
-# A list is broadcast up to this size. A larger one is joined by shuffle, on keys that are uniform by design.
-_BROADCAST_BYTES = 16 * 1024 * 1024
+# The lists are broadcast up to this size. Beyond it they are joined by shuffle, on keys that are drawn uniformly.
+BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_ENTRY = 64
 
 
 class WordLists:
-    """Numbered lists, so that a random index picks an entry.
+    """All lists as one numbered table, so that a random number picks an entry and one broadcast serves all draws.
 
     ``vocabulary`` supplies one list per ``kind`` and a copy of each, ``<kind>_ascii``, in plain
     lower-case letters. ``cities`` supplies ``city_name`` and ``city_label`` (``Name/ST``).
     """
 
-    def __init__(self, vocabulary: DataFrame, cities: DataFrame):
+    def __init__(self, vocabulary: DataFrame, cities: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
         letters_only = F.coalesce(F.nullif(F.regexp_replace(fold(F.col("word")), "[^a-z]", ""), F.lit("")), F.lit("x"))
         words = F.create_map("kind", "word", F.concat("kind", F.lit("_ascii")), letters_only)
         label = F.concat_ws("/", "city_name", "state_code")
@@ -29,11 +31,17 @@ class WordLists:
         entries = vocabulary.select(F.col("word_id").alias("entry_id"), F.explode(words).alias("kind", "word")).union(
             cities.select("city_id", F.explode(places))
         )
-        self._entries = materialize(scan(entries, ["kind"], ["entry_id"], {"_index": sum_before(F.lit(1))}))
-        sizes = self._entries.groupBy("kind").agg(
-            F.count("*").alias("n_entries"), F.sum(F.octet_length("word") + _BYTES_PER_ENTRY).alias("n_bytes")
-        )
-        self._sizes = {size.kind: size for size in sizes.collect()}
+
+        n_bytes = F.sum(F.octet_length("word") + _BYTES_PER_ENTRY).alias("n_bytes")
+        lists = entries.groupBy("kind").agg(F.count("*").alias("size"), n_bytes).collect()
+        self._sizes = {row.kind: row.size for row in lists}
+        self._starts = dict(zip(self._sizes, itertools.accumulate(self._sizes.values(), initial=0)))
+        is_small = sum(row.n_bytes for row in lists) <= broadcast_bytes
+
+        start = F.map_from_arrays(F.lit(list(self._starts)), F.lit(list(self._starts.values())))[F.col("kind")]
+        placed = scan(entries, ["kind"], ["entry_id"], {"place": sum_before(F.lit(1))}, NO_HOT_KEYS if is_small else None)
+        numbered = placed.select((start + F.col("place")).alias("_entry"), "word")
+        self._entries = F.broadcast(numbered) if is_small else numbered
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "WordLists":
@@ -45,9 +53,6 @@ class WordLists:
         for column, kind in kinds.items():
             if kind not in self._sizes:
                 raise ValueError(f"there is no {kind} to draw from")
-            size = self._sizes[kind]
-            entries = self._entries.where(F.col("kind") == kind).select("_index", F.col("word").alias(column))
-            if size.n_bytes <= _BROADCAST_BYTES:
-                entries = F.broadcast(entries)
-            rows = rows.withColumn("_index", draws.index(column, size.n_entries)).join(entries, "_index", "left")
-        return rows.drop("_index")
+            drawn = rows.withColumn("_entry", draws.index(column, self._sizes[kind]).cast("long") + self._starts[kind])
+            rows = drawn.join(self._entries.withColumnRenamed("word", column), "_entry", "left")
+        return rows.drop("_entry")

@@ -19,11 +19,12 @@ from userlake.session import materialize
 # Days are numbered from 0 at the start of the forecast and are grouped into periods of four weeks:
 # period 0 is forecast, and periods -1 back to -_HISTORY_PERIODS are what it is learned from.
 _WEEK = 7
-_PERIOD = 4 * _WEEK
+_WEEKS_PER_PERIOD = 4
+_PERIOD = _WEEKS_PER_PERIOD * _WEEK
 _HISTORY_PERIODS = 3
 
-# A state's own rhythm is believed only beyond this chi-squared value, which chance exceeds once in 1,000 times.
-_OWN_RHYTHM_EVIDENCE = 22.5
+# A rhythm is believed to differ only beyond this chi-squared value, which chance exceeds once in 1,000 times.
+_OTHER_RHYTHM_EVIDENCE = 22.5
 
 
 def forecast_signups(records: DataFrame, start: date) -> DataFrame:
@@ -32,12 +33,13 @@ def forecast_signups(records: DataFrame, start: date) -> DataFrame:
     Each user counts once, by their latest record. Sign-ups from ``start`` on never reach the model.
     """
     days = materialize(_daily_counts(records, start))
-    rhythm, growth = _pooled_pattern(days.where(F.col("period") < 0))
+    weeks = _weekly_table(days)
+    rhythm, growth = _rhythm(weeks), _growth(weeks)
 
     state = Window.partitionBy("estado")
     pooled = F.avg("own").over(state) * F.lit(rhythm)[F.col("weekday")]
-    misfit = F.try_divide((F.col("own") - F.col("pooled")) ** 2 * (_PERIOD // _WEEK), "pooled")
-    trust = F.greatest(1 - F.try_divide(F.lit(_OWN_RHYTHM_EVIDENCE), F.sum(misfit).over(state)), F.lit(0.0))
+    misfit = F.try_divide((F.col("own") - F.col("pooled")) ** 2 * _WEEKS_PER_PERIOD, "pooled")
+    trust = F.greatest(1 - F.try_divide(F.lit(_OTHER_RHYTHM_EVIDENCE), F.sum(misfit).over(state)), F.lit(0.0))
     usual = (
         days.where(F.col("period") == -1)
         .groupBy("estado", "weekday")
@@ -88,24 +90,42 @@ def _daily_counts(records: DataFrame, start: date) -> DataFrame:
     return days.withColumn("n_usual", F.when(is_peak, typical).otherwise(F.col("n")))
 
 
-def _pooled_pattern(history: DataFrame) -> tuple[list[float], float]:
-    """Over all states: each weekday's factor, and the growth per period as a share of the last period."""
-    counts = np.zeros((_HISTORY_PERIODS, _WEEK))
-    for period, weekday, n in history.groupBy("period", "weekday").agg(F.sum("n_usual")).collect():
-        counts[period, weekday] = n
-    if not counts[-1].any():
-        return [1.0] * _WEEK, 0.0
-
-    by_weekday = counts.sum(axis=0)
-    deviations = by_weekday / by_weekday.mean() - 1
-    rhythm = 1 + deviations * _beyond_chance(by_weekday.mean() * (deviations**2).sum(), 2 * (_WEEK - 1))
-
-    # Only growth that every step between periods shows is carried on; a single jump is a new level.
-    by_period = counts.sum(axis=1)
-    steps = np.diff(by_period)
-    steady = float(np.median([steps.min(), 0.0, steps.max()]))
-    growth = steady / by_period[-1] * _beyond_chance(steady**2 / by_period[-1], 2)
-    return rhythm.tolist(), float(growth)
+def _weekly_table(days: DataFrame) -> np.ndarray:
+    """The usual sign-ups of all states together: a row per week of history and a column per weekday."""
+    totals = np.zeros(_HISTORY_PERIODS * _PERIOD)
+    for day, n in days.where(F.col("day") < 0).groupBy("day").agg(F.sum("n_usual")).collect():
+        totals[day] = n
+    return totals.reshape(-1, _WEEK)
+
+
+def _rhythm(weeks: np.ndarray) -> list[float]:
+    """Each weekday's factor, from the whole history unless the last period departs from it."""
+
+    def chi_squared(observed: np.ndarray, pattern: np.ndarray) -> float:
+        expected = pattern * observed.sum() / pattern.sum()
+        return float(((observed - expected)[expected > 0] ** 2 / expected[expected > 0]).sum())
+
+    recent, overall = weeks[-_WEEKS_PER_PERIOD:].sum(axis=0), weeks.sum(axis=0)
+    if not recent.any():
+        return [1.0] * _WEEK
+    counts = recent if chi_squared(recent, overall) > _OTHER_RHYTHM_EVIDENCE else overall
+    belief = _beyond_chance(chi_squared(counts, np.ones(_WEEK)), 2 * (_WEEK - 1))
+    return (1 + belief * (counts / counts.mean() - 1)).tolist()
+
+
+def _growth(weeks: np.ndarray) -> float:
+    """The growth per period as a share of the last period.
+
+    Only as much is carried on as shows between all periods and also from a typical week to the
+    next. A single jump is a new level, not a trend.
+    """
+    by_week = weeks.sum(axis=1)
+    by_period = by_week.reshape(-1, _WEEKS_PER_PERIOD).sum(axis=1)
+    if not by_period[-1]:
+        return 0.0
+    steps = [*np.diff(by_period), np.median(np.diff(by_week)) * _WEEKS_PER_PERIOD**2]
+    steady = np.median([min(steps), 0.0, max(steps)])
+    return float(steady / by_period[-1] * _beyond_chance(steady**2 / by_period[-1], 2))
 
 
 def _beyond_chance(chi_squared: float, by_chance: float) -> float:

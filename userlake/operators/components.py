@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userlake.operators.skew import lookup
-from userlake.session import materialize
+from userlake.session import materialize, materialize_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simple_graph(edges)
     generations = []
     while not generations or not edges.isEmpty():
-        parents = _choose_parents(edges, seed=len(generations))
+        # A hash serves two passes: in the first a hub takes its best neighbour's name, in the second it wins them all.
+        parents = _choose_parents(edges, seed=len(generations) // 2)
         generations.append(parents)
         edges = _simple_graph(_replace_by_parent(_replace_by_parent(edges, "a", parents), "b", parents))
 
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simple_graph(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats, stored."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return materialize_table(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:

@@ -3,36 +3,35 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CHUNK_ROWS = 250
+_CHUNK_ROWS = 100
 _CHUNKS_PER_BLOCK = 10_000
 _ROWS_PER_TASK = 2_000_000
 
 
-def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks should produce ``n_rows`` rows. Spark would size them by their tiny input."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
-
-
-def repeat_rows(orders: DataFrame, times: str, number: str, cluster_by: Sequence[str]) -> DataFrame:
+def repeat_rows(orders: DataFrame, times: str, number: str, keys: Sequence[str], split: bool = True) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, counting from 1 in the new column ``number``.
 
-    Orders are cut into chunks before they are dealt out, so a bulk order is shared among tasks and
-    the repeated rows are never shuffled. Rows that are close in ``cluster_by`` end up together.
+    Spark would size the tasks by their tiny input. Here the orders are dealt out by the rows they
+    will become, so that those are never shuffled. With ``split``, orders are first cut into chunks
+    and dealt out in order of ``keys``, which shares a bulk order among tasks. Without it, for orders
+    of a bounded size, each stays whole and a later grouping by ``keys`` needs no shuffle.
     """
-    orders = orders.where(F.col(times) > 0)
+    orders = orders.where(F.col(times) > 0).withColumn(number, F.lit(1).cast("long"))
     total = orders.agg(F.sum(times)).first()[0] or 0
+    n_tasks = max(orders.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _ROWS_PER_TASK))
 
-    def split(rows: DataFrame, width: int, step: int) -> DataFrame:
+    def count_on(rows: DataFrame, width: int, step: int) -> DataFrame:
         last = F.least(F.col(number) + (width - 1), F.col(times))
         return rows.withColumn(number, F.explode(F.sequence(F.col(number), last, F.lit(step))))
 
+    if not split:
+        return count_on(orders.repartition(n_tasks, *keys), total, 1)
     block_rows = _CHUNK_ROWS * _CHUNKS_PER_BLOCK
-    blocks = split(orders.withColumn(number, F.lit(1).cast("long")), total, block_rows)
-    chunks = split(blocks, block_rows, _CHUNK_ROWS)
-    return split(chunks.repartitionByRange(tasks_for(orders.sparkSession, total), *cluster_by, number), _CHUNK_ROWS, 1)
+    chunks = count_on(count_on(orders, total, block_rows), block_rows, _CHUNK_ROWS)
+    return count_on(chunks.repartitionByRange(n_tasks, *keys, number), _CHUNK_ROWS, 1)
 
 
 def calendar_days(rows: DataFrame, day: str) -> DataFrame:

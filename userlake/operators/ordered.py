@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from userlake.operators.skew import HotKeys, find_hot_keys
 from userlake.session import materialize
 
-_SLICE = "_slice"
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -113,22 +111,24 @@ def _scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     # Spark chooses range bounds anew for each evaluation, so the slices are fixed by storing them.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.struct(F.spark_partition_id().alias("_no"), *keys))
-    )
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    # As a struct, a slice with a null key joins like any other.
+    slice_id = F.struct("_range", *keys).alias("_slice")
 
     # At most one row per shuffle partition and one more per hot key, however large the input is.
-    summaries = sliced.groupBy(_SLICE).agg(
+    summaries = ranges.groupBy("_range", *keys).agg(
         *(measure.summarise(measure.value, F.struct(*order)).alias(name) for name, measure in measures.items())
     )
-    across = Window.partitionBy(*(F.col(_SLICE)[key] for key in keys)).orderBy(F.col(_SLICE)["_no"])
+    across = Window.partitionBy(*keys).orderBy("_range")
     carry = F.struct(*(measure.over(F.col(name), across).alias(name) for name, measure in measures.items()))
-    carries = summaries.select(_SLICE, carry.alias("_carry"))
+    carries = summaries.select(slice_id, carry.alias("_carry"))
 
-    inside = Window.partitionBy(_SLICE).orderBy(*order)
+    inside = Window.partitionBy("_range", *keys).orderBy(*order)
     return (
-        sliced.withColumns({name: measure.over(measure.value, inside) for name, measure in measures.items()})
-        .join(F.broadcast(carries), _SLICE)
+        # Each range keeps a task of its own; hashing would put several into one.
+        ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+        .select("*", slice_id, *(measure.over(measure.value, inside).alias(name) for name, measure in measures.items()))
+        .join(F.broadcast(carries), "_slice")
         .withColumns({name: measure.merge(F.col(name), F.col("_carry")[name]) for name, measure in measures.items()})
-        .drop(_SLICE, "_carry")
+        .drop("_range", "_slice", "_carry")
     )

@@ -34,6 +34,9 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
+NO_HOT_KEYS = HotKeys((), ())
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys have at least ``spark.userlake.hotKeyRows`` rows, in one scan of the key columns."""
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

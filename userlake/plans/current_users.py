@@ -26,13 +26,9 @@ _CURRENT_USER = (
 )
 
 
-def keep_latest(table: KeyedTable, records: DataFrame) -> None:
-    """Merge raw or silver records so that each user's latest wins. Repeats and older records change nothing."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, "id", RECORD_ORDER)
-
-    table.merge(latest(records), lambda stored, new: latest(stored.unionByName(new)))
+def keep_latest(table: KeyedTable, users: DataFrame) -> None:
+    """Merge one record per user so that the later wins. Repeats and older records change nothing."""
+    table.merge(users, lambda stored, new: latest_per_key(stored.unionByName(new), "id", RECORD_ORDER))
 
 
 def current_users_table(lake: Lake) -> KeyedTable:

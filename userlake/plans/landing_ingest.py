@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from userlake.session import cached
+from userlake.session import cached, run_together
 from userlake.sources.lake import Lake
 from userlake.sources.user_csv import bad_lines, good_lines, parse_lines
 
@@ -17,8 +17,11 @@ def ingest_landed_files(files: DataFrame, lake: Lake) -> DataFrame:
     whole, so pass all files of a day together.
     """
     days = [row.run_date for row in files.select("run_date").distinct().collect()]
+
+    def replace_days(stage: str, rows: DataFrame) -> None:
+        lake.replace_partitions(stage, rows.hint("rebalance", "run_date"), ["run_date"], covering=days)
+
     with cached(parse_lines(files)) as lines:
-        users = good_lines(lines)
-        for stage, rows in {LANDED_USERS: users, REJECTED_LINES: bad_lines(lines)}.items():
-            lake.replace_partitions(stage, rows.hint("rebalance", "run_date"), ["run_date"], covering=days)
+        users, rejected = good_lines(lines), bad_lines(lines)
+        run_together(lake.spark, lambda: replace_days(LANDED_USERS, users), lambda: replace_days(REJECTED_LINES, rejected))
     return lake.read(LANDED_USERS, users.schema)

@@ -10,6 +10,7 @@ from userlake.operators.quantiles import percentile, rank_values, value_at
 from userlake.operators.records import RECORD_ORDER, current_users, distinct_records
 from userlake.operators.skew import find_hot_keys, lookup
 from userlake.reports.cities import with_city
+from userlake.session import materialize
 
 HISTOGRAM_BINS = 20
 STATE_PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -45,22 +46,21 @@ def salary_histogram(users: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFram
             cents(lowest).alias("exact_lo"),
             (cents(highest) - cents(lowest)).alias("exact_width"),
             F.round(lowest, 2).alias("lo"),
-            (F.round(highest, 2) / n_bins - F.round(lowest, 2) / n_bins).alias("step"),
+            F.round(highest, 2).alias("hi"),
         )
     ).scalar()
 
     # Decimals put a salary on an edge into the right bin. Doubles take over for amounts too large for them.
     salary = F.col("salario")
     exact = F.call_function("div", (cents(salary) - span.exact_lo) * n_bins, span.exact_width)
-    inexact = F.floor(salary / span.step - span.lo / span.step)
-    number = F.when(span.step == 0, 0).otherwise(F.least(F.coalesce(exact, inexact), F.lit(n_bins - 1)))
+    inexact = F.floor((salary / 2 - span.lo / 2) / (span.hi / 2 - span.lo / 2) * n_bins)
+    number = F.when(span.lo == span.hi, 0).otherwise(F.least(F.coalesce(exact, inexact), F.lit(n_bins - 1)))
+
+    def edge(bins_below: Column) -> Column:
+        return span.lo * ((n_bins - bins_below) / n_bins) + span.hi * (bins_below / n_bins)
+
     bins = salaries.select(number.cast("int").alias("bin")).groupBy("bin").count()
-    return bins.select(
-        "bin",
-        (span.lo + F.col("bin") * span.step).alias("bin_lo"),
-        (span.lo + (F.col("bin") + 1) * span.step).alias("bin_hi"),
-        "count",
-    )
+    return bins.select("bin", edge(F.col("bin")).alias("bin_lo"), edge(F.col("bin") + 1).alias("bin_hi"), "count")
 
 
 def state_band_cube(users: DataFrame) -> DataFrame:
@@ -87,10 +87,10 @@ def state_salary_percentiles(users: DataFrame, percents: tuple[int, ...] = STATE
 
 def salary_rank_in_city(records: DataFrame) -> DataFrame:
     """Where each current user's salary stands in their city. The best paid have rank 1; ties share a rank."""
-    users = with_salary(with_city(current_users(records, "cidade", "salario"))).select("id", "cidade", "salario")
-    ranks = rank_values(users, ["cidade"], "salario", find_hot_keys(records, ["cidade"]))
+    current = with_salary(with_city(current_users(records, "cidade", "salario")))
+    users = materialize(current.select("id", "cidade", "salario"))
     at_or_below = F.col("n_below") + F.col("n_equal")
-    return lookup(users, ranks, ["cidade", "salario"], hot=find_hot_keys(records, ["cidade", "salario"])).select(
+    return lookup(users, rank_values(users, ["cidade"], "salario"), ["cidade", "salario"]).select(
         "id",
         "cidade",
         "salario",

@@ -27,6 +27,8 @@ def build_session(app_name: str = "userlake") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
+        # Noting the Python line behind every column operation takes longer than a small job runs.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
@@ -56,6 +58,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet files, whose true size the planner then goes by.
+
+    A checkpoint inherits the size that was estimated for its plan. In a loop of joins those estimates
+    multiply each other, until working them out takes longer than the job itself.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block."""

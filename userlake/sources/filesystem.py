@@ -3,6 +3,8 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = "{}[]*?"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -10,13 +12,15 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
+    """Whether a file or folder is there; a pattern exists if anything matches it."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.exists(hadoop_path)
+    return bool(file_system.globStatus(hadoop_path))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme."""
+    """The absolute form of a folder's path, with its scheme."""
+    if any(character in path for character in _GLOB_CHARACTERS):
+        raise ValueError(f"Spark would read {path!r} as a pattern, not as one folder")
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 

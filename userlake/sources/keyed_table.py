@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,24 +58,33 @@ class KeyedTable:
         n_buckets = len(pointer.sides)
         # This is also how repartition() places rows, so that each task writes a single bucket.
         bucket = F.pmod(F.hash(self.key), F.lit(n_buckets)).alias("bucket")
+        incoming = changes.repartition(n_buckets, self.key)
 
-        with cached(changes.repartition(n_buckets, self.key)) as incoming:
-            touched = {row.bucket for row in incoming.select(bucket).distinct().collect()}
-            if not touched:
-                return
-            stored = self._read_buckets(pointer, touched).repartition(n_buckets, self.key)
-            sides = [int(side == 0) if number in touched else side for number, side in enumerate(pointer.sides)]
-            merged = resolve(stored, incoming).select(*self.schema.names, bucket)
-            placed = merged.withColumn("side", F.lit(sides)[F.col("bucket")])
-            partition_replacer(placed, "bucket", "side").parquet(self.location)
+        def rewrite(buckets: Iterable[int]) -> None:
+            stored = self._read_buckets(pointer, buckets).repartition(n_buckets, self.key)
+            self._commit(pointer, resolve(stored, incoming).select(*self.schema.names, bucket))
 
-        version = pointer.version + 1
-        filesystem.write_text(self.spark, self._pointer_file(version), json.dumps(asdict(_Pointer(version, sides))))
+        if pointer.version == 0:
+            rewrite([])
+        else:
+            with cached(incoming):
+                rewrite([row.bucket for row in incoming.select(bucket).distinct().collect()])
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge ``changes`` so that each replaces the stored row with its key."""
         self.merge(changes, lambda stored, new: stored.join(new, self.key, "left_anti").unionByName(new))
 
+    def _commit(self, pointer: _Pointer, rows: DataFrame) -> None:
+        """Write ``rows`` to the idle side of their buckets, and then make those sides live."""
+        idle = [int(side == 0) for side in pointer.sides]
+        written = Observation()
+        placed = rows.observe(written, F.collect_set("bucket").alias("buckets"))
+        partition_replacer(placed.withColumn("side", F.lit(idle)[F.col("bucket")]), "bucket", "side").parquet(self.location)
+        if touched := set(written.get["buckets"]):
+            sides = [idle[number] if number in touched else side for number, side in enumerate(pointer.sides)]
+            moved = _Pointer(pointer.version + 1, sides)
+            filesystem.write_text(self.spark, self._pointer_file(moved.version), json.dumps(asdict(moved)))
+
     def _pointer_file(self, version: int) -> str:
         # Two files take turns, so one that is cut off while it is written leaves the other in force.
         return f"{self.location}/_pointer_{version % 2}.json"

@@ -61,17 +61,18 @@ class Lake:
 
     def replace(self, stage: str, rows: DataFrame) -> int:
         """Replace a whole stage and return its number of rows. A job that fails leaves the old rows."""
+        location = self.location(stage)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("n_rows"))
         if self.table_format in _TRANSACTIONAL_FORMATS:
-            counted.write.save(self.location(stage), self.table_format, "overwrite", overwriteSchema=True)
+            counted.write.save(location, self.table_format, "overwrite", overwriteSchema=True)
         else:
             if "stage" in map(str.lower, rows.columns):
                 raise ValueError("the column name 'stage' is taken by the lake's folders")
             partition_replacer(counted.withColumn("stage", F.lit(stage)), "stage").save(self.root, self.table_format)
             if not written.get["n_rows"]:
-                self._write_empty(self.location(stage), rows.schema)
-        log.info("wrote %d rows to %s", written.get["n_rows"], self.location(stage))
+                self._write_empty(location, rows.schema)
+        log.info("wrote %d rows to %s", written.get["n_rows"], location)
         return written.get["n_rows"]
 
     def publish(self, stage: str, rows: DataFrame) -> DataFrame:

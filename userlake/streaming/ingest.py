@@ -11,7 +11,7 @@ from userlake.operators.records import RECORD_ORDER, distinct_records, latest_pe
 from userlake.plans.current_users import keep_latest
 from userlake.plans.etl import silver_from_responses
 from userlake.plans.silver import SILVER_COLUMNS, to_silver
-from userlake.session import cached
+from userlake.session import cached, run_together
 from userlake.sources.api_json import rejected_responses
 from userlake.sources.keyed_table import KeyedTable
 from userlake.sources.lake import Lake
@@ -98,9 +98,12 @@ class LandingIngest(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_lines(batch)) as lines:
-            self._append(self.name, good_lines(lines).hint("rebalance", "run_date"), batch_id, "run_date")
-            self._append(self.quarantine, bad_lines(lines).hint("rebalance"), batch_id)
-            self._append(self.totals, self._count(lines), batch_id)
+            run_together(
+                self.lake.spark,
+                lambda: self._append(self.name, good_lines(lines).hint("rebalance", "run_date"), batch_id, "run_date"),
+                lambda: self._append(self.quarantine, bad_lines(lines).hint("rebalance"), batch_id),
+                lambda: self._append(self.totals, self._count(lines), batch_id),
+            )
 
     def result(self) -> DataFrame:
         """Per day: its files, its good and bad lines and the mean age on the good ones."""
