@@ -6,6 +6,7 @@ import pytest
 
 from userlake.cli import main
 from userlake.plans.etl import RejectedResponsesError
+from userlake.sources.filesystem import partition_values
 from userlake.sources.landing import LandingArea
 
 RECORDS = "--records {data}/raw_users.parquet"
@@ -59,10 +60,23 @@ def test_days_are_landed_reported_and_ingested(spark, run, lake, capsys):
 
 def test_saved_json_files_reach_the_catalog(spark, run, lake, tmp_path):
     (tmp_path / "good.json").write_text(json.dumps([{"id": 1, "data_cadastro": "2024-12-30"}], indent=2))
-    run(f"etl --json --responses {tmp_path}/*.json --as-of 2025-01-01 --format orc --strict")
+    run(f"etl --json arrays --responses {tmp_path}/*.json --as-of 2025-01-01 --format orc --strict")
     main(["register", "--database", "saved_files", "--location", lake.location("silver"), "--format", "orc"])
     assert spark.sql("SELECT id, idade_empresa_dias FROM saved_files.users_silver").collect() == [(1, 2)]
 
     (tmp_path / "error.json").write_text('{"detail": "made up for the test"}')
     with pytest.raises(RejectedResponsesError):
-        run(f"etl --json --responses {tmp_path}/*.json --strict")
+        run(f"etl --json arrays --responses {tmp_path}/*.json --strict")
+
+
+def test_json_lines_are_ingested_one_by_one(run, lake, tmp_path):
+    # The cut-off line is made up for the test.
+    (tmp_path / "users.jsonl").write_text('{"id": 1}\n\n{"id": 2\n{"id": 3}\n')
+    run(f"ingest-json --json lines --responses {tmp_path}/users.jsonl")
+    assert sorted(lake.read("raw").select("id").collect()) == [(1,), (3,)]
+    assert lake.read("rejected_responses").count() == 1
+
+
+def test_runs_are_exported_as_csv(spark, run, lake):
+    run("export-csv --users {data}/daily_users.parquet")
+    assert partition_values(spark, lake.root, "run_id") == ["1", "2", "3", "4", "6", "7", "99"]

@@ -13,7 +13,6 @@ from userlake.generation.requests import validate_requests
 from userlake.generation.users import invent_api_users, invent_daily_users
 from userlake.generation.word_lists import WordLists
 from userlake.plans.api_delivery import answer_requests, delivered_users
-from userlake.plans.etl import run_etl
 from userlake.registry import QUERIES
 from userlake.sources.tables import read_table
 
@@ -96,7 +95,7 @@ def test_delivered_api_users_are_as_requested_and_evenly_drawn(spark, any_dir):
     assert (users.request_id.map(requests.requested_at) - signed_up).between(timedelta(0), timedelta(days=366)).all()
 
 
-def test_responses_hold_the_invented_users_or_a_refusal_and_feed_the_etl(spark, words, lake):
+def test_responses_hold_the_invented_users_or_a_refusal(spark, words, lake):
     requests = frame(spark, "api_requests", [(i, utc("2025-01-15"), n) for i, n in enumerate([3, 0, 1001, None])])
     responses = answer_requests(requests, words, lake)
     answers = [(row.status_code, json.loads(row.body)) for row in responses.orderBy("response_id").collect()]
@@ -106,4 +105,9 @@ def test_responses_hold_the_invented_users_or_a_refusal_and_feed_the_etl(spark,
 
     invented = invent_api_users(validate_requests(requests.repartition(3)), words).drop("requested_at")
     assert_same_rows(delivered_users(responses), invented)
-    assert run_etl(responses, lake).dropna().count() == 13
+
+
+def test_every_invented_user_reaches_silver_with_nothing_missing(spark, awkward_dir):
+    silver = QUERIES["requests_to_silver"](spark, awkward_dir).dropna().withColumnRenamed("response_id", "request_id")
+    unchanged = ["request_id", "id", "email", "cidade", "salario"]
+    assert_same_rows(silver.select(unchanged), QUERIES["invented_api_users"](spark, awkward_dir).select(unchanged))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import duck, edit_distance, frame, raw_user, rows_of, utc
 from userlake.matching.addresses import linked_clusters
 from userlake.matching.double_signups import find_double_signups
-from userlake.matching.identity import resolve_identities
+from userlake.matching.identity import MIN_PROBABILITY, resolve_identities
 from userlake.registry import QUERIES
 
 
@@ -96,3 +96,8 @@ def test_every_account_belongs_to_one_person(spark, any_dir):
     assert sorted(accounts.id) == sorted(ids)
     members = accounts.groupby("person_id").id
     assert accounts.person_id.equals(members.transform("min")) and accounts.n_accounts.equals(members.transform("size"))
+
+
+def test_links_are_likely_and_lead_to_the_earlier_account(spark, data_dir):
+    links = QUERIES["user_identity_links"](spark, data_dir).collect()
+    assert links and all(link.linked_id < link.id and MIN_PROBABILITY <= link.probability <= 1 for link in links)

@@ -60,7 +60,7 @@ _OPTIONS = {
     "--users": _input("daily_users"),
     "--files": _input("landing_files"),
     "--batches": _input("daily_batches") | {"required": False},
-    "--json": {"action": "store_true", "help": "--responses names JSON files instead, each one response body"},
+    "--json": {"choices": ["arrays", "lines"], "help": "--responses names JSON files of this layout instead"},
     "--csv": {"action": "store_true", "help": "--files names the root of a landing area instead"},
     "--lists": {"required": True, "metavar": "FOLDER", "help": "holds vocabulary.parquet and cities.parquet"},
     "--data": {"required": True, "metavar": "FOLDER", "help": "holds the input tables as <table>.parquet"},
@@ -96,7 +96,9 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_json_files(spark, args.responses) if args.json else read_path(spark, args.responses, "api_responses")
+    if args.json:
+        return read_json_files(spark, args.responses, lines=args.json == "lines")
+    return read_path(spark, args.responses, "api_responses")
 
 
 def _records(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -33,6 +33,12 @@ def double_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_double_signups(read_table(spark, data_dir, "raw_users"))
 
 
+def user_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why accounts are taken for one person: each link with its kind of evidence and its probability."""
+    links = identity.link_accounts(read_table(spark, data_dir, "raw_users"))
+    return links.withColumnsRenamed({"a": "id", "b": "linked_id", "kind": "evidence"})
+
+
 def user_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account with the person it belongs to and that person's best record."""
     accounts, persons = identity.resolve_identities(read_table(spark, data_dir, "raw_users"), Lake.scratch(spark))

@@ -11,10 +11,8 @@ from userlake.functions.dates import utc_date
 from userlake.generation.users import DAILY_BATCH_SIZE, invent_daily_users
 from userlake.generation.word_lists import WordLists
 from userlake.operators.expand import calendar_days
-from userlake.schemas import DAILY_USER
-from userlake.sources import user_csv
-from userlake.sources.lake import partition_replacer
 from userlake.sources.landing import LandingArea
+from userlake.sources.user_csv import write_users
 
 
 def one_batch_per_day(days: DataFrame, n_users: int = DAILY_BATCH_SIZE) -> DataFrame:
@@ -65,5 +63,4 @@ def backfill(runs: DataFrame, words: WordLists, area: LandingArea, seed: int = S
 
 def export_runs(users: DataFrame, folder: str) -> None:
     """Write each run's users as CSV files of the six user columns under ``<folder>/run_id=<run>``."""
-    by_run = users.select("run_id", *DAILY_USER.names).hint("rebalance", "run_id")
-    partition_replacer(by_run, "run_id").options(**user_csv.WRITE_OPTIONS).csv(folder)
+    write_users(users.hint("rebalance", "run_id"), folder, "run_id")

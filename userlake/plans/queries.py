@@ -1,7 +1,5 @@
 """The batch jobs as queries: each runs on a data folder, writes to scratch space and returns what it stored."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +12,13 @@ from userlake.plans.landing_ingest import ingest_landed_files
 from userlake.plans.quarantine import load_validated
 from userlake.plans.silver import SILVER, SILVER_COLUMNS, to_silver
 from userlake.session import materialize, scratch_folder
-from userlake.sources.catalog import create_database
+from userlake.sources.catalog import scratch_database
 from userlake.sources.lake import Lake
 from userlake.sources.landing import LandingArea
 from userlake.sources.tables import read_table, table_path
 from userlake.sources.user_csv import csv_record
 
 
-def _scratch_database(lake: Lake) -> str:
-    """A new database that lies in the lake, so that the names of separate runs do not meet."""
-    database = f"userlake_{uuid.uuid4().hex}"
-    create_database(lake.spark, database, f"{lake.root}/database")
-    return database
-
-
 def daily_users_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invent and land all ordered daily users; the users in the landed files."""
     area = LandingArea(spark, scratch_folder(spark))
@@ -90,6 +81,13 @@ def silver_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_etl(read_table(spark, data_dir, "api_responses"), Lake.scratch(spark), as_of=AS_OF)
 
 
+def requests_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all waiting requests and run the ETL on the answers; the silver stage."""
+    lake = Lake.scratch(spark)
+    requests, words = read_table(spark, data_dir, "api_requests"), WordLists.load(spark, data_dir)
+    return etl.run_etl(api_delivery.answer_requests(requests, words, lake), lake, as_of=AS_OF)
+
+
 def silver_etl_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ETL with a schema inferred from the responses; the silver stage with every field found."""
     return run_inferred_etl(read_table(spark, data_dir, "api_responses"), Lake.scratch(spark), as_of=AS_OF)
@@ -98,7 +96,7 @@ def silver_etl_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_to_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take API responses all the way to the catalog; the summary by state and salary band."""
     lake = Lake.scratch(spark)
-    return etl.run_api_to_catalog(read_table(spark, data_dir, "api_responses"), lake, _scratch_database(lake), AS_OF)
+    return etl.run_api_to_catalog(read_table(spark, data_dir, "api_responses"), lake, scratch_database(spark), AS_OF)
 
 
 def silver_users_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +108,7 @@ def silver_users_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the old snapshot and then the new one over it; what SQL by name saw after each, per salary band."""
     lake = Lake.scratch(spark)
-    database = _scratch_database(lake)
+    database = scratch_database(spark)
 
     def load_and_count(load_no: int, records: DataFrame) -> DataFrame:
         lake.replace(SILVER, to_silver(records, AS_OF))

@@ -110,11 +110,20 @@ def field_types(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files that each hold one saved response body, in the shape of the ``api_responses`` table."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("response_id"),
+def read_json_files(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+    """Saved JSON in the shape of the ``api_responses`` table, fetched when its file was last changed.
+
+    Each file is one response body. With ``lines`` each line is one user object and becomes a response
+    of its own; such files can have any size, as they are split among tasks.
+    """
+    texts = spark.read.text(path, wholetext=not lines)
+    response_id, body = F.xxhash64("_metadata.file_path"), F.col("value")
+    if lines:
+        texts = texts.where(F.trim(body) != "")
+        response_id, body = F.monotonically_increasing_id(), F.concat(F.lit("["), body, F.lit("]"))
+    return texts.select(
+        response_id.alias("response_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.lit(HTTP_OK).alias("status_code"),
-        F.col("value").alias("body"),
+        body.alias("body"),
     )

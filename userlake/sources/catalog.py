@@ -2,11 +2,13 @@
 
 import logging
 import re
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from userlake.session import scratch_folder
 from userlake.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,13 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
         spark.sql(statement + " LOCATION {location}", location=filesystem.qualified(spark, location))
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """Create a database in scratch space under a name that no other run uses, and return the name."""
+    database = f"userlake_{uuid.uuid4().hex}"
+    create_database(spark, database, scratch_folder(spark))
+    return database
+
+
 def register_table(
     spark: SparkSession, database: str, location: str, table: str = SILVER_TABLE, table_format: str = "parquet"
 ) -> str:

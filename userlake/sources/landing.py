@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from userlake.schemas import DAILY_USER
-from userlake.session import empty_frame
 from userlake.sources import filesystem, user_csv
-from userlake.sources.lake import partition_replacer
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +33,7 @@ class LandingArea:
     def land(self, users: DataFrame) -> dict[date, str]:
         """Write users under their ``run_date`` and return the location of each day that was written."""
         written = Observation()
-        rows = users.select(*LANDED_USER.names).observe(written, F.collect_set("run_date").alias("days"))
-        partition_replacer(rows, "run_date").options(**user_csv.WRITE_OPTIONS).csv(self.folder)
+        user_csv.write_users(users.observe(written, F.collect_set("run_date").alias("days")), self.folder, "run_date")
         locations = {day: self.location(day) for day in sorted(written.get["days"])}
         for day, location in locations.items():
             log.info("landed %s at %s", day, location)
@@ -44,10 +41,7 @@ class LandingArea:
 
     def read(self) -> DataFrame:
         """All landed users with their ``run_date``; a filter on it skips the other days' folders."""
-        if not filesystem.exists(self.spark, self.folder):
-            return empty_frame(self.spark, LANDED_USER)
-        users = self.spark.read.schema(LANDED_USER).options(**user_csv.READ_OPTIONS).csv(self.folder)
-        return user_csv.restore_empty_text(users).select(*LANDED_USER.names)
+        return user_csv.read_users(self.spark, self.folder, LANDED_USER)
 
     def files(self) -> DataFrame:
         """The landed files, unparsed, in the shape of the ``landing_files`` table."""

@@ -1,0 +1,54 @@
+"""Each reader and writer on its own: a whole table goes in, and what comes back out is returned."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from userlake.defaults import AS_OF
+from userlake.plans.daily_landing import export_runs, upload_runs
+from userlake.plans.etl import register_silver
+from userlake.plans.silver import SILVER, to_silver
+from userlake.schemas import API_USER
+from userlake.session import scratch_folder
+from userlake.sources.api_json import extract_records
+from userlake.sources.catalog import scratch_database
+from userlake.sources.lake import Lake
+from userlake.sources.landing import LandingArea
+from userlake.sources.tables import read_table
+from userlake.sources.user_csv import read_users
+
+
+def extracted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users in the JSON of all good responses."""
+    return extract_records(read_table(spark, data_dir, "api_responses")).select(API_USER.names)
+
+
+def exported_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All daily users after a trip through CSV files."""
+    users, folder = read_table(spark, data_dir, "daily_users"), scratch_folder(spark)
+    export_runs(users, folder)
+    return read_users(spark, folder, users.schema)
+
+
+def uploaded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload all daily runs; each dated folder, relative to the landing root, with its number of users."""
+    area = LandingArea(spark, scratch_folder(spark))
+    upload_runs(read_table(spark, data_dir, "daily_runs"), read_table(spark, data_dir, "daily_users"), area)
+    folder = F.regexp_extract(F.input_file_name(), "(users/[^/]+)/[^/]+$", 1)
+    return area.read().withColumn("folder", folder).groupBy("run_date", "folder").agg(F.count("*").alias("n_users"))
+
+
+def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve silver columns of all raw users."""
+    return to_silver(read_table(spark, data_dir, "raw_users").select(API_USER.names), AS_OF)
+
+
+def stored_silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver users, read from the stage that they were written to."""
+    return Lake.scratch(spark).publish(SILVER, silver_users(spark, data_dir))
+
+
+def catalogued_silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver users, read by name from an external table in a new database."""
+    lake = Lake.scratch(spark)
+    lake.replace(SILVER, silver_users(spark, data_dir))
+    return spark.table(register_silver(lake, scratch_database(spark)))

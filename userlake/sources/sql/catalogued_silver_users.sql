@@ -1,0 +1 @@
+{{silver_users}}

@@ -1,0 +1,2 @@
+SELECT {{silver_columns}}
+FROM ({{dated_rows}})

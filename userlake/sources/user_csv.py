@@ -1,12 +1,14 @@
 """The CSV format of daily users: RFC 4180, UTF-8, a header line and LF line ends."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from userlake.functions.dates import ISO_DATE
 from userlake.schemas import DAILY_USER
-from userlake.session import spread
+from userlake.session import empty_frame, spread
+from userlake.sources import filesystem
+from userlake.sources.lake import partition_replacer
 
 _DIALECT = {
     "escape": '"',
@@ -15,7 +17,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-WRITE_OPTIONS = {
+_WRITE_OPTIONS = {
     **_DIALECT,
     "header": "true",
     "emptyValue": "",
@@ -25,7 +27,7 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 
-READ_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true"}
+_READ_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true"}
 
 _TEXT_FIELD = r'"(?:[^"]++|"")*+"|[^",\r]*+'
 _FIELD_PATTERNS = {"age": r'\d{1,3}|"\d{1,3}"', "registration_date": f'{ISO_DATE}|"{ISO_DATE}"'}
@@ -36,7 +38,7 @@ _LINE_SCHEMA = StructType([StructField(f.name, StringType()) if f.dataType == Da
 
 
 def csv_record() -> Column:
-    """A daily user's columns as the exact text that ``WRITE_OPTIONS`` produce, without the line end."""
+    """A daily user's columns as the exact text that :func:`write_users` writes, without the line end."""
 
     def field(name: str) -> Column:
         text = F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -46,9 +48,18 @@ def csv_record() -> Column:
     return F.concat_ws(",", *map(field, DAILY_USER.names))
 
 
-def restore_empty_text(users: DataFrame) -> DataFrame:
-    """Undo the CSV reader's reading of empty fields as null; a daily user's text is never null."""
-    return users.fillna("", [field.name for field in DAILY_USER if field.dataType == StringType()])
+def write_users(users: DataFrame, folder: str, partition_by: str) -> None:
+    """Write daily users into one subfolder per value of ``partition_by``, replacing those subfolders only."""
+    partition_replacer(users.select(partition_by, *DAILY_USER.names), partition_by).options(**_WRITE_OPTIONS).csv(folder)
+
+
+def read_users(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_users` wrote; ``schema`` has the partition column and the user columns."""
+    if not filesystem.exists(spark, folder):
+        return empty_frame(spark, schema)
+    users = spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder).select(schema.names)
+    # The reader takes an empty field for null, but a daily user's text is never null.
+    return users.fillna("")
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
