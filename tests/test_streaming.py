@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, duck, files_under, rows_of, stop_once, utc, write_table
+from tests.support import assert_same_rows, duck, files_under, raw_user, rows_of, stop_once, utc, write_table
 from userlake.defaults import AS_OF
 from userlake.duckdb_sql import statement
 from userlake.sources.tables import table_path
@@ -54,6 +54,20 @@ def test_batches_restarts_and_a_repeated_batch_give_the_result_of_one_pass(awkwa
     assert files_under(lake.root) == finished
 
 
+def test_small_batches_show_at_once_but_rewrite_the_table_only_together(lake, tmp_path):
+    def arrive(file_name, records):
+        write_table(tmp_path / "arriving" / file_name, "raw_users", records)
+        users = job.catch_up(str(tmp_path / "arriving"))
+        return sorted(users.select("id", "record_id").collect()), job.table.version()
+
+    job, unchanged = LatestUsers(lake), [(user, user) for user in range(3, 40)]
+    assert arrive("0.parquet", [raw_user(user) for user in range(1, 40)]) == ([(1, 1), (2, 2), *unchanged], 1)
+    newer_older_and_new = [raw_user(100, id=1), raw_user(-5, id=2), raw_user(101, id=0)]
+    assert arrive("1.parquet", newer_older_and_new) == ([(0, 101), (1, 100), (2, 2), *unchanged], 1)
+    assert arrive("2.parquet", [raw_user(102, id=0)]) == ([(0, 102), (1, 100), (2, 2), *unchanged], 2)
+    assert lake.read(job.waiting).isEmpty()
+
+
 def test_a_late_failure_joins_two_bursts_of_a_running_stream(lake, tmp_path):
     def arrive(file_name, *times):
         write_table(tmp_path / file_name, "api_responses", [(0, utc(f"2024-12-01T{time}"), 500, None) for time in times])

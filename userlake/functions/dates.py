@@ -46,6 +46,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_month(instant: Column) -> Column:
+    """The first day of an instant's month in UTC."""
+    return F.trunc(utc_date(instant), "month")
+
+
 def parse_utc_date(text: Column) -> Column:
     """The UTC day of an ISO 8601 text, or null."""
     return utc_date(parse_timestamp(text))

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from userlake.functions.dates import parse_utc_date
 from userlake.operators.edit_distance import without_character
 from userlake.operators.ordered import min_before, scan, sum_before
-from userlake.operators.records import current_users
+from userlake.operators.records import latest_records
 from userlake.session import materialize
 
 
 def find_double_signups(records: DataFrame) -> DataFrame:
     """Each current user who matches users of smaller id, with the least of them and their number."""
     users = materialize(
-        current_users(records, "nome", "cidade", "data_cadastro")
+        latest_records(records, "nome", "cidade", "data_cadastro")
         .where((F.col("nome") != "") & (F.col("cidade") != ""))
         .select("id", "cidade", parse_utc_date(F.col("data_cadastro")).alias("day"), F.lower("nome").alias("name"))
     ).where(F.col("day").isNotNull())

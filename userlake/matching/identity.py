@@ -38,6 +38,9 @@ MIN_PROBABILITY = 0.8
 # A word is taken for a misspelling of a near word that is this many times as frequent.
 _TYPO_RATIO = 10
 
+# A longer word is no misspelling of any name. It is left as it is and must match exactly.
+_LONGEST_NAME = 100
+
 # Imagined further accounts with other names, so that a name does not seem common just because the table is small.
 _UNSEEN_ACCOUNTS = 1000
 
@@ -58,7 +61,8 @@ def learn_corrections(words: DataFrame) -> DataFrame:
     most frequent near word if that is far more frequent, or if it is used only once itself.
     """
     forms = (
-        words.groupBy("word")
+        words.where(F.length("word") <= _LONGEST_NAME)
+        .groupBy("word")
         .count()
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("word"))))
         .withColumn("form", F.xxhash64(without_character(F.col("word"), F.col("position"))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from userlake.functions.dates import parse_utc_date
 from userlake.functions.text import state_or_blank
-from userlake.operators.records import current_users
+from userlake.operators.records import latest_records
 from userlake.session import materialize
 
 # Days are numbered from 0 at the start of the forecast and are grouped into periods of four weeks:
@@ -64,7 +64,7 @@ def forecast_signups(records: DataFrame, start: date) -> DataFrame:
 def _daily_counts(records: DataFrame, start: date) -> DataFrame:
     """Per state with history and per day of all periods: ``n`` sign-ups, and ``n_usual`` without one-off peaks."""
     first_day = -_HISTORY_PERIODS * _PERIOD
-    users = current_users(records, "cidade", "data_cadastro").select(
+    users = latest_records(records, "cidade", "data_cadastro").select(
         state_or_blank(F.col("cidade")).alias("estado"),
         F.datediff(parse_utc_date(F.col("data_cadastro")), F.lit(start)).alias("day"),
     )

@@ -28,6 +28,6 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     )
 
 
-def current_users(records: DataFrame, *columns: str) -> DataFrame:
-    """Each user's latest record: ``id``, the given ``columns``, ``fetched_at`` and ``record_id``."""
-    return latest_per_key(records.select("id", *columns, *RECORD_ORDER), "id", RECORD_ORDER)
+def latest_records(records: DataFrame, *columns: str) -> DataFrame:
+    """Each user's latest record. If ``columns`` are named, only they are shuffled with the id and the order."""
+    return latest_per_key(records.select("id", *columns, *RECORD_ORDER) if columns else records, "id", RECORD_ORDER)

@@ -38,19 +38,26 @@ NO_HOT_KEYS = HotKeys((), ())
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate which keys have at least ``spark.userlake.hotKeyRows`` rows, in one scan of the key columns."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    """Estimate, in one scan of the key columns, which keys are hot.
+
+    A key is hot if it has more rows than an even shuffle would give one task, and at least
+    ``spark.userlake.hotKeyRows``, below which splitting costs more than it saves.
+    """
+    conf = rows.sparkSession.conf
+    threshold = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(threshold, _EXPECTED_SIGHTINGS)
-    frequent = (
+    # The rollup adds the total, under the null key.
+    counts = dict(
         rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(sightings / threshold, seed=0)
-        .groupBy("key_hash")
+        .rollup("key_hash")
         .count()
         .where(F.col("count") >= sightings)
         .orderBy(F.desc("count"), "key_hash")
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS + 1)
     )
-    return HotKeys(tuple(keys), tuple(row.key_hash for row in frequent))
+    fair_share = counts.pop(None, 0) / int(conf.get("spark.sql.shuffle.partitions"))
+    return HotKeys(tuple(keys), tuple(key_hash for key_hash, count in counts.items() if count > fair_share))
 
 
 def lookup(

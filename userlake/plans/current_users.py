@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 
-from userlake.operators.records import RECORD_ORDER, current_users, latest_per_key
+from userlake.operators.records import latest_per_key, latest_records
 from userlake.plans.etl import quarantine_responses
 from userlake.schemas import API_USER
 from userlake.session import cached
@@ -28,7 +28,7 @@ _CURRENT_USER = (
 
 def keep_latest(table: KeyedTable, users: DataFrame) -> None:
     """Merge one record per user so that the later wins. Repeats and older records change nothing."""
-    table.merge(users, lambda stored, new: latest_per_key(stored.unionByName(new), "id", RECORD_ORDER))
+    table.merge(users, lambda stored, new: latest_records(stored.unionByName(new)))
 
 
 def current_users_table(lake: Lake) -> KeyedTable:
@@ -40,7 +40,7 @@ def seed_current_users(records: DataFrame, lake: Lake) -> None:
     """Create the table of current users from each user's latest raw record, unless it exists."""
     table = current_users_table(lake)
     if table.version() == 0:
-        users = current_users(records, *_USER_FIELDS).drop("record_id")
+        users = latest_records(records, *_USER_FIELDS).drop("record_id")
         table.upsert(users.withColumns({"action": F.lit("inserted"), "merge_no": F.lit(1)}))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from userlake.functions.dates import utc_date
-from userlake.operators.records import current_users, distinct_records
+from userlake.operators.records import distinct_records, latest_records
 from userlake.plans.current_users import keep_latest
 from userlake.plans.silver import SILVER_COLUMNS, to_silver
 from userlake.reports.cities import city_stats
@@ -94,7 +94,7 @@ def refresh_city_stats(records: DataFrame, lake: Lake) -> DataFrame:
     The stored state is each user's latest city and salary. The figures are summed anew from it,
     because adding and retracting salaries in floating point would leave a residue with every load.
     """
-    state = KeyedTable(lake, "user_cities", "id", current_users(records, "cidade", "salario").schema)
+    state = KeyedTable(lake, "user_cities", "id", latest_records(records, "cidade", "salario").schema)
 
     def figures(quarter: str) -> DataFrame:
         return city_stats(state.read()).select(
@@ -103,7 +103,7 @@ def refresh_city_stats(records: DataFrame, lake: Lake) -> DataFrame:
 
     loads = LoadLog(lake, CITY_STATS_BY_LOAD)
     for increment in loads.pending(records):
-        keep_latest(state, current_users(increment.rows, "cidade", "salario"))
+        keep_latest(state, latest_records(increment.rows, "cidade", "salario"))
         # Rows added to an old quarter correct the newest figures; earlier ones stay as they were published.
         newest = max(loads.quarters() | {increment.quarter})
         lake.replace_partitions(CITY_STATS_BY_LOAD, figures(newest), ["load_quarter"], covering=[newest])

@@ -1,4 +1,4 @@
-"""Each reader and writer on its own: a whole table goes in, and what comes back out is returned."""
+"""Single steps of the batch jobs: a whole table goes through one reader, transform or writer."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from userlake.functions.dates import parse_utc_date, tenure_days, utc_date, year_month
+from userlake.functions.dates import parse_utc_date, tenure_days, utc_date, utc_month, year_month
 from userlake.functions.salary import is_missing
 from userlake.functions.text import clean_email, clean_name, state_code
 from userlake.operators.ordered import group_sum, scan, sum_before
@@ -65,7 +65,7 @@ def cleaning_audit(records: DataFrame, as_of: date | None = None) -> DataFrame:
 
 def salary_drift(records: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each fetch month's salaries and the previous month's."""
-    salaries = with_salary(records).select(F.trunc(utc_date(F.col("fetched_at")), "month").alias("month"), "salario")
+    salaries = with_salary(records).select(utc_month(F.col("fetched_at")).alias("month"), "salario")
 
     # One row per calendar month, which is few enough for a single window and for a broadcast.
     in_order = Window.orderBy("month")

@@ -7,7 +7,7 @@ from userlake.functions.salary import format_currency, is_finite, salary_band, s
 from userlake.functions.text import state_code, state_or_blank
 from userlake.operators.ordered import last_before, scan
 from userlake.operators.quantiles import percentile, rank_values, value_at
-from userlake.operators.records import RECORD_ORDER, current_users, distinct_records
+from userlake.operators.records import RECORD_ORDER, distinct_records, latest_records
 from userlake.operators.skew import find_hot_keys, lookup
 from userlake.reports.cities import with_city
 from userlake.session import materialize
@@ -87,7 +87,7 @@ def state_salary_percentiles(users: DataFrame, percents: tuple[int, ...] = STATE
 
 def salary_rank_in_city(records: DataFrame) -> DataFrame:
     """Where each current user's salary stands in their city. The best paid have rank 1; ties share a rank."""
-    current = with_salary(with_city(current_users(records, "cidade", "salario")))
+    current = with_salary(with_city(latest_records(records, "cidade", "salario")))
     users = materialize(current.select("id", "cidade", "salario"))
     at_or_below = F.col("n_below") + F.col("n_equal")
     return lookup(users, rank_values(users, ["cidade"], "salario"), ["cidade", "salario"]).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from userlake.functions.dates import utc_date, year_month
+from userlake.functions.dates import utc_month, year_month
 from userlake.functions.text import clean_email, state_code
 from userlake.reports.cities import with_city
 from userlake.reports.salaries import with_salary
@@ -25,33 +25,40 @@ _TRACKED_CITIES = 10_000
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
+def _merged_sketches() -> list[Column]:
+    return [F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(name).alias(name) for name in ("ids", "emails"))]
+
+
 def sketch_users(records: DataFrame) -> DataFrame:
     """Per state and fetch month: the number of rows, and HyperLogLog sketches of their ids and e-mails."""
     # A sketch ignores empty text, which is an e-mail value like any other here.
     email = F.concat(F.lit("<"), clean_email(F.col("email")))
-    month = F.trunc(utc_date(F.col("fetched_at")), "month")
     return (
         with_city(records)
-        .groupBy(state_code(F.col("cidade")).alias("estado"), month.alias("fetch_month"))
+        .withColumns({"estado": state_code(F.col("cidade")), "month": utc_month(F.col("fetched_at"))})
+        .groupBy("estado", "month", _merge_group())
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("id", _HLL_PRECISION).alias("ids"),
             F.hll_sketch_agg(email, _HLL_PRECISION).alias("emails"),
         )
-        .withColumn("fetch_month", year_month(F.col("fetch_month")))
+        .groupBy("estado", year_month(F.col("month")).alias("fetch_month"))
+        .agg(*_merged_sketches())
     )
 
 
 def estimate_distinct_users(sketches: DataFrame) -> DataFrame:
     """Distinct ids and e-mails per state and month, and over ``ALL`` months, from :func:`sketch_users` alone."""
-
-    def estimate(sketch: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(f"approx_{sketch}")
-
+    estimates = (F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in ("ids", "emails"))
     return (
         sketches.withColumn("fetch_month", F.explode(F.array("fetch_month", F.lit("ALL"))))
         .groupBy("estado", "fetch_month")
-        .agg(F.sum("n_rows").alias("n_rows"), estimate("ids"), estimate("emails"))
+        .agg(*_merged_sketches())
+        .select("estado", "fetch_month", "n_rows", *estimates)
     )
 
 
@@ -69,12 +76,8 @@ def estimate_city_percentiles(users: DataFrame, percents: tuple[int, ...] = CITY
 def estimate_frequent_cities(users: DataFrame, min_share: float = 0.004) -> DataFrame:
     """The cities whose estimated count is at least ``min_share`` of the ``n_total`` rows with a city."""
     tracked = F.lit(_TRACKED_CITIES)
-    groups = (
-        with_city(users)
-        .select("cidade", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("cidade"), tracked).alias("sketch"), F.count("*").alias("n"))
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("cidade"), tracked)
+    groups = with_city(users).groupBy(_merge_group()).agg(sketch.alias("sketch"), F.count("*").alias("n"))
     # Merging no sketches is an error in Spark; under a grouping key, empty input gives no row instead.
     merged = groups.groupBy(F.lit("all").alias("scope")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("n_total")

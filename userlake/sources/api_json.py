@@ -25,7 +25,7 @@ ALL_FIELDS = "map<string, variant>"
 NO_FIELDS = "struct<>"
 
 # The variant types that may fill a column of each declared type.
-_ACCEPTED_VARIANTS = {LongType(): "^BIGINT", DoubleType(): "^(BIGINT|DECIMAL|DOUBLE)", StringType(): "^STRING"}
+_ACCEPTED_VARIANTS = {LongType(): ["BIGINT"], DoubleType(): ["BIGINT", "DECIMAL", "DOUBLE"], StringType(): ["STRING"]}
 
 
 def fetch_failure(status_code: Column) -> Column:
@@ -54,8 +54,13 @@ def parse_responses(responses: DataFrame, shape: str = DECLARED_FIELDS) -> DataF
     )
 
 
+def _variant_type(value: Column) -> Column:
+    """The type of a variant without its parameters, as in ``DECIMAL`` or ``ARRAY``."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+
+
 def _typed(value: Column, data_type: DataType) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(_ACCEPTED_VARIANTS[data_type]), value.try_cast(data_type))
+    return F.when(_variant_type(value).isin(_ACCEPTED_VARIANTS[data_type]), value.try_cast(data_type))
 
 
 def extract_records(responses: DataFrame) -> DataFrame:
@@ -77,7 +82,6 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: null, boolean, integer (within 64 bits), float, string, array or object."""
-    variant_type = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
     names = {
         "VOID": "null",
         "BOOLEAN": "boolean",
@@ -88,7 +92,7 @@ def json_type(value: Column) -> Column:
         "ARRAY": "array",
         "OBJECT": "object",
     }
-    return F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[variant_type]
+    return F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[_variant_type(value)]
 
 
 def field_types(responses: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from userlake.session import cached, empty_frame
 from userlake.sources import filesystem
 from userlake.sources.lake import Lake, partition_replacer
 
+BUCKETS_SETTING = "spark.userlake.buckets"
+
 
 @dataclass(frozen=True)
 class _Pointer:
@@ -30,7 +32,8 @@ class KeyedTable:
     then a small pointer file that makes them live; until then readers see the previous table.
     There must be one writer at a time, and a reader must finish before the second merge after it.
 
-    ``n_buckets`` counts only when the table is first written; the default is one per core.
+    ``n_buckets`` counts only when the table is first written. The default is the setting
+    ``spark.userlake.buckets``, or else one bucket per core.
     """
 
     def __init__(self, lake: Lake, name: str, key: str, schema: StructType, n_buckets: int | None = None):
@@ -38,7 +41,8 @@ class KeyedTable:
         self.location = f"{lake.root}/keyed/{name}"
         self.key = key
         self.schema = schema
-        self._first_n_buckets = n_buckets or self.spark.sparkContext.defaultParallelism
+        cores = self.spark.sparkContext.defaultParallelism
+        self._first_n_buckets = n_buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
 
     def version(self) -> int:
         """The number of merges that have changed the table."""

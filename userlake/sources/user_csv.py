@@ -70,9 +70,10 @@ def parse_lines(files: DataFrame) -> DataFrame:
     real date. Other lines are ``bad``, except that empty ones are dropped and the first is the
     ``header``. Even an empty file has a first line, so counting headers counts files.
     """
+    text = F.replace("csv_text", F.lit("\r\n"), F.lit("\n"))
     lines = (
         spread(files, "file_id")
-        .select("file_id", "run_date", F.posexplode(F.split("csv_text", r"\r?\n")).alias("place", "line"))
+        .select("file_id", "run_date", F.posexplode(F.split(text, "\n")).alias("place", "line"))
         .where((F.col("place") == 0) | (F.col("line") != ""))
     )
     fields = F.when(F.col("line").rlike(_WELL_FORMED_LINE), F.from_csv("line", _LINE_SCHEMA.simpleString(), _DIALECT))

@@ -19,11 +19,12 @@ BURST_GAP_SECONDS = 300
 
 
 class CityStats(StreamingJob):
-    """Keeps each city's rows, users and mean salary. A micro-batch writes only the cities it changes."""
+    """Keeps each city's rows, users and mean salary, and the top ten. A micro-batch emits only changed cities."""
 
     name = "live_city_stats"
     input_table = "raw_users"
     output_mode = "update"
+    leaders = "live_top_cities"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -35,12 +36,13 @@ class CityStats(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)
+        self.lake.replace(self.leaders, leading_cities(self.table.read()))
 
     def result(self) -> DataFrame:
         """All cities; the ten largest have their ``top_place``."""
         cities = self.table.read()
-        places = leading_cities(cities).select("cidade", F.col("place").alias("top_place"))
-        return cities.join(F.broadcast(places), "cidade", "left")
+        top_ten = self.lake.read(self.leaders, leading_cities(cities).schema)
+        return cities.join(F.broadcast(top_ten.select("cidade", F.col("place").alias("top_place"))), "cidade", "left")
 
 
 class PeriodKpis(StreamingJob):

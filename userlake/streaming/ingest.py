@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from userlake.functions.dates import utc_date
-from userlake.operators.records import RECORD_ORDER, distinct_records, latest_per_key
+from userlake.functions.dates import utc_month
+from userlake.operators.records import distinct_records, latest_records
 from userlake.plans.current_users import keep_latest
 from userlake.plans.etl import silver_from_responses
 from userlake.plans.silver import SILVER_COLUMNS, to_silver
@@ -31,29 +31,53 @@ class SilverEtl(StreamingJob):
         self.as_of = as_of
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._append(self.quarantine, rejected_responses(batch), batch_id)
-        self._append(self.name, silver_from_responses(batch, self.as_of), batch_id)
+        run_together(
+            self.lake.spark,
+            lambda: self._append(self.name, silver_from_responses(batch, self.as_of), batch_id),
+            lambda: self._append(self.quarantine, rejected_responses(batch), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.lake.read(self.name, silver_from_responses(self._no_input()).schema)
 
 
 class LatestUsers(StreamingJob):
-    """Keeps one silver row per user, made from the user's latest record."""
+    """Keeps one silver row per user, made from the user's latest record.
+
+    Even a small batch touches most buckets of a large table. So its rows are appended to a stage of
+    waiting upserts, which :meth:`result` applies as it reads, and the buckets are rewritten only when
+    those amount to ``merge_share`` of the table. That keeps the cost per record the same as the table grows.
+    """
 
     name = "live_users"
     input_table = "raw_users"
+    waiting = "live_users_waiting"
 
-    def __init__(self, lake: Lake, as_of: date | None = None):
+    def __init__(self, lake: Lake, as_of: date | None = None, merge_share: float = 0.1):
         super().__init__(lake)
         self.as_of = as_of
+        self.merge_share = merge_share
         self.table = KeyedTable(lake, self.name, "id", self._silver(self._no_input()).schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        keep_latest(self.table, self._silver(latest_per_key(batch, "id", RECORD_ORDER)))
+        users = self._silver(latest_records(batch))
+        if self.table.version() == 0:
+            self.table.upsert(users)
+            return
+        # The latest record wins however often it is applied, so a stop between these steps does no harm.
+        self.lake.append(self.waiting, users)
+        waiting = self._waiting()
+        if waiting.count() >= self.merge_share * self.table.read().count():
+            keep_latest(self.table, latest_records(waiting))
+            self.lake.replace(self.waiting, waiting.limit(0))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        waiting, merged = self._waiting(), self.table.read()
+        contested = merged.join(waiting, "id", "left_semi").unionByName(waiting)
+        return merged.join(waiting, "id", "left_anti").unionByName(latest_records(contested))
+
+    def _waiting(self) -> DataFrame:
+        return self.lake.read(self.waiting, self.table.schema)
 
     def _silver(self, records: DataFrame) -> DataFrame:
         return to_silver(records, self.as_of).select(*SILVER_COLUMNS, "record_id", "fetched_at")
@@ -72,14 +96,15 @@ class RecordDedup(StreamingJob):
     _SEEN = StructType().add("record_id", LongType()).add("batch_id", LongType())
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("arrival_month", F.trunc(utc_date(F.col("arrived_at")), "month"))
+        return rows.withColumn("arrival_month", utc_month(F.col("arrived_at")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A copy carries the original's arrival time, so only the months in this batch can hold one.
-        months = [row.arrival_month for row in batch.select("arrival_month").distinct().collect()]
-        seen = self.lake.read_partitions(self.name, self._SEEN, "arrival_month", months)
-        new = distinct_records(batch).join(seen.where(F.col("batch_id") != batch_id), "record_id", "left_anti")
-        self._append(self.name, new, batch_id, "arrival_month")
+        # A copy equals its original in every column, so only these folders and this span of ids can hold one.
+        months, least, greatest = batch.agg(F.collect_set("arrival_month"), F.min("record_id"), F.max("record_id")).first()
+        seen = self.lake.read_partitions(self.name, self._SEEN, "arrival_month", months).where(
+            F.col("record_id").between(least, greatest) & (F.col("batch_id") != batch_id)
+        )
+        self._append(self.name, distinct_records(batch).join(seen, "record_id", "left_anti"), batch_id, "arrival_month")
 
     def result(self) -> DataFrame:
         return self.lake.read(self.name, self._no_input().schema)
@@ -91,10 +116,11 @@ class LandingIngest(StreamingJob):
     name = "live_landed_users"
     input_table = "landing_files"
     quarantine = "live_rejected_lines"
-    totals = "live_landing_totals"
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("arrived_at")
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
+        schema = self._count(parse_lines(self._no_input()), 0).schema
+        self.totals = KeyedTable(lake, "live_landing_totals", "run_date", schema, n_buckets=1)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_lines(batch)) as lines:
@@ -102,18 +128,22 @@ class LandingIngest(StreamingJob):
                 self.lake.spark,
                 lambda: self._append(self.name, good_lines(lines).hint("rebalance", "run_date"), batch_id, "run_date"),
                 lambda: self._append(self.quarantine, bad_lines(lines).hint("rebalance"), batch_id),
-                lambda: self._append(self.totals, self._count(lines), batch_id),
+                lambda: self.totals.merge(self._count(lines, batch_id), self._add_once),
             )
 
     def result(self) -> DataFrame:
         """Per day: its files, its good and bad lines and the mean age on the good ones."""
-        by_batch = self.lake.read(self.totals, self._count(parse_lines(self._no_input())).schema)
-        return by_batch.groupBy("run_date").agg(
-            *(F.sum(name).alias(name) for name in ("n_files", "n_good", "n_bad")),
-            F.try_divide(F.sum("age_sum"), F.sum("n_good")).alias("mean_age"),
-        )
+        mean_age = F.try_divide("age_sum", "n_good").alias("mean_age")
+        return self.totals.read().select("run_date", "n_files", "n_good", "n_bad", mean_age)
 
     @staticmethod
-    def _count(lines: DataFrame) -> DataFrame:
+    def _count(lines: DataFrame, batch_id: int) -> DataFrame:
         age_sum = F.sum(F.when(F.col("kind") == "good", F.col("age"))).alias("age_sum")
-        return lines.groupBy("run_date").agg(*line_counts(), age_sum)
+        return lines.groupBy("run_date").agg(*line_counts(), age_sum, F.lit(batch_id).cast("long").alias("last_batch"))
+
+    @staticmethod
+    def _add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
+        """Add a batch's counts to the days whose totals do not include that batch yet."""
+        uncounted = new.join(stored, ["run_date", "last_batch"], "left_anti")
+        sums = (F.sum(name).alias(name) for name in ("n_files", "n_good", "n_bad", "age_sum"))
+        return stored.unionByName(uncounted).groupBy("run_date").agg(*sums, F.max("last_batch").alias("last_batch"))
