@@ -30,23 +30,25 @@ CITIES = [
     (8, "", "X"),
 ]
 
-NAMES = [
-    *("Ana Luz", "ANA LUZ", "Anna Luz", "Ana Lux", "An Luz", "Aana Luz", "Naa Luz", "ana-lia DA luz", " ana  luz "),
-    *("érico 🌻", "érico 🌻", "érico 🌼", "érico ", "a\tb c", "d'ávila \"zé\"", "A", "B", "", "   ", None),
-    *("luz " * 300, "luz " * 299 + "lux "),
-]
-EMAILS = ["", "@", "a@", "@b.test", "a@b@c.test", "no-at-sign", " A@B.Test ", "a@b.test", "a b@c.test", "É@c.test\n", None]
-CITY_VALUES = [
-    *("Santos/RJ", "Santos", "santos / rj", "Santos - SP", "Santos/ZZ", "Santos/SP\n", "Santos/SP ", "Rua 1/Santos/SP"),
-    *("Snatos/SP", "antos/S", "Santooos/RJ", "SAO JOAO/MG", "São João/MG", "olho d'agua", "Ita-Mirim", "Ita/SC"),
-    *("It🌻/SC", "Itá - SC/SP", "/SP", "/", "", None),
-]
-SALARIES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -7.0, 3000.0, 3000.004, 6000.0, 10000.0, 10000.01, 1.005, 9e4]
-SIGNUP_TIMES = [
-    *("2024-02-29", "2023-02-29", "2024-12-31T23:30:00-03:00", "2025-01-01 23:59:59.999999", "2025-01-02", "0000-01-01"),
-    *("2024-03-01T01:00:00+0230", "2024-03-01T10:00Z", "2024-03-01 10:00", " 2024-03-07T10:00:00.5Z ", "2024-03-08"),
-    *("2023-03-30", "1969-12-31T23:59:59.5", "2024-12-20", "01/03/2024", "2024", "10:00:00", "2024-03-01T25:00:00", "", None),
-]
+NAMES = ["Ana Luz", "ANA LUZ", "Anna Luz", "Ana Lux", "An Luz", "Aana Luz", "Naa Luz", "ana-lia DA luz", " ana  luz "]
+NAMES += ["érico 🌻", "érico 🌻", "érico 🌼", "érico ", "a\tb c", 'd\'ávila "zé"', "A", "B", "", "   ", None]
+NAMES += ["luz " * 300, "luz " * 299 + "lux "]
+
+EMAILS = ["", "@", "a@", "@b.test", "a@b@c.test", "no-at-sign", " A@B.Test ", "a@b.test", "a b@c.test"]
+EMAILS += ["É@c.test\n", None]
+
+CITY_VALUES = ["Santos/RJ", "Santos", "santos / rj", "Santos - SP", "Santos/ZZ", "Santos/SP\n", "Santos/SP "]
+CITY_VALUES += ["Rua 1/Santos/SP", "Snatos/SP", "antos/S", "Santooos/RJ", "SAO JOAO/MG", "São João/MG"]
+CITY_VALUES += ["olho d'agua", "Ita-Mirim", "Ita/SC", "It🌻/SC", "Itá - SC/SP", "/SP", "/", "", None]
+
+SALARIES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -7.0]
+SALARIES += [3000.0, 3000.004, 6000.0, 10000.0, 10000.01, 1.005, 9e4]
+
+SIGNUP_TIMES = ["2024-02-29", "2023-02-29", "2024-12-31T23:30:00-03:00", "2025-01-01 23:59:59.999999", "2025-01-02"]
+SIGNUP_TIMES += ["0000-01-01", "2024-03-01T01:00:00+0230", "2024-03-01T10:00Z", "2024-03-01 10:00"]
+SIGNUP_TIMES += [" 2024-03-07T10:00:00.5Z ", "2024-03-08", "2023-03-30", "1969-12-31T23:59:59.5", "2024-12-20"]
+SIGNUP_TIMES += ["01/03/2024", "2024", "10:00:00", "2024-03-01T25:00:00", "", None]
+
 TEXTS = ["Ana", "", " padded ", "a,b", 'say "hi"', '""', "back\\", '\\"', "two\nlines", "cr\rlf\r\n", "#hash", "São 🌻"]
 
 GOOD_LINES = [
@@ -95,9 +97,8 @@ def _raw_users(rng):
     records = []
     for record_id in rng.sample(range(10_000), 700):
         fetched_at = rng.choice(moments)
-        records.append(
-            {"record_id": record_id, **_user(rng), "fetched_at": fetched_at, "arrived_at": fetched_at + rng.choice(delays)}
-        )
+        record = {"record_id": record_id, **_user(rng), "fetched_at": fetched_at}
+        records.append(record | {"arrived_at": fetched_at + rng.choice(delays)})
     records.append({"record_id": -1, "fetched_at": moments[0], "arrived_at": moments[0]})
     records += rng.choices(records, k=50) + [records[0]] * 100
     rng.shuffle(records)
@@ -105,8 +106,9 @@ def _raw_users(rng):
 
 
 def _api_responses(rng):
-    surprises = [{"id": "u-1"}, {"id": 2.0}, {"id": 2**63}, {"salario": "7,5"}, {"salario": 3000}, {"nome": 5}, {"ID": 3}]
-    surprises += [{"email": ["a"]}, {"cidade": {"id": 9}}, {"ativo": True}, {"perfil": {"nota": '},{ "]'}}, {}, {}, {}]
+    surprises = [{"id": "u-1"}, {"id": 2.0}, {"id": 2**63}, {"salario": "7,5"}, {"salario": 3000}, {"nome": 5}]
+    surprises += [{"ID": 3}, {"email": ["a"]}, {"cidade": {"id": 9}}, {"ativo": True}]
+    surprises += [{"perfil": {"nota": '},{ "]'}}, {}, {}, {}]
 
     def item():
         user = {name: value for name, value in _user(rng).items() if rng.random() < 0.95}

@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
-from tests.support import write_table
+from tests.support import LARGE_INPUT_SETTINGS, write_table
 from userlake.generation.word_lists import WordLists
-from userlake.operators.skew import HOT_KEY_ROWS_SETTING
 from userlake.schemas import TABLES
 from userlake.sources.lake import Lake
 
@@ -92,7 +91,5 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Makes small inputs take the routes of large ones: hot keys, many slices and shuffle joins."""
-    set_conf(HOT_KEY_ROWS_SETTING, "20")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in LARGE_INPUT_SETTINGS.items():
+        set_conf(key, value)

@@ -10,8 +10,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from userlake.operators.skew import HOT_KEY_ROWS_SETTING
 from userlake.schemas import TABLES
 
+# Makes small inputs take the routes of large ones: hot keys, many slices and shuffle joins.
+LARGE_INPUT_SETTINGS = {
+    HOT_KEY_ROWS_SETTING: "20",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -35,7 +43,8 @@ def raw_user(record_id, **values):
 
 def arrow_table(table, rows):
     schema = to_arrow_schema(TABLES[table])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, table, rows):
@@ -74,7 +83,8 @@ def rows_of(result):
     """The rows of a Spark or DuckDB result as sorted tuples, with timestamps in UTC."""
 
     def order(row):
-        return [repr(v) for v in row if not isinstance(v, float)], [f"{v + 0.0:.6g}" for v in row if isinstance(v, float)]
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
 
     return sorted(zip(*(column.to_pylist() for column in _comparable(result).columns)), key=order)
 

@@ -88,5 +88,5 @@ def test_ingesting_a_day_again_replaces_its_users_and_its_rejects(spark, lake):
 
 def test_a_very_long_quoted_field_is_read_whole(spark, lake):
     line = '"' + 'a""' * 50_000 + '",a@b.test,30,F,X,2024-06-01'
-    users = ingest_landed_files(frame(spark, "landing_files", [(1, FIRST, utc("2025-05-01"), f"{HEADER}\n{line}")]), lake)
-    assert users.first().name == 'a"' * 50_000
+    files = frame(spark, "landing_files", [(1, FIRST, utc("2025-05-01"), f"{HEADER}\n{line}")])
+    assert ingest_landed_files(files, lake).first().name == 'a"' * 50_000

@@ -22,7 +22,8 @@ def responses(spark, *bodies, status=200, fetched_at=utc("2024-12-01")):
 
 
 def test_only_a_whole_strict_json_array_of_objects_is_good(spark):
-    bad = ["[{}]]", "[{}][]", "[{}],1", "[{}],0]", "[{},]", "[{'a':1}]", '[{"a":NaN}]', '[{"a":01}]', '["{}"]', "{}", " "]
+    bad = ["[{}]]", "[{}][]", "[{}],1", "[{}],0]", "[{},]", "[{'a':1}]", '[{"a":NaN}]', '[{"a":01}]']
+    bad += ['["{}"]', "{}", " "]
     rejected = rejected_responses(responses(spark, *bad, " [ ] ", "\n[{}]\n")).collect()
     assert sorted((row.body, row.reason) for row in rejected) == sorted((body, "bad_body") for body in bad)
     assert rejected_responses(responses(spark, "[]", status=None)).first().reason == "no_answer"
@@ -87,11 +88,17 @@ def test_inference_goes_by_majority_and_loses_no_value(spark, lake):
     types = {"id": "bigint", "a.b `c`": "double", "_2": "boolean", "tags": "array<string>", "void": "string"}
     assert types.items() <= dict(silver.dtypes).items()
     first, second, third = silver.collect()
-    assert (first.nome, first.Nome_2, first.estado_2, first.tags, first.unfit_values) == ("Ana", "x", "y", ["a", "2"], None)
+    assert (first.nome, first.Nome_2, first.estado_2) == ("Ana", "x", "y")
+    assert (first.tags, first.unfit_values) == (["a", "2"], None)
     assert (second.faixa_salario, second.perfil) == ("Baixo", {"k": '{"deep":1}'})
     assert (third.id, json.loads(third.unfit_values)) == (None, {"id": "u-3", "salario": "7,5"})
 
 
+def test_fields_may_bear_the_names_of_working_columns(spark, lake):
+    silver = run_inferred_etl(responses(spark, [{"values": 1, "types": 2, "placed": 3, "pos": 4, "stage": 5}]), lake)
+    assert silver.select("values", "types", "placed", "pos_2", "stage_2").collect() == [(1, 2, 3, 4, 5)]
+
+
 def test_fields_beyond_the_column_limit_are_kept_as_json(spark):
     given = responses(spark, [{"common": 1, "rare": 2}, {"common": 3}])
     rows = extract_fields(given, infer_fields(given, max_columns=1)).orderBy("pos")

@@ -27,7 +27,8 @@ def test_double_signups_equal_a_comparison_of_all_pairs(spark, as_if_large):
 def test_a_flood_of_one_name_is_counted_without_its_billions_of_pairs(spark):
     columns = {name: F.lit(value) for name, value in raw_user(0, nome="Ana").items() if name != "id"}
     matches = find_double_signups(spark.range(80_000).withColumns(columns | {"record_id": F.col("id")}))
-    assert matches.agg(F.count("*"), F.max("first_id"), F.every(F.col("n_matches") == F.col("id"))).first() == (79_999, 0, True)
+    match_all_earlier = F.every(F.col("n_matches") == F.col("id"))
+    assert matches.agg(F.count("*"), F.max("first_id"), match_all_earlier).first() == (79_999, 0, True)
 
 
 def test_an_address_of_more_than_fifty_accounts_links_nobody(spark):
@@ -39,7 +40,9 @@ def test_an_address_of_more_than_fifty_accounts_links_nobody(spark):
 def population(rng, n_people):
     """Records of people, some with a second account and some sharing an address at home; and the true doubles."""
     syllables = [consonant + vowel for consonant in "bcdfglmnprstv" for vowel in "aeiouãé"]
-    given, family, cities = (["".join(rng.choices(syllables, k=4)).title() for _ in range(size)] for size in (60, 80, 40))
+    given, family, cities = (
+        ["".join(rng.choices(syllables, k=4)).title() for _ in range(size)] for size in (60, 80, 40)
+    )
     ids, records, doubles = iter(rng.sample(range(10**6), 3 * n_people)), [], set()
 
     def account(name, email, city, signed_up):
@@ -53,7 +56,8 @@ def population(rng, n_people):
         original = account(f"{first} {last}", email, f"{city}/SP", signed_up)
         if rng.random() < 0.08:
             typo = rng.randrange(len(last))
-            name = rng.choice([f"Dr. {first} de {last}", f"{last}, {first}", f"{first} {last[:typo]}w{last[typo + 1 :]}"])
+            misspelt = f"{last[:typo]}w{last[typo + 1 :]}"
+            name = rng.choice([f"Dr. {first} de {last}", f"{last}, {first}", f"{first} {misspelt}"])
             clues = rng.choice(
                 [
                     (email, f"{city.upper()} - SP", signed_up + timedelta(minutes=2)),

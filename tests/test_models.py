@@ -63,7 +63,8 @@ def test_every_record_gets_a_prediction_that_test_salaries_do_not_move(spark, an
     result = QUERIES["salary_imputation"](spark, any_dir)
     roles = duck(any_dir).sql(f"""
         SELECT DISTINCT record_id,
-               CASE WHEN usable IS NULL THEN 'missing' WHEN fetched_at < '2024-12-01' THEN 'train' ELSE 'test' END AS role,
+               CASE WHEN usable IS NULL THEN 'missing'
+                    WHEN fetched_at < '2024-12-01' THEN 'train' ELSE 'test' END AS role,
                usable AS salario
         FROM (SELECT *, if(isfinite(salario) AND salario > 0, salario, NULL) AS usable FROM ({statement("raw_rows")}))
     """)
@@ -121,7 +122,8 @@ DAILY_RATES = {
 def test_the_forecast_holds_up_under_other_patterns(spark, shape):
     rng = np.random.default_rng(0)
     cells = [(state, day, rng.poisson(DAILY_RATES[shape](state, day))) for state in range(12) for day in range(-90, 28)]
-    signups = pd.DataFrame([(f"S{chr(65 + s)}", day) for s, day, n in cells for _ in range(n)], columns=["estado", "day"])
+    users = [("S" + "ABCDEFGHIJKL"[state], day) for state, day, n in cells for _ in range(n)]
+    signups = pd.DataFrame(users, columns=["estado", "day"])
     records = [
         raw_user(user, cidade=f"X/{state}", data_cadastro=str(FORECAST_START + timedelta(days=day)))
         for user, state, day in signups.itertuples()
@@ -132,7 +134,8 @@ def test_the_forecast_holds_up_under_other_patterns(spark, shape):
 def test_later_signups_do_not_move_the_forecast(spark):
     records = [raw_user(i, data_cadastro=str(date(2024, 10, 1) + timedelta(days=i * i % 90))) for i in range(300)]
     earlier = [record for record in records if record["data_cadastro"] < str(FORECAST_START)]
-    with_later, without = (forecast_signups(frame(spark, "raw_users", rows), FORECAST_START) for rows in (records, earlier))
+    with_later = forecast_signups(frame(spark, "raw_users", records), FORECAST_START)
+    without = forecast_signups(frame(spark, "raw_users", earlier), FORECAST_START)
     assert_same_rows(with_later.drop("n_actual"), without.drop("n_actual"))
 
 

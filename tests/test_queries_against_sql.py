@@ -1,38 +1,54 @@
-"""Every query with an exact answer against its DuckDB statement."""
+"""Every query with an exact answer against its DuckDB statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import userlake
-from tests.support import assert_same_rows, duck
+from tests.support import LARGE_INPUT_SETTINGS, assert_same_rows, duck
 from userlake.duckdb_sql import statement
 from userlake.registry import QUERIES
 
-STATED = sorted(QUERIES.keys() & {path.stem for path in Path(userlake.__file__).parent.glob("*/sql/*.sql")})
+STATED = QUERIES.keys() & {path.stem for path in Path(userlake.__file__).parent.glob("*/sql/*.sql")}
+
+CASES = [
+    (tables, name)
+    for tables, names in {"data_dir": STATED, "awkward_dir": STATED, "empty_dir": QUERIES}.items()
+    for name in sorted(names)
+]
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def check(spark, name, folder):
-    actual, expected = QUERIES[name](spark, folder), duck(folder).sql(statement(name))
+    actual = QUERIES[name](spark, folder)
+    if name not in STATED:
+        assert actual.collect() == []
+        return
+    expected = duck(folder).sql(statement(name))
     assert_same_rows(actual, expected)
     assert [kind for _, kind in actual.dtypes] == [SPARK_TYPES.get(str(t), str(t).lower()) for t in expected.types]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
-
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir, awkward_dir, empty_dir):
+    """The selected cases, started side by side because one small query leaves most cores idle."""
+    as_if_large = spark.newSession()
+    for key, value in LARGE_INPUT_SETTINGS.items():
+        as_if_large.conf.set(key, value)
+    setups = {"data_dir": (spark, data_dir), "awkward_dir": (as_if_large, awkward_dir), "empty_dir": (spark, empty_dir)}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_skewed_tables(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            tables, name = item.callspec.params["tables"], item.callspec.params["name"]
+            session, folder = setups[tables]
+            started[tables, name] = pool.submit(check, session, name, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_returns_what_its_statement_says(checks, tables, name):
+    checks[tables, name].result()

@@ -44,16 +44,15 @@ def test_distinct_estimates_are_close(spark, any_dir):
 
 
 def test_estimated_percentiles_have_nearly_the_right_rank(spark, any_dir):
-    cities = duck(any_dir).sql(
-        "SELECT cidade, list(salario ORDER BY salario) FROM raw_users WHERE cidade NOTNULL AND isfinite(salario) GROUP BY 1"
-    )
-    salaries = dict(cities.fetchall())
+    usable = duck(any_dir).sql("FROM raw_users WHERE cidade IS NOT NULL AND isfinite(salario)")
+    salaries = dict(usable.aggregate("cidade, list(salario ORDER BY salario)").fetchall())
     estimated = QUERIES["approx_city_salary_percentiles"](spark, any_dir).collect()
     assert sorted(row[:2] for row in estimated) == sorted((city, len(values)) for city, values in salaries.items())
     for city, n, *estimates in estimated:
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.25, 0.5, 0.75, 0.95), estimates):
-            first, last = bisect.bisect_left(salaries[city], estimate) + 1, bisect.bisect_right(salaries[city], estimate)
+            first = bisect.bisect_left(salaries[city], estimate) + 1
+            last = bisect.bisect_right(salaries[city], estimate)
             assert first <= last and max(first - share * n, share * n - last) <= 0.005 * n + 1
 
 

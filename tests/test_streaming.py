@@ -32,7 +32,7 @@ SIDE_TABLES = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_restarts_and_a_repeated_batch_give_the_result_of_one_pass(awkward_dir, lake, tmp_path, monkeypatch, name):
+def test_restarts_and_a_repeated_batch_give_the_result_of_one_pass(awkward_dir, lake, tmp_path, monkeypatch, name):
     job, source = JOBS[name](lake), tmp_path / "arriving"
     rows = pq.read_table(table_path(awkward_dir, job.input_table)).to_pylist()
     write_table(source / "0.parquet", job.input_table, rows[0::3])
@@ -65,12 +65,13 @@ def test_small_batches_show_at_once_but_rewrite_the_table_only_together(lake, tm
     newer_older_and_new = [raw_user(100, id=1), raw_user(-5, id=2), raw_user(101, id=0)]
     assert arrive("1.parquet", newer_older_and_new) == ([(0, 101), (1, 100), (2, 2), *unchanged], 1)
     assert arrive("2.parquet", [raw_user(102, id=0)]) == ([(0, 102), (1, 100), (2, 2), *unchanged], 2)
-    assert lake.read(job.waiting).isEmpty()
+    assert all("/keyed/" in path for path in job.result().inputFiles())
 
 
 def test_a_late_failure_joins_two_bursts_of_a_running_stream(lake, tmp_path):
     def arrive(file_name, *times):
-        write_table(tmp_path / file_name, "api_responses", [(0, utc(f"2024-12-01T{time}"), 500, None) for time in times])
+        failures = [(0, utc(f"2024-12-01T{time}"), 500, None) for time in times]
+        write_table(tmp_path / file_name, "api_responses", failures)
         Path(source, file_name).hardlink_to(tmp_path / file_name)
         query.processAllAvailable()
         return [row[-1] for row in rows_of(job.result())]

@@ -74,7 +74,7 @@ _OPTIONS = {
     "--days": _DAY | {"nargs": "+", "help": "default: all days of --batches, or else today"},
     "--as-of": _DAY | {"help": "the day on which tenure is measured (default: today)"},
     "--cutoff": _DAY | {"required": True, "help": "the first day that the model does not learn from"},
-    "--n-users": {"type": int, "default": DAILY_BATCH_SIZE, "help": "per day, without --batches (default: %(default)s)"},
+    "--n-users": {"type": int, "default": DAILY_BATCH_SIZE, "help": "size of a day without --batches"},
     "--seed": {"type": int, "default": SEED, "help": "default: %(default)s"},
     "--strict": {"action": "store_true", "help": "abort if any response is rejected"},
     "--infer-schema": {"action": "store_true", "help": "keep every field that the responses hold"},
@@ -157,7 +157,9 @@ def _ingest_json(spark: SparkSession, args: Arguments) -> None:
     etl.ingest_responses(_responses(spark, args), Lake(spark, args.destination), args.strict)
 
 
-@_command("etl", "--responses", "--json", "--destination", "--stage", "--as-of", "--format", "--strict", "--infer-schema")
+@_command(
+    "etl", "--responses", "--json", "--destination", "--stage", "--as-of", "--format", "--strict", "--infer-schema"
+)
 def _etl(spark: SparkSession, args: Arguments) -> None:
     """Clean and enrich the records of API responses and replace the silver stage."""
     run = run_inferred_etl if args.infer_schema else etl.run_etl

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from userlake.functions.draws import Draws
 from userlake.functions.text import fold
 from userlake.operators.ordered import scan, sum_before
-from userlake.operators.skew import NO_HOT_KEYS
+from userlake.operators.skew import NO_HOT_KEYS, find_hot_keys
 from userlake.sources.tables import read_table
 
+_VOCABULARY_KINDS = ("given_name", "family_name", "mail_domain")
+
 # The lists are broadcast up to this size. Beyond it they are joined by shuffle, on keys that are drawn uniformly.
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_ENTRY = 64
@@ -28,8 +30,10 @@ class WordLists:
         words = F.create_map("kind", "word", F.concat("kind", F.lit("_ascii")), letters_only)
         label = F.concat_ws("/", "city_name", "state_code")
         places = F.create_map(F.lit("city_name"), "city_name", F.lit("city_label"), label)
-        entries = vocabulary.select(F.col("word_id").alias("entry_id"), F.explode(words).alias("kind", "word")).union(
-            cities.select("city_id", F.explode(places))
+        entries = (
+            vocabulary.where(F.col("kind").isin(*_VOCABULARY_KINDS))
+            .select(F.col("word_id").alias("entry_id"), F.explode(words).alias("kind", "word"))
+            .union(cities.select("city_id", F.explode(places)))
         )
 
         n_bytes = F.sum(F.octet_length("word") + _BYTES_PER_ENTRY).alias("n_bytes")
@@ -39,7 +43,8 @@ class WordLists:
         is_small = sum(row.n_bytes for row in lists) <= broadcast_bytes
 
         start = F.map_from_arrays(F.lit(list(self._starts)), F.lit(list(self._starts.values())))[F.col("kind")]
-        placed = scan(entries, ["kind"], ["entry_id"], {"place": sum_before(F.lit(1))}, NO_HOT_KEYS if is_small else None)
+        hot = NO_HOT_KEYS if is_small else find_hot_keys(entries, ["kind"])
+        placed = scan(entries, ["kind"], ["entry_id"], {"place": sum_before(F.lit(1))}, hot)
         numbered = placed.select((start + F.col("place")).alias("_entry"), "word")
         self._entries = F.broadcast(numbered) if is_small else numbered
 

@@ -82,7 +82,9 @@ def _file_under_keys(users: DataFrame) -> DataFrame:
     name, position = F.col("name"), F.col("position")
     # Taking either of two equal neighbours away gives the same shortened name, which must count once.
     is_repeat = (position > 1) & (F.substr(name, position, F.lit(1)) == F.substr(name, position - 1, F.lit(1)))
-    roles = F.when(position == 0, F.lit(["whole"])).when(is_repeat, F.lit(["gap"])).otherwise(F.lit(["gap", "shortened"]))
+    roles = (
+        F.when(position == 0, F.lit(["whole"])).when(is_repeat, F.lit(["gap"])).otherwise(F.lit(["gap", "shortened"]))
+    )
     key = ["cidade", "day", F.when(F.col("role") == "gap", position).otherwise(0), "form"]
     return (
         users.withColumn("length", F.length(name))

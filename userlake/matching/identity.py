@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from userlake.functions.dates import SECONDS_PER_DAY, parse_timestamp
 from userlake.functions.salary import is_finite
 from userlake.functions.text import city_name_key, clean_name, fold, mail_address, state_code
-from userlake.matching.addresses import account_groups
+from userlake.matching.addresses import MAX_HOLDERS, account_groups
 from userlake.operators.edit_distance import without_character
 from userlake.operators.records import RECORD_ORDER
-from userlake.operators.skew import lookup
+from userlake.operators.skew import find_hot_keys, lookup
 from userlake.session import materialize
 from userlake.sources.lake import Lake
 
@@ -94,8 +94,9 @@ def _sightings(records: DataFrame) -> DataFrame:
 
     uses = sightings.select("id", F.explode(F.array("given", "family")).alias("word")).distinct()
     corrections = materialize(learn_corrections(uses))
-    for part in ("given", "family"):
-        corrected = lookup(sightings, corrections.withColumnRenamed("word", part), [part], "left")
+    common = {part: find_hot_keys(sightings, [part]) for part in ("given", "family")}
+    for part, hot in common.items():
+        corrected = lookup(sightings, corrections.withColumnRenamed("word", part), [part], "left", hot)
         sightings = corrected.withColumn(part, F.coalesce("correction", part)).drop("correction")
     return sightings.withColumn("name", F.xxhash64("given", "family"))
 
@@ -144,8 +145,11 @@ def link_accounts(records: DataFrame, min_probability: float = MIN_PROBABILITY)
 
     group_key = ["kind", "clue", "name"]
     groups = evidence.groupBy(*group_key).agg(F.count("*").alias("n_accounts"), F.min("id").alias("first_id"))
-    clues = evidence.groupBy("kind", "clue").agg(F.count("*").alias("n_clue")).where(F.col("n_clue") > 1)
-    shared = lookup(lookup(materialize(groups.where(F.col("n_accounts") > 1)), names, ["name"]), clues, ["kind", "clue"])
+    is_placeholder = (F.col("kind") == "address") & (F.col("n_clue") > MAX_HOLDERS)
+    clues = evidence.groupBy("kind", "clue").agg(F.count("*").alias("n_clue"))
+    clues = clues.where((F.col("n_clue") > 1) & ~is_placeholder)
+    shared = materialize(groups.where(F.col("n_accounts") > 1))
+    shared = lookup(lookup(shared, names, ["name"]), clues, ["kind", "clue"], hot=find_hot_keys(shared, ["clue"]))
 
     # The chance that another account with the same clue happens to bear the name.
     namesakes = (F.col("n_clue") - 1) * ((F.col("n_name") - 1) / (n_accounts + _UNSEEN_ACCOUNTS))

@@ -12,6 +12,7 @@ WITH spellings AS (
     QUALIFY in_state = bool_or(in_state) OVER (PARTITION BY cidade)
 )
 SELECT cidade, n_rows, CASE count(city_id) WHEN 0 THEN 'unknown' WHEN 1 THEN 'matched' ELSE 'ambiguous' END AS status,
-       if(count(city_id) = 1, min(city_id), NULL) AS city_id, if(count(city_id) = 1, min(state_code), NULL) AS state_code
+       if(count(city_id) = 1, min(city_id), NULL) AS city_id,
+       if(count(city_id) = 1, min(state_code), NULL) AS state_code
 FROM candidates
 GROUP BY cidade, n_rows

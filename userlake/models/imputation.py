@@ -10,7 +10,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from userlake.functions.dates import parse_utc_date
@@ -71,29 +71,36 @@ class SalaryModel:
 
     def _fit_effect(self, training: DataFrame, feature: str) -> None:
         residual = F.col("log_salary") - F.col("log_predicted")
+        n, total = F.col("n"), F.col("total")
+        # Empirical Bayes: weigh the variance within groups against the variance of their true effects.
+        explained = F.sum(total * total / n)
+        noise = F.try_divide(F.greatest(F.sum("squares") - explained, F.lit(0.0)), F.sum(n - 1))
+        signal = F.zeroifnull((explained - F.count("*") * noise) / F.sum(n))
+        variances = Observation()
         groups = materialize(
             self.predict(training)
             .groupBy(feature)
             .agg(F.count("*").alias("n"), F.sum(residual).alias("total"), F.sum(residual * residual).alias("squares"))
+            .observe(variances, noise.alias("noise"), signal.alias("signal"))
         )
-        n_groups, n_rows, squares, explained = groups.agg(
-            F.count("*"), F.sum("n"), F.sum("squares"), F.sum(F.col("total") * F.col("total") / F.col("n"))
-        ).first()
-        # Empirical Bayes: weigh the variance within groups against the variance of their true effects.
-        noise = max(squares - explained, 0.0) / (n_rows - n_groups) if n_rows > n_groups else squares
-        signal = (explained - n_groups * noise) / n_rows
-        if signal > 0:
-            effect = F.col("total") / (F.col("n") + noise / signal)
-            self.effects[feature] = groups.select(feature, effect.alias("effect"))
+        if variances.get["signal"] > 0:
+            prior_weight = variances.get["noise"] / variances.get["signal"]
+            self.effects[feature] = groups.select(feature, (total / (n + prior_weight)).alias("effect"))
 
 
 def _test_errors(model: SalaryModel, training: DataFrame, test: DataFrame) -> DataFrame:
     """Root mean squared errors of the log salary: the model's, and that of each exact city's mean."""
     city_means = training.groupBy("cidade").agg(F.avg("log_salary").alias("city_mean"))
     scored = model.predict(lookup(test, city_means, ["cidade"], "left"))
-    guesses = {"model": F.col("log_predicted"), "baseline": F.coalesce("city_mean", F.lit(model.mean))}
-    errors = (F.sqrt(F.avg((guess - F.col("log_salary")) ** 2)).alias(f"{name}_rmse") for name, guess in guesses.items())
-    return scored.agg(F.count("*").alias("n_test"), *errors)
+
+    def rmse(guess: Column) -> Column:
+        return F.sqrt(F.avg((guess - F.col("log_salary")) ** 2))
+
+    return scored.agg(
+        F.count("*").alias("n_test"),
+        rmse(F.col("log_predicted")).alias("model_rmse"),
+        rmse(F.coalesce("city_mean", F.lit(model.mean))).alias("baseline_rmse"),
+    )
 
 
 def impute_salaries(records: DataFrame, lake: Lake, cutoff: datetime) -> DataFrame:
@@ -113,4 +120,5 @@ def impute_salaries(records: DataFrame, lake: Lake, cutoff: datetime) -> DataFra
     model = SalaryModel.fit(training)
     errors = lake.publish(SALARY_MODEL_ERRORS, _test_errors(model, training, test))
     log.info("salary model on the test records: %s", errors.first().asDict())
-    return model.predict(examples).select("record_id", "role", "salario", F.exp("log_predicted").alias("salario_previsto"))
+    predicted = F.exp("log_predicted").alias("salario_previsto")
+    return model.predict(examples).select("record_id", "role", "salario", predicted)

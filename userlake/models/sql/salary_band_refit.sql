@@ -6,7 +6,8 @@ WITH RECURSIVE passes AS (
            coalesce((avg(salario) FILTER (band = 2) + avg(salario) FILTER (band = 3)) / 2, middle),
            coalesce((avg(salario) FILTER (band = 3) + avg(salario) FILTER (band = 4)) / 2, high)
     FROM (
-        SELECT passes.*, salario, list_position([salario <= low, salario <= middle, salario <= high, true], true) AS band
+        SELECT passes.*, salario,
+               list_position([salario <= low, salario <= middle, salario <= high, true], true) AS band
         FROM passes LEFT JOIN raw_users ON isfinite(salario)
         WHERE pass_no < 10
     )

@@ -32,7 +32,8 @@ def fit_distributions(records: DataFrame) -> DataFrame:
     is_small = F.col("n_group") < MIN_RECORDS
 
     own = quantile_grid(ranked.where(~is_small), ["cidade"], "salario", N_QUANTILES)
-    pooled = quantile_grid(rank_values(ranked.where(is_small), [], "salario", weight="n_equal"), [], "salario", N_QUANTILES)
+    all_small = rank_values(ranked.where(is_small), [], "salario", weight="n_equal")
+    pooled = quantile_grid(all_small, [], "salario", N_QUANTILES)
     sizes = ranked.where(F.col("n_below") == 0).select("cidade", F.col("n_group").alias("n_users"))
     cities = scan(sizes, [], ["cidade"], {"n_before": sum_before(F.col("n_users"))})
     return cities.join(own, "cidade", "left").unionByName(pooled, allowMissingColumns=True)

@@ -96,7 +96,7 @@ def scan(
     Pass ``hot`` if the hot keys are known, or are cheaper to find from an earlier form of the rows.
     """
     if not keys:
-        return _scan_in_slices(rows, keys, order, measures)
+        return _scan_in_slices(rows.withColumn("_group", F.lit(0)), ["_group"], order, measures).drop("_group")
     hot = find_hot_keys(rows, keys) if hot is None else hot
     window = Window.partitionBy(*keys).orderBy(*order)
     results = {name: measure.over(measure.value, window) for name, measure in measures.items()}

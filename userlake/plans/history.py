@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userlake.functions.dates import parse_timestamp
@@ -60,14 +60,14 @@ def snapshot_diff(records: DataFrame, cutoff: datetime) -> DataFrame:
         "salario": lambda salary: salary,
         "data_cadastro": parse_timestamp,
     }
-    values, order = F.struct(*comparable), F.struct(*RECORD_ORDER)
-    is_old = F.col("fetched_at") < F.lit(cutoff)
+
+    def latest(in_snapshot: Column) -> Column:
+        return F.max_by(F.struct(*comparable), F.when(in_snapshot, F.struct(*RECORD_ORDER)))
+
     # Both snapshots come out of one aggregation, which saves a second shuffle and the join.
-    sides = (
-        records.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max_by(values, F.when(is_old, order)).alias("old"), F.max_by(values, F.when(~is_old, order)).alias("new"))
-    )
+    is_old = F.col("fetched_at") < F.lit(cutoff)
+    users = records.where(F.col("id").isNotNull()).groupBy("id")
+    sides = users.agg(latest(is_old).alias("old"), latest(~is_old).alias("new"))
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~form(old[name]).eqNullSafe(form(new[name])), name) for name, form in comparable.items())
     compared = sides.withColumn("names", F.when(old.isNotNull() & new.isNotNull(), F.concat_ws(",", *differing)))

@@ -99,9 +99,14 @@ def extract_fields(responses: DataFrame, fields: list[InferredField]) -> DataFra
         F.when(fits[f.name], F.col("values")[f.name].try_cast(_COLUMN_TYPES[f.json_type])).alias(f.column)
         for f in fields
     ]
-    objects = objects.withColumn("placed", F.array_compact(F.array(*(F.when(fit, name) for name, fit in fits.items()))))
+    placed = F.array_compact(F.array(*(F.when(fit, name) for name, fit in fits.items())))
     unfit = F.map_filter("values", lambda name, value: ~F.array_contains("placed", name) & ~F.is_variant_null(value))
-    return objects.select("response_id", "pos", *columns, F.when(F.size(unfit) > 0, F.to_json(unfit)).alias(UNFIT_VALUES))
+    return (
+        objects.withColumn("placed", placed)
+        .withColumn(UNFIT_VALUES, unfit)
+        .withColumn(UNFIT_VALUES, F.when(F.size(UNFIT_VALUES) > 0, F.to_json(UNFIT_VALUES)))
+        .select("response_id", "pos", *columns, UNFIT_VALUES)
+    )
 
 
 def run_inferred_etl(

@@ -22,6 +22,9 @@ def ingest_landed_files(files: DataFrame, lake: Lake) -> DataFrame:
         lake.replace_partitions(stage, rows.hint("rebalance", "run_date"), ["run_date"], covering=days)
 
     with cached(parse_lines(files)) as lines:
-        users, rejected = good_lines(lines), bad_lines(lines)
-        run_together(lake.spark, lambda: replace_days(LANDED_USERS, users), lambda: replace_days(REJECTED_LINES, rejected))
-    return lake.read(LANDED_USERS, users.schema)
+        run_together(
+            lake.spark,
+            lambda: replace_days(LANDED_USERS, good_lines(lines)),
+            lambda: replace_days(REJECTED_LINES, bad_lines(lines)),
+        )
+    return lake.read(LANDED_USERS, good_lines(lines).schema)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
@@ -67,18 +67,23 @@ def salary_drift(records: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each fetch month's salaries and the previous month's."""
     salaries = with_salary(records).select(utc_month(F.col("fetched_at")).alias("month"), "salario")
 
-    # One row per calendar month, which is few enough for a single window and for a broadcast.
-    in_order = Window.orderBy("month")
+    # One row per calendar month, which is few enough to sort in one array and to broadcast.
+    def neighbour(step: int) -> Column:
+        return F.get("months.month", F.col("pos") + step)
+
     months = materialize(
         salaries.groupBy("month")
         .agg(F.count("*").alias("n_salaries"))
-        .withColumns({"previous": F.lag("month").over(in_order), "following": F.lead("month").over(in_order)})
+        .agg(F.sort_array(F.collect_list(F.struct("month", "n_salaries"))).alias("months"))
+        .select("months", F.posexplode("months").alias("pos", "own"))
+        .select("own.*", neighbour(-1).alias("previous"), neighbour(1).alias("following"))
     )
 
     # A salary takes part in its own month's comparison and in that of the following month.
+    own_comparison = F.when(F.col("previous").isNotNull(), F.col("month"))
     compared = (
         salaries.join(F.broadcast(months), "month")
-        .withColumn("comparison", F.explode(F.array(F.when(F.col("previous").isNotNull(), F.col("month")), "following")))
+        .withColumn("comparison", F.explode(F.array(own_comparison, "following")))
         .where(F.col("comparison").isNotNull())
     )
     is_own = F.col("comparison") == F.col("month")

@@ -123,9 +123,9 @@ def salary_band_transitions(records: DataFrame) -> DataFrame:
     """How often users go from one salary band to another between consecutive records."""
     usable = with_salary(records).where(F.col("id").isNotNull())
     bands = distinct_records(usable, "id").select("id", *RECORD_ORDER, salary_band(F.col("salario")).alias("to_band"))
-    steps = scan(bands, ["id"], RECORD_ORDER, {"from_band": last_before(F.col("to_band"))}, find_hot_keys(usable, ["id"]))
     return (
-        steps.where(F.col("from_band").isNotNull())
+        scan(bands, ["id"], RECORD_ORDER, {"from_band": last_before(F.col("to_band"))}, find_hot_keys(usable, ["id"]))
+        .where(F.col("from_band").isNotNull())
         .groupBy("from_band", "to_band")
         .agg(F.count("*").alias("n_steps"))
         .withColumn("share", F.col("n_steps") / F.sum("n_steps").over(Window.partitionBy("from_band")))

@@ -82,8 +82,9 @@ class KeyedTable:
         """Write ``rows`` to the idle side of their buckets, and then make those sides live."""
         idle = [int(side == 0) for side in pointer.sides]
         written = Observation()
-        placed = rows.observe(written, F.collect_set("bucket").alias("buckets"))
-        partition_replacer(placed.withColumn("side", F.lit(idle)[F.col("bucket")]), "bucket", "side").parquet(self.location)
+        watched = rows.observe(written, F.collect_set("bucket").alias("buckets"))
+        placed = watched.withColumn("side", F.lit(idle)[F.col("bucket")])
+        partition_replacer(placed, "bucket", "side").parquet(self.location)
         if touched := set(written.get["buckets"]):
             sides = [idle[number] if number in touched else side for number, side in enumerate(pointer.sides)]
             moved = _Pointer(pointer.version + 1, sides)

@@ -50,7 +50,8 @@ def csv_record() -> Column:
 
 def write_users(users: DataFrame, folder: str, partition_by: str) -> None:
     """Write daily users into one subfolder per value of ``partition_by``, replacing those subfolders only."""
-    partition_replacer(users.select(partition_by, *DAILY_USER.names), partition_by).options(**_WRITE_OPTIONS).csv(folder)
+    rows = users.select(partition_by, *DAILY_USER.names)
+    partition_replacer(rows, partition_by).options(**_WRITE_OPTIONS).csv(folder)
 
 
 def read_users(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

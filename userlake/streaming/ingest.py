@@ -51,7 +51,7 @@ class LatestUsers(StreamingJob):
 
     name = "live_users"
     input_table = "raw_users"
-    waiting = "live_users_waiting"
+    upserts = "live_user_upserts"
 
     def __init__(self, lake: Lake, as_of: date | None = None, merge_share: float = 0.1):
         super().__init__(lake)
@@ -61,15 +61,15 @@ class LatestUsers(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         users = self._silver(latest_records(batch))
-        if self.table.version() == 0:
+        version = self.table.version()
+        if version == 0:
             self.table.upsert(users)
             return
-        # The latest record wins however often it is applied, so a stop between these steps does no harm.
-        self.lake.append(self.waiting, users)
+        # The latest record wins however often it is applied, so a repeated batch does no harm.
+        self.lake.append(self.upserts, users.withColumn("table_version", F.lit(version)), ["table_version"])
         waiting = self._waiting()
         if waiting.count() >= self.merge_share * self.table.read().count():
             keep_latest(self.table, latest_records(waiting))
-            self.lake.replace(self.waiting, waiting.limit(0))
 
     def result(self) -> DataFrame:
         waiting, merged = self._waiting(), self.table.read()
@@ -77,7 +77,8 @@ class LatestUsers(StreamingJob):
         return merged.join(waiting, "id", "left_anti").unionByName(latest_records(contested))
 
     def _waiting(self) -> DataFrame:
-        return self.lake.read(self.waiting, self.table.schema)
+        """The upserts since the last merge. A merge raises the table's version and so retires them."""
+        return self.lake.read_partitions(self.upserts, self.table.schema, "table_version", [self.table.version()])
 
     def _silver(self, records: DataFrame) -> DataFrame:
         return to_silver(records, self.as_of).select(*SILVER_COLUMNS, "record_id", "fetched_at")
@@ -100,9 +101,9 @@ class RecordDedup(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A copy equals its original in every column, so only these folders and this span of ids can hold one.
-        months, least, greatest = batch.agg(F.collect_set("arrival_month"), F.min("record_id"), F.max("record_id")).first()
+        months, first, last = batch.agg(F.collect_set("arrival_month"), F.min("record_id"), F.max("record_id")).first()
         seen = self.lake.read_partitions(self.name, self._SEEN, "arrival_month", months).where(
-            F.col("record_id").between(least, greatest) & (F.col("batch_id") != batch_id)
+            F.col("record_id").between(first, last) & (F.col("batch_id") != batch_id)
         )
         self._append(self.name, distinct_records(batch).join(seen, "record_id", "left_anti"), batch_id, "arrival_month")
 
