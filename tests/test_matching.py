@@ -4,6 +4,7 @@ import itertools
 import random
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import duck, edit_distance, frame, raw_user, rows_of, utc
@@ -13,9 +14,10 @@ from userlake.matching.identity import MIN_PROBABILITY, resolve_identities
 from userlake.registry import QUERIES
 
 
-def test_double_signups_equal_a_comparison_of_all_pairs(spark, as_if_large):
+@pytest.mark.parametrize("longest", [2, 7])
+def test_double_signups_equal_a_comparison_of_all_pairs(spark, as_if_large, longest):
     rng = random.Random(0)
-    names = ["".join(rng.choices("aAé🌻", k=rng.randint(1, 7))) for _ in range(400)]
+    names = ["".join(rng.choices("aAé🌻", k=rng.randint(1, longest))) for _ in range(400)]
     expected = []
     for user, name in enumerate(names):
         if earlier := [other for other in range(user) if edit_distance(name.lower(), names[other].lower()) <= 1]:

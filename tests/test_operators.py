@@ -40,6 +40,11 @@ def test_lookup_equals_a_join_and_spreads_the_hot_key(spark, skewed, as_if_large
     assert largest_partition(joined) < 1000
 
 
+def test_lookup_refuses_keys_of_different_types(skewed):
+    with pytest.raises(ValueError, match="same types"):
+        lookup(skewed, skewed.select(F.col("id").cast("int").alias("key")), ["key"])
+
+
 def test_scan_equals_a_loop_and_spreads_the_hot_group(skewed, as_if_large):
     value = F.when(F.col("id") % 1700 < 3, 9000 - F.col("id"))
     measures = {

@@ -1,19 +1,29 @@
 """Users who probably signed up twice: same city, same day, and names at most one edit apart.
 
 Matches are counted without ever forming pairs, so a million copies of one name cost a million rows
-and not their square. Each user is filed under a few keys that exactly its matches share, and a
-running count over each key in order of ``id`` tells how many earlier users it meets there.
+and not their square. Each user is filed under a few keys that only its matches share, and a running
+count over each key in order of ``id`` tells how many earlier users it meets there.
+
+A key is a 128-bit hash of city, day and a form of the name, in one of three roles:
+
+* ``whole``: the name itself, which meets equal names and the shortened forms of longer ones;
+* ``shortened``: the name less one character, which meets the whole names that it equals;
+* ``gap``: the same together with that character's position, which meets names that differ only there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from userlake.functions.dates import parse_utc_date
 from userlake.operators.edit_distance import without_character
 from userlake.operators.ordered import min_before, scan, sum_before
 from userlake.operators.records import latest_records
+from userlake.operators.skew import lookup
 from userlake.session import materialize
 
+_KEY = ("key_high", "key_low")
+_NAME_KEY = ("name_high", "name_low")
+
 
 def find_double_signups(records: DataFrame) -> DataFrame:
     """Each current user who matches users of smaller id, with the least of them and their number."""
@@ -22,33 +32,36 @@ def find_double_signups(records: DataFrame) -> DataFrame:
         .where((F.col("nome") != "") & (F.col("cidade") != ""))
         .select("id", "cidade", parse_utc_date(F.col("data_cadastro")).alias("day"), F.lower("nome").alias("name"))
     ).where(F.col("day").isNotNull())
+    suspects = materialize(_without_loners(users)).withColumns(_hashed(_NAME_KEY, F.col("name"), F.lit(0)))
+    keys = _keys_per_name(suspects.drop("id").distinct())
+    filed = materialize(lookup(suspects, keys, _NAME_KEY).select("id", "n_gaps", F.inline("keys")))
 
     is_shortened = F.col("role") == "shortened"
-    met = scan(
-        _file_under_keys(materialize(_without_loners(users))),
-        ["key_high", "key_low"],
-        ["id"],
-        {
-            "n_any": sum_before(F.lit(1)),
-            "first_any": min_before(F.col("id")),
-            "n_whole": sum_before((~is_shortened).cast("int")),
-            "first_whole": min_before(F.when(~is_shortened, F.col("id"))),
-        },
-    )
-    # Two shortened names need not match each other. An equal name is met once more at every position.
+    earlier = {
+        "n_any": sum_before(F.lit(1)),
+        "first_any": min_before(F.col("id")),
+        "n_whole": sum_before((~is_shortened).cast("int")),
+        "first_whole": min_before(F.when(~is_shortened, F.col("id"))),
+    }
+    # Two shortened names need not match each other, and an equal name is met once more under each gap.
     n_matches = (
         F.when(is_shortened, F.col("n_whole"))
-        .when(F.col("role") == "whole", F.col("n_any") - F.col("n_whole") * F.col("length"))
+        .when(F.col("role") == "whole", F.col("n_any") - F.col("n_whole") * F.col("n_gaps"))
         .otherwise(F.col("n_any"))
     )
     first_id = F.when(is_shortened, F.col("first_whole")).otherwise(F.col("first_any"))
     return (
-        met.where(first_id.isNotNull())
+        scan(filed, _KEY, ["id"], earlier)
+        .where(first_id.isNotNull())
         .groupBy("id")
         .agg(F.min(first_id).alias("first_id"), F.sum(n_matches).alias("n_matches"))
     )
 
 
+def _hashed(columns: tuple[str, str], form: Column, gap: Column) -> dict[str, Column]:
+    return {column: F.xxhash64(F.lit(salt), "cidade", "day", gap, form) for salt, column in enumerate(columns)}
+
+
 def _without_loners(users: DataFrame) -> DataFrame:
     """Drop users who cannot have a match, which spares most of them the many keys.
 
@@ -72,30 +85,22 @@ def _without_loners(users: DataFrame) -> DataFrame:
     return users.join(loners, "id", "left_anti")
 
 
-def _file_under_keys(users: DataFrame) -> DataFrame:
-    """One row per user and key; the key is a 128-bit hash of city, day and a form of the name.
-
-    ``whole`` is the name itself. ``shortened`` is the name less one character, which meets the whole
-    names that it equals. ``gap`` is the same together with the position, which meets the names that
-    differ only there.
-    """
-    name, position = F.col("name"), F.col("position")
+def _keys_per_name(names: DataFrame) -> DataFrame:
+    """For each distinct name of a city and day: its whole key, and those other ``keys`` that another name has too."""
+    name, position, role = F.col("name"), F.col("position"), F.col("role")
     # Taking either of two equal neighbours away gives the same shortened name, which must count once.
     is_repeat = (position > 1) & (F.substr(name, position, F.lit(1)) == F.substr(name, position - 1, F.lit(1)))
     roles = (
         F.when(position == 0, F.lit(["whole"])).when(is_repeat, F.lit(["gap"])).otherwise(F.lit(["gap", "shortened"]))
     )
-    key = ["cidade", "day", F.when(F.col("role") == "gap", position).otherwise(0), "form"]
     return (
-        users.withColumn("length", F.length(name))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), "length")))
+        names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("form", without_character(name, position))
         .withColumn("role", F.explode(roles))
-        .select(
-            "id",
-            "length",
-            "role",
-            F.xxhash64(F.lit("high"), *key).alias("key_high"),
-            F.xxhash64(F.lit("low"), *key).alias("key_low"),
-        )
+        .withColumns(_hashed(_KEY, F.col("form"), F.when(role == "gap", position).otherwise(0)))
+        # These are distinct names, so the alphabet and their length bound how many share a key.
+        .withColumn("n_names", F.count("*").over(Window.partitionBy(*_KEY)))
+        .where((role == "whole") | (F.col("n_names") > 1))
+        .groupBy(*_NAME_KEY)
+        .agg(F.collect_list(F.struct(role, *_KEY)).alias("keys"), F.count_if(role == "gap").alias("n_gaps"))
     )

@@ -69,6 +69,8 @@ def lookup(
     table rows; the others take an ordinary join. Pass ``hot`` if the hot keys are known already.
     """
     keys = list(keys)
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise ValueError(f"both sides must have the same types for {keys}, or their hashes would differ")
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(table, keys, how)
