@@ -6,8 +6,10 @@ import pytest
 
 from userlake.cli import main
 from userlake.plans.etl import RejectedResponsesError
+from userlake.registry import QUERIES
 from userlake.sources.filesystem import partition_values
 from userlake.sources.landing import LandingArea
+from userlake.streaming.ingest import LandingIngest
 
 RECORDS = "--records {data}/raw_users.parquet"
 RESPONSES = "--responses {data}/api_responses.parquet"
@@ -80,3 +82,18 @@ def test_json_lines_are_ingested_one_by_one(run, lake, tmp_path):
 def test_runs_are_exported_as_csv(spark, run, lake):
     run("export-csv --users {data}/daily_users.parquet")
     assert partition_values(spark, lake.root, "run_id") == ["1", "2", "3", "4", "6", "7", "99"]
+
+
+def test_landed_csv_files_are_streamed_each_once(run, lake):
+    for day, n_users in (("2025-06-01", 3), ("2025-06-02", 5)):
+        run(f"land --lists {{data}} --days {day} --n-users {n_users}")
+        run(f"stream landing-ingest --csv --source {lake.root}")
+    totals = LandingIngest(lake).result().select("run_date", "n_good", "n_bad")
+    assert sorted(totals.collect()) == [(date(2025, 6, 1), 3, 0), (date(2025, 6, 2), 5, 0)]
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__ in shown for query in QUERIES.values())

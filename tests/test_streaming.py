@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_same_rows, duck, files_under, raw_user, rows_of, stop_once, utc, write_table
 from userlake.defaults import AS_OF
 from userlake.duckdb_sql import statement
-from userlake.sources.tables import table_path
+from userlake.sources.tables import stream_path, table_path
 from userlake.streaming.figures import CityStats, FailureBursts, MonthlySignups, PeriodKpis
 from userlake.streaming.ingest import LandingIngest, LatestUsers, RecordDedup, SilverEtl
 
@@ -31,33 +31,37 @@ SIDE_TABLES = {
 }
 
 
+def catch_up(job, source):
+    return job.catch_up(stream_path(job.lake.spark, str(source), job.input_table, files_per_batch=1))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_restarts_and_a_repeated_batch_give_the_result_of_one_pass(awkward_dir, lake, tmp_path, monkeypatch, name):
     job, source = JOBS[name](lake), tmp_path / "arriving"
     rows = pq.read_table(table_path(awkward_dir, job.input_table)).to_pylist()
     write_table(source / "0.parquet", job.input_table, rows[0::3])
-    job.catch_up(str(source))
+    catch_up(job, source)
 
     write_table(source / "1.parquet", job.input_table, rows[1::3])
     write_table(source / "2.parquet", job.input_table, rows[2::3])
     stop_once(monkeypatch, job, "store", after=True)
     with pytest.raises(StreamingQueryException, match="planned stop"):
-        job.catch_up(str(source), files_per_batch=1)
+        catch_up(job, source)
 
     tables = duck(awkward_dir)
-    assert_same_rows(JOBS[name](lake).catch_up(str(source), files_per_batch=1), tables.sql(statement(name)))
+    assert_same_rows(catch_up(JOBS[name](lake), source), tables.sql(statement(name)))
     for stage, (rows_sql, condition) in SIDE_TABLES.get(name, {}).items():
         assert lake.read(stage).count() == len(tables.sql(statement(rows_sql)).filter(condition))
 
     finished = files_under(lake.root)
-    JOBS[name](lake).catch_up(str(source))
+    catch_up(JOBS[name](lake), source)
     assert files_under(lake.root) == finished
 
 
 def test_small_batches_show_at_once_but_rewrite_the_table_only_together(lake, tmp_path):
     def arrive(file_name, records):
         write_table(tmp_path / "arriving" / file_name, "raw_users", records)
-        users = job.catch_up(str(tmp_path / "arriving"))
+        users = catch_up(job, tmp_path / "arriving")
         return sorted(users.select("id", "record_id").collect()), job.table.version()
 
     job, unchanged = LatestUsers(lake), [(user, user) for user in range(3, 40)]
@@ -78,7 +82,7 @@ def test_a_late_failure_joins_two_bursts_of_a_running_stream(lake, tmp_path):
 
     job, source = FailureBursts(lake), tmp_path / "arriving"
     source.mkdir()
-    query = job.start(str(source), interval="1 second")
+    query = job.start(stream_path(lake.spark, str(source), job.input_table), interval="1 second")
     try:
         assert arrive("early.parquet", "10:00:00", "10:10:00", "10:15:00.000001") == [1, 1, 1]
         assert arrive("late.parquet", "10:05:00") == [3, 1]

@@ -28,7 +28,7 @@ from userlake.sources.api_json import read_json_files
 from userlake.sources.catalog import SILVER_TABLE, register_table
 from userlake.sources.lake import Lake
 from userlake.sources.landing import LandingArea
-from userlake.sources.tables import read_path
+from userlake.sources.tables import file_stream, read_path, stream_path
 from userlake.streaming import figures, ingest
 
 Arguments = argparse.Namespace
@@ -61,7 +61,7 @@ _OPTIONS = {
     "--files": _input("landing_files"),
     "--batches": _input("daily_batches") | {"required": False},
     "--json": {"choices": ["arrays", "lines"], "help": "--responses names JSON files of this layout instead"},
-    "--csv": {"action": "store_true", "help": "--files names the root of a landing area instead"},
+    "--csv": {"action": "store_true", "help": "the input is the root of a landing area instead of Parquet data"},
     "--lists": {"required": True, "metavar": "FOLDER", "help": "holds vocabulary.parquet and cities.parquet"},
     "--data": {"required": True, "metavar": "FOLDER", "help": "holds the input tables as <table>.parquet"},
     "--source": {"required": True, "metavar": "FOLDER", "help": "where the stream's Parquet files arrive"},
@@ -81,7 +81,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running and look for new files this often, e.g. '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
     "stream": {"choices": list(STREAMS)},
-    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of those below"},
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -244,11 +244,17 @@ def _synthesize(spark: SparkSession, args: Arguments) -> None:
     lake.replace("synthetic_users", synthesize_users(distributions, args.seed))
 
 
-@_command("stream", "stream", "--source", "--destination", "--interval", "--files-per-batch")
+@_command("stream", "stream", "--source", "--csv", "--destination", "--interval", "--files-per-batch")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job from where it last stopped."""
     job = STREAMS[args.stream](Lake(spark, args.destination))
-    job.start(args.source, args.interval, args.files_per_batch).awaitTermination()
+    if not args.csv:
+        rows = stream_path(spark, args.source, job.input_table, args.files_per_batch)
+    elif job.input_table == "landing_files":
+        rows = LandingArea(spark, args.source).files(file_stream(spark, args.files_per_batch))
+    else:
+        raise SystemExit(f"{args.stream} does not read landed CSV files")
+    job.start(rows, args.interval).awaitTermination()
 
 
 @_command("query", "query", "--data", "--destination", "--format")
@@ -266,6 +272,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    query = commands.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:<32}{function.__doc__}" for name, function in QUERIES.items())
     return parser
 
 

@@ -33,7 +33,7 @@ def find_double_signups(records: DataFrame) -> DataFrame:
         .select("id", "cidade", parse_utc_date(F.col("data_cadastro")).alias("day"), F.lower("nome").alias("name"))
     ).where(F.col("day").isNotNull())
     suspects = materialize(_without_loners(users)).withColumns(_hashed(_NAME_KEY, F.col("name"), F.lit(0)))
-    keys = _keys_per_name(suspects.drop("id").distinct())
+    keys = materialize(_keys_per_name(suspects.drop("id").distinct()))
     filed = materialize(lookup(suspects, keys, _NAME_KEY).select("id", "n_gaps", F.inline("keys")))
 
     is_shortened = F.col("role") == "shortened"

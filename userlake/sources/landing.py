@@ -3,8 +3,9 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType, StructField, StructType
 
 from userlake.schemas import DAILY_USER
@@ -43,11 +44,12 @@ class LandingArea:
         """All landed users with their ``run_date``; a filter on it skips the other days' folders."""
         return user_csv.read_users(self.spark, self.folder, LANDED_USER)
 
-    def files(self) -> DataFrame:
-        """The landed files, unparsed, in the shape of the ``landing_files`` table."""
-        return self.spark.read.text(self.folder, wholetext=True).select(
+    def files(self, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
+        """The landed files, unparsed, in the shape of the ``landing_files`` table; a stream if ``reader`` makes one."""
+        texts = (reader or self.spark.read).schema("value string, run_date date").text(self.folder, wholetext=True)
+        return texts.select(
             F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("run_date").cast("date"),
+            "run_date",
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             F.col("value").alias("csv_text"),
         )

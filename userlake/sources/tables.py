@@ -1,6 +1,7 @@
 """The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from userlake.schemas import TABLES
 
@@ -20,19 +21,19 @@ def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(path)
 
 
-def stream_path(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear at ``path`` as a stream with the schema of ``table``.
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once, however old it is when it appears.
 
-    A micro-batch takes ``files_per_batch`` files, by default 16 per core, so that a long backlog is
+    A micro-batch holds ``files_per_batch`` files, by default 16 per core, so that a long backlog is
     worked off in steps that are each committed.
     """
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch or 16 * spark.sparkContext.defaultParallelism, maxFileAge="36500d"
+    )
+
+
+def stream_path(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear at ``path`` as a stream with the schema of ``table``."""
     parent, separator, name = path.rstrip("/").rpartition("/")
     # The file source refuses the path of a single file, but accepts a pattern that matches only it.
-    pattern = f"{parent}{separator}{{{name}}}"
-    return (
-        spark.readStream.schema(TABLES[table])
-        .option("maxFilesPerTrigger", files_per_batch or 16 * spark.sparkContext.defaultParallelism)
-        # By default a file that is a week older than the newest one would be ignored.
-        .option("maxFileAge", "36500d")
-        .parquet(pattern)
-    )
+    return file_stream(spark, files_per_batch).schema(TABLES[table]).parquet(f"{parent}{separator}{{{name}}}")

@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from userlake.schemas import TABLES
 from userlake.session import empty_frame
 from userlake.sources.lake import Lake
-from userlake.sources.tables import stream_path
 
 
 class StreamingJob(ABC):
-    """Reads one input table as a stream of files and keeps tables in a lake current.
+    """Follows one input table as a stream and keeps tables in a lake current.
 
     Progress and state are checkpointed in the lake. After a stop Spark hands the unfinished
     micro-batch over again under the same number, and :meth:`store` must give the same tables however
@@ -41,12 +40,11 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is stored now."""
 
-    def start(self, source: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Follow ``source``, looking for new files at each ``interval`` such as ``"5 minutes"``.
+    def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow any stream with the columns of ``input_table``, at an ``interval`` such as ``"5 minutes"``.
 
-        Without an interval the query ends when it has taken in the files that are there now.
+        Without an interval the query ends when it has taken in the rows that are there now.
         """
-        rows = stream_path(self.lake.spark, source, self.input_table, files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(rows)
@@ -57,9 +55,9 @@ class StreamingJob(ABC):
             .start()
         )
 
-    def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self, rows: DataFrame) -> DataFrame:
         """Take in what has arrived since the last run, stop, and return :meth:`result`."""
-        self.start(source, files_per_batch=files_per_batch).awaitTermination()
+        self.start(rows).awaitTermination()
         return self.result()
 
     def _no_input(self) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from userlake.defaults import AS_OF
 from userlake.sources.lake import Lake
-from userlake.sources.tables import table_path
+from userlake.sources.tables import stream_path, table_path
 from userlake.streaming.figures import CityStats, FailureBursts, MonthlySignups, PeriodKpis
 from userlake.streaming.ingest import LandingIngest, LatestUsers, RecordDedup, SilverEtl
 from userlake.streaming.job import StreamingJob
 
 
 def _run(job: StreamingJob, data_dir: str) -> DataFrame:
-    return job.catch_up(table_path(data_dir, job.input_table))
+    return job.catch_up(stream_path(job.lake.spark, table_path(data_dir, job.input_table), job.input_table))
 
 
 def stream_silver_etl(spark: SparkSession, data_dir: str) -> DataFrame:
