@@ -4,6 +4,9 @@ The logarithm of a salary is modelled as an overall mean plus one effect each fo
 the sign-up time and the city. Effects are fitted from coarse to fine, each on what the earlier ones
 leave unexplained, and are shrunk towards zero where few records support them. So an unseen spelling
 still gets the effect of its city, and an unseen city that of its state.
+
+Fitting and scoring do not go over the records, but over cells: the count, mean and variance of the
+log salaries of each combination of city, domain and month.
 """
 
 import logging
@@ -13,10 +16,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from userlake.functions.dates import parse_utc_date
+from userlake.functions.dates import parse_timestamp, utc_month
 from userlake.functions.salary import is_finite
 from userlake.functions.text import city_name_key, mail_address, mail_domain, state_code
-from userlake.operators.records import distinct_records
 from userlake.operators.skew import lookup
 from userlake.session import materialize
 from userlake.sources.lake import Lake
@@ -29,20 +31,27 @@ SALARY_MODEL_ERRORS = "salary_model_errors"
 # megabytes and is always broadcast, so a city with a third of all records causes no skew.
 _SLOTS = 2**20
 
-_FEATURES = ("domain", "state", "year", "city", "month", "spelling")
-
 
-def _with_features(records: DataFrame) -> DataFrame:
-    values = {
-        "domain": mail_domain(mail_address(F.col("email"))),
+def _feature_slots() -> dict[str, Column]:
+    """The slot of each feature, in the order of fitting, from ``cidade``, ``domain`` and ``month``."""
+    features = {
+        "domain": F.col("domain"),
         "state": state_code(F.col("cidade")),
-        "year": F.year("signup_day"),
+        "year": F.year("month"),
         "city": city_name_key(F.col("cidade")),
-        "month": F.trunc("signup_day", "month"),
+        "month": F.col("month"),
         "spelling": F.col("cidade"),
     }
-    dated = records.withColumn("signup_day", parse_utc_date(F.col("data_cadastro")))
-    return dated.withColumns({name: F.pmod(F.hash(values[name]), F.lit(_SLOTS)) for name in _FEATURES})
+    return {f"{name}_slot": F.pmod(F.hash(value), F.lit(_SLOTS)) for name, value in features.items()}
+
+
+def _mean_over_records(cell_value: Column) -> Column:
+    return F.sum(F.col("n") * cell_value) / F.sum("n")
+
+
+def _squared_error(guess: Column) -> Column:
+    """The mean squared error within a cell of one guess for all its log salaries."""
+    return (F.col("log_salary") - guess) ** 2 + F.col("variance")
 
 
 @dataclass
@@ -53,53 +62,53 @@ class SalaryModel:
     effects: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, training: DataFrame) -> "SalaryModel":
-        """Fit to rows that have the feature slots and a ``log_salary``."""
-        model = cls(training.agg(F.avg("log_salary")).first()[0])
+    def fit(cls, cells: DataFrame) -> "SalaryModel":
+        """Fit to stored cells that have their feature slots."""
+        model = cls(cells.agg(_mean_over_records(F.col("log_salary"))).first()[0])
         if model.mean is not None:
-            for feature in _FEATURES:
-                model._fit_effect(training, feature)
+            for slot in _feature_slots():
+                model._fit_effect(cells, slot)
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``log_predicted`` to rows that have the feature slots."""
+        """Add ``log_predicted`` to cells or records that have their feature slots."""
         rows = rows.withColumn("log_predicted", F.lit(self.mean).cast("double"))
-        for feature, effects in self.effects.items():
-            rows = rows.join(F.broadcast(effects), feature, "left")
+        for slot, effects in self.effects.items():
+            rows = rows.join(F.broadcast(effects), slot, "left")
             rows = rows.withColumn("log_predicted", F.col("log_predicted") + F.zeroifnull("effect")).drop("effect")
         return rows
 
-    def _fit_effect(self, training: DataFrame, feature: str) -> None:
-        residual = F.col("log_salary") - F.col("log_predicted")
-        n, total = F.col("n"), F.col("total")
+    def _fit_effect(self, cells: DataFrame, slot: str) -> None:
+        predicted = F.col("log_predicted")
+        groups = (
+            self.predict(cells)
+            .groupBy(slot)
+            .agg(
+                F.sum("n").alias("size"),
+                _mean_over_records(F.col("log_salary") - predicted).alias("residual"),
+                _mean_over_records(_squared_error(predicted)).alias("error"),
+            )
+        )
+
         # Empirical Bayes: weigh the variance within groups against the variance of their true effects.
-        explained = F.sum(total * total / n)
-        noise = F.try_divide(F.greatest(F.sum("squares") - explained, F.lit(0.0)), F.sum(n - 1))
-        signal = F.zeroifnull((explained - F.count("*") * noise) / F.sum(n))
+        size, residual = F.col("size"), F.col("residual")
+        explained = F.sum(size * residual**2)
+        noise = F.try_divide(F.greatest(F.sum(size * F.col("error")) - explained, F.lit(0.0)), F.sum(size - 1))
+        signal = F.zeroifnull((explained - F.count("*") * noise) / F.sum(size))
         variances = Observation()
-        groups = materialize(
-            self.predict(training)
-            .groupBy(feature)
-            .agg(F.count("*").alias("n"), F.sum(residual).alias("total"), F.sum(residual * residual).alias("squares"))
-            .observe(variances, noise.alias("noise"), signal.alias("signal"))
-        )
+        stored = materialize(groups.observe(variances, noise.alias("noise"), signal.alias("signal")))
         if variances.get["signal"] > 0:
-            prior_weight = variances.get["noise"] / variances.get["signal"]
-            self.effects[feature] = groups.select(feature, (total / (n + prior_weight)).alias("effect"))
+            prior_size = variances.get["noise"] / variances.get["signal"]
+            self.effects[slot] = stored.select(slot, (residual * size / (size + prior_size)).alias("effect"))
 
 
 def _test_errors(model: SalaryModel, training: DataFrame, test: DataFrame) -> DataFrame:
     """Root mean squared errors of the log salary: the model's, and that of each exact city's mean."""
-    city_means = training.groupBy("cidade").agg(F.avg("log_salary").alias("city_mean"))
-    scored = model.predict(lookup(test, city_means, ["cidade"], "left"))
-
-    def rmse(guess: Column) -> Column:
-        return F.sqrt(F.avg((guess - F.col("log_salary")) ** 2))
-
-    return scored.agg(
-        F.count("*").alias("n_test"),
-        rmse(F.col("log_predicted")).alias("model_rmse"),
-        rmse(F.coalesce("city_mean", F.lit(model.mean))).alias("baseline_rmse"),
+    city_means = training.groupBy("cidade").agg(_mean_over_records(F.col("log_salary")).alias("city_mean"))
+    guesses = {"model_rmse": F.col("log_predicted"), "baseline_rmse": F.coalesce("city_mean", F.lit(model.mean))}
+    return model.predict(lookup(test, city_means, ["cidade"], "left")).agg(
+        F.zeroifnull(F.sum("n")).alias("n_test"),
+        *(F.sqrt(_mean_over_records(_squared_error(guess))).alias(name) for name, guess in guesses.items()),
     )
 
 
@@ -109,16 +118,30 @@ def impute_salaries(records: DataFrame, lake: Lake, cutoff: datetime) -> DataFra
     Records with a finite salary above 0 are ``train`` if fetched before ``cutoff`` and else ``test``;
     the others are ``missing``. The errors on the test records are logged and stored in the lake.
     """
-    salary = F.col("salario")
+    salary = F.when(is_finite(F.col("salario")) & (F.col("salario") > 0), F.col("salario"))
     role = F.when(salary.isNull(), "missing").when(F.col("fetched_at") < F.lit(cutoff), "train").otherwise("test")
     examples = materialize(
-        _with_features(distinct_records(records))
-        .withColumn("salario", F.when(is_finite(salary) & (salary > 0), salary))
-        .select("record_id", role.alias("role"), "cidade", "salario", F.log(salary).alias("log_salary"), *_FEATURES)
+        records.select(
+            "record_id",
+            role.alias("role"),
+            salary.alias("salario"),
+            "cidade",
+            mail_domain(mail_address(F.col("email"))).alias("domain"),
+            utc_month(parse_timestamp(F.col("data_cadastro"))).alias("month"),
+        ).distinct()
     )
-    training, test = (examples.where(F.col("role") == name) for name in ("train", "test"))
+    log_salary = F.log("salario")
+    cells = materialize(
+        examples.where(F.col("role") != "missing")
+        .groupBy("role", "cidade", "domain", "month")
+        .agg(F.count("*").alias("n"), F.avg(log_salary).alias("log_salary"), F.var_pop(log_salary).alias("variance"))
+        .withColumns(_feature_slots())
+    )
+
+    training, test = (cells.where(F.col("role") == name) for name in ("train", "test"))
     model = SalaryModel.fit(training)
     errors = lake.publish(SALARY_MODEL_ERRORS, _test_errors(model, training, test))
     log.info("salary model on the test records: %s", errors.first().asDict())
-    predicted = F.exp("log_predicted").alias("salario_previsto")
-    return model.predict(examples).select("record_id", "role", "salario", predicted)
+
+    predicted = model.predict(examples.withColumns(_feature_slots()))
+    return predicted.select("record_id", "role", "salario", F.exp("log_predicted").alias("salario_previsto"))
