@@ -90,7 +90,7 @@ def test_inference_goes_by_majority_and_loses_no_value(spark, lake):
     first, second, third = silver.collect()
     assert (first.nome, first.Nome_2, first.estado_2) == ("Ana", "x", "y")
     assert (first.tags, first.unfit_values) == (["a", "2"], None)
-    assert (second.faixa_salario, second.perfil) == ("Baixo", {"k": '{"deep":1}'})
+    assert (second.faixa_salario, json.loads(second.perfil)) == ("Baixo", {"k": {"deep": 1}})
     assert (third.id, json.loads(third.unfit_values)) == (None, {"id": "u-3", "salario": "7,5"})
 
 

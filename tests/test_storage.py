@@ -108,3 +108,11 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
     assert session.scratch_folder(cluster("hdfs:///shared/")).startswith("hdfs:///shared/userlake-")
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.scratch_folder(cluster(None))
+
+
+def test_only_a_single_machine_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert session.scratch_folder(SimpleNamespace(sparkContext=context, conf={})).startswith(chosen[0])
+    assert Path(chosen[0]).parent == tmp_path

@@ -18,7 +18,7 @@ UNFIT_VALUES = "unfit_values"
 
 MAX_COLUMNS = 500
 
-# The column type for each JSON type. Nested values are kept as text, so their keys cannot widen the schema.
+# The column type for each JSON type. A nested object stays JSON text, so its keys cannot widen the schema.
 _COLUMN_TYPES = {
     "null": "string",
     "boolean": "boolean",
@@ -26,7 +26,7 @@ _COLUMN_TYPES = {
     "float": "double",
     "string": "string",
     "array": "array<string>",
-    "object": "map<string, string>",
+    "object": "string",
 }
 
 # What the silver transform needs its inputs to be, whatever most records hold.
