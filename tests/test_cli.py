@@ -20,6 +20,7 @@ STAGE_WRITTEN_BY = {
     f"ingest-json {RESPONSES}": "raw",
     f"etl {RESPONSES} --stage gold --infer-schema": "gold",
     f"api-to-catalog {RESPONSES} --database from_the_command_line": "silver_summary",
+    f"publish-silver {RECORDS} --database from_collected_records": "silver",
     f"dashboard {RECORDS}": "dashboard_kpi",
     f"validate {RECORDS}": "rejected_records",
     f"load-increments {RECORDS}": "silver_records",

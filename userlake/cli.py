@@ -172,6 +172,12 @@ def _register(spark: SparkSession, args: Arguments) -> None:
     print(register_table(spark, args.database, args.location, args.table, args.format))
 
 
+@_command("publish-silver", "--records", "--destination", "--database", "--as-of", "--format")
+def _publish_silver(spark: SparkSession, args: Arguments) -> None:
+    """Replace silver with the collected raw records and register it."""
+    etl.publish_silver(_records(spark, args), Lake(spark, args.destination, args.format), args.database, args.as_of)
+
+
 @_command("api-to-catalog", "--responses", "--json", "--destination", "--database", "--as-of", "--format", "--strict")
 def _api_to_catalog(spark: SparkSession, args: Arguments) -> None:
     """Run the ETL, register silver and store its summary by state and salary band."""

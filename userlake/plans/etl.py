@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from userlake.plans.silver import SILVER, to_silver
+from userlake.session import spread
 from userlake.sources.api_json import extract_records, rejected_responses
 from userlake.sources.catalog import register_table
 from userlake.sources.lake import Lake
@@ -75,6 +76,12 @@ def register_silver(lake: Lake, database: str) -> str:
     return register_table(lake.spark, database, lake.location(SILVER), table_format=lake.table_format)
 
 
+def publish_silver(records: DataFrame, lake: Lake, database: str, as_of: date | None = None) -> DataFrame:
+    """Replace silver with collected raw ``records``, register it, and return it as read by name."""
+    load_records(to_silver(spread(records, "record_id"), as_of), lake, SILVER)
+    return lake.spark.table(register_silver(lake, database))
+
+
 def run_api_to_catalog(
     responses: DataFrame, lake: Lake, database: str, as_of: date | None = None, strict: bool = False
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from userlake.plans import api_delivery, current_users, daily_landing, dashboard
 from userlake.plans.inferred_etl import run_inferred_etl
 from userlake.plans.landing_ingest import ingest_landed_files
 from userlake.plans.quarantine import load_validated
-from userlake.plans.silver import SILVER, SILVER_COLUMNS, to_silver
+from userlake.plans.silver import SILVER_COLUMNS, to_silver
 from userlake.session import materialize, scratch_folder
 from userlake.sources.catalog import scratch_database
 from userlake.sources.lake import Lake
@@ -111,9 +111,8 @@ def silver_catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame
     database = scratch_database(spark)
 
     def load_and_count(load_no: int, records: DataFrame) -> DataFrame:
-        lake.replace(SILVER, to_silver(records, AS_OF))
         return (
-            spark.table(etl.register_silver(lake, database))
+            etl.publish_silver(records, lake, database, AS_OF)
             .groupBy(F.lit(load_no).alias("load_no"), "faixa_salario")
             .agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"))
         )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from userlake.defaults import AS_OF
 from userlake.plans.daily_landing import export_runs, upload_runs
-from userlake.plans.etl import register_silver
-from userlake.plans.silver import SILVER, to_silver
+from userlake.plans.etl import publish_silver
+from userlake.plans.silver import SILVER, SILVER_COLUMNS, to_silver
 from userlake.schemas import API_USER
 from userlake.session import scratch_folder
 from userlake.sources.api_json import extract_records
@@ -49,6 +49,5 @@ def stored_silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogued_silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver users, read by name from an external table in a new database."""
-    lake = Lake.scratch(spark)
-    lake.replace(SILVER, silver_users(spark, data_dir))
-    return spark.table(register_silver(lake, scratch_database(spark)))
+    records = read_table(spark, data_dir, "raw_users")
+    return publish_silver(records, Lake.scratch(spark), scratch_database(spark), AS_OF).select(*SILVER_COLUMNS)
