@@ -12,7 +12,6 @@ forest instead of pairs.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +55,11 @@ def embedding_duplicate_classes(
     scope = F.lit(0) if within is None else F.col(within)
     rows = materialize_table(one_row_per_id(embeddings.withColumn("scope", scope), "embedding", "scope"))
     usable = rows.where(is_usable() & F.col("scope").isNotNull())
-    join = _RangeJoin(min_cosine)
 
     distinct = usable.groupBy("scope", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize_table(distinct.withColumn("rotated", F.arrow_udf(_rotate, "array<short>")("embedding")))
-    tiles = _tiles(join.place_in_cells(distinct, part_rows), part_rows).groupBy(*_CELL, "low", "high")
-    found = tiles.applyInArrow(lambda key, members: join.link_tile(key, members), "node long, root long, links long")
+    tiles = _tiles(_place_in_cells(distinct, min_cosine, part_rows), part_rows).groupBy(*_CELL, "low", "high")
+    found = tiles.applyInArrow(lambda members: _link_tile(members, min_cosine), "node long, root long, links long")
     found = materialize_table(found)
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -108,70 +106,69 @@ def _rotate(embeddings: pa.Array) -> pa.Array:
     return pa.array(rotated, pa.list_(pa.int16()))
 
 
-@dataclass(frozen=True)
-class _RangeJoin:
-    min_cosine: float
-
-    def radius(self, blocks: int | Column) -> float | Column:
-        """The distance allowed in one of so many blocks, widened by what rounding may have added."""
-        return _SCALE * ((2 - 2 * self.min_cosine) / blocks) ** 0.5 + math.ceil(_BLOCK_AXES**0.5)
-
-    def place_in_cells(self, vectors: DataFrame, cell_rows: int) -> DataFrame:
-        """A row for each vector, block and cell; ``guest`` has a bit for each axis on which it crossed a wall."""
-        vectors = vectors.withColumn("length", F.size("embedding")).withColumn("space", F.xxhash64("scope", "length"))
-        needed = F.ceil(F.log(_SHRINKAGE_PER_AXIS, F.count("*") / cell_rows))
-        axes = F.least(F.greatest(needed, F.lit(0)), F.lit(_BLOCK_AXES)).cast("int").alias("axes")
-        blocks = (F.size("rotated") / _BLOCK_AXES).cast("int")
-        radius = F.ceil(self.radius(blocks))
-
-        def cell_of(coordinate: Column) -> Column:
-            return F.floor(coordinate / (_CELL_RADII * radius))
-
-        bits = F.transform("point", lambda x, axis: (cell_of(x + radius) - cell_of(x)) * F.pow(2, axis))
-        near_walls = F.aggregate(bits, F.lit(0.0), lambda total, bit: total + bit).cast("int")
-        subsets = F.filter(F.sequence(F.lit(0), "walls"), lambda guest: guest.bitwiseAND(F.col("walls")) == guest)
-        cell = F.transform("point", lambda x, axis: cell_of(x) + F.getbit("guest", axis))
-        return (
-            attach(vectors, vectors.groupBy("space").agg(axes), ["space"])
-            .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .withColumn("point", F.slice("rotated", F.col("block") * _BLOCK_AXES + 1, F.col("axes")))
-            .withColumn("walls", near_walls)
-            .withColumn("guest", F.explode(subsets))
-            .withColumn("cell", F.concat_ws(",", cell.cast("array<string>")))
-            .select(*_CELL, "guest", "node", "copies", "embedding", "rotated")
-        )
-
-    def link_tile(self, key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        """For each vector with links in this tile: their number, copies included, and the least vector they reach."""
-        *_, block, _, low, high = (value.as_py() for value in key)
-        vectors, copies, nodes = _scaled(rows["embedding"]), rows["copies"].to_numpy(), rows["node"].to_numpy()
-        norms, links, roots = np.linalg.norm(vectors, axis=1), np.zeros_like(nodes), nodes.copy()
-        for left, right, near in self._candidates(rows, block, low, high):
-            near &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= self.min_cosine
-            links[left] += near @ copies[right]
-            links[right] += copies[left] @ near
-            for probe, partners in zip(left, near):
-                unite(roots, np.append(right[partners], probe))
-        return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
-
-    def _candidates(self, rows: pa.Table, block: int, low: int, high: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Sweep along one axis for the pairs that this tile must judge; yields rows, columns and a mask of them."""
-        points = matrix(rows["rotated"], np.float32).reshape(len(rows), -1, _BLOCK_AXES)
-        guest, part = rows["guest"].to_numpy().astype(np.uint8), rows["part"].to_numpy()
-        radius, sweep = self.radius(points.shape[1]), points[:, block, -1]
-        order = np.argsort(sweep)
-        probes, others = order[part[order] == low], order[part[order] == high]
-        for start in range(0, len(probes), _PROBES_AT_ONCE):
-            left = probes[start : start + _PROBES_AT_ONCE]
-            first = start if low == high else sweep[others].searchsorted(sweep[left[0]] - radius - 1)
-            right = others[first : sweep[others].searchsorted(sweep[left[-1]] + radius + 1)]
-            near = squared_distances(points[left, block], points[right, block]) <= radius**2
-            near &= guest[left, None] & guest[right] == 0
-            left, right, near = _without_blanks(left, right, np.triu(near, 1) if low == high else near)
-            for earlier in range(block):
-                near &= squared_distances(points[left, earlier], points[right, earlier]) > radius**2
-                left, right, near = _without_blanks(left, right, near)
-            yield left, right, near
+def _radius(min_cosine: float, blocks: int | Column) -> float | Column:
+    """The distance allowed in one of so many blocks, widened by what rounding may have added."""
+    return _SCALE * ((2 - 2 * min_cosine) / blocks) ** 0.5 + math.ceil(_BLOCK_AXES**0.5)
+
+
+def _place_in_cells(vectors: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
+    """A row for each vector, block and cell; ``guest`` has a bit for each axis on which it crossed a wall."""
+    vectors = vectors.withColumn("length", F.size("embedding")).withColumn("space", F.xxhash64("scope", "length"))
+    needed = F.ceil(F.log(_SHRINKAGE_PER_AXIS, F.count("*") / cell_rows))
+    axes = F.least(F.greatest(needed, F.lit(0)), F.lit(_BLOCK_AXES)).cast("int").alias("axes")
+    blocks = (F.size("rotated") / _BLOCK_AXES).cast("int")
+    radius = F.ceil(_radius(min_cosine, blocks))
+
+    def cell_of(coordinate: Column) -> Column:
+        return F.floor(coordinate / (_CELL_RADII * radius))
+
+    bits = F.transform("point", lambda x, axis: (cell_of(x + radius) - cell_of(x)) * F.pow(2, axis))
+    near_walls = F.aggregate(bits, F.lit(0.0), lambda total, bit: total + bit).cast("int")
+    subsets = F.filter(F.sequence(F.lit(0), "walls"), lambda guest: guest.bitwiseAND(F.col("walls")) == guest)
+    cell = F.transform("point", lambda x, axis: cell_of(x) + F.getbit("guest", axis))
+    return (
+        attach(vectors, vectors.groupBy("space").agg(axes), ["space"])
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("point", F.slice("rotated", F.col("block") * _BLOCK_AXES + 1, F.col("axes")))
+        .withColumn("walls", near_walls)
+        .withColumn("guest", F.explode(subsets))
+        .withColumn("cell", F.concat_ws(",", cell.cast("array<string>")))
+        .select(*_CELL, "guest", "node", "copies", "embedding", "rotated")
+    )
+
+
+def _link_tile(rows: pa.Table, min_cosine: float) -> pa.Table:
+    """For each vector with links in this tile: their number, copies included, and the least vector they reach."""
+    vectors, copies, nodes = _scaled(rows["embedding"]), rows["copies"].to_numpy(), rows["node"].to_numpy()
+    norms, links, roots = np.linalg.norm(vectors, axis=1), np.zeros_like(nodes), nodes.copy()
+    for left, right, near in _candidates(rows, min_cosine):
+        near &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= min_cosine
+        links[left] += near @ copies[right]
+        links[right] += copies[left] @ near
+        for probe, partners in zip(left, near):
+            unite(roots, np.append(right[partners], probe))
+    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+
+
+def _candidates(rows: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sweep along one axis for the pairs that this tile must judge; yields rows, columns and a mask of them."""
+    block, low, high = (rows[name][0].as_py() for name in ("block", "low", "high"))
+    points = matrix(rows["rotated"], np.float32).reshape(len(rows), -1, _BLOCK_AXES)
+    guest, part = rows["guest"].to_numpy().astype(np.uint8), rows["part"].to_numpy()
+    radius, sweep = _radius(min_cosine, points.shape[1]), points[:, block, -1]
+    order = np.argsort(sweep)
+    probes, others = order[part[order] == low], order[part[order] == high]
+    for start in range(0, len(probes), _PROBES_AT_ONCE):
+        left = probes[start : start + _PROBES_AT_ONCE]
+        first = start if low == high else sweep[others].searchsorted(sweep[left[0]] - radius - 1)
+        right = others[first : sweep[others].searchsorted(sweep[left[-1]] + radius + 1)]
+        near = squared_distances(points[left, block], points[right, block]) <= radius**2
+        near &= guest[left, None] & guest[right] == 0
+        left, right, near = _without_blanks(left, right, np.triu(near, 1) if low == high else near)
+        for earlier in range(block):
+            near &= squared_distances(points[left, earlier], points[right, earlier]) > radius**2
+            left, right, near = _without_blanks(left, right, near)
+        yield left, right, near
 
 
 def _without_blanks(left: np.ndarray, right: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, ...]:
