@@ -8,32 +8,39 @@ chain of n nodes needs about log n passes, and every pass is cheaper than the on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from userlake.operators.skew import lookup
-from userlake.session import materialize, materialize_table
+from userlake.operators.skew import HotKeys, find_hot_keys, lookup
+from userlake.session import materialize_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``.
 
     Returns ``node``, its ``component`` (the least node it is connected to) and the component's
-    ``size``. Nodes that are linked only to themselves are left out.
+    ``size``. Nodes that are linked only to themselves are left out. The rows of hubs and of giant
+    components are never shuffled by their common key.
     """
-    # Both sides of every join are stored rows, which is the shape whose skew adaptive execution splits.
     edges = _simple_graph(edges)
-    generations = []
-    while not generations or not edges.isEmpty():
+    n_edges, generations = edges.count(), []
+    while not generations or n_edges:
         # A hash serves two passes: in the first a hub takes its best neighbour's name, in the second it wins them all.
         parents = _choose_parents(edges, seed=len(generations) // 2)
-        generations.append(parents)
-        edges = _simple_graph(_replace_by_parent(_replace_by_parent(edges, "a", parents), "b", parents))
+        generations.append((parents, 2 * n_edges))
+        hubs = find_hot_keys(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"], 2 * n_edges)
+        for end in ("a", "b"):
+            edges = _replace_by_parent(edges, end, parents, HotKeys((end,), hubs.hashes))
+        edges = _simple_graph(edges)
+        n_edges = edges.count()
 
-    roots = generations.pop()
-    for parents in reversed(generations):
-        roots = _replace_by_parent(parents, "parent", roots)
-    roots = materialize(roots)
+    roots, most_nodes = generations.pop()
+    for parents, most_nodes in reversed(generations):
+        hubs = find_hot_keys(parents, ["parent"], most_nodes)
+        # A join with hot keys reads its table twice.
+        roots = _replace_by_parent(parents, "parent", materialize_table(roots) if hubs else roots, hubs)
+    roots = materialize_table(roots)
 
     components = roots.groupBy("parent").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(roots, components, ["parent"]).select("node", "component", "size")
+    giants = find_hot_keys(roots, ["parent"], most_nodes)
+    return lookup(roots, components, ["parent"], hot=giants).select("node", "component", "size")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -48,10 +55,11 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
 
     favourite = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), favourite.alias("parent"))
-    return materialize(offers.groupBy("node").agg(F.min_by("parent", rank("parent")).alias("parent")))
+    return materialize_table(offers.groupBy("node").agg(F.min_by("parent", rank("parent")).alias("parent")))
 
 
-def _replace_by_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+def _replace_by_parent(rows: DataFrame, column: str, parents: DataFrame, hot: HotKeys) -> DataFrame:
     """Replace the nodes in ``column`` by their parents, where they have one."""
     mapping = parents.select(F.col("node").alias(column), F.col("parent").alias("_parent"))
-    return rows.join(mapping, column, "left").withColumn(column, F.coalesce("_parent", column)).drop("_parent")
+    joined = lookup(rows, mapping, [column], "left", hot)
+    return joined.withColumn(column, F.coalesce("_parent", column)).drop("_parent")

@@ -37,14 +37,17 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys((), ())
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> HotKeys:
     """Estimate, in one scan of the key columns, which keys are hot.
 
     A key is hot if it has more rows than an even shuffle would give one task, and at least
-    ``spark.userlake.hotKeyRows``, below which splitting costs more than it saves.
+    ``spark.userlake.hotKeyRows``, below which splitting costs more than it saves. No scan is needed if
+    ``most_rows``, a known bound on the rows, is below that.
     """
     conf = rows.sparkSession.conf
     threshold = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if most_rows is not None and most_rows < threshold:
+        return NO_HOT_KEYS
     sightings = min(threshold, _EXPECTED_SIGHTINGS)
     # The rollup adds the total, under the null key.
     counts = dict(
