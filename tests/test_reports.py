@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import duck, frame, raw_user
 from userlake.duckdb_sql import statement
 from userlake.registry import QUERIES
-from userlake.reports.salaries import salary_histogram
+from userlake.reports.salaries import salary_histogram, salary_kpis
 from userlake.reports.sketches import estimate_frequent_cities
 
 
@@ -21,6 +21,7 @@ from userlake.reports.sketches import estimate_frequent_cities
         ([7.001, 7.004, math.inf], {0: 2}),
         ([0.1, 0.3, 0.295, 0.294, 2.1], {0: 1, 1: 1, 2: 2, 19: 1}),
         ([-1.7e308, 1.0, 1e308, 1.7e308], {0: 1, 10: 1, 15: 1, 19: 1}),
+        ([-1e30, -0.005, -0.004, math.nextafter(3e29, 0), 3e29, 1e30], {0: 1, 9: 1, 10: 1, 12: 1, 13: 1, 19: 1}),
     ],
 )
 def test_histogram_bins(spark, salaries, counts):
@@ -30,6 +31,10 @@ def test_histogram_bins(spark, salaries, counts):
     assert all(math.isfinite(row.bin_lo) and math.isfinite(row.bin_hi) for row in bins)
 
 
+def test_the_mean_of_huge_salaries_is_finite(spark):
+    assert salary_kpis(frame(spark, "raw_users", [raw_user(1, salario=1.7e308)] * 2)).first().salario_medio == 1.7e308
+
+
 def test_distinct_estimates_are_close(spark, any_dir):
     exact = duck(any_dir).sql(f"""
         SELECT estado, coalesce(fetched_in, 'ALL'), count(*), count(DISTINCT id), count(DISTINCT lower(email))

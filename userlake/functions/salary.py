@@ -12,6 +12,9 @@ BAND_LIMITS = (3000.0, 6000.0, 10000.0)
 
 CURRENCY_PREFIX = "R$ "
 
+# Dividing by a power of two changes no digit, and keeps the sum of any number of salaries finite.
+_HEADROOM = 2.0**64
+
 
 def is_finite(amount: Column) -> Column:
     """False for NaN and the infinities. Written as two comparisons, which Parquet scans can apply."""
@@ -47,7 +50,7 @@ def format_currency(amount: Column) -> Column:
 
 def mean_salary() -> Column:
     """The aggregate ``salario_medio``: the mean of the finite values of ``salario``."""
-    return F.avg(finite(F.col("salario"))).alias("salario_medio")
+    return (F.avg(finite(F.col("salario")) * (1 / _HEADROOM)) * _HEADROOM).alias("salario_medio")
 
 
 def salary_figures() -> list[Column]:

@@ -1,6 +1,10 @@
 """Reports on salaries. Null, NaN and infinite salaries count in no salary figure."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from fractions import Fraction
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from userlake.functions.salary import format_currency, is_finite, salary_band, salary_figures
@@ -35,32 +39,35 @@ def salary_histogram(users: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFram
 
     Salaries are taken to whole cents. A bin includes its lower edge, and the last its upper edge too.
     """
+    return histogram_between(users, *with_salary(users).agg(F.min("salario"), F.max("salario")).first(), n_bins)
+
+
+def histogram_between(
+    users: DataFrame, lowest: float | None, highest: float | None, n_bins: int = HISTOGRAM_BINS
+) -> DataFrame:
+    """:func:`salary_histogram` for users whose lowest and highest salary are known already.
+
+    The edges are worked out once in exact arithmetic, so that a row needs only comparisons of doubles.
+    """
+    lo, hi = _cents(lowest or 0.0), _cents(highest or 0.0)
+    edges = [lo + Fraction(number * (hi - lo), n_bins) for number in range(n_bins + 1)]
+    starts = [_least_amount(math.ceil(edge)) for edge in edges[1:-1] if edge > lo]
+    number = F.expr(" + ".join(["0", *(f"int(salario >= {start!r}D)" for start in starts)]))
+    amounts = F.lit(np.array([float(edge / 100) for edge in edges]))
+    bins = with_salary(users).groupBy(number.alias("bin")).count()
+    return bins.select("bin", amounts[bins.bin].alias("bin_lo"), amounts[bins.bin + 1].alias("bin_hi"), "count")
+
+
+def _cents(amount: float) -> int:
+    """The amount as it is written, rounded half up to cents."""
+    cents = math.floor(abs(Fraction(repr(amount))) * 100 + Fraction(1, 2))
+    return cents if amount >= 0 else -cents
+
 
-    def cents(amount: Column) -> Column:
-        return amount.try_cast("decimal(28, 2)")
-
-    salaries = with_salary(users).select("salario")
-    lowest, highest = F.min("salario"), F.max("salario")
-    span = salaries.agg(
-        F.struct(
-            cents(lowest).alias("exact_lo"),
-            (cents(highest) - cents(lowest)).alias("exact_width"),
-            F.round(lowest, 2).alias("lo"),
-            F.round(highest, 2).alias("hi"),
-        )
-    ).scalar()
-
-    # Decimals put a salary on an edge into the right bin. Doubles take over for amounts too large for them.
-    salary = F.col("salario")
-    exact = F.call_function("div", (cents(salary) - span.exact_lo) * n_bins, span.exact_width)
-    inexact = F.floor((salary / 2 - span.lo / 2) / (span.hi / 2 - span.lo / 2) * n_bins)
-    number = F.when(span.lo == span.hi, 0).otherwise(F.least(F.coalesce(exact, inexact), F.lit(n_bins - 1)))
-
-    def edge(bins_below: Column) -> Column:
-        return span.lo * ((n_bins - bins_below) / n_bins) + span.hi * (bins_below / n_bins)
-
-    bins = salaries.select(number.cast("int").alias("bin")).groupBy("bin").count()
-    return bins.select("bin", edge(F.col("bin")).alias("bin_lo"), edge(F.col("bin") + 1).alias("bin_hi"), "count")
+def _least_amount(cents: int) -> float:
+    """The least double that is rounded to so many cents or more."""
+    halfway = float(Fraction(2 * cents - 1, 200))
+    return halfway if _cents(halfway) >= cents else math.nextafter(halfway, math.inf)
 
 
 def state_band_cube(users: DataFrame) -> DataFrame:
