@@ -37,6 +37,14 @@ def test_landing_a_day_again_replaces_only_that_day(spark, words, area, tmp_path
     assert all(path.read_text().startswith(HEADER + "\n") for path in tmp_path.rglob("*.csv"))
 
 
+@pytest.mark.parametrize(("orders", "days"), [([(2, SECOND, 0)], None), ([(2, SECOND, 0)], [SECOND]), ([], [SECOND])])
+def test_a_rerun_without_users_leaves_its_day_empty(spark, words, area, orders, days):
+    daily_landing.land_batches(frame(spark, "daily_batches", [(1, FIRST, 5), (2, SECOND, 7)]), words, area)
+    untouched = files_under(area.location(FIRST))
+    assert list(daily_landing.land_batches(frame(spark, "daily_batches", orders), words, area, days)) == [SECOND]
+    assert (users_per_day(area.read()), files_under(area.location(FIRST))) == ({FIRST: 5}, untouched)
+
+
 def test_a_later_upload_replaces_its_day_and_a_failed_one_does_not(spark, area):
     users = frame(spark, "daily_users", [(run, "Ana", "a@b.test", 30, "F", "X", FIRST) for run in (1, 1, 2, 2, 3)])
     runs = [(1, FIRST, 1, utc("2025-05-01")), (2, SECOND, 1, utc("2025-05-02")), (3, FIRST, 2, utc("2025-05-02T09:00"))]

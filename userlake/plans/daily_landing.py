@@ -25,11 +25,17 @@ def land_batches(
 ) -> dict[date, str]:
     """Invent and land the users ordered for ``days`` (default: all); return where each day lies.
 
-    A day's users depend only on its own orders and the seed, so a retry lands the same rows.
+    A day's users depend only on its own orders and the seed, so a retry lands the same rows. A day that
+    was landed before and now gets no users is emptied.
     """
     if days is not None:
         batches = batches.where(F.col("run_date").isin(*days))
-    return area.land(invent_daily_users(batches, words, seed))
+    earlier = set(area.days())
+    locations = area.land(invent_daily_users(batches, words, seed))
+    earlier -= set(locations)
+    if earlier and days is None:
+        days = [row.run_date for row in batches.select("run_date").distinct().collect()]
+    return locations | {day: area.land_nothing(day) for day in sorted(earlier.intersection(days or ()))}
 
 
 def final_uploads(runs: DataFrame, users: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ class LandingArea:
             log.info("landed %s at %s", day, location)
         return locations
 
+    def land_nothing(self, day: date) -> str:
+        """Replace a day by a file that holds only the header, and return its location."""
+        user_csv.write_no_users(self.spark, self.location(day))
+        return self.location(day)
+
     def read(self) -> DataFrame:
         """All landed users with their ``run_date``; a filter on it skips the other days' folders."""
         return user_csv.read_users(self.spark, self.folder, LANDED_USER)

@@ -54,6 +54,11 @@ def write_users(users: DataFrame, folder: str, partition_by: str) -> None:
     partition_replacer(rows, partition_by).options(**_WRITE_OPTIONS).csv(folder)
 
 
+def write_no_users(spark: SparkSession, folder: str) -> None:
+    """Replace one subfolder of :func:`write_users` by a file without users."""
+    empty_frame(spark, DAILY_USER).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder)
+
+
 def read_users(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_users` wrote; ``schema`` has the partition column and the user columns."""
     if not filesystem.exists(spark, folder):
