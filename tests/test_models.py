@@ -48,6 +48,12 @@ def test_city_segments_are_nearly_optimal_and_repeatable(spark, any_dir):
     assert gaps[np.arange(len(cities)), cities.segment].sum() <= 1.05 * least_kmeans_cost(points, 5)
 
 
+def test_cities_with_enormous_salaries_are_told_apart(spark):
+    salaries = [-1.7e308, 1.0, 1e307, 1e308, 1.7e308]
+    users = frame(spark, "raw_users", [raw_user(i, cidade=str(i), salario=x) for i, x in enumerate(salaries)] * 2)
+    assert [row.segment for row in sorted(segment_cities(users).collect())] == [0, 1, 2, 3, 4]
+
+
 def test_predicted_salaries_beat_city_means_on_held_out_records(spark, data_dir, lake):
     result = impute_salaries(read_table(spark, data_dir, "raw_users"), lake, TRAINING_CUTOFF).toPandas()
     records = result.merge(duck(data_dir).sql("SELECT DISTINCT record_id, cidade FROM raw_users").df())
@@ -76,6 +82,15 @@ def test_every_record_gets_a_prediction_that_test_salaries_do_not_move(spark, an
     assert_same_rows(impute_salaries(altered, lake, TRAINING_CUTOFF).drop("salario"), result.drop("salario"))
 
 
+def test_an_unseen_city_inherits_no_effect_from_a_stranger(spark, lake):
+    number = F.col("id")
+    columns = {name: F.lit(value) for name, value in raw_user(0).items() if name != "id"}
+    salary = F.when(number < 20_000, 1000.0 + F.floor(number / 2) % 50 * 100 + number % 2)
+    varying = {"record_id": number, "cidade": F.floor(number / 2).cast("string"), "salario": salary}
+    predicted = impute_salaries(spark.range(40_000).withColumns(columns | varying), lake, TRAINING_CUTOFF)
+    assert predicted.where("role = 'missing'").select("salario_previsto").distinct().count() == 1
+
+
 @pytest.mark.parametrize(("n_training", "prediction"), [(0, None), (1, pytest.approx(4000.0))])
 def test_predictions_from_one_training_record_or_none(spark, lake, n_training, prediction):
     records = [raw_user(9, cidade=None, email=None, fetched_at=utc("2024-12-01")), *map(raw_user, range(n_training))]
@@ -114,6 +129,7 @@ DAILY_RATES = {
     "own rhythm per state": lambda state, day: 30 if day % 7 == state % 7 else 2,
     "new level": lambda state, day: 20 if day >= -40 else 2,
     "new rhythm": lambda state, day: 30 if day % 7 == (day >= -35) else 5,
+    "one state takes off": lambda state, day: 60 if state == 0 and day >= -30 else 5,
     "one campaign day": lambda state, day: 500 if day == -10 else 5,
 }
 
@@ -139,6 +155,16 @@ def test_later_signups_do_not_move_the_forecast(spark):
     assert_same_rows(with_later.drop("n_actual"), without.drop("n_actual"))
 
 
+def test_old_history_has_a_say_in_the_forecast(spark):
+    def first_state(extra_age):
+        ages = [("AA", age) for age in [*range(1, 29), *[extra_age] * 3]] + [("BB", age) for age in range(1, 29)]
+        days = [(f"X/{state}", str(FORECAST_START - timedelta(days=age))) for state, age in ages]
+        records = [raw_user(user, cidade=city, data_cadastro=day) for user, (city, day) in enumerate(days)]
+        return forecast_signups(frame(spark, "raw_users", records), FORECAST_START).sort("estado").first().n_forecast
+
+    assert first_state(200) > first_state(900) > first_state(20_000) == pytest.approx(1)
+
+
 def assert_alike(invented, source):
     amounts = np.concatenate([invented, source])
     shares = [np.searchsorted(np.sort(values), amounts, "right") / len(values) for values in (invented, source)]
@@ -168,3 +194,12 @@ def test_synthetic_salaries_are_new_and_depend_on_the_seed_alone(spark):
     assert users.where(F.col("salario").isin(salaries)).count() < 10
     assert_same_rows(synthesize_users(fit_distributions(records.repartition(5))), users)
     assert synthesize_users(distributions, seed=1).intersect(users).count() < 3
+
+
+def test_small_cities_keep_some_of_their_own_level_without_copying_a_salary(spark):
+    salaries = np.random.default_rng(0).uniform(1000, 2000, 3000).round(2) * np.repeat([1, 10], 1500)
+    rows = [raw_user(i, cidade=f"{'rich' if x > 2000 else 'poor'} {i // 5}", salario=x) for i, x in enumerate(salaries)]
+    users = synthesize_users(fit_distributions(frame(spark, "raw_users", rows))).toPandas()
+    assert_alike(users.salario, salaries)
+    assert (users.cidade.str.startswith("rich") == (users.salario > 5000)).mean() == pytest.approx(0.75, abs=0.03)
+    assert users.salario.isin(salaries).mean() < 0.03

@@ -96,6 +96,22 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     assert sorted(found) == sorted((node, least, len(g)) for g, least in zip(groups, map(min, groups)) for node in g)
 
 
+def test_a_giant_component_is_spread_over_tasks_without_adaptive_execution(spark, set_conf, as_if_large, monkeypatch):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf(HOT_KEY_ROWS_SETTING, "1000")
+    fullest = []
+
+    def watched(*args, **kwargs):
+        joined = lookup(*args, **kwargs)
+        fullest.append(largest_partition(joined) or 0)
+        return joined
+
+    monkeypatch.setattr("userlake.operators.components.lookup", watched)
+    star = spark.range(1, 40_000).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
+    assert connected_components(star).select("component", "size").distinct().collect() == [(0, 40_000)]
+    assert len(fullest) > 3 and max(fullest) < 12_000
+
+
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
 def test_near_join_finds_exactly_the_near_pairs(spark, max_distance):
     rng = random.Random(max_distance)

@@ -2,13 +2,14 @@
 
 A state has too few sign-ups to reveal its own weekly rhythm or trend, so both are learned from all
 states together and applied to the state's recent level. Every such effect is shrunk by how much of it
-chance could explain, so that sparse data gets a flat forecast.
+chance could explain, so that sparse data gets a flat forecast. All history counts, with a weight that
+halves every twelve weeks.
 """
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from userlake.functions.dates import parse_utc_date
@@ -17,11 +18,17 @@ from userlake.operators.records import latest_records
 from userlake.session import materialize
 
 # Days are numbered from 0 at the start of the forecast and are grouped into periods of four weeks:
-# period 0 is forecast, and periods -1 back to -_HISTORY_PERIODS are what it is learned from.
+# period 0 is forecast, and all earlier ones are what it is learned from.
 _WEEK = 7
 _WEEKS_PER_PERIOD = 4
 _PERIOD = _WEEKS_PER_PERIOD * _WEEK
-_HISTORY_PERIODS = 3
+_HALF_LIFE_PERIODS = 3
+
+# Growth is believed only if it shows between each two of this many last periods.
+_TREND_PERIODS = 3
+
+# A state's share of the sign-ups is believed to have changed only beyond this chi-squared value.
+_OTHER_SHARE_EVIDENCE = 2.0
 
 # A rhythm is believed to differ only beyond this chi-squared value, which chance exceeds once in 1,000 times.
 _OTHER_RHYTHM_EVIDENCE = 22.5
@@ -37,13 +44,14 @@ def forecast_signups(records: DataFrame, start: date) -> DataFrame:
     rhythm, growth = _rhythm(weeks), _growth(weeks)
 
     state = Window.partitionBy("estado")
-    pooled = F.avg("own").over(state) * F.lit(rhythm)[F.col("weekday")]
+    pooled = F.col("per_day") * F.lit(rhythm)[F.col("weekday")]
     misfit = F.try_divide((F.col("own") - F.col("pooled")) ** 2 * _WEEKS_PER_PERIOD, "pooled")
     trust = F.greatest(1 - F.try_divide(F.lit(_OTHER_RHYTHM_EVIDENCE), F.sum(misfit).over(state)), F.lit(0.0))
     usual = (
         days.where(F.col("period") == -1)
         .groupBy("estado", "weekday")
         .agg(F.avg("n_usual").alias("own"))
+        .join(_daily_levels(days, weeks), "estado")
         .withColumn("pooled", pooled)
         .select("estado", "weekday", (F.col("pooled") + trust * (F.col("own") - F.col("pooled"))).alias("level"))
     )
@@ -62,27 +70,30 @@ def forecast_signups(records: DataFrame, start: date) -> DataFrame:
 
 
 def _daily_counts(records: DataFrame, start: date) -> DataFrame:
-    """Per state with history and per day of all periods: ``n`` sign-ups, and ``n_usual`` without one-off peaks."""
-    first_day = -_HISTORY_PERIODS * _PERIOD
+    """Per state with history and per day: ``n`` sign-ups, and ``n_usual`` without one-off peaks.
+
+    Of the periods before the last, a state has only those in which somebody signed up.
+    """
     users = latest_records(records, "cidade", "data_cadastro").select(
         state_or_blank(F.col("cidade")).alias("estado"),
         F.datediff(parse_utc_date(F.col("data_cadastro")), F.lit(start)).alias("day"),
     )
-    # All older days are merged into one, which bounds the counts that are gathered per state.
+    counts = materialize(users.where(F.col("day") < _PERIOD).groupBy("estado", "day").count())
+    # The calendar bounds the periods that are gathered per state.
+    first_days = F.collect_set(F.col("day") - F.pmod("day", F.lit(_PERIOD)))
     days = (
-        users.where(F.col("day") < _PERIOD)
-        .groupBy("estado", F.greatest("day", F.lit(first_day - 1)).alias("day"))
-        .count()
+        counts.where(F.col("day") < 0)
         .groupBy("estado")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("counts"), F.min("day").alias("since"))
-        .where(F.col("since") < 0)
-        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(_PERIOD - 1))))
+        .agg(F.array_union(first_days, F.lit([-_PERIOD, 0])).alias("first_days"))
+        .select("estado", F.explode("first_days").alias("day"))
+        .withColumn("day", F.explode(F.sequence("day", F.col("day") + (_PERIOD - 1))))
+        .join(counts, ["estado", "day"], "left")
         .select(
             "estado",
             "day",
             F.floor(F.col("day") / _PERIOD).alias("period"),
             F.pmod("day", F.lit(_WEEK)).alias("weekday"),
-            F.zeroifnull(F.col("counts")[F.col("day")]).alias("n"),
+            F.zeroifnull("count").alias("n"),
         )
     )
     typical = F.median("n").over(Window.partitionBy("estado", "period", "weekday"))
@@ -92,12 +103,31 @@ def _daily_counts(records: DataFrame, start: date) -> DataFrame:
 
 def _weekly_table(days: DataFrame) -> np.ndarray:
     """The usual sign-ups of all states together: a row per week of history and a column per weekday."""
-    totals = np.zeros(_HISTORY_PERIODS * _PERIOD)
-    for day, n in days.where(F.col("day") < 0).groupBy("day").agg(F.sum("n_usual")).collect():
-        totals[day] = n
+    counted = dict(days.where(F.col("day") < 0).groupBy("day").agg(F.sum("n_usual")).collect())
+    totals = np.zeros(-min([*counted, -_TREND_PERIODS * _PERIOD]))
+    totals[list(counted)] = list(counted.values())
     return totals.reshape(-1, _WEEK)
 
 
+def _weight(period: Column | np.ndarray) -> Column | np.ndarray:
+    return 2.0 ** ((period + 1) / _HALF_LIFE_PERIODS)
+
+
+def _week_weights(weeks: np.ndarray) -> np.ndarray:
+    return _weight(np.arange(-len(weeks), 0) // _WEEKS_PER_PERIOD)
+
+
+def _daily_levels(days: DataFrame, weeks: np.ndarray) -> DataFrame:
+    """Each state's sign-ups ``per_day``: its long-run share of the last period, unless its count departs from that."""
+    weighted_total = float(_week_weights(weeks) @ weeks.sum(axis=1))
+    share = F.sum(F.col("n_usual") * _weight(F.col("period"))) / (weighted_total or 1)
+    expected = share * float(weeks[-_WEEKS_PER_PERIOD:].sum())
+    surprise = F.sum(F.when(F.col("period") == -1, F.col("n_usual"))) - expected
+    trust = F.greatest(1 - F.try_divide(_OTHER_SHARE_EVIDENCE * expected, surprise**2), F.lit(0.0))
+    history = days.where(F.col("day") < 0).groupBy("estado")
+    return history.agg(((expected + trust * surprise) / _PERIOD).alias("per_day"))
+
+
 def _rhythm(weeks: np.ndarray) -> list[float]:
     """Each weekday's factor, from the whole history unless the last period departs from it."""
 
@@ -105,7 +135,7 @@ def _rhythm(weeks: np.ndarray) -> list[float]:
         expected = pattern * observed.sum() / pattern.sum()
         return float(((observed - expected)[expected > 0] ** 2 / expected[expected > 0]).sum())
 
-    recent, overall = weeks[-_WEEKS_PER_PERIOD:].sum(axis=0), weeks.sum(axis=0)
+    recent, overall = weeks[-_WEEKS_PER_PERIOD:].sum(axis=0), _week_weights(weeks) @ weeks
     if not recent.any():
         return [1.0] * _WEEK
     counts = recent if chi_squared(recent, overall) > _OTHER_RHYTHM_EVIDENCE else overall
@@ -116,14 +146,15 @@ def _rhythm(weeks: np.ndarray) -> list[float]:
 def _growth(weeks: np.ndarray) -> float:
     """The growth per period as a share of the last period.
 
-    Only as much is carried on as shows between all periods and also from a typical week to the
+    Only as much is carried on as shows between the last periods and also from a typical week to the
     next. A single jump is a new level, not a trend.
     """
     by_week = weeks.sum(axis=1)
     by_period = by_week.reshape(-1, _WEEKS_PER_PERIOD).sum(axis=1)
     if not by_period[-1]:
         return 0.0
-    steps = [*np.diff(by_period), np.median(np.diff(by_week)) * _WEEKS_PER_PERIOD**2]
+    typical = np.quantile(np.diff(by_week), 0.5, weights=_week_weights(weeks)[1:], method="inverted_cdf")
+    steps = [*np.diff(by_period[-_TREND_PERIODS:]), typical * _WEEKS_PER_PERIOD**2]
     steady = np.median([min(steps), 0.0, max(steps)])
     return float(steady / by_period[-1] * _beyond_chance(steady**2 / by_period[-1], 2))
 

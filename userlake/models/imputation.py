@@ -12,6 +12,7 @@ log salaries of each combination of city, domain and month.
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,20 +21,16 @@ from userlake.functions.dates import parse_timestamp, utc_month
 from userlake.functions.salary import is_finite
 from userlake.functions.text import city_name_key, mail_address, mail_domain, state_code
 from userlake.operators.skew import lookup
-from userlake.session import materialize
+from userlake.session import fits_broadcast, materialize, materialize_table
 from userlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 SALARY_MODEL_ERRORS = "salary_model_errors"
 
-# Feature values are hashed into this many slots. A table of effects thus never exceeds some
-# megabytes and is always broadcast, so a city with a third of all records causes no skew.
-_SLOTS = 2**20
 
-
-def _feature_slots() -> dict[str, Column]:
-    """The slot of each feature, in the order of fitting, from ``cidade``, ``domain`` and ``month``."""
+def _feature_keys() -> dict[str, Column]:
+    """The value of each feature, in the order of fitting, from ``cidade``, ``domain`` and ``month``."""
     features = {
         "domain": F.col("domain"),
         "state": state_code(F.col("cidade")),
@@ -42,7 +39,8 @@ def _feature_slots() -> dict[str, Column]:
         "month": F.col("month"),
         "spelling": F.col("cidade"),
     }
-    return {f"{name}_slot": F.pmod(F.hash(value), F.lit(_SLOTS)) for name, value in features.items()}
+    # As a struct, the null value joins like any other and so has an effect of its own.
+    return {f"{name}_key": F.struct(value.alias("value")) for name, value in features.items()}
 
 
 def _mean_over_records(cell_value: Column) -> Column:
@@ -63,31 +61,33 @@ class SalaryModel:
 
     @classmethod
     def fit(cls, cells: DataFrame) -> "SalaryModel":
-        """Fit to stored cells that have their feature slots."""
+        """Fit to stored cells that have their feature keys."""
         model = cls(cells.agg(_mean_over_records(F.col("log_salary"))).first()[0])
         if model.mean is not None:
-            for slot in _feature_slots():
-                model._fit_effect(cells, slot)
+            cells = model.predict(cells)
+            for key in _feature_keys():
+                model._fit_effect(cells, key)
+                if key in model.effects:
+                    cells = model._add_effect(cells, key)
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``log_predicted`` to cells or records that have their feature slots."""
-        rows = rows.withColumn("log_predicted", F.lit(self.mean).cast("double"))
-        for slot, effects in self.effects.items():
-            rows = rows.join(F.broadcast(effects), slot, "left")
-            rows = rows.withColumn("log_predicted", F.col("log_predicted") + F.zeroifnull("effect")).drop("effect")
-        return rows
-
-    def _fit_effect(self, cells: DataFrame, slot: str) -> None:
+        """Add ``log_predicted`` to cells or records that have their feature keys."""
+        return reduce(self._add_effect, self.effects, rows.withColumn("log_predicted", F.lit(self.mean).cast("double")))
+
+    def _add_effect(self, rows: DataFrame, key: str) -> DataFrame:
+        if fits_broadcast(effects := self.effects[key]):
+            rows = rows.join(F.broadcast(effects), key, "left")
+        else:
+            rows = lookup(materialize(rows), effects, [key], "left")
+        return rows.withColumn("log_predicted", F.col("log_predicted") + F.zeroifnull("effect")).drop("effect")
+
+    def _fit_effect(self, cells: DataFrame, key: str) -> None:
         predicted = F.col("log_predicted")
-        groups = (
-            self.predict(cells)
-            .groupBy(slot)
-            .agg(
-                F.sum("n").alias("size"),
-                _mean_over_records(F.col("log_salary") - predicted).alias("residual"),
-                _mean_over_records(_squared_error(predicted)).alias("error"),
-            )
+        groups = cells.groupBy(key).agg(
+            F.sum("n").alias("size"),
+            _mean_over_records(F.col("log_salary") - predicted).alias("residual"),
+            _mean_over_records(_squared_error(predicted)).alias("error"),
         )
 
         # Empirical Bayes: weigh the variance within groups against the variance of their true effects.
@@ -96,10 +96,10 @@ class SalaryModel:
         noise = F.try_divide(F.greatest(F.sum(size * F.col("error")) - explained, F.lit(0.0)), F.sum(size - 1))
         signal = F.zeroifnull((explained - F.count("*") * noise) / F.sum(size))
         variances = Observation()
-        stored = materialize(groups.observe(variances, noise.alias("noise"), signal.alias("signal")))
+        stored = materialize_table(groups.observe(variances, noise.alias("noise"), signal.alias("signal")))
         if variances.get["signal"] > 0:
             prior_size = variances.get["noise"] / variances.get["signal"]
-            self.effects[slot] = stored.select(slot, (residual * size / (size + prior_size)).alias("effect"))
+            self.effects[key] = stored.select(key, (residual * size / (size + prior_size)).alias("effect"))
 
 
 def _test_errors(model: SalaryModel, training: DataFrame, test: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def impute_salaries(records: DataFrame, lake: Lake, cutoff: datetime) -> DataFra
         examples.where(F.col("role") != "missing")
         .groupBy("role", "cidade", "domain", "month")
         .agg(F.count("*").alias("n"), F.avg(log_salary).alias("log_salary"), F.var_pop(log_salary).alias("variance"))
-        .withColumns(_feature_slots())
+        .withColumns(_feature_keys())
     )
 
     training, test = (cells.where(F.col("role") == name) for name in ("train", "test"))
@@ -143,5 +143,5 @@ def impute_salaries(records: DataFrame, lake: Lake, cutoff: datetime) -> DataFra
     errors = lake.publish(SALARY_MODEL_ERRORS, _test_errors(model, training, test))
     log.info("salary model on the test records: %s", errors.first().asDict())
 
-    predicted = model.predict(examples.withColumns(_feature_slots()))
+    predicted = model.predict(examples.withColumns(_feature_keys()))
     return predicted.select("record_id", "role", "salario", F.exp("log_predicted").alias("salario_previsto"))

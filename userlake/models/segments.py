@@ -10,9 +10,6 @@ from userlake.session import materialize
 
 N_SEGMENTS = 5
 
-# Corrupt salaries beyond this are placed here, as their squares would overflow a double.
-_FARTHEST_SALARY = 1e100
-
 
 def segment_cities(users: DataFrame, n_segments: int = N_SEGMENTS, seed: int = SEED) -> DataFrame:
     """The ``segment`` of each city that has a salary; segments are numbered by ascending mean salary.
@@ -20,8 +17,9 @@ def segment_cities(users: DataFrame, n_segments: int = N_SEGMENTS, seed: int = S
     Size is taken on a log scale, and both axes are standardised so that they weigh the same.
     """
     cities = materialize(city_stats(users).where(F.col("salario_medio").isNotNull()))
-    salary = F.least(F.greatest("salario_medio", F.lit(-_FARTHEST_SALARY)), F.lit(_FARTHEST_SALARY))
-    axes = {"x": F.log1p("total_usuarios"), "y": salary}
+    # In units of the greatest salary, no square can overflow.
+    (greatest,) = cities.agg(F.max(F.abs("salario_medio"))).first()
+    axes = {"x": F.log1p("total_usuarios"), "y": F.col("salario_medio") / (greatest or 1)}
     moments = cities.select([F.array(F.avg(axes[name]), F.stddev_pop(axes[name])).alias(name) for name in axes]).first()
 
     def standardised(name: str) -> Column:

@@ -1,10 +1,11 @@
 """Inventing users whose cities and salaries are distributed like those of the collected records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userlake.defaults import SEED
 from userlake.functions.draws import Draws
+from userlake.functions.salary import finite
 from userlake.operators.expand import repeat_rows
 from userlake.operators.ordered import scan, sum_before
 from userlake.operators.quantiles import quantile_grid, rank_values
@@ -15,39 +16,62 @@ from userlake.session import materialize
 
 FITTED_DISTRIBUTIONS = "fitted_distributions"
 
-# A distribution fitted to fewer records would give their salaries away, so such cities share one.
-MIN_RECORDS = 100
+# A city of m records draws from its own distribution with weight m / (m + this), and else from the pooled one.
+POOLED_RECORDS = 5
 
 N_QUANTILES = 100
 
+# A salary that a single record holds is never handed on as it is, but moved by up to this share.
+_BLUR = 0.02
+
 
 def fit_distributions(records: DataFrame) -> DataFrame:
     """Per ``cidade``: its ``n_users``, the ``n_before`` users of earlier cities, and its salary ``quantiles``.
 
-    Small cities have no quantiles of their own; theirs are pooled in the row whose ``cidade`` is null.
-    Quantiles are exact, so the fit does not depend on how the records are split.
+    The row whose ``cidade`` is null holds the pooled distribution. Each city puts into it as much as it will
+    draw from it, so the mixtures add up to the overall distribution. Quantiles are exact, so the fit does not
+    depend on how the records are split.
     """
     usable = with_salary(with_city(records)).where(F.col("salario") > 0).select("record_id", "cidade", "salario")
     ranked = materialize(rank_values(usable.distinct(), ["cidade"], "salario", find_hot_keys(usable, ["cidade"])))
-    is_small = F.col("n_group") < MIN_RECORDS
 
-    own = quantile_grid(ranked.where(~is_small), ["cidade"], "salario", N_QUANTILES)
-    all_small = rank_values(ranked.where(is_small), [], "salario", weight="n_equal")
-    pooled = quantile_grid(all_small, [], "salario", N_QUANTILES)
+    def thousandths_given(n_records: Column) -> Column:
+        return F.floor(1000 * n_records * _pooled_share("n_group"))
+
+    given = thousandths_given(F.col("n_below") + F.col("n_equal")) - thousandths_given(F.col("n_below"))
+    pool = rank_values(ranked.withColumn("given", given).where(F.col("given") > 0), [], "salario", weight="given")
     sizes = ranked.where(F.col("n_below") == 0).select("cidade", F.col("n_group").alias("n_users"))
-    cities = scan(sizes, [], ["cidade"], {"n_before": sum_before(F.col("n_users"))})
-    return cities.join(own, "cidade", "left").unionByName(pooled, allowMissingColumns=True)
+    return (
+        scan(sizes, [], ["cidade"], {"n_before": sum_before(F.col("n_users"))})
+        .join(quantile_grid(ranked, ["cidade"], "salario", N_QUANTILES), "cidade")
+        .unionByName(quantile_grid(pool, [], "salario", N_QUANTILES), allowMissingColumns=True)
+    )
+
+
+def _pooled_share(n_records: str) -> Column:
+    return POOLED_RECORDS / (F.col(n_records) + POOLED_RECORDS)
 
 
 def synthesize_users(distributions: DataFrame, seed: int = SEED) -> DataFrame:
     """Each city's users, numbered through from 1, with salaries drawn between neighbouring quantiles."""
     pooled = distributions.where(F.col("cidade").isNull()).select("quantiles").scalar()
-    users = repeat_rows(distributions, "n_users", "user_no", ["n_before"]).withColumn(
-        "synthetic_no", F.col("n_before") + F.col("user_no")
-    )
     draws = Draws(seed, "synthetic_no")
-    quantiles = F.coalesce("quantiles", pooled)
-    interval = draws.index("interval", N_QUANTILES - 1)
-    lower, upper = quantiles[interval], quantiles[interval + 1]
-    salary = F.round(lower + (upper - lower) * draws.fraction("within"), 2)
-    return users.select("synthetic_no", "cidade", F.greatest(salary, F.lit(0.01)).alias("salario"))
+    is_pooled = draws.fraction("pooled") < _pooled_share("n_users")
+    own = F.col("quantiles")
+    ends = F.slice(F.when(is_pooled, pooled).otherwise(own), draws.between("interval", 1, N_QUANTILES - 1), 2)
+    lower, upper = F.col("ends")[0], F.col("ends")[1]
+
+    def times_among(quantiles: Column) -> Column:
+        return N_QUANTILES - F.size(F.array_remove(quantiles, lower))
+
+    # In a city with fewer records than quantiles, each record fills several of them.
+    is_personal = (times_among(own) <= F.ceil(N_QUANTILES / F.col("n_users"))) & (times_among(pooled) < 2)
+    within = draws.fraction("within")
+    blurred = F.when((lower == upper) & is_personal, lower * (1 + _BLUR * (2 * within - 1)))
+    salary = F.round(F.coalesce(finite(blurred), lower + (upper - lower) * within), 2)
+    return (
+        repeat_rows(distributions, "n_users", "user_no", ["n_before"])
+        .withColumn("synthetic_no", F.col("n_before") + F.col("user_no"))
+        .withColumn("ends", ends)
+        .select("synthetic_no", "cidade", F.greatest(salary, F.lit(0.01)).alias("salario"))
+    )

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 _GRID_SIDE = 128
 _STARTS = 30
-_MAX_PASSES = 50
+_MAX_PASSES = 500
 _TOLERANCE = 1e-3
 
 
 def kmeans_labels(points: DataFrame, k: int, seed: int) -> Column:
     """The group of each of the stored ``points`` (columns ``x`` and ``y``), numbered from 0 by ascending mean ``y``.
 
-    There are fewer than ``k`` groups only if there are fewer distinct points.
+    There are fewer than ``k`` groups only if there are fewer distinct points. A run that does not converge fails.
     """
     cells = _grid_summary(points)
     if not len(cells):
@@ -49,6 +49,8 @@ def kmeans_labels(points: DataFrame, k: int, seed: int) -> Column:
             break
         else:
             centres = means
+    else:
+        raise RuntimeError(f"k-means has not converged in {_MAX_PASSES} passes")
     return (F.array_position(F.lit([group.number for group in groups]), nearest.number) - 1).cast("int")
 
 

@@ -46,5 +46,5 @@ def quantile_grid(ranked: DataFrame, keys: Sequence[str], value: str, size: int)
         return F.call_function("div", 2 * size * position + F.col("n_group") - 1, 2 * F.col("n_group"))
 
     n_middles = middles_before(F.col("n_below") + F.col("n_equal")) - middles_before(F.col("n_below"))
-    middles = ranked.select(*keys, F.explode(F.array_repeat(value, n_middles.cast("int"))).alias(value))
-    return middles.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("quantiles"))
+    middles = F.collect_list(F.array_repeat(value, n_middles.cast("int")))
+    return ranked.where(n_middles > 0).groupBy(*keys).agg(F.sort_array(F.flatten(middles)).alias("quantiles"))

@@ -70,6 +70,12 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table from :func:`materialize_table` is within the session's limit for broadcasts."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block."""
