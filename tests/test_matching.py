@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -33,53 +34,95 @@ def test_a_flood_of_one_name_is_counted_without_its_billions_of_pairs(spark):
     assert matches.agg(F.count("*"), F.max("first_id"), match_all_earlier).first() == (79_999, 0, True)
 
 
+def test_very_long_names_are_matched_in_linear_time(spark):
+    name = "".join(random.Random(0).choices("abé", k=150_000))
+    names = [name, name[:70_000] + name[70_001:], name[:-2] + "xx"]
+    records = frame(spark, "raw_users", [raw_user(user, nome=name) for user, name in enumerate(names)])
+    assert find_double_signups(records).collect() == [(1, 0, 1)]
+
+
 def test_an_address_of_more_than_fifty_accounts_links_nobody(spark):
     records = [raw_user(i, email="fifty@mail.example" if i < 50 else "more@mail.example") for i in range(101)]
     clusters = sorted(linked_clusters(frame(spark, "raw_users", records)).collect())
     assert clusters == [(i, 0, 50) if i < 50 else (i, i, 1) for i in range(101)]
 
 
+NOISES = ["title", "comma", "typo", "joined", "swapped", "initial", "no name", "address typo", "across midnight"]
+
+
 def population(rng, n_people):
-    """Records of people, some with a second account and some sharing an address at home; and the true doubles."""
+    """Records of people, some with a second account or a look-alike; and the true doubles with their noise."""
     syllables = [consonant + vowel for consonant in "bcdfglmnprstv" for vowel in "aeiouãé"]
     given, family, cities = (
         ["".join(rng.choices(syllables, k=4)).title() for _ in range(size)] for size in (60, 80, 40)
     )
-    ids, records, doubles = iter(rng.sample(range(10**6), 3 * n_people)), [], set()
+    # Each given name has a twin that differs in the last letter, as Mario and Maria do.
+    twins = {name + ending: name + other for name in given for ending, other in ("ao", "oa")}
+    ids, records, doubles = iter(rng.sample(range(10**6), 3 * n_people)), [], {}
 
     def account(name, email, city, signed_up):
         records.append(raw_user(next(ids), nome=name, email=email, cidade=city, data_cadastro=signed_up.isoformat()))
         return records[-1]["id"]
 
+    def misspelt(word):
+        typo = rng.randrange(len(word))
+        return f"{word[:typo]}w{word[typo + 1 :]}"
+
     for person in range(n_people):
-        first, last, city = rng.choice(given), rng.choice(family), rng.choice(cities[: rng.choice([1, 40, 40])])
-        email = "none@mail.example" if rng.random() < 0.1 else f"p{person}@mail.example"
+        first, last, city = rng.choice(list(twins)), rng.choice(family), rng.choice(cities[: rng.choice([1, 40, 40])])
+        name, email = f"{first} {last}", f"{last}{person}@mail.example"
         signed_up = utc("2023-01-01") + timedelta(minutes=rng.randrange(10**6))
-        original = account(f"{first} {last}", email, f"{city}/SP", signed_up)
-        if rng.random() < 0.08:
-            typo = rng.randrange(len(last))
-            misspelt = f"{last[:typo]}w{last[typo + 1 :]}"
-            name = rng.choice([f"Dr. {first} de {last}", f"{last}, {first}", f"{first} {misspelt}"])
-            clues = rng.choice(
-                [
-                    (email, f"{city.upper()} - SP", signed_up + timedelta(minutes=2)),
-                    (f"other{person}@post.test", city, signed_up + timedelta(minutes=2)),
-                    (email.upper(), "Elsewhere/RJ", signed_up + timedelta(days=90)),
-                ]
-            )
-            doubles.add(frozenset({original, account(name, *clues)}))
-        if rng.random() < 0.08:
-            account(f"{rng.choice([name for name in given if name != first])} {last}", email, f"{city}/SP", signed_up)
+        role, noise = rng.choice(["double", "double", "relative", "near-namesake", "placeholder"] + [None] * 7), None
+        if role == "double" and (noise := rng.choice(NOISES)) == "across midnight":
+            signed_up = signed_up.replace(hour=23, minute=59)
+        soon = signed_up + timedelta(minutes=2)
+        original = account(name, "none@mail.example" if role == "placeholder" else email, f"{city}/SP", signed_up)
+        all_clues = (email, f"{city.upper()} - SP", soon)
+        same_place = (f"other{person}@post.test", city, soon)
+        same_address = (email.upper(), "Elsewhere/RJ", signed_up + timedelta(days=90))
+        any_clue = rng.choice([all_clues, same_place, same_address])
+        if role == "double":
+            variants = {
+                "title": (f"Dr. {first} de {last}", *any_clue),
+                "comma": (f"{last}, {first}", *any_clue),
+                "typo": (f"{first} {misspelt(last)}", *any_clue),
+                "joined": (first + last, *any_clue),
+                "swapped": (f"{last} {first}", *any_clue),
+                "initial": (f"{first[0]}. {last}", *rng.choice([all_clues, same_address])),
+                "no name": (None, *all_clues),
+                "address typo": (name, f"{misspelt(last)}{person}@mail.example", *same_address[1:]),
+                "across midnight": (name, *same_place),
+            }
+            doubles[frozenset({original, account(*variants[noise])})] = noise
+        elif role == "relative":
+            account(f"{rng.choice([other for other in twins if other != first])} {last}", *all_clues)
+        elif role == "near-namesake":
+            account(f"{twins[first]} {last}", *same_place)
     return records, doubles
 
 
-def test_identity_resolution_finds_doubles_but_not_namesakes_or_relatives(spark, lake):
-    records, doubles = population(random.Random(0), 4000)
+@pytest.mark.parametrize("n_people", [3000, 30_000])
+def test_identity_resolution_finds_doubles_but_not_namesakes_or_relatives(spark, lake, n_people):
+    records, doubles = population(random.Random(0), n_people)
     accounts, _ = resolve_identities(frame(spark, "raw_users", records), lake)
     groups = accounts.groupBy("person_id").agg(F.collect_list("id").alias("ids")).collect()
     found = {frozenset(pair) for group in groups for pair in itertools.combinations(group.ids, 2)}
-    assert len(found & doubles) >= 0.95 * len(found)
-    assert len(found & doubles) >= 0.9 * len(doubles)
+    assert len(found & doubles.keys()) >= 0.98 * len(found)
+    planted, recalled = Counter(doubles.values()), Counter(doubles.get(pair) for pair in found)
+    assert {noise for noise in NOISES if recalled[noise] < 0.95 * planted[noise]} == set()
+
+
+def test_a_handful_of_accounts_is_resolved_too(spark, lake):
+    long_name = "Ana " + "".join(random.Random(0).choices("abcdefgh", k=300))
+    carlas = ["Carla Moura", "CarlaMoura", "C. Moura", "Moura Carla", None]
+    people = [(name, "carla@mail.example") for name in carlas]
+    people += [("Mario Reis", "m@a.test"), ("Maria Reis", "reis@b.test")]
+    people += [(long_name, "ana@mail.example"), (long_name[:-1], "ana@mail.example")]
+    people += [("Rui Paz", "rui@mail.example")] * 60
+    records = [raw_user(user, nome=name, email=email) for user, (name, email) in enumerate(people)]
+    records = [record | {"cidade": f"City {record['id']}"} if record["id"] > 6 else record for record in records]
+    accounts, _ = resolve_identities(frame(spark, "raw_users", records), lake)
+    assert [row.person_id for row in sorted(accounts.collect())] == [0] * 5 + [5, 6, 7, 7] + [9] * 60
 
 
 def test_the_best_record_takes_the_latest_usable_values(spark, lake):

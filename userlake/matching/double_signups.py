@@ -3,26 +3,20 @@
 Matches are counted without ever forming pairs, so a million copies of one name cost a million rows
 and not their square. Each user is filed under a few keys that only its matches share, and a running
 count over each key in order of ``id`` tells how many earlier users it meets there.
-
-A key is a 128-bit hash of city, day and a form of the name, in one of three roles:
-
-* ``whole``: the name itself, which meets equal names and the shortened forms of longer ones;
-* ``shortened``: the name less one character, which meets the whole names that it equals;
-* ``gap``: the same together with that character's position, which meets names that differ only there.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from userlake.functions.dates import parse_utc_date
-from userlake.operators.edit_distance import without_character
+from userlake.operators.edit_distance import EDIT_KEY, one_edit_keys
 from userlake.operators.ordered import min_before, scan, sum_before
 from userlake.operators.records import latest_records
 from userlake.operators.skew import lookup
 from userlake.session import materialize
 
-_KEY = ("key_high", "key_low")
-_NAME_KEY = ("name_high", "name_low")
+# A 128-bit hash of city, day and name.
+_NAME_KEY = ["name_high", "name_low"]
 
 
 def find_double_signups(records: DataFrame) -> DataFrame:
@@ -31,10 +25,10 @@ def find_double_signups(records: DataFrame) -> DataFrame:
         latest_records(records, "nome", "cidade", "data_cadastro")
         .where((F.col("nome") != "") & (F.col("cidade") != ""))
         .select("id", "cidade", parse_utc_date(F.col("data_cadastro")).alias("day"), F.lower("nome").alias("name"))
+        .withColumns({key: F.xxhash64(F.lit(key), "cidade", "day", "name") for key in _NAME_KEY})
     ).where(F.col("day").isNotNull())
-    suspects = materialize(_without_loners(users)).withColumns(_hashed(_NAME_KEY, F.col("name"), F.lit(0)))
-    keys = materialize(_keys_per_name(suspects.drop("id").distinct()))
-    filed = materialize(lookup(suspects, keys, _NAME_KEY).select("id", "n_gaps", F.inline("keys")))
+    keys = materialize(_keys_per_name(users.groupBy(*_NAME_KEY, "cidade", "day", "name").count()))
+    filed = materialize(lookup(users, keys, _NAME_KEY).select("id", "n_gaps", F.inline("keys")))
 
     is_shortened = F.col("role") == "shortened"
     earlier = {
@@ -51,56 +45,47 @@ def find_double_signups(records: DataFrame) -> DataFrame:
     )
     first_id = F.when(is_shortened, F.col("first_whole")).otherwise(F.col("first_any"))
     return (
-        scan(filed, _KEY, ["id"], earlier)
+        scan(filed, EDIT_KEY, ["id"], earlier)
         .where(first_id.isNotNull())
         .groupBy("id")
         .agg(F.min(first_id).alias("first_id"), F.sum(n_matches).alias("n_matches"))
     )
 
 
-def _hashed(columns: tuple[str, str], form: Column, gap: Column) -> dict[str, Column]:
-    return {column: F.xxhash64(F.lit(salt), "cidade", "day", gap, form) for salt, column in enumerate(columns)}
-
-
-def _without_loners(users: DataFrame) -> DataFrame:
-    """Drop users who cannot have a match, which spares most of them the many keys.
+def _loners(names: DataFrame) -> DataFrame:
+    """The names that cannot match a different one, which spares most names the many keys.
 
     One edit leaves the first or the last half of the shorter name intact. A loner shares neither
-    half with anybody of the same city and day, be it as the shorter name or as the longer.
+    half with another name of the same city and day, be it as the shorter name or as the longer.
     """
     halves = [
         F.xxhash64("cidade", "day", shorter, F.lit(side), part("name", F.shiftright(shorter, 1)))
         for shorter in (F.length("name"), F.length("name") - 1)
         for side, part in enumerate((F.left, F.right))
     ]
-    loners = (
-        users.select("id", F.explode(F.array(*halves)).alias("half"))
+    return (
+        names.select(*_NAME_KEY, F.explode(F.array(*halves)).alias("half"))
         .groupBy("half")
-        .agg(F.min("id").alias("id"), F.count("*").alias("n_users"))
-        .where(F.col("n_users") == 1)
-        .groupBy("id")
-        .count()
-        .where(F.col("count") == len(halves))
+        .agg(*(F.min(key).alias(key) for key in _NAME_KEY), F.count("*").alias("n_names"))
+        .where(F.col("n_names") == 1)
+        .groupBy(_NAME_KEY)
+        .agg((F.count("*") == len(halves)).alias("is_loner"))
+        .where("is_loner")
     )
-    return users.join(loners, "id", "left_anti")
 
 
 def _keys_per_name(names: DataFrame) -> DataFrame:
-    """For each distinct name of a city and day: its whole key, and those other ``keys`` that another name has too."""
-    name, position, role = F.col("name"), F.col("position"), F.col("role")
-    # Taking either of two equal neighbours away gives the same shortened name, which must count once.
-    is_repeat = (position > 1) & (F.substr(name, position, F.lit(1)) == F.substr(name, position - 1, F.lit(1)))
-    roles = (
-        F.when(position == 0, F.lit(["whole"])).when(is_repeat, F.lit(["gap"])).otherwise(F.lit(["gap", "shortened"]))
-    )
+    """For each distinct name that can match: its whole key, and those other ``keys`` that another name has too."""
+    is_loner, role = F.col("is_loner").isNotNull(), F.col("role")
+    names = materialize(names.join(_loners(names), _NAME_KEY, "left").where(~is_loner | (F.col("count") > 1)))
+    repeated_loners = names.where(is_loner).select(*_NAME_KEY, F.lit("whole"), *_NAME_KEY)
     return (
-        names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .withColumn("form", without_character(name, position))
-        .withColumn("role", F.explode(roles))
-        .withColumns(_hashed(_KEY, F.col("form"), F.when(role == "gap", position).otherwise(0)))
+        one_edit_keys(names.where(~is_loner), "name", _NAME_KEY, scope=["cidade", "day"])
         # These are distinct names, so the alphabet and their length bound how many share a key.
-        .withColumn("n_names", F.count("*").over(Window.partitionBy(*_KEY)))
+        .withColumn("n_names", F.count("*").over(Window.partitionBy(*EDIT_KEY)))
         .where((role == "whole") | (F.col("n_names") > 1))
-        .groupBy(*_NAME_KEY)
-        .agg(F.collect_list(F.struct(role, *_KEY)).alias("keys"), F.count_if(role == "gap").alias("n_gaps"))
+        .drop("n_names")
+        .union(repeated_loners)
+        .groupBy(_NAME_KEY)
+        .agg(F.collect_list(F.struct(role, *EDIT_KEY)).alias("keys"), F.count_if(role == "gap").alias("n_gaps"))
     )

@@ -1,31 +1,33 @@
 """Learning which accounts belong to one person, and merging each person's records.
 
-Two accounts are linked if they bear the same name and share a piece of evidence that namesakes are
-unlikely to share by chance. Evidence alone is not enough, as households share addresses too. All
-that decides a link is learned from the records, without labels:
+Sightings of accounts are put into blocks by each clue, and ordered inside a block so that likely doubles
+become neighbours. Only neighbours are compared, on name, address, city and sign-up time. So the work is
+linear in the records, and no block has to be capped.
 
-* which rare words are misspellings of common given and family names,
-* how common each name and each address, city, day and hour is,
-* how often each kind of evidence comes from a real second account.
+A pair is linked if strangers are unlikely to agree so well by chance. Clues alone are not enough, as
+households share them too: the names must not contradict each other. All that decides a link is learned
+from the records, without labels:
 
-Accounts are grouped by equal name and evidence and never compared in pairs, so the work is linear
-in the records and no group has to be capped.
+* which rare words are misspellings of common given and family names,
+* how common each name, each address and each city on each day is,
+* how often each kind of agreement comes from a real second account.
 """
 
 import logging
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userlake.functions.dates import SECONDS_PER_DAY, parse_timestamp
 from userlake.functions.salary import is_finite
-from userlake.functions.text import city_name_key, clean_name, fold, mail_address, state_code
-from userlake.matching.addresses import MAX_HOLDERS, account_groups
-from userlake.operators.edit_distance import without_character
+from userlake.functions.text import clean_name, mail_address, state_code
+from userlake.matching.addresses import account_groups
+from userlake.matching.sightings import find_sightings
+from userlake.operators.ordered import next_row, scan
 from userlake.operators.records import RECORD_ORDER
-from userlake.operators.skew import find_hot_keys, lookup
-from userlake.session import materialize
+from userlake.operators.skew import lookup
+from userlake.session import materialize, materialize_table
 from userlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -35,85 +37,124 @@ PERSON_ACCOUNTS = "person_accounts"
 
 MIN_PROBABILITY = 0.8
 
-# A word is taken for a misspelling of a near word that is this many times as frequent.
-_TYPO_RATIO = 10
+# Imagined further accounts with other traits, so that a name does not seem common just because the table is small.
+_UNSEEN_ACCOUNTS = 1000
 
-# A longer word is no misspelling of any name. It is left as it is and must match exactly.
-_LONGEST_NAME = 100
+# The chance that the addresses of two namesakes differ by one character that is no digit.
+_LOOK_ALIKE_ADDRESS_CHANCE = 1e-4
 
-# Imagined further accounts with other names, so that a name does not seem common just because the table is small.
-_UNSEEN_ACCOUNTS = 1000
+_MINUTES_APART = 10
 
 _EM_PASSES = 100
 
 
-def name_words(name: Column) -> Column:
-    """The folded words of a name, given name first, without titles and quoted nicknames."""
-    bare = F.regexp_replace(fold(name), r'"[^"]*"|\b\p{L}{1,4}\.', " ")
-    given_first = F.regexp_replace(bare, r"(?s)^([^,]*),(.*)", "$2 $1")
-    return F.regexp_extract_all(given_first, F.lit(r"[\p{L}\p{N}]+"), 0)
+def _spelt(sighting: Column) -> Column:
+    return F.concat(sighting.given, sighting.family)
+
+
+def _letters(sighting: Column) -> Column:
+    """A signature of the name that joining or swapping its words does not change."""
+    return F.xxhash64(F.lit("letters"), F.sort_array(F.split(_spelt(sighting), "")))
+
+
+def _initialled(sighting: Column) -> Column:
+    return F.xxhash64(F.lit("initial"), F.left(sighting.given, F.lit(1)), sighting.family)
+
+
+def _address(sighting: Column) -> Column:
+    return F.when(sighting.address.isNotNull(), F.xxhash64(F.lit("address"), sighting.address))
 
 
-def learn_corrections(words: DataFrame) -> DataFrame:
-    """The ``correction`` of each misspelt ``word``, given one row per use of a word.
+def _city_and_day(sighting: Column) -> Column:
+    return F.xxhash64(F.lit("city"), sighting.city, F.floor(sighting.signed_up / SECONDS_PER_DAY))
 
-    Words are near if they are equal once each has lost at most one character. A word gives way to its
-    most frequent near word if that is far more frequent, or if it is used only once itself.
-    """
-    forms = (
-        words.where(F.length("word") <= _LONGEST_NAME)
-        .groupBy("word")
-        .count()
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("word"))))
-        .withColumn("form", F.xxhash64(without_character(F.col("word"), F.col("position"))))
+
+def _neighbours(sightings: DataFrame) -> DataFrame:
+    """Each sighting ``a`` beside the next one, ``b``, in each of its blocks."""
+    a = F.col("a")
+
+    def in_city(clue: Column) -> Column:
+        return F.when(clue.isNotNull() & a.city.isNotNull(), F.xxhash64(clue, a.city))
+
+    letters, by_time = F.col("letters"), F.lit("")
+    blocks_and_orders = [
+        (letters, a.address),
+        (letters, F.reverse(a.address)),
+        (in_city(letters), by_time),
+        (_address(a), _spelt(a)),
+        (_address(a), F.concat(a.family, a.given)),
+        (in_city(_address(a)), by_time),
+    ]
+    places = (F.struct(block.alias("block"), order.alias("order")) for block, order in blocks_and_orders)
+    placed = (
+        sightings.withColumn("letters", _letters(a))
+        .select(a, F.posexplode(F.array(*places)).alias("pass", "place"))
+        .select(a, "pass", "place.*", a.signed_up.alias("time"), F.xxhash64(a).alias("tie"))
+        .where(F.col("block").isNotNull())
     )
-    # These are distinct words, so the alphabet and the word length bound how many share a form.
-    leader = F.max(F.struct("count", "word")).over(Window.partitionBy("form"))
-    leaders = forms.withColumn("leader", leader).groupBy("word", "count").agg(F.max("leader").alias("leader"))
-    gives_way = (F.col("count") == 1) | (F.col("leader.count") >= _TYPO_RATIO * F.col("count"))
-    return leaders.where(gives_way).select("word", F.col("leader.word").alias("correction"))
-
-
-def _sightings(records: DataFrame) -> DataFrame:
-    """The distinct ways in which each account appears: corrected name, address, city and sign-up time."""
-    words = F.col("words")
-    sightings = materialize(
-        records.where(F.col("id").isNotNull())
-        .select("id", "nome", "email", "cidade", "data_cadastro")
-        .distinct()
-        .withColumn("words", name_words(F.col("nome")))
-        .select(
-            "id",
-            F.try_element_at(words, F.lit(1)).alias("given"),
-            F.try_element_at(words, F.lit(-1)).alias("family"),
-            mail_address(F.col("email")).alias("address"),
-            F.nullif(city_name_key(F.col("cidade")), F.lit("")).alias("city"),
-            F.unix_seconds(parse_timestamp(F.col("data_cadastro"))).alias("signed_up"),
-        )
-    ).where(F.col("given").isNotNull())
+    ordered = scan(placed, ["pass", "block"], ["order", "time", "tie"], {"next": next_row("a")})
+    return ordered.select(a, F.col("next.a").alias("b")).where(F.col("a.id") != F.col("b.id"))
+
 
-    uses = sightings.select("id", F.explode(F.array("given", "family")).alias("word")).distinct()
-    corrections = materialize(learn_corrections(uses))
-    common = {part: find_hot_keys(sightings, [part]) for part in ("given", "family")}
-    for part, hot in common.items():
-        corrected = lookup(sightings, corrections.withColumnRenamed("word", part), [part], "left", hot)
-        sightings = corrected.withColumn(part, F.coalesce("correction", part)).drop("correction")
-    return sightings.withColumn("name", F.xxhash64("given", "family"))
+def _agreements(pairs: DataFrame) -> DataFrame:
+    """The pairs that may be one person, with their ``kind`` of agreement and the ``traits`` that they share."""
+    a, b = F.col("a"), F.col("b")
 
+    def one_edit_apart(left: Column, right: Column) -> Column:
+        return F.levenshtein(left, right, 1) == 1
 
-def _evidence(sightings: DataFrame) -> DataFrame:
-    """One row per account, ``name`` and ``clue``, which is a hash of the values of one ``kind`` of evidence."""
+    def digits(sighting: Column) -> Column:
+        return F.regexp_replace(sighting.address, r"\D", "")
 
-    def same_city_and(seconds: int) -> Column:
-        is_known = F.col("city").isNotNull() & F.col("signed_up").isNotNull()
-        return F.when(is_known, F.xxhash64("city", F.floor(F.col("signed_up") / seconds)))
+    both_orders = (F.array(_spelt(side), F.concat(side.family, side.given)) for side in (a, b))
+    name = (
+        F.when((a.given == "") | (b.given == ""), "no name")
+        .when(F.arrays_overlap(*both_orders), "same name")
+        .when((_initialled(a) == _initialled(b)) & (F.least(F.length(a.given), F.length(b.given)) == 1), "initial")
+        # Where both spellings are in use elsewhere, as those of Mario and Maria are, they are two names.
+        .when((a.has_rare_word | b.has_rare_word) & one_edit_apart(_spelt(a), _spelt(b)), "similar name")
+    )
+    is_similar = one_edit_apart(a.address, b.address) & (digits(a) == digits(b))
+    address = F.when(a.address == b.address, "same address").when(is_similar, "similar address")
+    gap = F.when(a.city == b.city, F.abs(a.signed_up - b.signed_up))
+    have_time_of_day = (a.signed_up % SECONDS_PER_DAY != 0) & (b.signed_up % SECONDS_PER_DAY != 0)
+    time = F.when((gap <= 60 * _MINUTES_APART) & have_time_of_day, "city and minutes")
+    time = time.when(gap < SECONDS_PER_DAY, "city and day")
+    compared = pairs.withColumn("name", name).dropna(subset="name").withColumns({"address": address, "time": time})
+
+    name, address, time = F.col("name"), F.col("address"), F.col("time")
+    is_enough = (
+        F.when(name == "same name", address.isNotNull() | time.isNotNull())
+        .when(name == "no name", (address == "same address") & time.isNotNull())
+        .otherwise(address == "same address")
+    )
+    name_trait = F.when(name == "initial", _initialled(a)).when(b.given == "", _letters(b)).otherwise(_letters(a))
+    address_trait = F.when(address == "same address", _address(a))
+    traits = F.array(name_trait, address_trait, F.when(time.isNotNull(), _city_and_day(a)))
+    days = F.when(time == "city and minutes", 2 * 60 * _MINUTES_APART / SECONDS_PER_DAY).when(time.isNotNull(), 2)
+    look_alike = F.when(address == "similar address", _LOOK_ALIKE_ADDRESS_CHANCE)
+    return compared.where(is_enough).select(
+        F.greatest(a.id, b.id).alias("a"),
+        F.least(a.id, b.id).alias("b"),
+        F.concat_ws(", ", name, address, time).alias("kind"),
+        F.array_compact(traits).alias("traits"),
+        (days.otherwise(1) * look_alike.otherwise(1)).alias("factor"),
+    )
 
-    clues = {
-        "address": F.when(F.col("address").isNotNull(), F.xxhash64("address")),
-        "city and day": same_city_and(SECONDS_PER_DAY),
-        "city and hour": same_city_and(SECONDS_PER_DAY // 24),
-    }
-    return sightings.withColumns(clues).unpivot(["id", "name"], list(clues), "kind", "clue").dropna().distinct()
+
+def _with_chance(agreements: DataFrame, sightings: DataFrame, n_accounts: int) -> DataFrame:
+    """Add the ``chance`` that some stranger would agree with the account as well."""
+    a = F.col("a")
+    # A name is counted by its addresses, so that one person's many accounts do not make it seem common.
+    mailbox = F.coalesce(_address(a), a.id)
+    held = [(_letters(a), mailbox), (_initialled(a), mailbox), (_address(a), a.id), (_city_and_day(a), a.id)]
+    holdings = F.array(*(F.struct(trait.alias("trait"), holder.alias("holder")) for trait, holder in held))
+    holders = sightings.select(F.inline(holdings)).distinct().groupBy("trait").count()
+    shared = lookup(agreements.withColumn("trait", F.explode("traits")), holders.where("count > 2"), ["trait"], "left")
+    share = F.coalesce(F.col("count") - 1, F.lit(1)) / (n_accounts + _UNSEEN_ACCOUNTS)
+    strangers = (n_accounts + _UNSEEN_ACCOUNTS) * F.col("factor") * F.product(share)
+    by_sighting = shared.groupBy(agreements.columns).agg((-F.expm1(-strangers)).alias("chance"))
+    return by_sighting.groupBy("a", "b", "kind").agg(F.min("chance").alias("chance"))
 
 
 def _link_probability(rate: Column | float, chance: Column | np.ndarray) -> Column | np.ndarray:
@@ -122,10 +163,10 @@ def _link_probability(rate: Column | float, chance: Column | np.ndarray) -> Colu
 
 
 def _learn_double_rates(candidates: DataFrame, n_accounts: int) -> dict[str, float]:
-    """Per kind of evidence, the share of accounts that have a true double with it, by expectation-maximisation."""
-    # Chances are taken to a tenth on the log scale, which leaves some hundred rows at most.
+    """Per kind of agreement, the share of accounts that have a true double with it, by expectation-maximisation."""
+    # Chances are taken to a tenth on the log scale, which leaves some hundred rows per kind at most.
     level = F.exp(F.round(F.log("chance"), 1))
-    histogram = sorted(candidates.groupBy("kind", level).agg(F.sum("n_accounts")).collect())
+    histogram = sorted(candidates.groupBy("kind", level).agg(2 * F.count("*")).collect())
     rates = {}
     for kind in sorted({row.kind for row in histogram}):
         chances, sizes = np.array([row[1:] for row in histogram if row.kind == kind]).T
@@ -139,29 +180,15 @@ def _learn_double_rates(candidates: DataFrame, n_accounts: int) -> dict[str, flo
 
 def link_accounts(records: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Links ``(a, b)`` between accounts of one person, with the ``kind`` of evidence and its ``probability``."""
-    evidence = materialize(_evidence(_sightings(records)))
-    names = materialize(evidence.groupBy("name").agg(F.count_distinct("id").alias("n_name")))
-    n_accounts = names.agg(F.sum("n_name")).first()[0] or 0
-
-    group_key = ["kind", "clue", "name"]
-    groups = evidence.groupBy(*group_key).agg(F.count("*").alias("n_accounts"), F.min("id").alias("first_id"))
-    is_placeholder = (F.col("kind") == "address") & (F.col("n_clue") > MAX_HOLDERS)
-    clues = evidence.groupBy("kind", "clue").agg(F.count("*").alias("n_clue"))
-    clues = clues.where((F.col("n_clue") > 1) & ~is_placeholder)
-    shared = materialize(groups.where(F.col("n_accounts") > 1))
-    shared = lookup(lookup(shared, names, ["name"]), clues, ["kind", "clue"], hot=find_hot_keys(shared, ["clue"]))
-
-    # The chance that another account with the same clue happens to bear the name.
-    namesakes = (F.col("n_clue") - 1) * ((F.col("n_name") - 1) / (n_accounts + _UNSEEN_ACCOUNTS))
-    candidates = materialize(shared.withColumn("chance", -F.expm1(-namesakes)))
+    sightings = materialize(find_sightings(records).select(F.struct("*").alias("a")))
+    n_accounts = sightings.select("a.id").distinct().count()
+    agreements = materialize_table(_agreements(_neighbours(sightings)).distinct())
+    candidates = materialize_table(_with_chance(agreements, sightings, n_accounts))
 
     rates = _learn_double_rates(candidates, n_accounts)
     rate = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in rates.items()), F.lit(0.0))
-    accepted = candidates.withColumn("probability", _link_probability(rate, F.col("chance"))).where(
-        F.col("probability") >= min_probability
-    )
-    members = lookup(evidence, accepted, group_key).where(F.col("id") != F.col("first_id"))
-    return members.select(F.col("id").alias("a"), F.col("first_id").alias("b"), "kind", "probability")
+    links = candidates.select("a", "b", "kind", _link_probability(rate, F.col("chance")).alias("probability"))
+    return links.where(F.col("probability") >= min_probability)
 
 
 def best_records(records: DataFrame, accounts: DataFrame) -> DataFrame:

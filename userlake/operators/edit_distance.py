@@ -1,12 +1,48 @@
 """Finding texts that are a few edits apart by equi-joins, never by comparing all with all."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+EDIT_KEY = ("key_high", "key_low")
+
+
+def one_edit_keys(texts: DataFrame, text: str, ids: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """File non-empty texts under 128-bit keys that those of one ``scope`` share if they are one edit apart.
+
+    ``ids`` must tell the rows apart. They come back with ``EDIT_KEY`` and the key's ``role``:
+
+    * ``whole``: the text itself, which meets the shortened forms of longer ones;
+    * ``shortened``: the text less one code point, which meets the whole text that it equals;
+    * ``gap``: the text with one position blanked, which meets texts that differ only there.
 
-def without_character(text: Column, position: Column) -> Column:
-    """The text less its code point at ``position``, counted from 1. Position 0 leaves it whole."""
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+    A text's key is the exclusive or of a hash for each character and its position. Running totals thus give
+    each further key in constant time, and the work is linear in the length of the text.
+    """
+    position, character = F.col("position"), F.col("character")
+    in_order = Window.partitionBy(*ids).orderBy("position")
+    so_far, overall = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+
+    def keys_by_role(key: str) -> Column:
+        here, one_left = (F.xxhash64(F.lit(key), place, character) for place in (position, position - 1))
+        whole = F.bit_xor(here).over(overall)
+        after = F.bit_xor(one_left).over(overall).bitwiseXOR(F.bit_xor(one_left).over(so_far))
+        shortened = F.bit_xor(here).over(so_far).bitwiseXOR(here).bitwiseXOR(after)
+        gap = whole.bitwiseXOR(here).bitwiseXOR(F.xxhash64(F.lit(key), position))
+        return F.array(*(form.bitwiseXOR(F.col(key)) for form in (whole, shortened, gap)))
+
+    # Taking either of two equal neighbours away gives the same shortened text, which must count once.
+    is_new = ~character.eqNullSafe(F.lag(character).over(in_order))
+    roles = F.array(F.when(position == 0, "whole"), F.when(is_new, "shortened"), F.lit("gap"))
+    scopes = (F.xxhash64(F.lit(key), *scope).alias(key) for key in EDIT_KEY)
+    return (
+        texts.select(*ids, *scopes, text)
+        .select(*ids, *EDIT_KEY, F.posexplode(F.split(text, "")).alias("position", "character"))
+        .select(*ids, roles.alias("role"), *(keys_by_role(key).alias(key) for key in EDIT_KEY))
+        .select(*ids, F.inline(F.arrays_zip("role", *EDIT_KEY)))
+        .where(F.col("role").isNotNull())
+    )
 
 
 def near_join(queries: DataFrame, query: str, entries: DataFrame, entry: str, max_distance: int) -> DataFrame:
