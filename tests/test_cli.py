@@ -3,6 +3,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from userlake.cli import main
 from userlake.plans.etl import RejectedResponsesError
@@ -22,6 +23,7 @@ STAGE_WRITTEN_BY = {
     f"api-to-catalog {RESPONSES} --database from_the_command_line": "silver_summary",
     f"publish-silver {RECORDS} --database from_collected_records": "silver",
     f"dashboard {RECORDS}": "dashboard_kpi",
+    f"dashboard {RESPONSES}": "dashboard_top_cities",
     f"validate {RECORDS}": "rejected_records",
     f"load-increments {RECORDS}": "silver_records",
     f"refresh-city-stats {RECORDS}": "city_stats_by_load",
@@ -72,6 +74,13 @@ def test_saved_json_files_reach_the_catalog(spark, run, lake, tmp_path):
         run(f"etl --json arrays --responses {tmp_path}/*.json --strict")
 
 
+@pytest.mark.parametrize("command", ["etl", "etl --infer-schema", "dashboard"])
+def test_an_unreadable_signup_time_can_fail_the_run(run, tmp_path, command):
+    (tmp_path / "users.jsonl").write_text('{"id": 1, "data_cadastro": "ontem"}')
+    with pytest.raises(PySparkException, match="ontem"):
+        run(f"{command} --json lines --responses {tmp_path}/users.jsonl --strict-dates")
+
+
 def test_json_lines_are_ingested_one_by_one(run, lake, tmp_path):
     # The cut-off line is made up for the test.
     (tmp_path / "users.jsonl").write_text('{"id": 1}\n\n{"id": 2\n{"id": 3}\n')

@@ -5,13 +5,16 @@ import logging
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import failing, files_under, frame, raw_user, rows_of, stop_once, utc
 from userlake.plans import current_users, etl
-from userlake.plans.inferred_etl import extract_fields, infer_fields, run_inferred_etl
+from userlake.plans.dashboard import publish_response_dashboard
+from userlake.plans.inferred_etl import MAX_FIELDS, run_inferred_etl
 from userlake.quality.responses import schema_profile
 from userlake.registry import QUERIES
-from userlake.sources.api_json import extract_records, rejected_responses
+from userlake.sources.api_json import extract_records, parse_responses, rejected_responses
 
 AS_OF = date(2025, 1, 1)
 
@@ -24,10 +27,38 @@ def responses(spark, *bodies, status=200, fetched_at=utc("2024-12-01")):
 def test_only_a_whole_strict_json_array_of_objects_is_good(spark):
     bad = ["[{}]]", "[{}][]", "[{}],1", "[{}],0]", "[{},]", "[{'a':1}]", '[{"a":NaN}]', '[{"a":01}]']
     bad += ['["{}"]', "{}", " "]
-    rejected = rejected_responses(responses(spark, *bad, " [ ] ", "\n[{}]\n")).collect()
-    assert sorted((row.body, row.reason) for row in rejected) == sorted((body, "bad_body") for body in bad)
-    assert rejected_responses(responses(spark, "[]", status=None)).first().reason == "no_answer"
-    assert rejected_responses(responses(spark, "[]", status=503)).first().reason == "http_error"
+    bad += ['[{}],[{"id":0}]', "[{}, null]", "[{}, []]", '[{}, ""]', "[{}, 1]", '[{"a":"\n"}]', '[{"id":1}', "null"]
+    # Padded, they are long enough to be read a second time without the parser's limits.
+    bad += [" " * 2000 + body for body in bad]
+
+    def rejected(*bodies, status=200):
+        return rejected_responses(parse_responses(responses(spark, *bodies, status=status))).select("body", "reason")
+
+    assert sorted(rejected(*bad, " [ ] ", "\n[{}]\n").collect()) == sorted((body, "bad_body") for body in bad)
+    assert rejected("[]", status=None).first().reason == "no_answer"
+    assert rejected("[]", status=503).first().reason == "http_error"
+
+
+def test_valid_bodies_beyond_the_limits_of_the_parser_keep_their_records_and_types(spark):
+    extras = ['"x":' + "9" * 1200, '"nome":' + "[" * 1100 + "]" * 1100, f'"{"k" * 60_000}":1']
+    extras.append(f'"nome":"{"n" * 21_000_000}"')
+    given = responses(spark, *(f'[{{"id":1,{extra}}},{{"id":"2","nome":3,"salario":4}}]' for extra in extras))
+    found = rows_of(extract_records(given).select("id", F.length("nome"), "salario"))
+    assert found == [(1, 21_000_000, None)] + [(1, None, None)] * 3 + [(None, None, 4.0)] * 4
+    with pytest.raises(PySparkException, match="too large for the JSON parser"):
+        extract_records(responses(spark, [{"é" * 60_000: 1}])).collect()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [etl.run_etl, etl.ingest_responses, run_inferred_etl, current_users.merge_responses, publish_response_dashboard],
+)
+def test_a_whole_run_takes_each_body_once(spark, lake, job):
+    taken = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda body: taken.add(1) or body).asNondeterministic()
+    given = responses(spark, [{"id": 1}], "cut [").repartition(spark.sparkContext.defaultParallelism)
+    job(given.withColumn("body", counted("body")), lake)
+    assert taken.value == 2
 
 
 def test_numbers_are_typed_by_how_they_are_written(spark):
@@ -90,19 +121,38 @@ def test_inference_goes_by_majority_and_loses_no_value(spark, lake):
     first, second, third = silver.collect()
     assert (first.nome, first.Nome_2, first.estado_2) == ("Ana", "x", "y")
     assert (first.tags, first.unfit_values) == (["a", "2"], None)
-    assert (second.faixa_salario, json.loads(second.perfil)) == ("Baixo", {"k": {"deep": 1}})
+    assert (second.faixa_salario, second.perfil.k.deep) == ("Baixo", 1)
     assert (third.id, json.loads(third.unfit_values)) == (None, {"id": "u-3", "salario": "7,5"})
 
 
 def test_fields_may_bear_the_names_of_working_columns(spark, lake):
-    silver = run_inferred_etl(responses(spark, [{"values": 1, "types": 2, "placed": 3, "pos": 4, "stage": 5}]), lake)
-    assert silver.select("values", "types", "placed", "pos_2", "stage_2").collect() == [(1, 2, 3, 4, 5)]
+    silver = run_inferred_etl(responses(spark, [{"values": 1, "types": 2, "unfit": 3, "pos": 4, "stage": 5}]), lake)
+    assert silver.select("values", "types", "unfit", "pos_2", "stage_2").collect() == [(1, 2, 3, 4, 5)]
+
+
+def test_every_field_gets_a_column_however_many_are_more_common(spark, lake):
+    common = {f"field_{number}": number for number in range(510)}
+    silver = run_inferred_etl(responses(spark, [common, common | {"id": 1, "rare": 2}]), lake).orderBy("pos")
+    assert silver.select("id", "rare", "field_509", "unfit_values").collect()[1] == (1, 2, 509, None)
+    with pytest.raises(ValueError, match="different fields"):
+        run_inferred_etl(responses(spark, [{"by_key": dict.fromkeys(range(MAX_FIELDS), 1)}]), lake)
+
+
+def test_nested_fields_are_typed(spark, lake):
+    first = {"p": {"age": 3, "a `b`": [{"x": 1}], "mixed": 1, "1e3": True}, "n": [1], "none": {}, "k": {"a": 1, "A": 2}}
+    silver = run_inferred_etl(responses(spark, [first, {"p": {"mixed": "x", "OBJECT<": None}, "n": [2.5]}]), lake)
+    nested = "struct<1e3:boolean,OBJECT<:string,a `b`:array<struct<x:bigint>>,age:bigint,mixed:string>"
+    types = {"p": nested, "n": "array<double>", "none": "map<string,string>", "k": "map<string,string>"}
+    assert types.items() <= dict(silver.dtypes).items()
+    assert silver.orderBy("pos").select(*types).first() == ((True, None, [(1,)], 3, "1"), [1], {}, {"a": "1", "A": "2"})
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_json(spark):
-    given = responses(spark, [{"common": 1, "rare": 2}, {"common": 3}])
-    rows = extract_fields(given, infer_fields(given, max_columns=1)).orderBy("pos")
-    assert rows.select("common", "unfit_values").collect() == [(1, '{"rare":2}'), (3, None)]
+def test_the_dashboard_of_responses_reports_bad_ones_and_needs_records(spark, lake, caplog):
+    assert publish_response_dashboard(responses(spark, [], "cut ["), lake) is None
+    assert "1 responses were rejected" in caplog.text and "there is no dashboard" in caplog.text
+    given = responses(spark, [{"nome": "ANA", "data_cadastro": text} for text in ("2024-03-01", "", None)], "cut [")
+    detail = publish_response_dashboard(given, lake, strict_dates=True).detail
+    assert rows_of(detail.select("nome", "mes_cadastro")) == [("ANA", "2024-03"), ("ANA", None), ("ANA", None)]
 
 
 def test_merging_the_same_responses_again_changes_no_user(spark, lake):

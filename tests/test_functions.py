@@ -69,6 +69,10 @@ def test_only_a_space_starts_a_word_of_a_name(apply):
     assert apply(text.clean_name, expected) == expected
 
 
+def test_a_word_starts_in_title_case(apply):
+    assert apply(text.clean_name, ["ßa ǆo ﬁlipe"]) == {"ßa ǆo ﬁlipe": "Ssa ǅo Filipe"}
+
+
 def test_email_is_lowered_and_an_address_is_trimmed_too(apply):
     assert apply(text.clean_email, [" É@Mail.EXAMPLE"]) == {" É@Mail.EXAMPLE": " é@mail.example"}
     expected = {" É@Mail.EXAMPLE ": "é@mail.example", "no sign": None}

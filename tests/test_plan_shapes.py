@@ -5,9 +5,9 @@ import re
 import pytest
 
 from tests.support import physical_plan
-from userlake.plans.etl import silver_from_responses
+from userlake.plans.etl import silver_records
 from userlake.registry import QUERIES
-from userlake.sources.api_json import rejected_responses
+from userlake.sources.api_json import rejected_responses, unpack_responses
 from userlake.sources.tables import read_table
 from userlake.sources.user_csv import good_lines, parse_lines
 
@@ -52,8 +52,8 @@ def test_all_joins_have_keys(plan_of, name):
 
 def test_text_is_parsed_once(spark, data_dir, plan_of):
     responses, files = read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "landing_files")
-    assert physical_plan(silver_from_responses(responses)).count("parseJson") == 1
-    assert physical_plan(rejected_responses(responses)).count("parseJson") == 1
+    assert physical_plan(silver_records(unpack_responses(responses))).count("parseJson") == 1
+    assert physical_plan(rejected_responses(unpack_responses(responses))).count("parseJson") == 1
     assert physical_plan(good_lines(parse_lines(files))).count("from_csv") == 1
     assert plan_of("monthly_signups").count("as timestamp)) ") == 1
 

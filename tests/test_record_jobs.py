@@ -1,12 +1,17 @@
 """The batch jobs over collected raw records: validation, increments and the dashboard."""
 
+import os
+
 import pytest
+from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, files_under, frame, raw_user, rows_of, stop_once, utc
+from tests.support import assert_same_rows, files_under, frame, raw_user, rows_of, stop_once, utc, write_table
 from userlake.plans import increments
 from userlake.plans.dashboard import publish_dashboard
 from userlake.plans.quarantine import load_validated
 from userlake.registry import QUERIES
+from userlake.sources.keyed_table import KeyedTable
+from userlake.sources.load_log import LoadLog
 from userlake.sources.tables import table_path
 
 AUTUMN = utc("2024-11-01")
@@ -29,38 +34,82 @@ def test_quarantined_records_stay_unchanged(spark, lake):
     assert quarantine.first().failed_checks == "email,data_cadastro"
 
 
-def test_increments_survive_a_stop_and_a_quarter_that_fills_up_later(spark, lake, monkeypatch):
-    def load(records):
-        table = increments.load_silver_increments(frame(spark, "raw_users", records), lake)
-        return sorted(row.record_id for row in table.collect())
+@pytest.fixture
+def deliver(tmp_path):
+    """Adds records to a source folder as a file of their own, and returns the folder."""
+    source = tmp_path / "arrived 100%"
+
+    def add(records=()):
+        if records:
+            write_table(source / f"{len(list(source.glob('*')))}[a].parquet", "raw_users", records)
+        return str(source)
+
+    return add
+
 
-    stop_once(monkeypatch, increments.LoadLog, "mark_done")
-    with pytest.raises(InterruptedError):
-        load(RECORDS[:4])
+def test_increments_survive_a_stop_and_a_quarter_that_fills_up_later(lake, deliver, monkeypatch):
+    def load(records=()):
+        return sorted(row.record_id for row in increments.load_silver_increments(deliver(records), lake).collect())
+
+    deliver(RECORDS[:4])
+    for after in (False, True):
+        stop_once(monkeypatch, LoadLog, "mark_done", after)
+        with pytest.raises(InterruptedError):
+            load()
     first_quarter = files_under(f"{lake.location(increments.SILVER_RECORDS)}/load_quarter=2024-Q3")
-    assert load(RECORDS[:4]) == [1, 2, 3]
+    assert load() == [1, 2, 3]
     assert load(RECORDS) == [1, 2, 3, 4]
 
     finished = files_under(lake.root)
     assert first_quarter and first_quarter.items() <= finished.items()
-    assert load(RECORDS) == [1, 2, 3, 4]
+    assert load() == [1, 2, 3, 4]
     assert files_under(lake.root) == finished
 
 
-def test_city_figures_need_no_earlier_input_and_ignore_repeats(spark, lake, monkeypatch):
-    def refresh(records):
-        return rows_of(increments.refresh_city_stats(frame(spark, "raw_users", records), lake))
+def test_city_figures_need_no_earlier_input_and_ignore_repeats(lake, deliver, monkeypatch):
+    def refresh(records=()):
+        return rows_of(increments.refresh_city_stats(deliver(records), lake))
 
     assert refresh(RECORDS[:3]) == CITY_FIGURES[:1]
-    stop_once(monkeypatch, increments, "keep_latest", after=True)
-    with pytest.raises(InterruptedError):
-        refresh(RECORDS[3:])
-    assert refresh(RECORDS[3:]) == CITY_FIGURES
+    deliver(RECORDS[3:])
+    for after in (False, True):
+        stop_once(monkeypatch, KeyedTable, "upsert", after)
+        with pytest.raises(InterruptedError):
+            refresh()
+    assert refresh() == CITY_FIGURES
+    assert refresh([*RECORDS, raw_user(5, cidade="C", salario=1.0)]) == [*CITY_FIGURES, ("2024-Q4", "C", 1, 1.0)]
+
+
+@pytest.mark.parametrize(
+    "users_after",
+    [
+        lambda source, lake: increments.load_silver_increments(source, lake).count(),
+        lambda source, lake: increments.refresh_city_stats(source, lake).first().total_usuarios,
+    ],
+    ids=["silver", "city statistics"],
+)
+def test_deliveries_of_equal_size_all_count_and_loaded_files_are_not_read_again(lake, deliver, users_after):
+    assert users_after(deliver([raw_user(number) for number in range(100)]), lake) == 100
+    for path, changed_at in files_under(deliver()).items():
+        # Deliberately corrupted for the test, under the same size and time: reading it would fail.
+        path.write_bytes(bytes(path.stat().st_size))
+        os.utime(path, ns=(changed_at, changed_at))
+    assert users_after(deliver([raw_user(number) for number in range(100, 200)]), lake) == 200
 
     finished = files_under(lake.root)
-    assert refresh(RECORDS) == CITY_FIGURES
+    assert users_after(deliver(), lake) == 200
     assert files_under(lake.root) == finished
-    assert refresh([*RECORDS, raw_user(5, cidade="C", salario=1.0)]) == [*CITY_FIGURES, ("2024-Q4", "C", 1, 1.0)]
+
+
+def test_city_totals_follow_the_changed_users_without_residue(spark, lake):
+    totals = increments.CityTotals(lake)
+    salaries = [1.7e308, 1.7e308, 99_999_999.9, 5e-324, None, *[0.1] * 95]
+    totals.apply(frame(spark, "raw_users", [raw_user(i, cidade="A", salario=x) for i, x in enumerate(salaries)]))
+    buckets = files_under(f"{totals.users.location}/side=0")
+    totals.apply(frame(spark, "raw_users", [raw_user(100 + i, id=i, cidade="B", salario=None) for i in range(4)]))
+    assert rows_of(totals.figures()) == [("A", 96, 0.1), ("B", 4, None)]
+    assert not any("/keyed/" in path for path in totals.figures().inputFiles())
+    assert {path for path in files_under(totals.users.location) if "side=" in str(path)} == set(buckets)
 
 
 def test_the_dashboard_stores_each_section_as_a_table(spark, awkward_dir, lake):
@@ -74,7 +123,12 @@ def test_the_dashboard_stores_each_section_as_a_table(spark, awkward_dir, lake):
         "city_stats": "city_stats",
     }
     for section, query in sections.items():
-        assert_same_rows(lake.read(f"dashboard_{section}"), QUERIES[query](spark, awkward_dir))
+        assert_same_rows(lake.read(f"dashboard_{section}").drop("n_rows"), QUERIES[query](spark, awkward_dir))
+
+    published = files_under(lake.root)
+    with pytest.raises(PySparkException, match="not an ISO 8601 date"):
+        publish_dashboard(table_path(awkward_dir, "raw_users"), lake, strict_dates=True)
+    assert files_under(lake.root) == published
 
 
 def test_without_users_the_dashboard_only_warns(empty_dir, lake, caplog):

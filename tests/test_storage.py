@@ -8,7 +8,7 @@ from tests.support import failing, files_under, stop_once
 from userlake import session
 from userlake.sources import filesystem
 from userlake.sources.catalog import register_table
-from userlake.sources.keyed_table import KeyedTable
+from userlake.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
 from userlake.sources.lake import Lake
 
 
@@ -65,24 +65,44 @@ def test_a_registered_table_follows_overwrites(spark, tmp_path):
         register_table(spark, "a; DROP", lake.location("silver"))
 
 
+def test_a_registered_table_takes_the_columns_of_an_overwrite(spark, lake):
+    for rows in (spark.range(1), values(spark, range(1), "new").drop("id")):
+        lake.replace("silver", rows)
+        assert spark.table(register_table(spark, "reshaped", lake.location("silver"))).collect() == rows.collect()
+
+
 @pytest.fixture
-def table(spark, lake):
+def table(spark, lake, set_conf):
+    set_conf(BUCKET_BYTES_SETTING, "2000")
     rows = values(spark, range(100), "old")
-    table = KeyedTable(lake, "things", "id", rows.schema, n_buckets=5)
+    table = KeyedTable(lake, "things", "id", rows.schema)
     table.upsert(rows)
     return table
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, lake, table):
+def test_small_upserts_show_at_once_but_rewrite_the_buckets_only_together(spark, lake, table):
+    table.upsert(values(spark, range(1000), "old"))
     before = files_under(table.location)
-    reopened = KeyedTable(lake, "things", "id", table.schema, n_buckets=3)
-    reopened.upsert(values(spark, range(7, 8), "new"))
-    assert len([path for path in files_under(table.location).keys() - before if path.suffix == ".parquet"]) == 1
-
-    reopened.upsert(values(spark, range(90, 110), "newer"))
-    reopened.upsert(values(spark, range(0), "none"))
-    expected = dict.fromkeys(range(100), "old") | {7: "new"} | dict.fromkeys(range(90, 110), "newer")
-    assert (sorted(table.read().collect()), table.version()) == (sorted(expected.items()), 3)
+    reopened = KeyedTable(lake, "things", "id", table.schema)
+    reopened.merge(values(spark, range(25), "new"), lambda _, new: new)
+    (written,) = (path for path in files_under(table.location).keys() - before if path.suffix == ".parquet")
+    assert spark.read.parquet(str(written)).count() == 25
+
+    expected = dict.fromkeys(range(1000), "old") | dict.fromkeys(range(25), "new")
+    for ids, value in ((range(20, 30), "newer"), (range(0), "none"), (range(950, 1020), "many"), (range(1), "last")):
+        reopened.upsert(values(spark, ids, value))
+        expected |= dict.fromkeys(ids, value)
+        assert sorted(table.read().collect()) == sorted(expected.items())
+        assert any("waiting" in path for path in table.read().inputFiles()) == (value != "many")
+    assert table.version() == 6
+
+
+def test_buckets_grow_with_the_table_and_a_key_is_looked_up_in_one(spark, table):
+    few = len(table.read().inputFiles())
+    table.upsert(values(spark, range(2000), "new"))
+    assert len(table.read().inputFiles()) > 3 * few
+    found = table.rows_for(spark.range(7, 8))
+    assert (found.collect(), len(found.inputFiles())) == ([(7, "new")], 1)
 
 
 def test_a_merge_that_stops_shows_nothing_of_itself(spark, table, monkeypatch):

@@ -62,14 +62,13 @@ def test_small_batches_show_at_once_but_rewrite_the_table_only_together(lake, tm
     def arrive(file_name, records):
         write_table(tmp_path / "arriving" / file_name, "raw_users", records)
         users = catch_up(job, tmp_path / "arriving")
-        return sorted(users.select("id", "record_id").collect()), job.table.version()
+        return sorted(users.select("id", "record_id").collect()), any("/waiting/" in f for f in users.inputFiles())
 
     job, unchanged = LatestUsers(lake), [(user, user) for user in range(3, 40)]
-    assert arrive("0.parquet", [raw_user(user) for user in range(1, 40)]) == ([(1, 1), (2, 2), *unchanged], 1)
+    assert arrive("0.parquet", [raw_user(user) for user in range(1, 40)]) == ([(1, 1), (2, 2), *unchanged], False)
     newer_older_and_new = [raw_user(100, id=1), raw_user(-5, id=2), raw_user(101, id=0)]
-    assert arrive("1.parquet", newer_older_and_new) == ([(0, 101), (1, 100), (2, 2), *unchanged], 1)
-    assert arrive("2.parquet", [raw_user(102, id=0)]) == ([(0, 102), (1, 100), (2, 2), *unchanged], 2)
-    assert all("/keyed/" in path for path in job.result().inputFiles())
+    assert arrive("1.parquet", newer_older_and_new) == ([(0, 101), (1, 100), (2, 2), *unchanged], True)
+    assert arrive("2.parquet", [raw_user(102, id=0)]) == ([(0, 102), (1, 100), (2, 2), *unchanged], False)
 
 
 def test_a_late_failure_joins_two_bursts_of_a_running_stream(lake, tmp_path):

@@ -16,7 +16,7 @@ from userlake.models.forecast import forecast_signups
 from userlake.models.imputation import impute_salaries
 from userlake.models.synthesis import FITTED_DISTRIBUTIONS, fit_distributions, synthesize_users
 from userlake.plans import api_delivery, current_users, daily_landing, etl, increments
-from userlake.plans.dashboard import publish_dashboard
+from userlake.plans.dashboard import publish_dashboard, publish_response_dashboard
 from userlake.plans.history import write_user_history
 from userlake.plans.inferred_etl import run_inferred_etl
 from userlake.plans.landing_ingest import ingest_landed_files
@@ -77,6 +77,7 @@ _OPTIONS = {
     "--n-users": {"type": int, "default": DAILY_BATCH_SIZE, "help": "size of a day without --batches"},
     "--seed": {"type": int, "default": SEED, "help": "default: %(default)s"},
     "--strict": {"action": "store_true", "help": "abort if any response is rejected"},
+    "--strict-dates": {"action": "store_true", "help": "abort if any sign-up time is unreadable"},
     "--infer-schema": {"action": "store_true", "help": "keep every field that the responses hold"},
     "--interval": {"help": "keep running and look for new files this often, e.g. '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
@@ -84,6 +85,9 @@ _OPTIONS = {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of those below"},
 }
 
+_FROM_RESPONSES = ("--responses", "--json", "--destination", "--strict")
+
+# Each command's function and options. Of options joined by "|", exactly one must be given.
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -151,19 +155,17 @@ def _answer_requests(spark: SparkSession, args: Arguments) -> None:
     api_delivery.answer_requests(requests, words, Lake(spark, args.destination), args.seed)
 
 
-@_command("ingest-json", "--responses", "--json", "--destination", "--strict")
+@_command("ingest-json", *_FROM_RESPONSES)
 def _ingest_json(spark: SparkSession, args: Arguments) -> None:
     """Store the records of API responses, uncleaned, as the raw stage."""
     etl.ingest_responses(_responses(spark, args), Lake(spark, args.destination), args.strict)
 
 
-@_command(
-    "etl", "--responses", "--json", "--destination", "--stage", "--as-of", "--format", "--strict", "--infer-schema"
-)
+@_command("etl", *_FROM_RESPONSES, "--stage", "--as-of", "--format", "--strict-dates", "--infer-schema")
 def _etl(spark: SparkSession, args: Arguments) -> None:
     """Clean and enrich the records of API responses and replace the silver stage."""
-    run = run_inferred_etl if args.infer_schema else etl.run_etl
-    run(_responses(spark, args), Lake(spark, args.destination, args.format), args.stage, args.as_of, args.strict)
+    run, lake = run_inferred_etl if args.infer_schema else etl.run_etl, Lake(spark, args.destination, args.format)
+    run(_responses(spark, args), lake, args.stage, args.as_of, args.strict, args.strict_dates)
 
 
 @_command("register", "--database", "--location", "--table", "--format")
@@ -178,17 +180,20 @@ def _publish_silver(spark: SparkSession, args: Arguments) -> None:
     etl.publish_silver(_records(spark, args), Lake(spark, args.destination, args.format), args.database, args.as_of)
 
 
-@_command("api-to-catalog", "--responses", "--json", "--destination", "--database", "--as-of", "--format", "--strict")
+@_command("api-to-catalog", *_FROM_RESPONSES, "--database", "--as-of", "--format")
 def _api_to_catalog(spark: SparkSession, args: Arguments) -> None:
     """Run the ETL, register silver and store its summary by state and salary band."""
     lake = Lake(spark, args.destination, args.format)
     etl.run_api_to_catalog(_responses(spark, args), lake, args.database, args.as_of, args.strict)
 
 
-@_command("dashboard", "--records", "--destination")
+@_command("dashboard", "--records|--responses", "--json", "--destination", "--strict-dates")
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Publish the tables behind the dashboard."""
-    publish_dashboard(args.records, Lake(spark, args.destination))
+    """Publish the tables behind the dashboard, from raw records or straight from API responses."""
+    if args.responses:
+        publish_response_dashboard(_responses(spark, args), Lake(spark, args.destination), args.strict_dates)
+    else:
+        publish_dashboard(args.records, Lake(spark, args.destination), args.strict_dates)
 
 
 @_command("validate", "--records", "--destination", "--as-of")
@@ -200,13 +205,13 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
 @_command("load-increments", "--records", "--destination", "--as-of")
 def _load_increments(spark: SparkSession, args: Arguments) -> None:
     """Append newly arrived raw records to the silver history, each once."""
-    increments.load_silver_increments(_records(spark, args), Lake(spark, args.destination), args.as_of)
+    increments.load_silver_increments(args.records, Lake(spark, args.destination), args.as_of)
 
 
 @_command("refresh-city-stats", "--records", "--destination")
 def _refresh_city_stats(spark: SparkSession, args: Arguments) -> None:
     """Update the city statistics of current users from newly arrived raw records."""
-    increments.refresh_city_stats(_records(spark, args), Lake(spark, args.destination))
+    increments.refresh_city_stats(args.records, Lake(spark, args.destination))
 
 
 @_command("upsert", "--records", "--responses", "--json", "--destination")
@@ -277,7 +282,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            if "|" in option:
+                either = command.add_mutually_exclusive_group(required=True)
+                for alternative in option.split("|"):
+                    either.add_argument(alternative, **_OPTIONS[alternative] | {"required": False})
+            else:
+                command.add_argument(option, **_OPTIONS[option])
     query = commands.choices["query"]
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:<32}{function.__doc__}" for name, function in QUERIES.items())

@@ -17,8 +17,9 @@ _TO_MINUTE_LENGTH = len("yyyy-MM-ddTHH:mm")
 def parse_timestamp(text: Column, strict: bool = False) -> Column:
     """Read an ISO 8601 date or date-time, as UTC unless it names an offset.
 
-    Anything else gives null, or fails the job if ``strict``. The shape is checked first because a
-    bare cast also accepts a lone year, or a lone time of day, which it would place on today's date.
+    Anything else gives null; if ``strict``, it fails the job unless it is null or blank. The shape is
+    checked first because a bare cast also accepts a lone year, or a lone time of day, which it would
+    place on today's date.
     """
     trimmed = F.btrim(text, F.lit(" \t\r\n"))
 
@@ -38,7 +39,7 @@ def parse_timestamp(text: Column, strict: bool = False) -> Column:
     if not strict:
         return instant
     complaint = F.concat(F.lit("not an ISO 8601 date or date-time: "), text)
-    return F.coalesce(instant, F.when(text.isNotNull(), F.raise_error(complaint)))
+    return F.coalesce(instant, F.when(trimmed != "", F.raise_error(complaint)))
 
 
 def utc_date(instant: Column) -> Column:

@@ -8,7 +8,7 @@ from userlake.operators.records import latest_per_key, latest_records
 from userlake.plans.etl import quarantine_responses
 from userlake.schemas import API_USER
 from userlake.session import cached
-from userlake.sources.api_json import extract_records
+from userlake.sources.api_json import good_records, unpack_responses
 from userlake.sources.keyed_table import KeyedTable
 from userlake.sources.lake import Lake
 
@@ -26,11 +26,6 @@ _CURRENT_USER = (
 )
 
 
-def keep_latest(table: KeyedTable, users: DataFrame) -> None:
-    """Merge one record per user so that the later wins. Repeats and older records change nothing."""
-    table.merge(users, lambda stored, new: latest_records(stored.unionByName(new)))
-
-
 def current_users_table(lake: Lake) -> KeyedTable:
     """The lake's table of current users."""
     return KeyedTable(lake, "current_users", "id", _CURRENT_USER)
@@ -55,21 +50,17 @@ def merge_responses(responses: DataFrame, lake: Lake) -> DataFrame:
 
     def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         old, new = F.col("old"), F.col("new")
-        pairs = stored.select("id", F.struct(*_VALUES).alias("old")).join(
-            incoming.select("id", F.struct(*_VALUES).alias("new")), "id", "full"
-        )
-        action = (
-            F.when(old.isNull(), "inserted")
-            .when(new.isNull(), "kept")
-            .when(new.fetched_at < old.fetched_at, "stale")
-            .otherwise("updated")
+        pairs = incoming.select("id", F.struct(*_VALUES).alias("new")).join(
+            stored.select("id", F.struct(*_VALUES).alias("old")), "id", "left"
         )
+        action = F.when(old.isNull(), "inserted").when(new.fetched_at < old.fetched_at, "stale").otherwise("updated")
         winner = F.when(F.col("action").isin("inserted", "updated"), new).otherwise(old)
         decided = pairs.withColumn("action", action).withColumn("winner", winner)
         return decided.select("id", "winner.*", "action", F.lit(merge_no).alias("merge_no"))
 
-    quarantine_responses(responses, lake)
-    with cached(extract_records(responses)) as records:
+    with cached(unpack_responses(responses)) as unpacked:
+        quarantine_responses(unpacked, lake)
+        records = good_records(unpacked)
         lake.replace(RECORDS_WITHOUT_ID, records.where(F.col("id").isNull()))
         table.merge(latest_per_key(records, "id", ["fetched_at", "response_id", "pos"]), resolve)
 

@@ -4,15 +4,17 @@ import functools
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from userlake.reports.cities import city_stats, top_cities
-from userlake.reports.salaries import salary_histogram, salary_kpis
+from userlake.plans.etl import quarantine_responses
+from userlake.reports.cities import city_figures, leading_cities
+from userlake.reports.salaries import histogram_between, salary_kpis
 from userlake.reports.signups import monthly_signups, users_detail
-from userlake.session import empty_frame, run_together
+from userlake.session import cached, empty_frame, run_together
 from userlake.sources import filesystem
+from userlake.sources.api_json import good_records, unpack_responses
 from userlake.sources.lake import Lake
 from userlake.sources.tables import read_path
 
@@ -20,14 +22,6 @@ log = logging.getLogger(__name__)
 
 _FIGURE = StructType().add("section", StringType()).add("label", StringType()).add("value", DoubleType())
 
-_SECTIONS = {
-    "kpi": salary_kpis,
-    "histogram": salary_histogram,
-    "top_cities": top_cities,
-    "monthly": monthly_signups,
-    "city_stats": city_stats,
-}
-
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -41,20 +35,45 @@ class Dashboard:
     city_stats: DataFrame
 
 
-def publish_dashboard(source: str, lake: Lake) -> Dashboard | None:
+def publish_dashboard(source: str, lake: Lake, strict_dates: bool = False) -> Dashboard | None:
     """Compute and store the dashboard for the raw users at ``source``.
 
     The source is read once, into the detail table, and all sections are computed from that. Without
-    users there is only a warning, and an earlier dashboard stays in place.
+    users there is only a warning, and an earlier dashboard stays in place. So it does if
+    ``strict_dates`` makes an unreadable sign-up time fail the run.
     """
-    spark = lake.spark
-    users = read_path(spark, source, "raw_users") if filesystem.exists(spark, source) else None
+    users = read_path(lake.spark, source, "raw_users") if filesystem.exists(lake.spark, source) else None
+    return _publish(users, source, lake, strict_dates)
+
+
+def publish_response_dashboard(responses: DataFrame, lake: Lake, strict_dates: bool = False) -> Dashboard | None:
+    """Like :func:`publish_dashboard`, for the uncleaned records of API responses; bad ones are set aside."""
+    with cached(unpack_responses(responses)) as unpacked:
+        quarantine_responses(unpacked, lake)
+        return _publish(good_records(unpacked), "the responses", lake, strict_dates)
+
+
+def _publish(users: DataFrame | None, origin: str, lake: Lake, strict_dates: bool) -> Dashboard | None:
     if users is None or users.isEmpty():
-        log.warning("no users at %s, so there is no dashboard", source)
+        log.warning("no users in %s, so there is no dashboard", origin)
         return None
-    detail = lake.publish("dashboard_detail", users_detail(users))
-    writes = (functools.partial(lake.publish, f"dashboard_{name}", of(detail)) for name, of in _SECTIONS.items())
-    return Dashboard(detail, **dict(zip(_SECTIONS, run_together(spark, *writes))))
+    detail = lake.publish("dashboard_detail", users_detail(users, strict_dates))
+
+    def salaries() -> tuple[DataFrame, DataFrame]:
+        span = Observation()
+        watched = salary_kpis(detail).observe(span, F.min("salario_min").alias("lo"), F.max("salario_max").alias("hi"))
+        kpi = lake.publish("dashboard_kpi", watched)
+        return kpi, lake.publish("dashboard_histogram", histogram_between(detail, span.get["lo"], span.get["hi"]))
+
+    def cities() -> tuple[DataFrame, DataFrame]:
+        figures = lake.publish("dashboard_city_stats", city_figures(detail))
+        leaders = leading_cities(figures).withColumnRenamed("n_rows", "count")
+        return figures, lake.publish("dashboard_top_cities", leaders)
+
+    (kpi, histogram), (city_stats, top_cities), monthly = run_together(
+        lake.spark, salaries, cities, lambda: lake.publish("dashboard_monthly", monthly_signups(detail))
+    )
+    return Dashboard(detail, kpi, histogram, top_cities, monthly, city_stats)
 
 
 def dashboard_figures(spark: SparkSession, dashboard: Dashboard | None) -> DataFrame:

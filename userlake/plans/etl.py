@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from userlake.plans.silver import SILVER, to_silver
-from userlake.session import spread
-from userlake.sources.api_json import extract_records, rejected_responses
+from userlake.session import cached, spread
+from userlake.sources.api_json import good_records, rejected_responses, unpack_responses
 from userlake.sources.catalog import register_table
 from userlake.sources.lake import Lake
 
@@ -33,9 +33,9 @@ class RejectedResponsesError(RuntimeError):
     """A strict run met responses that are not good."""
 
 
-def quarantine_responses(responses: DataFrame, lake: Lake, strict: bool = False) -> None:
-    """Set the responses that are not good aside with their reason. If ``strict``, any of them is an error."""
-    n_rejected = lake.replace(REJECTED_RESPONSES, rejected_responses(responses))
+def quarantine_responses(parsed: DataFrame, lake: Lake, strict: bool = False) -> None:
+    """Set the parsed responses that are not good aside with their reason. If ``strict``, any is an error."""
+    n_rejected = lake.replace(REJECTED_RESPONSES, rejected_responses(parsed))
     if n_rejected:
         message = f"{n_rejected} responses were rejected; see {lake.location(REJECTED_RESPONSES)}"
         if strict:
@@ -51,24 +51,32 @@ def load_records(records: DataFrame, lake: Lake, stage: str) -> DataFrame:
 
 def ingest_responses(responses: DataFrame, lake: Lake, strict: bool = False) -> DataFrame:
     """Store the records of all good responses, typed but not cleaned, as the raw stage."""
-    quarantine_responses(responses, lake, strict)
-    return load_records(extract_records(responses), lake, RAW)
+    with cached(unpack_responses(responses)) as unpacked:
+        quarantine_responses(unpacked, lake, strict)
+        return load_records(good_records(unpacked), lake, RAW)
 
 
-def silver_from_responses(responses: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The silver rows of all good responses, identified by ``response_id`` and ``pos``."""
-    return to_silver(extract_records(responses).drop("fetched_at"), as_of)
+def silver_records(unpacked: DataFrame, as_of: date | None = None, strict_dates: bool = False) -> DataFrame:
+    """The silver rows of unpacked responses, identified by ``response_id`` and ``pos``."""
+    return to_silver(good_records(unpacked).drop("fetched_at"), as_of, strict_dates)
 
 
 def run_etl(
-    responses: DataFrame, lake: Lake, stage: str = SILVER, as_of: date | None = None, strict: bool = False
+    responses: DataFrame,
+    lake: Lake,
+    stage: str = SILVER,
+    as_of: date | None = None,
+    strict: bool = False,
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Extract, clean and enrich the records of ``responses`` and replace ``stage`` with them.
 
-    A run that fails raises its error and leaves the stage as it was.
+    With ``strict`` a rejected response fails the run, and with ``strict_dates`` an unreadable sign-up time
+    does. A run that fails raises its error and leaves the stage as it was.
     """
-    quarantine_responses(responses, lake, strict)
-    return load_records(silver_from_responses(responses, as_of), lake, stage)
+    with cached(unpack_responses(responses)) as unpacked:
+        quarantine_responses(unpacked, lake, strict)
+        return load_records(silver_records(unpacked, as_of, strict_dates), lake, stage)
 
 
 def register_silver(lake: Lake, database: str) -> str:

@@ -1,111 +1,122 @@
-"""Jobs that take raw records in increments, one per calendar quarter of arrival."""
+"""Jobs that take in the new files of raw records, in one increment per calendar quarter of arrival."""
 
-import logging
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
 
-from userlake.functions.dates import utc_date
-from userlake.operators.records import distinct_records, latest_records
-from userlake.plans.current_users import keep_latest
+from userlake.functions.salary import finite
+from userlake.operators.records import RECORD_ORDER, distinct_records, latest_records
 from userlake.plans.silver import SILVER_COLUMNS, to_silver
-from userlake.reports.cities import city_stats
+from userlake.reports.cities import with_city
+from userlake.schemas import TABLES
+from userlake.session import cached, empty_frame
 from userlake.sources.keyed_table import KeyedTable
 from userlake.sources.lake import Lake
-
-log = logging.getLogger(__name__)
+from userlake.sources.load_log import LoadLog
 
 SILVER_RECORDS = "silver_records"
 CITY_STATS_BY_LOAD = "city_stats_by_load"
 
+# Salaries are totalled in units of 10^8, 10^16 and so on, down to the least such power that a double can hold.
+_DIGITS_PER_UNIT = 8
+_LEAST_EXPONENT = -304
 
-@dataclass(frozen=True)
-class Increment:
-    """The raw rows that arrived in one quarter, such as ``2024-Q3``."""
-
-    quarter: str
-    n_rows: int
-    rows: DataFrame
-
-
-class LoadLog:
-    """Which increments a stage has taken in.
 
-    An increment is noted only after its work is done, so the work must bear being repeated. Its size
-    is noted too: a quarter that was loaded while it was still filling up becomes pending again.
-    """
-
-    _SCHEMA = StructType().add("load_quarter", StringType()).add("n_rows", LongType())
-
-    def __init__(self, lake: Lake, stage: str):
-        self._lake = lake
-        self._stage = f"{stage}_loads"
-        self._done = {tuple(row) for row in lake.read(self._stage, self._SCHEMA).collect()}
-
-    def quarters(self) -> set[str]:
-        """The quarters that have been loaded."""
-        return {quarter for quarter, _ in self._done}
-
-    def pending(self, records: DataFrame) -> Iterator[Increment]:
-        """The increments of ``records`` that are not done, oldest first. Each reads only its span of time."""
-        day = utc_date(F.col("arrived_at"))
-        arrival = F.unix_micros("arrived_at")
-        quarters = records.groupBy(F.year(day), F.quarter(day)).agg(F.count("*"), F.min(arrival), F.max(arrival))
-        for year, number, n_rows, first, last in sorted(quarters.collect()):
-            quarter = f"{year:04}-Q{number}"
-            if (quarter, n_rows) not in self._done:
-                span = F.col("arrived_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-                yield Increment(quarter, n_rows, records.where(span))
-
-    def mark_done(self, increment: Increment) -> None:
-        """Note an increment as loaded."""
-        entry = self._lake.spark.range(1, numPartitions=1).select(
-            F.lit(increment.quarter).alias("load_quarter"), F.lit(increment.n_rows).cast("long").alias("n_rows")
-        )
-        self._lake.append(self._stage, entry)
-        self._done.add((increment.quarter, increment.n_rows))
-        log.info("loaded %s with %d rows", increment.quarter, increment.n_rows)
-
-
-def load_silver_increments(records: DataFrame, lake: Lake, as_of: date | None = None) -> DataFrame:
-    """Append the records that are not yet in the silver history, each once; return the whole table."""
+def load_silver_increments(source: str, lake: Lake, as_of: date | None = None) -> DataFrame:
+    """Append the records at ``source`` that are not yet in the silver history, each once; return the whole table."""
 
     def silver_rows(rows: DataFrame, quarter: str) -> DataFrame:
         return to_silver(rows, as_of).select("record_id", *SILVER_COLUMNS, F.lit(quarter).alias("load_quarter"))
 
-    schema = silver_rows(records, "").schema
+    schema = silver_rows(empty_frame(lake.spark, TABLES["raw_users"]), "").schema
     loads = LoadLog(lake, SILVER_RECORDS)
-    for increment in loads.pending(records):
+    for increment in loads.pending(source):
         # Copies share their arrival time, so only the quarter's own folder can already hold a record.
         stored = lake.read_partitions(SILVER_RECORDS, schema, "load_quarter", [increment.quarter])
-        new = distinct_records(increment.rows).join(stored.select("record_id"), "record_id", "left_anti")
+        # This way round, a small delivery is the side that moves, and the stored ids are only scanned.
+        repeated = stored.select("record_id").join(increment.rows, "record_id", "left_semi")
+        new = distinct_records(increment.rows).join(repeated, "record_id", "left_anti")
         lake.append(SILVER_RECORDS, silver_rows(new, increment.quarter), ["load_quarter"])
         loads.mark_done(increment)
     return lake.read(SILVER_RECORDS, schema)
 
 
-def refresh_city_stats(records: DataFrame, lake: Lake) -> DataFrame:
-    """Bring the city statistics of current users up to date; return them as they were after each load.
-
-    The stored state is each user's latest city and salary. The figures are summed anew from it,
-    because adding and retracting salaries in floating point would leave a residue with every load.
-    """
-    state = KeyedTable(lake, "user_cities", "id", latest_records(records, "cidade", "salario").schema)
+def refresh_city_stats(source: str, lake: Lake) -> DataFrame:
+    """Bring the city statistics of current users up to date; return them as they were after each load."""
+    cities, loads = CityTotals(lake), LoadLog(lake, CITY_STATS_BY_LOAD)
 
     def figures(quarter: str) -> DataFrame:
-        return city_stats(state.read()).select(
-            F.lit(quarter).alias("load_quarter"), "cidade", "total_usuarios", "salario_medio"
-        )
+        return cities.figures().select(F.lit(quarter).alias("load_quarter"), "*")
 
-    loads = LoadLog(lake, CITY_STATS_BY_LOAD)
-    for increment in loads.pending(records):
-        keep_latest(state, latest_records(increment.rows, "cidade", "salario"))
+    newest = loads.newest_quarter()
+    for increment in loads.pending(source):
+        cities.apply(increment.rows)
         # Rows added to an old quarter correct the newest figures; earlier ones stay as they were published.
-        newest = max(loads.quarters() | {increment.quarter})
+        newest = max(newest, increment.quarter)
         lake.replace_partitions(CITY_STATS_BY_LOAD, figures(newest), ["load_quarter"], covering=[newest])
         loads.mark_done(increment)
     return lake.read(CITY_STATS_BY_LOAD, figures("").schema)
+
+
+class CityTotals:
+    """Each user's latest city and salary, and their totals per city, updated from the users who change.
+
+    Salaries are totalled as decimals, so taking one back leaves no residue. Two stages of totals take turns, and
+    the version of the users' table says which is live: its upsert commits both.
+    """
+
+    def __init__(self, lake: Lake):
+        no_users = latest_records(empty_frame(lake.spark, TABLES["raw_users"]), "cidade", "salario")
+        self.users = KeyedTable(lake, "user_cities", "id", no_users.schema)
+        self._lake = lake
+        self._schema = _totalled(_contributions(no_users, 1)).schema
+
+    def apply(self, records: DataFrame) -> None:
+        """Take in raw records. Those that are not later than their user's stored one change nothing."""
+        version = self.users.version()
+        with cached(latest_records(records, "cidade", "salario")) as incoming:
+            stored = self.users.rows_for(incoming).select("id", F.struct("*").alias("old"))
+            is_later = F.struct(*RECORD_ORDER) > F.struct(*(f"old.{name}" for name in RECORD_ORDER))
+            with cached(incoming.join(stored, "id", "left").where(F.col("old").isNull() | is_later)) as changed:
+                changes = _contributions(changed, 1).union(_contributions(changed.select("old.*"), -1))
+                self._lake.replace(_totals_stage(version + 1), _totalled(self._totals(version).union(changes)))
+                self.users.upsert(changed)
+
+    def figures(self) -> DataFrame:
+        """Each city's number of users and the mean of their finite salaries."""
+        stored = self._totals(self.users.version()).withColumn("units", F.col("units").cast("double"))
+        totals = stored.groupBy("cidade").agg(
+            F.sum("n_users").alias("total_usuarios"),
+            F.sum("n_salaries").alias("n_salaries"),
+            F.sort_array(F.collect_list(F.struct("exponent", "units"))).alias("sums"),
+        )
+        mean = F.aggregate(
+            "sums", F.lit(0.0), lambda total, part: total + F.try_divide(part.units, "n_salaries") * 10.0**part.exponent
+        )
+        return totals.select("cidade", "total_usuarios", mean.alias("salario_medio"))
+
+    def _totals(self, version: int) -> DataFrame:
+        return self._lake.read(_totals_stage(version), self._schema)
+
+
+def _totals_stage(version: int) -> str:
+    return f"city_totals_{version % 2}"
+
+
+def _contributions(users: DataFrame, sign: int) -> DataFrame:
+    """What each user adds to the totals, or takes from them: a salary is ``units`` times ten to the ``exponent``."""
+    salary = finite(F.col("salario"))
+    exponent = F.greatest(F.floor(F.log10(F.abs(salary)) / _DIGITS_PER_UNIT) * _DIGITS_PER_UNIT, F.lit(_LEAST_EXPONENT))
+    return with_city(users).select(
+        "cidade",
+        exponent.alias("exponent"),
+        F.lit(sign).alias("n_users"),
+        (salary.isNotNull().cast("int") * sign).alias("n_salaries"),
+        F.zeroifnull(sign * salary / 10.0**exponent).cast("decimal(38, 18)").alias("units"),
+    )
+
+
+def _totalled(contributions: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_users", "n_salaries", "units"))
+    return contributions.groupBy("cidade", "exponent").agg(*sums).where(F.col("n_users") > 0)

@@ -1,33 +1,28 @@
 """The ETL for an API whose schema drifts: columns and types come from the responses themselves."""
 
 import itertools
+import re
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from userlake.plans.etl import load_records, quarantine_responses
 from userlake.plans.silver import DERIVED_COLUMNS, SILVER, to_silver
 from userlake.schemas import API_USER
+from userlake.session import cached
 from userlake.sources.api_json import ALL_FIELDS, json_type, parse_responses
 from userlake.sources.lake import Lake
 
 # The column that holds, as a JSON object, every value of a record that has no other place.
 UNFIT_VALUES = "unfit_values"
 
-MAX_COLUMNS = 500
-
-# The column type for each JSON type. A nested object stays JSON text, so its keys cannot widen the schema.
-_COLUMN_TYPES = {
-    "null": "string",
-    "boolean": "boolean",
-    "integer": "bigint",
-    "float": "double",
-    "string": "string",
-    "array": "array<string>",
-    "object": "string",
-}
+# Beyond this many fields, nested ones included, keys are being used as data. No table can hold that, so the job fails.
+MAX_FIELDS = 10_000
+
+_PLAIN_TYPES = {"boolean": T.BooleanType(), "integer": T.LongType(), "float": T.DoubleType()}
 
 # What the silver transform needs its inputs to be, whatever most records hold.
 _TRANSFORM_INPUTS = {
@@ -46,72 +41,92 @@ class InferredField:
     name: str
     json_type: str
     column: str
+    data_type: T.DataType
 
-    def fits(self, found_type: Column) -> Column:
-        """Whether a value of ``found_type`` can fill the column."""
-        return found_type.isin("integer", "float") if self.json_type == "float" else found_type == self.json_type
 
+def _objects(parsed: DataFrame) -> DataFrame:
+    return parsed.select("response_id", F.posexplode("objects").alias("pos", "values"))
 
-def _objects(responses: DataFrame) -> DataFrame:
-    return parse_responses(responses, ALL_FIELDS).select("response_id", F.posexplode("objects").alias("pos", "values"))
 
-
-def infer_fields(responses: DataFrame, max_columns: int = MAX_COLUMNS) -> list[InferredField]:
-    """The ``max_columns`` most frequent fields of all good responses, each with its most frequent type.
+def infer_fields(parsed: DataFrame) -> list[InferredField]:
+    """Every field of the objects of parsed responses, each with its most frequent type.
 
     Integers and fractions count together, and one fraction makes the column a double. Going by the
     majority keeps a few salaries sent as text from turning the whole column into text.
     """
     kind = F.col("json_type")
+    layout = F.schema_of_variant_agg(F.when(kind.isin("array", "object"), F.col("value")))
     votes = (
-        _objects(responses)
+        _objects(parsed)
         .select(F.explode("values").alias("name", "value"))
-        .select("name", json_type(F.col("value")).alias("json_type"))
+        .withColumn("json_type", json_type(F.col("value")))
         .groupBy("name", F.when(kind.isin("integer", "float"), "number").otherwise(kind).alias("family"))
-        .agg(F.count("*").alias("n"), F.bool_or(kind == "float").alias("has_fraction"))
-    )
-    elected = F.when(F.col("family") != "number", F.col("family")).when(F.col("has_fraction"), "float")
-    support = F.struct(F.col("family") != "null", "n", "family")
-    frequent = (
-        votes.groupBy("name")
-        .agg(F.max_by(elected.otherwise("integer"), support).alias("json_type"), F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "name")
-        .take(max_columns)
+        .agg(F.count("*").alias("n"), F.min("json_type").alias("json_type"), layout.alias("layout"))
     )
-    types = {row.name: row.json_type for row in frequent} | _TRANSFORM_INPUTS
+    elected = F.max_by(F.struct("json_type", "layout"), F.struct(F.col("family") != "null", "n", "family"))
+    found = dict(votes.groupBy("name").agg(elected).take(MAX_FIELDS + 1))
+    if sum(1 + layout.count(": ") for _, layout in found.values()) > MAX_FIELDS:
+        raise ValueError(f"the responses hold more than {MAX_FIELDS} different fields")
+    found |= {name: (kind, "") for name, kind in _TRANSFORM_INPUTS.items()}
 
-    fields = [InferredField(name, types.pop(name), name) for name in API_USER.names if name in types]
+    columns = {name: name for name in API_USER.names if name in found}
     taken = {"response_id", "pos", "stage", UNFIT_VALUES, *API_USER.names, *DERIVED_COLUMNS}
-    for name in sorted(types):
+    for name in sorted(found.keys() - columns):
         # Column names ignore case while JSON names do not, so a clash gets a numbered suffix.
         suffixed = (f"{name}_{number}" for number in itertools.count(2))
-        column = next(c for c in itertools.chain([name], suffixed) if c and c.lower() not in taken)
-        taken.add(column.lower())
-        fields.append(InferredField(name, types[name], column))
-    return fields
-
-
-def extract_fields(responses: DataFrame, fields: list[InferredField]) -> DataFrame:
-    """One row per object with a column per field. Values that fit no column go to ``unfit_values``."""
-    objects = _objects(responses).withColumn("types", F.transform_values("values", lambda _, value: json_type(value)))
-    fits = {field.name: field.fits(F.col("types")[field.name]) for field in fields}
-    columns = [
-        F.when(fits[f.name], F.col("values")[f.name].try_cast(_COLUMN_TYPES[f.json_type])).alias(f.column)
+        columns[name] = next(c for c in itertools.chain([name], suffixed) if c and c.lower() not in taken)
+        taken.add(columns[name].lower())
+    return [InferredField(name, found[name][0], column, _column_type(*found[name])) for name, column in columns.items()]
+
+
+def _column_type(kind: str, layout: str) -> T.DataType:
+    """The type for values of one JSON type; ``layout`` is their merged variant schema."""
+    if kind not in ("array", "object"):
+        return _PLAIN_TYPES.get(kind, T.StringType())
+    ddl = re.sub(r"(`[^`]*`)|(\w+): |OBJECT<", lambda m: m[1] or (f"`{m[2]}`: " if m[2] else "STRUCT<"), layout)
+    return _storable(T.DataType.fromDDL(ddl))
+
+
+def _storable(data_type: T.DataType) -> T.DataType:
+    """Nested values of mixed types stay text, and an object whose keys cannot name columns becomes a map."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_storable(data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        if not 0 < len(data_type) == len({name.lower() for name in data_type.names if name}):
+            return T.MapType(T.StringType(), T.StringType())
+        return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in data_type])
+    if isinstance(data_type, T.DecimalType):
+        return T.DoubleType()
+    return data_type if data_type in _PLAIN_TYPES.values() else T.StringType()
+
+
+def extract_fields(parsed: DataFrame, fields: list[InferredField]) -> DataFrame:
+    """One row per object with a column per field. Values of another type than their column go to ``unfit_values``."""
+    expected = F.map_from_arrays(F.lit([field.name for field in fields]), F.lit([field.json_type for field in fields]))
+
+    def fits(name: Column, value: Column) -> Column:
+        accepted = F.array(expected[name], F.replace(expected[name], F.lit("float"), F.lit("integer")), F.lit("null"))
+        return F.array_contains(accepted, json_type(value))
+
+    unfit = F.map_filter("values", lambda name, value: ~fits(name, value))
+    columns = (
+        F.when(~F.map_contains_key("unfit", f.name), F.col("values")[f.name].try_cast(f.data_type)).alias(f.column)
         for f in fields
-    ]
-    placed = F.array_compact(F.array(*(F.when(fit, name) for name, fit in fits.items())))
-    unfit = F.map_filter("values", lambda name, value: ~F.array_contains("placed", name) & ~F.is_variant_null(value))
-    return (
-        objects.withColumn("placed", placed)
-        .withColumn(UNFIT_VALUES, unfit)
-        .withColumn(UNFIT_VALUES, F.when(F.size(UNFIT_VALUES) > 0, F.to_json(UNFIT_VALUES)))
-        .select("response_id", "pos", *columns, UNFIT_VALUES)
     )
+    unfit_text = F.when(F.size("unfit") > 0, F.to_json("unfit")).alias(UNFIT_VALUES)
+    return _objects(parsed).withColumn("unfit", unfit).select("response_id", "pos", *columns, unfit_text)
 
 
 def run_inferred_etl(
-    responses: DataFrame, lake: Lake, stage: str = SILVER, as_of: date | None = None, strict: bool = False
+    responses: DataFrame,
+    lake: Lake,
+    stage: str = SILVER,
+    as_of: date | None = None,
+    strict: bool = False,
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Like :func:`userlake.plans.etl.run_etl`, but every field that the API sends reaches the table."""
-    quarantine_responses(responses, lake, strict)
-    return load_records(to_silver(extract_fields(responses, infer_fields(responses)), as_of), lake, stage)
+    with cached(parse_responses(responses, ALL_FIELDS)) as parsed:
+        quarantine_responses(parsed, lake, strict)
+        records = extract_fields(parsed, infer_fields(parsed))
+        return load_records(to_silver(records, as_of, strict_dates), lake, stage)

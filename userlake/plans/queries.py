@@ -133,12 +133,12 @@ def raw_users_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw records quarter by quarter; the table after the last load."""
-    return increments.load_silver_increments(read_table(spark, data_dir, "raw_users"), Lake.scratch(spark), AS_OF)
+    return increments.load_silver_increments(table_path(data_dir, "raw_users"), Lake.scratch(spark), AS_OF)
 
 
 def city_stats_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the city statistics quarter by quarter; the figures after each load."""
-    return increments.refresh_city_stats(read_table(spark, data_dir, "raw_users"), Lake.scratch(spark))
+    return increments.refresh_city_stats(table_path(data_dir, "raw_users"), Lake.scratch(spark))
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +162,9 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard; all its figures."""
     published = dashboard.publish_dashboard(table_path(data_dir, "raw_users"), Lake.scratch(spark))
     return dashboard.dashboard_figures(spark, published)
+
+
+def responses_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard straight from the API responses; all its figures."""
+    published = dashboard.publish_response_dashboard(read_table(spark, data_dir, "api_responses"), Lake.scratch(spark))
+    return dashboard.dashboard_figures(spark, published)

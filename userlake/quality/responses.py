@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from userlake.operators.ordered import last_before, scan
 from userlake.schemas import API_USER
 from userlake.session import materialize
-from userlake.sources.api_json import NO_FIELDS, field_types, parse_responses
+from userlake.sources.api_json import ID_ONLY, field_types, parse_responses
 
 
 def schema_profile(responses: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def etl_run_outcomes(responses: DataFrame) -> DataFrame:
     A run that loads replaces all of silver; one that aborts, also for lack of records, leaves it.
     """
     n_objects = F.array_size("objects").cast("long")
-    runs = parse_responses(responses, NO_FIELDS).select(
+    runs = parse_responses(responses, ID_ONLY).select(
         "response_id",
         "fetched_at",
         F.coalesce("reason", F.when(n_objects == 0, "empty").otherwise("loaded")).alias("outcome"),

@@ -20,9 +20,15 @@ def rows_per_city(users: DataFrame) -> DataFrame:
     return with_city(users).groupBy("cidade").agg(F.count("*").alias("n_rows"))
 
 
+def city_figures(users: DataFrame) -> DataFrame:
+    """Each city's mean salary, its number of rows that have an id, and all its ``n_rows``."""
+    figures = mean_salary(), F.count("id").alias("total_usuarios"), F.count("*").alias("n_rows")
+    return with_city(users).groupBy("cidade").agg(*figures)
+
+
 def city_stats(users: DataFrame) -> DataFrame:
     """Each city's mean salary and its number of rows that have an id."""
-    return with_city(users).groupBy("cidade").agg(mean_salary(), F.count("id").alias("total_usuarios"))
+    return city_figures(users).drop("n_rows")
 
 
 def city_counts(users: DataFrame) -> DataFrame:

@@ -33,9 +33,10 @@ def _count_signups(users: DataFrame, period: Column, *keys: Column) -> DataFrame
     return dated.groupBy(*dated.columns).agg(F.count("period").alias("n_signups")).where(F.col("n_signups") > 0)
 
 
-def users_detail(users: DataFrame) -> DataFrame:
+def users_detail(users: DataFrame, strict_dates: bool = False) -> DataFrame:
     """Every row with its sign-up time parsed, and the year and month of it as ``mes_cadastro``."""
-    parsed = users.drop("fetched_at", "arrived_at").withColumn("data_cadastro", parse_timestamp(F.col("data_cadastro")))
+    signed_up = parse_timestamp(F.col("data_cadastro"), strict_dates)
+    parsed = users.drop("fetched_at", "arrived_at").withColumn("data_cadastro", signed_up)
     return parsed.withColumn("mes_cadastro", year_month(_signup_day(parsed)))
 
 

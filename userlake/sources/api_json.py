@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
-from userlake.schemas import API_USER
+from userlake.schemas import API_USER, TABLES
 from userlake.session import spread
 
 HTTP_OK = 200
@@ -19,10 +19,21 @@ NO_ANSWER = "no_answer"
 HTTP_ERROR = "http_error"
 BAD_BODY = "bad_body"
 
-# Shapes in which the objects of a body can be read: the declared fields, all fields or none of them.
+# Shapes in which the objects of a body can be read: the declared fields, all fields or the id alone.
 DECLARED_FIELDS = f"struct<{', '.join(f'{name}: variant' for name in API_USER.names)}>"
 ALL_FIELDS = "map<string, variant>"
-NO_FIELDS = "struct<>"
+ID_ONLY = "struct<id: variant>"
+
+# The variant parser refuses numbers of over 1,000 digits, nesting that deep, and very long keys and strings.
+_LEAST_PARSER_LIMIT = 1000
+_STRICT_WITHOUT_LIMITS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNumLen", "maxNestingDepth", "maxStringLen"], str(2**31 - 1)),
+}
+# No option lifts these two.
+_LONGEST_KEY = 50_000
+_LARGEST_VARIANT = 128 << 20
 
 # The variant types that may fill a column of each declared type.
 _ACCEPTED_VARIANTS = {LongType(): ["BIGINT"], DoubleType(): ["BIGINT", "DECIMAL", "DOUBLE"], StringType(): ["STRING"]}
@@ -34,26 +45,42 @@ def fetch_failure(status_code: Column) -> Column:
 
 
 def parse_responses(responses: DataFrame, shape: str = DECLARED_FIELDS) -> DataFrame:
-    """Add the body's ``objects`` to good responses, and to the others the ``reason`` why they are not."""
+    """Replace the ``body`` of good responses by its ``objects``, and add to the others the ``reason`` why they are not.
+
+    No valid body is rejected for its size. One that the parser refuses is read again without its limits, and
+    keys are known by their first 50,000 characters. Where a limit remains, the job fails.
+    """
     # The parser stops at the end of the first JSON value and would overlook text after it. So the body
     # is parsed inside an array, followed by its own hash, which is reached only if the body is one value.
     seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    failure = fetch_failure(F.col("status_code"))
-    is_whole = F.try_variant_get("objects", "$[1]", "bigint") == seal
+    sealed = F.concat(F.lit("["), "body", F.lit(',[{"id":'), seal.cast("string"), F.lit("}]]"))
+    failure, parts, nested = fetch_failure(F.col("status_code")), F.col("parts"), f"array<array<{shape}>>"
+    parsed = F.coalesce(F.try_parse_json(sealed).try_cast(nested), _parse_beyond_limits(sealed, nested))
+    is_whole = F.get(F.get(parts, 1), 0)["id"].try_cast("bigint") == seal
     # Elements that are no objects do not fit the shape and become null.
-    only_objects = F.array_size(F.array_compact("objects")) == F.array_size("objects")
+    only_objects = F.array_size(F.array_compact(F.get(parts, 0))) == F.array_size(F.get(parts, 0))
     return (
         spread(responses, "response_id")
-        .withColumn("objects", F.when(failure.isNull(), F.try_parse_json(sealed)))
-        .withColumn("objects", F.when(is_whole, F.try_variant_get("objects", "$[0]", f"array<{shape}>")))
-        .withColumn("objects", F.when(only_objects, F.col("objects")))
         # Filters are not pushed through a generator, where each would parse the body once more.
-        .withColumn("objects", F.explode(F.array("objects")))
+        .withColumn("parts", F.explode(F.array(F.when(failure.isNull(), parsed))))
+        .withColumn("objects", F.when(is_whole & only_objects, F.get(parts, 0)))
         .withColumn("reason", F.coalesce(failure, F.when(F.col("objects").isNull(), BAD_BODY)))
+        .withColumn("body", F.when(F.col("objects").isNull(), F.col("body")))
+        .drop("parts")
     )
 
 
+def _parse_beyond_limits(text: Column, shape: str) -> Column:
+    key_start = r'[{,]\s*+"'
+    long_key = rf'({key_start}[^"\\]{{{_LONGEST_KEY}}})[^"\\\x00-\x1f]++("\s*+:)'
+    parsed = F.from_json(F.regexp_replace(text, long_key, "$1$2"), shape, _STRICT_WITHOUT_LIMITS)
+    unescaped = F.regexp_replace(text, r"\\(u....|.)", "_")
+    at_limit = unescaped.rlike(long_key) & ~text.rlike(long_key) | (F.octet_length(text) > _LARGEST_VARIANT)
+    complaint = F.concat(F.lit("too large for the JSON parser: response "), F.col("response_id").cast("string"))
+    failure = F.when(at_limit, F.raise_error(complaint))
+    return F.when(F.octet_length(text) > _LEAST_PARSER_LIMIT, F.coalesce(parsed, failure))
+
+
 def _variant_type(value: Column) -> Column:
     """The type of a variant without its parameters, as in ``DECIMAL`` or ``ARRAY``."""
     return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
@@ -63,21 +90,33 @@ def _typed(value: Column, data_type: DataType) -> Column:
     return F.when(_variant_type(value).isin(_ACCEPTED_VARIANTS[data_type]), value.try_cast(data_type))
 
 
-def extract_records(responses: DataFrame) -> DataFrame:
+def unpack_responses(responses: DataFrame) -> DataFrame:
+    """Each response as one row per object with its typed fields, or as a single row if it has none.
+
+    This is the one parse from which both :func:`good_records` and :func:`rejected_responses` can be taken.
+    """
+    responses = parse_responses(responses)
+    objects = responses.select("*", F.posexplode_outer("objects").alias("pos", "user"))
+    fields = (_typed(F.col("user")[field.name], field.dataType).alias(field.name) for field in API_USER)
+    return objects.select(*TABLES["api_responses"].names, "reason", "pos", *fields)
+
+
+def good_records(unpacked: DataFrame) -> DataFrame:
     """One row per object of a good response, identified by ``response_id`` and its place ``pos``.
 
     A field that is missing or has another JSON type than the declared one is null. No value is cleaned.
     """
-    objects = parse_responses(responses).select(
-        "response_id", "fetched_at", F.posexplode("objects").alias("pos", "user")
-    )
-    fields = (_typed(F.col("user")[field.name], field.dataType).alias(field.name) for field in API_USER)
-    return objects.select("response_id", "pos", *fields, "fetched_at")
+    return unpacked.where(F.col("pos").isNotNull()).select("response_id", "pos", *API_USER.names, "fetched_at")
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The responses that are not good, unchanged and with their ``reason``."""
-    return parse_responses(responses, NO_FIELDS).where(F.col("reason").isNotNull()).drop("objects")
+def extract_records(responses: DataFrame) -> DataFrame:
+    """The :func:`good_records` of responses, for callers that need no others."""
+    return good_records(unpack_responses(responses))
+
+
+def rejected_responses(parsed: DataFrame) -> DataFrame:
+    """Of parsed or unpacked responses, those that are not good, unchanged and with their ``reason``."""
+    return parsed.where(F.col("reason").isNotNull()).select(*TABLES["api_responses"].names, "reason")
 
 
 def json_type(value: Column) -> Column:
@@ -99,11 +138,8 @@ def field_types(responses: DataFrame) -> DataFrame:
     """One row per top-level field of each object of a good response, with ``field_name`` and ``json_type``."""
     # A variant keeps an integer beyond 64 bits like a fraction, so such numbers are looked up as text.
     as_text = F.when(F.col("body").rlike(r"\d{19}"), F.from_json("body", "array<map<string, string>>"))
-    objects = (
-        parse_responses(responses, ALL_FIELDS)
-        .withColumn("as_text", F.coalesce(as_text, F.array()))
-        .select("response_id", "fetched_at", F.inline(F.arrays_zip("objects", "as_text")))
-    )
+    parsed = parse_responses(responses.withColumn("as_text", F.coalesce(as_text, F.array())), ALL_FIELDS)
+    objects = parsed.select("response_id", "fetched_at", F.inline(F.arrays_zip("objects", "as_text")))
     fields = objects.select("response_id", "fetched_at", "as_text", F.explode("objects").alias("field_name", "value"))
     is_long_integer = (F.col("json_type") == "float") & F.col("as_text")[F.col("field_name")].rlike(r"^-?\d+$")
     return fields.withColumn("json_type", json_type(F.col("value"))).select(

@@ -44,19 +44,26 @@ def register_table(
     """Make the folder at ``location`` queryable as ``database.table``, and return that name.
 
     The database and the table are created if they are absent; the columns are those of the files,
-    and no data is copied. Call it again after an overwrite to drop Spark's cached file listing.
-    A table of that name over another folder is an error, as queries would see the wrong rows.
+    and no data is copied. Call it again after an overwrite to renew Spark's cached file listing, and
+    the columns if they have changed. A table of that name over another folder is an error, as queries
+    would see the wrong rows.
     """
     location = filesystem.qualified(spark, location)
     name = f"{_identifier(database)}.{_identifier(table)}"
     create_database(spark, database)
+    if spark.catalog.tableExists(name):
+        registered = table_location(spark, name)
+        if registered != location:
+            raise ValueError(f"{name} is registered for {registered}, not for {location}")
+        spark.catalog.refreshTable(name)
+        if spark.table(name).dtypes == spark.read.load(location, table_format).dtypes:
+            return name
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} has other columns than its files, and dropping it would delete them")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} USING {_identifier(table_format)} LOCATION {{location}}", location=location
     )
-    registered = table_location(spark, name)
-    if registered != location:
-        raise ValueError(f"{name} is registered for {registered}, not for {location}")
-    spark.catalog.refreshTable(name)
     log.info("%s reads %s", name, location)
     return name
 

@@ -25,6 +25,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def literal_path(path: str) -> str:
+    """The path with the characters escaped that Spark's readers would take for a pattern."""
+    return "".join("\\" + character if character in "\\" + _GLOB_CHARACTERS else character for character in path)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The sorted values of a folder's ``column=value`` subfolders, without opening any of them."""
     file_system, hadoop_path = _resolve(spark, folder)
@@ -53,3 +58,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()

@@ -1,113 +1,158 @@
 """A Parquet table with one row per key that takes upserts."""
 
 import json
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
+from userlake.operators.records import latest_per_key
 from userlake.session import cached, empty_frame
 from userlake.sources import filesystem
 from userlake.sources.lake import Lake, partition_replacer
 
-BUCKETS_SETTING = "spark.userlake.buckets"
+BUCKET_BYTES_SETTING = "spark.userlake.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 << 20
+
+# The buckets are rewritten when the waiting upserts amount to this share of them, or fill this many folders.
+_REWRITE_SHARE = 0.1
+_MAX_WAITING_FOLDERS = 1000
 
 
 @dataclass(frozen=True)
 class _Pointer:
-    """How many merges the table has seen, and for each bucket the side that is live (None while it is empty)."""
+    """How many upserts the table has seen, and which of its folders are live."""
 
-    version: int
-    sides: list[int | None]
+    version: int = 0
+    side: int = 1
+    n_buckets: int = 1
+    filled_buckets: Sequence[int] = ()
+    bucket_rows: int = 0
+    bytes_per_row: float = 100
+    waiting_folders: int = 0
+    waiting_rows: int = 0
 
 
 class KeyedTable:
-    """Rows spread over hash buckets of ``key``, so that a merge rewrites only the buckets it touches.
+    """Rows in hash buckets of ``key``, and later upserts that wait beside them and are applied on reading.
+
+    Of two rows with one key, that with the greater ``order`` columns counts, and else the one written later.
 
-    Such a table is the only copy of what earlier merges brought, so it is never overwritten in
-    place. Each bucket has two folders, ``side=0`` and ``side=1``. A merge writes the idle ones and
-    then a small pointer file that makes them live; until then readers see the previous table.
-    There must be one writer at a time, and a reader must finish before the second merge after it.
+    An upsert writes only its own rows. The buckets are rewritten when a tenth as many rows are waiting, so the
+    cost per row stays the same as the table grows. Each rewrite chooses their number anew, at about
+    ``spark.userlake.bucketBytes`` each.
 
-    ``n_buckets`` counts only when the table is first written. The default is the setting
-    ``spark.userlake.buckets``, or else one bucket per core.
+    Such a table is the only copy of what earlier upserts brought, so live folders are never overwritten: a small
+    pointer file makes new ones live, and until then readers see the previous table. There must be one writer
+    at a time, and a reader must finish before the second upsert after it.
     """
 
-    def __init__(self, lake: Lake, name: str, key: str, schema: StructType, n_buckets: int | None = None):
+    def __init__(self, lake: Lake, name: str, key: str, schema: StructType, order: Sequence[str] = ()):
         self.spark = lake.spark
         self.location = f"{lake.root}/keyed/{name}"
         self.key = key
         self.schema = schema
-        cores = self.spark.sparkContext.defaultParallelism
-        self._first_n_buckets = n_buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
+        self.order = order
 
     def version(self) -> int:
-        """The number of merges that have changed the table."""
+        """The number of upserts that brought rows."""
         return self._pointer().version
 
     def read(self) -> DataFrame:
-        """The table as the last finished merge left it."""
+        """The table as the last finished upsert left it."""
         pointer = self._pointer()
-        return self._read_buckets(pointer, range(len(pointer.sides)))
-
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Merge ``changes``, which hold each key at most once.
+        return self._read(pointer, pointer.filled_buckets)
 
-        ``resolve(stored, changes)`` must return one row for every key that occurs in either.
-        """
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``keys``. Only the buckets of those keys are read."""
         pointer = self._pointer()
-        n_buckets = len(pointer.sides)
-        # This is also how repartition() places rows, so that each task writes a single bucket.
-        bucket = F.pmod(F.hash(self.key), F.lit(n_buckets)).alias("bucket")
-        incoming = changes.repartition(n_buckets, self.key)
+        buckets = set(pointer.filled_buckets)
+        if len(buckets) > 1:
+            buckets &= {row.bucket for row in keys.select(self._bucket(pointer.n_buckets)).distinct().collect()}
+        return self._read(pointer, buckets).join(keys, self.key, "left_semi").select(self.schema.names)
 
-        def rewrite(buckets: Iterable[int]) -> None:
-            stored = self._read_buckets(pointer, buckets).repartition(n_buckets, self.key)
-            self._commit(pointer, resolve(stored, incoming).select(*self.schema.names, bucket))
+    def upsert(self, changes: DataFrame) -> None:
+        """Add ``changes``, which hold each key at most once."""
+        pointer = self._pointer()
+        with cached(changes.select(self.schema.names)) as rows:
+            if not (n_rows := rows.count()):
+                return
+            grown = replace(pointer, version=pointer.version + 1, waiting_rows=pointer.waiting_rows + n_rows)
+            numbered = rows.withColumn("upsert_no", F.lit(pointer.waiting_folders))
+            is_few = grown.waiting_rows < _REWRITE_SHARE * pointer.bucket_rows
+            if is_few and pointer.waiting_folders < _MAX_WAITING_FOLDERS:
+                partition_replacer(numbered.hint("rebalance"), "upsert_no").parquet(f"{self.location}/waiting")
+                moved = replace(grown, waiting_folders=pointer.waiting_folders + 1)
+            else:
+                moved = self._rewrite_buckets(grown, numbered)
+        filesystem.write_text(self.spark, self._pointer_file(moved.version), json.dumps(asdict(moved)))
 
-        if pointer.version == 0:
-            rewrite([])
-        else:
-            with cached(incoming):
-                rewrite([row.bucket for row in incoming.select(bucket).distinct().collect()])
+    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Upsert ``resolve(stored, changes)``, where ``stored`` holds just the rows with the keys of ``changes``."""
+        with cached(changes):
+            self.upsert(resolve(self.rows_for(changes), changes))
+
+    def _rewrite_buckets(self, pointer: _Pointer, newest: DataFrame) -> _Pointer:
+        """Write the whole table, with the ``newest`` upsert, to the idle side."""
+        rows = newest.drop("upsert_no")
+        if pointer.bucket_rows:
+            rows = self._apply(self._waiting(pointer).union(newest), self._buckets(pointer, pointer.filled_buckets))
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        n_buckets = math.ceil((pointer.bucket_rows + pointer.waiting_rows) * pointer.bytes_per_row / bucket_bytes)
+        side, written = 1 - pointer.side, Observation()
+        # The rebalance lets several tasks write one bucket.
+        placed = rows.select("*", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        watched = placed.observe(written, F.collect_set("bucket").alias("buckets"), F.count("*").alias("n_rows"))
+        partition_replacer(watched.withColumn("side", F.lit(side)), "side", "bucket").parquet(self.location)
+
+        moved = _Pointer(pointer.version, side, n_buckets, sorted(written.get["buckets"]), written.get["n_rows"])
+        typical = filesystem.size_of(self.spark, self._bucket_folder(moved, moved.filled_buckets[0]))
+        return replace(moved, bytes_per_row=typical * len(moved.filled_buckets) / moved.bucket_rows)
+
+    def _read(self, pointer: _Pointer, buckets: Iterable[int]) -> DataFrame:
+        stored = self._buckets(pointer, buckets)
+        return self._apply(self._waiting(pointer), stored) if pointer.waiting_folders else stored
+
+    def _apply(self, upserts: DataFrame, stored: DataFrame) -> DataFrame:
+        """Only the stored rows that an upsert contests take part in the aggregation."""
+        rivals = upserts
+        if self.order:
+            contested = stored.join(upserts, self.key, "left_semi")
+            rivals = upserts.unionByName(contested.withColumn("upsert_no", F.lit(-1)))
+        winners = latest_per_key(rivals, self.key, [*self.order, "upsert_no"]).drop("upsert_no")
+        return stored.join(upserts, self.key, "left_anti").unionByName(winners).select(self.schema.names)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(n_buckets)).alias("bucket")
+
+    def _bucket_folder(self, pointer: _Pointer, bucket: int) -> str:
+        return f"{self.location}/side={pointer.side}/bucket={bucket}"
+
+    def _buckets(self, pointer: _Pointer, buckets: Iterable[int]) -> DataFrame:
+        folders = [self._bucket_folder(pointer, bucket) for bucket in buckets]
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Merge ``changes`` so that each replaces the stored row with its key."""
-        self.merge(changes, lambda stored, new: stored.join(new, self.key, "left_anti").unionByName(new))
-
-    def _commit(self, pointer: _Pointer, rows: DataFrame) -> None:
-        """Write ``rows`` to the idle side of their buckets, and then make those sides live."""
-        idle = [int(side == 0) for side in pointer.sides]
-        written = Observation()
-        watched = rows.observe(written, F.collect_set("bucket").alias("buckets"))
-        placed = watched.withColumn("side", F.lit(idle)[F.col("bucket")])
-        partition_replacer(placed, "bucket", "side").parquet(self.location)
-        if touched := set(written.get["buckets"]):
-            sides = [idle[number] if number in touched else side for number, side in enumerate(pointer.sides)]
-            moved = _Pointer(pointer.version + 1, sides)
-            filesystem.write_text(self.spark, self._pointer_file(moved.version), json.dumps(asdict(moved)))
+    def _waiting(self, pointer: _Pointer) -> DataFrame:
+        schema, root = StructType(list(self.schema)).add("upsert_no", IntegerType()), f"{self.location}/waiting"
+        folders = [f"{root}/upsert_no={number}" for number in range(pointer.waiting_folders)]
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
     def _pointer_file(self, version: int) -> str:
         # Two files take turns, so one that is cut off while it is written leaves the other in force.
         return f"{self.location}/_pointer_{version % 2}.json"
 
     def _pointer(self) -> _Pointer:
-        pointers = [_Pointer(0, [None] * self._first_n_buckets)]
+        pointers = [_Pointer()]
         for path in map(self._pointer_file, (0, 1)):
             if filesystem.exists(self.spark, path):
                 with suppress(json.JSONDecodeError):
                     pointers.append(_Pointer(**json.loads(filesystem.read_text(self.spark, path))))
         return max(pointers, key=lambda pointer: pointer.version)
-
-    def _read_buckets(self, pointer: _Pointer, buckets: Iterable[int]) -> DataFrame:
-        folders = [
-            f"{self.location}/bucket={number}/side={pointer.sides[number]}"
-            for number in buckets
-            if pointer.sides[number] is not None
-        ]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)

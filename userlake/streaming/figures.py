@@ -54,8 +54,7 @@ class PeriodKpis(StreamingJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        # A year has about 105,000 periods, whatever the number of records.
-        self.table = KeyedTable(lake, self.name, "period_start", self.transform(self._no_input()).schema, n_buckets=1)
+        self.table = KeyedTable(lake, self.name, "period_start", self.transform(self._no_input()).schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         is_late = F.unix_micros("arrived_at") - F.unix_micros("fetched_at") > REFRESH_SECONDS * 1_000_000

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from userlake.functions.dates import utc_month
-from userlake.operators.records import distinct_records, latest_records
-from userlake.plans.current_users import keep_latest
-from userlake.plans.etl import silver_from_responses
+from userlake.operators.records import RECORD_ORDER, distinct_records, latest_records
+from userlake.plans.etl import silver_records
 from userlake.plans.silver import SILVER_COLUMNS, to_silver
 from userlake.session import cached, run_together
-from userlake.sources.api_json import rejected_responses
+from userlake.sources.api_json import rejected_responses, unpack_responses
 from userlake.sources.keyed_table import KeyedTable
 from userlake.sources.lake import Lake
 from userlake.sources.user_csv import bad_lines, good_lines, line_counts, parse_lines
@@ -31,54 +30,37 @@ class SilverEtl(StreamingJob):
         self.as_of = as_of
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.lake.spark,
-            lambda: self._append(self.name, silver_from_responses(batch, self.as_of), batch_id),
-            lambda: self._append(self.quarantine, rejected_responses(batch), batch_id),
-        )
+        with cached(unpack_responses(batch)) as unpacked:
+            run_together(
+                self.lake.spark,
+                lambda: self._append(self.name, silver_records(unpacked, self.as_of), batch_id),
+                lambda: self._append(self.quarantine, rejected_responses(unpacked), batch_id),
+            )
 
     def result(self) -> DataFrame:
-        return self.lake.read(self.name, silver_from_responses(self._no_input()).schema)
+        return self.lake.read(self.name, silver_records(unpack_responses(self._no_input())).schema)
 
 
 class LatestUsers(StreamingJob):
     """Keeps one silver row per user, made from the user's latest record.
 
-    Even a small batch touches most buckets of a large table. So its rows are appended to a stage of
-    waiting upserts, which :meth:`result` applies as it reads, and the buckets are rewritten only when
-    those amount to ``merge_share`` of the table. That keeps the cost per record the same as the table grows.
+    A batch writes only its own rows. The latest record wins however often it is written, so a repeated
+    batch does no harm.
     """
 
     name = "live_users"
     input_table = "raw_users"
-    upserts = "live_user_upserts"
 
-    def __init__(self, lake: Lake, as_of: date | None = None, merge_share: float = 0.1):
+    def __init__(self, lake: Lake, as_of: date | None = None):
         super().__init__(lake)
         self.as_of = as_of
-        self.merge_share = merge_share
-        self.table = KeyedTable(lake, self.name, "id", self._silver(self._no_input()).schema)
+        self.table = KeyedTable(lake, self.name, "id", self._silver(self._no_input()).schema, RECORD_ORDER)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        users = self._silver(latest_records(batch))
-        version = self.table.version()
-        if version == 0:
-            self.table.upsert(users)
-            return
-        # The latest record wins however often it is applied, so a repeated batch does no harm.
-        self.lake.append(self.upserts, users.withColumn("table_version", F.lit(version)), ["table_version"])
-        waiting = self._waiting()
-        if waiting.count() >= self.merge_share * self.table.read().count():
-            keep_latest(self.table, latest_records(waiting))
+        self.table.upsert(self._silver(latest_records(batch)))
 
     def result(self) -> DataFrame:
-        waiting, merged = self._waiting(), self.table.read()
-        contested = merged.join(waiting, "id", "left_semi").unionByName(waiting)
-        return merged.join(waiting, "id", "left_anti").unionByName(latest_records(contested))
-
-    def _waiting(self) -> DataFrame:
-        """The upserts since the last merge. A merge raises the table's version and so retires them."""
-        return self.lake.read_partitions(self.upserts, self.table.schema, "table_version", [self.table.version()])
+        return self.table.read()
 
     def _silver(self, records: DataFrame) -> DataFrame:
         return to_silver(records, self.as_of).select(*SILVER_COLUMNS, "record_id", "fetched_at")
@@ -121,7 +103,7 @@ class LandingIngest(StreamingJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         schema = self._count(parse_lines(self._no_input()), 0).schema
-        self.totals = KeyedTable(lake, "live_landing_totals", "run_date", schema, n_buckets=1)
+        self.totals = KeyedTable(lake, "live_landing_totals", "run_date", schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_lines(batch)) as lines:
