@@ -65,8 +65,8 @@ def test_odd_and_repeated_rows(spark):
 def test_the_mix_repeats_whole_rows_and_skips_sources_without_weight(spark):
     docs = with_extra_columns(documents(spark, ROWS), "size", "copies", "row", "slice", "plan", "col")
     weights = spark.createDataFrame([("B", 1), ("B", 1), (None, 5), ("a", 0), ("z", None)], "source string, weight int")
-    mixed = mix_sources(docs, weights)
-    assert rows_of(mixed) == sorted(3 * rows_of(docs.where("source = 'B' OR source IS NULL")), key=lambda row: repr(row[0]))
+    weighted = docs.where("source = 'B' OR source IS NULL")
+    assert rows_of(mix_sources(docs, weights)) == rows_of(weighted.union(weighted).union(weighted))
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

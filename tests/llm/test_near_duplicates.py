@@ -20,7 +20,7 @@ def brute_force_classes(texts, percent):
             holders[shingle].append(doc_id)
     pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    return {doc_id: (len(sets[doc_id]), least, least == doc_id) for doc_id, least in least_reachable(sets, links).items()}
+    return {key: (len(sets[key]), least, least == key) for key, least in least_reachable(sets, links).items()}
 
 
 def families():
@@ -28,7 +28,8 @@ def families():
     texts += [f"{prose('boilerplate', 150)} {prose(seed, 35)}" for seed in range(40)]
     chain = prose("chain", 600).split()
     texts += [" ".join(chain[start : start + 200]) for start in range(390, -1, -13)]
-    return texts + [prose(0, 150).upper().replace(" ", "\t\n"), "É a", "é a", "two words", "TWO  words"] + ODD_TEXTS * 2
+    texts += [prose(0, 150).upper().replace(" ", "\t\n"), "É a", "é a", "two words", "TWO  words"]
+    return texts + ODD_TEXTS * 2
 
 
 @pytest.mark.parametrize("percent, part_shingles", [(80, 1 << 20), (85, 8000)], ids=["whole groups", "many parts"])

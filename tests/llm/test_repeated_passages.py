@@ -17,7 +17,8 @@ def brute_force_removal(texts, window=50):
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
         data = (text or "").encode()
-        windows, removed = [data[start : start + window] for start in range(len(data) - window + 1)], [False] * len(data)
+        windows = [data[start : start + window] for start in range(len(data) - window + 1)]
+        removed = [False] * len(data)
         for start in (start for start, string in enumerate(windows) if string in seen):
             removed[start : start + window] = [True] * window
         seen.update(windows)

@@ -80,7 +80,7 @@ class _Search:
 
 
 def _log_chance_to_exceed(lead: float) -> float:
-    """``log(1 - exp(-exp(lead)))``: the chance that Gumbel noise leaves a value above a bar that it leads by so much."""
+    """``log(1 - exp(-exp(lead)))``: the chance that a value so far above a bar stays there with Gumbel noise."""
     if abs(lead) > 30:
         return min(lead, 0.0)
     return math.log(-math.expm1(-math.exp(lead)))

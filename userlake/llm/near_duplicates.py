@@ -215,7 +215,8 @@ def _spanning_links(rows: pa.Table, threshold: float) -> pa.Table:
         others = start + np.flatnonzero(labels[start:] != labels[probe])
         if not len(others):
             continue
-        estimate, basis = hyperminhash.estimate_jaccard(registers[probe], sizes[probe], registers[others], sizes[others])
+        size = sizes[probe]
+        estimate, basis = hyperminhash.estimate_jaccard(registers[probe], size, registers[others], sizes[others])
         others = others[estimate >= threshold - _ESTIMATE_MARGIN * np.sqrt(threshold * (1 - threshold) / basis)]
         if not len(others):
             continue
@@ -223,7 +224,7 @@ def _spanning_links(rows: pa.Table, threshold: float) -> pa.Table:
         hits = in_probe[np.concatenate([sets[other] for other in others.tolist()])]
         in_probe[sets[probe]] = False
         common = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-        linked = denominator * common >= numerator * (sizes[probe] + sizes[others] - common)
+        linked = denominator * common >= numerator * (size + sizes[others] - common)
         unite(labels, np.append(others[linked], probe))
     return pa.table({"a": before[labels != before], "b": labels[labels != before]})
 

@@ -10,7 +10,6 @@ are carried along, and repeated rows stay separate rows. The plan has an entry p
 
 import json
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -177,8 +176,7 @@ def _measure(rows: DataFrame, *keys: str) -> list[tuple]:
 
 
 def _read(spark: SparkSession, schema: StructType, uris: Sequence[str]) -> DataFrame:
-    literal_paths = (re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri)) for uri in uris)
-    return spark.read.schema(schema).parquet(*literal_paths)
+    return spark.read.schema(schema).parquet(*(filesystem.literal_path(unquote(uri)) for uri in uris))
 
 
 def _plan_table(spark: SparkSession, entries: list[dict]) -> DataFrame:
