@@ -71,8 +71,9 @@ def test_neither_a_large_family_nor_boilerplate_is_compared_part_against_part(sp
 
 def test_dropping_keeps_one_row_per_class_with_its_columns(spark):
     rows = [(5, prose(1)), (5, prose(1)), (7, prose(1)), (7, prose(2)), (9, prose(2)), (None, prose(1)), (3, None)]
+    rows += [(20, "a b c d e f g h"), (21, "a b c d e f g h i"), (21, ""), (21, None)]
     kept = drop_near_duplicates(with_extra_columns(documents(spark, rows), "kept", "place", "pivot"))
-    assert rows_of(kept.select("doc_id", "kept", "place")) == [(doc_id, "mine", "mine") for doc_id in (3, 5, None)]
+    assert rows_of(kept.select("doc_id", "kept", "place")) == [(doc_id, "mine", "mine") for doc_id in (20, 3, 5, None)]
 
 
 def test_an_empty_table_has_no_classes(spark):

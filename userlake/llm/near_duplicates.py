@@ -128,7 +128,7 @@ def _shingle_sets(docs: DataFrame, members: DataFrame, rule: NearDuplicateRule)
 
     wanted = broadcast_if_small(members.select("doc_id"), 24 * members.count())
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "semi").distinct()
-    return texts.mapInArrow(expand, "doc_id long, registers binary, shingles binary")
+    return texts.mapInArrow(expand, "doc_id long, registers binary, shingles binary").where(F.length("shingles") > 0)
 
 
 def _parts(load: Column, rule: NearDuplicateRule) -> Column:
