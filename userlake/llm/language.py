@@ -29,6 +29,8 @@ _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF]], np.uint32)
 _GRAM_MULTIPLIERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D]], np.uint32)
 _BLANK_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _BYTES_AT_ONCE = 1 << 18
+# Weights are integers, whose sums do not depend on the order of addition.
+_WEIGHT_PER_TEXT = 1 << 16
 
 # A text with few distinct n-grams is far from every centroid, so each power of two of them has its own radius.
 _SIZE_CLASSES = _FEATURE_BITS + 2
@@ -63,7 +65,7 @@ def fit_language_model(
     if not counts:
         return LanguageModel(np.ones(_FEATURES), np.zeros((_FEATURES, 0)), (), np.ones(_SIZE_CLASSES))
 
-    idf = np.log((1 + sum(counts.values())) / (1 + _document_frequencies(examples))) + 1
+    idf = _inverse_document_frequencies(examples, counts)
     sample = _sample_vectors(examples, counts, idf, examples_per_language)
 
     def cluster(rows: pa.Table) -> pa.Table:
@@ -134,20 +136,24 @@ def _nearest_centroid(text: bytes, idf: np.ndarray, centroids: np.ndarray) -> tu
     return nearest, min(float(cosines[nearest]), 1.0), len(features).bit_length()
 
 
-def _document_frequencies(examples: DataFrame) -> np.ndarray:
+def _inverse_document_frequencies(examples: DataFrame, counts: dict[str, int]) -> np.ndarray:
+    """All languages weigh the same here, or the n-grams of the commonest would count least in a mixed text."""
+    total = _WEIGHT_PER_TEXT * sum(counts.values())
+    weights = {lang: max(total // (len(counts) * texts), 1) for lang, texts in counts.items()}
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros(_FEATURES, np.int64)
+        sums = np.zeros(_FEATURES, np.int64)
         for batch in batches:
-            for text in _lower_case(batch["text"]):
-                texts += _gram_counts(text) > 0
-        features = np.flatnonzero(texts)
-        yield pa.record_batch({"feature": features, "texts": texts[features]})
+            for text, lang in zip(_lower_case(batch["text"]), batch["lang"].to_pylist()):
+                sums[np.flatnonzero(_gram_counts(text) > 0)] += weights[lang]
+        features = np.flatnonzero(sums)
+        yield pa.record_batch({"feature": features, "weight": sums[features]})
 
-    partial = examples.select("text").mapInArrow(count, "feature long, texts long")
+    partial = examples.mapInArrow(count, "feature long, weight long")
     frequencies = np.zeros(_FEATURES)
-    for feature, texts in partial.groupBy("feature").sum("texts").collect():
-        frequencies[feature] = texts
-    return frequencies
+    for feature, weight in partial.groupBy("feature").sum("weight").collect():
+        frequencies[feature] = weight
+    return np.log((_WEIGHT_PER_TEXT + total) / (_WEIGHT_PER_TEXT + frequencies)) + 1
 
 
 def _sample_vectors(examples: DataFrame, counts: dict[str, int], idf: np.ndarray, size: int) -> DataFrame:
