@@ -1,21 +1,22 @@
 """The ready-made queries and the pipeline on the sample corpus."""
 
-import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_extra_columns
-from tests.llm.test_embedding_duplicates import brute_force_links
 from tests.llm.test_mixing import assert_on_target
 from tests.llm.test_near_duplicates import brute_force_classes
 from tests.llm.test_neighbours import recall_against_brute_force
 from tests.llm.test_repeated_passages import brute_force_removal
 from tests.llm.test_token_files import library_ids
+from tests.support import assert_same_rows
+from userlake.duckdb_sql import statement
 from userlake.llm import queries
 from userlake.llm.__main__ import main
 from userlake.session import materialize_table
@@ -31,11 +32,6 @@ def texts(data_dir):
     return column_by_id(data_dir, "documents", "text")
 
 
-@pytest.fixture(scope="module")
-def vectors(data_dir):
-    return np.array(list(column_by_id(data_dir, "embeddings", "embedding").values()))
-
-
 def test_held_out_languages(spark, data_dir):
     found, langs = by_id(queries.language_id(spark, data_dir)), column_by_id(data_dir, "documents", "lang")
     assert {key: row[0] for key, row in found.items()} == {key: zlib.crc32(b"%d" % key) % 4 == 2 for key in langs}
@@ -48,28 +44,20 @@ def test_held_out_quality(spark, data_dir, texts):
     assert np.mean([found[key][2] == label for key, label in labels.items() if found[key][0]]) > 0.95
 
 
-def test_near_duplicates(spark, data_dir, texts):
-    assert by_id(queries.near_duplicates(spark, data_dir)) == brute_force_classes(texts, 85)
-
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.repeated_passages, queries.embedding_duplicates])
+def test_exact_queries_return_what_their_statements_say(spark, data_dir, query):
+    tables = duckdb.connect()
+    for table in ("documents", "embeddings"):
+        tables.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    assert_same_rows(query(spark, data_dir), tables.sql(statement(query.__name__)))
 
-def test_repeated_passages(spark, data_dir, texts):
-    expected = {
-        key: (size := len(texts[key].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for key, (kept, spans) in brute_force_removal(texts).items()
-    }
-    assert by_id(queries.repeated_passages(spark, data_dir)) == expected
 
-
-def test_nearest_embeddings(spark, data_dir, vectors):
+def test_nearest_embeddings(spark, data_dir):
+    vectors = np.array(list(column_by_id(data_dir, "embeddings", "embedding").values()))
     found = queries.nearest_embeddings(spark, data_dir)
     assert recall_against_brute_force(found, vectors, range(0, len(vectors), 100)) >= 0.9
 
 
-def test_embedding_duplicates(spark, data_dir, vectors):
-    labels = np.array(list(column_by_id(data_dir, "embeddings", "label").values()))
-    assert by_id(queries.embedding_duplicates(spark, data_dir)) == brute_force_links(vectors, labels)
-
-
 def test_token_files(spark, data_dir, texts):
     expected, start = {}, 0
     for key, ids in zip(texts, library_ids(queries.WORD_TOKENIZER, texts.values())):
