@@ -56,7 +56,8 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_whole_texts_count(spark):
 
 
 def test_neither_a_large_family_nor_boilerplate_is_compared_part_against_part(spark, monkeypatch):
-    texts = [edited(prose(0, 300), copy, 1) for copy in range(300)]
+    # The copies are near their original, which has the greatest id of them, but hardly near each other.
+    texts = [edited(prose(0, 150), copy, 3) for copy in range(299)] + [prose(0, 150)]
     texts += [f"{prose('boilerplate', 150)} {prose(seed, 50)}" for seed in range(300)]
     tile_sizes, links = [], near_duplicates._links
 

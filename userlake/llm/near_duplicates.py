@@ -1,8 +1,9 @@
 """Near-duplicate documents, found by banding HyperMinHash sketches.
 
 1. Each document is sketched, and those with the same shingle set collapse into one.
-2. Documents that agree in a band of registers share a bucket. All buckets with the same least document, the
-   pivot, form one group, so a family of copies is examined a few times and not once per band.
+2. Documents that agree in a band of registers share a bucket. A bucket's pivot is its most central document,
+   and all buckets with one pivot form a group. So a family of copies is examined once, around its original,
+   and not once per band.
 3. Groups are cut into parts of bounded size. Inside a part, a pair whose estimated similarity is high enough
    is verified on its full sets, unless it is connected already. Only a spanning forest leaves the task.
 4. Where a group of several parts is still not connected, its stragglers are compared with all its members,
@@ -108,12 +109,20 @@ def _sketch(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 
 
 def _group_members(sketched: DataFrame) -> DataFrame:
-    """``pivot``, ``doc_id`` and ``load`` of each document that shares a bucket; a pivot is in its own group."""
+    """``pivot``, ``doc_id`` and ``load`` of each document that shares a bucket; a pivot is in its own group.
+
+    A document is the more central, the more others it meets in all its buckets together.
+    """
     load = (F.col("n_shingles") + _LOAD_PER_DOCUMENT).alias("load")
     entries = sketched.select("doc_id", load, F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    shared = buckets.where(F.col("pivot") < F.col("last")).drop("last")
-    return attach(entries, shared, ["bucket"]).groupBy("pivot", "doc_id").agg(F.max("load").alias("load"))
+    size = F.when(F.min("doc_id") < F.max("doc_id"), F.count("*")).alias("size")
+    sharing = materialize_table(
+        attach(entries, entries.groupBy("bucket").agg(size).dropna(), ["bucket"])
+        .groupBy("doc_id")
+        .agg(F.max("load").alias("load"), F.sum("size").alias("meetings"), F.collect_set("bucket").alias("bucket"))
+    ).withColumn("bucket", F.explode("bucket"))
+    pivots = sharing.groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("meetings"), "doc_id")).alias("pivot"))
+    return attach(sharing, pivots, ["bucket"]).select("pivot", "doc_id", "load").distinct()
 
 
 def _shingle_sets(docs: DataFrame, members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
