@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from userlake.llm.frames import unused_name
 from userlake.operators.ordered import group_sum, scan, sum_before
-from userlake.operators.skew import find_hot_keys, lookup
+from userlake.operators.skew import MAX_HOT_KEYS, HotKeys, lookup
 from userlake.session import materialize_table
 
 # Sums of decimals do not depend on the order of addition, so reruns agree however the rows are partitioned.
@@ -51,7 +51,9 @@ def plan_mix(
     salt = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_SALTS)).alias("salt")
     slices = materialize_table(docs.groupBy(_origin(), "size", salt).count())
 
-    hot = find_hot_keys(slices, ["origin"])
+    # The largest sources are always summed in ranges, so that none of them ever lies in one task.
+    largest = slices.groupBy(F.xxhash64("origin")).count().orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hot = HotKeys(("origin",), tuple(origin_hash for origin_hash, _ in largest))
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0).cast(_COPIES)
     rated = lookup(slices, _targets(slices, weights, share, max_copies), ["origin"], hot=hot).withColumn("rate", rate)
     expected = F.col("rate") * F.col("count").cast("decimal(12,0)")
