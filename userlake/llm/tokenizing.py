@@ -58,10 +58,22 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> pa.LargeListArray:
         # Frequent words are met early, so the later half is the one to forget.
         while len(self._words) > _MAX_REMEMBERED_WORDS or self._words.nbytes > _MAX_REMEMBERED_BYTES:
-            self._words = self._words[: len(self._words) // 2]
-        known, split = len(self._words), pc.ascii_split_whitespace(texts)
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids[:known], self._encode_each(self._words[known:])])
-        ids = self._word_ids.take(numbered.indices[known:])
+            half = len(self._words) // 2
+            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        places = self._remember(words.dictionary)
+        ids = self._word_ids.take(places).take(words.indices)
         return pa.LargeListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Encode those of the distinct ``words`` that are new, and return where each is remembered."""
+        # This way round, the hash table holds one batch's words and not all that are remembered.
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return places
