@@ -1,8 +1,9 @@
 """DataFrame helpers that the operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userlake.operators.skew import lookup
@@ -10,6 +11,8 @@ from userlake.session import materialize_table
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -26,6 +29,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Hand rows to Python in batches of about ``size`` bytes, for the actions inside a ``with`` block."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     """Ask for a broadcast of ``rows`` if their ``size`` in bytes allows one; otherwise they are shuffled."""
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows

@@ -26,13 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userlake.llm.arrays import binary_array, bounds_of, small_batches
+from userlake.llm.arrays import binary_array, bounds_of
+from userlake.llm.frames import arrow_batches_of
 from userlake.llm.tokenizing import TextEncoder, vocabulary_file
 from userlake.operators.ordered import scan, sum_before
 from userlake.sources import filesystem
 
 _MANIFEST = "part long, file string, sequences long, tokens long"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -68,7 +69,6 @@ def write_token_files(
     folder, definition = filesystem.qualified(spark, folder), vocabulary_file(tokenizer).read_text(encoding="utf-8")
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = small_batches(batches, _BATCH_BYTES)
         if (first := next(batches, None)) is None:
             return
         part, encoder = TaskContext.get().partitionId(), TextEncoder(definition)
@@ -80,6 +80,7 @@ def write_token_files(
             for batch in chain([first], batches):
                 sequences = cutter.add(batch["doc_id"], encoder.encode(batch["text"]))
                 writer.write_table(sequences, max(_TOKENS_PER_BATCH // sequence_length, 1))
+                pa.default_memory_pool().release_unused()
             writer.write_table(cutter.finish())
         sequences = math.ceil(cutter.tokens / sequence_length)
         yield pa.record_batch({"part": [part], "file": [name], "sequences": [sequences], "tokens": [cutter.tokens]})
@@ -89,7 +90,9 @@ def write_token_files(
     files = max(spark.sparkContext.defaultParallelism, math.ceil((size or 0) / file_bytes))
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write_file, _MANIFEST).write.parquet(f"{folder}/manifest")
+    # The sort and the remembered words leave a small executor no room for large batches on both sides.
+    with arrow_batches_of(spark, _BATCH_BYTES):
+        ordered.mapInArrow(write_file, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
