@@ -10,7 +10,7 @@ from userlake.operators.records import RECORD_ORDER, distinct_records, latest_re
 from userlake.plans.silver import SILVER_COLUMNS, to_silver
 from userlake.reports.cities import with_city
 from userlake.schemas import TABLES
-from userlake.session import cached, empty_frame
+from userlake.session import empty_frame, materialize
 from userlake.sources.keyed_table import KeyedTable
 from userlake.sources.lake import Lake
 from userlake.sources.load_log import LoadLog
@@ -75,13 +75,13 @@ class CityTotals:
     def apply(self, records: DataFrame) -> None:
         """Take in raw records. Those that are not later than their user's stored one change nothing."""
         version = self.users.version()
-        with cached(latest_records(records, "cidade", "salario")) as incoming:
-            stored = self.users.rows_for(incoming).select("id", F.struct("*").alias("old"))
-            is_later = F.struct(*RECORD_ORDER) > F.struct(*(f"old.{name}" for name in RECORD_ORDER))
-            with cached(incoming.join(stored, "id", "left").where(F.col("old").isNull() | is_later)) as changed:
-                changes = _contributions(changed, 1).union(_contributions(changed.select("old.*"), -1))
-                self._lake.replace(_totals_stage(version + 1), _totalled(self._totals(version).union(changes)))
-                self.users.upsert(changed)
+        incoming = latest_records(records, "cidade", "salario")
+        stored = self.users.rows_for(records).select("id", F.struct("*").alias("old"))
+        is_later = F.struct(*RECORD_ORDER) > F.struct(*(f"old.{name}" for name in RECORD_ORDER))
+        changed = materialize(incoming.join(stored, "id", "left").where(F.col("old").isNull() | is_later))
+        changes = _contributions(changed, 1).union(_contributions(changed.select("old.*"), -1))
+        self._lake.replace(_totals_stage(version + 1), _totalled(self._totals(version).union(changes)))
+        self.users.upsert(changed)
 
     def figures(self) -> DataFrame:
         """Each city's number of users and the mean of their finite salaries."""

@@ -105,7 +105,7 @@ class KeyedTable:
         n_buckets = math.ceil((pointer.bucket_rows + pointer.waiting_rows) * pointer.bytes_per_row / bucket_bytes)
         side, written = 1 - pointer.side, Observation()
         # The rebalance lets several tasks write one bucket.
-        placed = rows.select("*", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        placed = rows.select("*", self._bucket(n_buckets)).hint("rebalance", "bucket" if n_buckets > 1 else self.key)
         watched = placed.observe(written, F.collect_set("bucket").alias("buckets"), F.count("*").alias("n_rows"))
         partition_replacer(watched.withColumn("side", F.lit(side)), "side", "bucket").parquet(self.location)
 
