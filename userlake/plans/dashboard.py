@@ -66,9 +66,10 @@ def _publish(users: DataFrame | None, origin: str, lake: Lake, strict_dates: boo
         return kpi, lake.publish("dashboard_histogram", histogram_between(detail, span.get["lo"], span.get["hi"]))
 
     def cities() -> tuple[DataFrame, DataFrame]:
-        figures = lake.publish("dashboard_city_stats", city_figures(detail))
-        leaders = leading_cities(figures).withColumnRenamed("n_rows", "count")
-        return figures, lake.publish("dashboard_top_cities", leaders)
+        with cached(city_figures(detail)) as figures:
+            stats = lake.publish("dashboard_city_stats", figures.drop("n_rows"))
+            leaders = leading_cities(figures).withColumnRenamed("n_rows", "count")
+            return stats, lake.publish("dashboard_top_cities", leaders)
 
     (kpi, histogram), (city_stats, top_cities), monthly = run_together(
         lake.spark, salaries, cities, lambda: lake.publish("dashboard_monthly", monthly_signups(detail))
