@@ -59,6 +59,15 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The byte strings at these places of ``data``, which may overlap."""
+    bounds = bounds_of(lengths)
+    joined = np.empty(bounds[-1], np.uint8)
+    for part in slices_of(lengths, 1 << 16):
+        joined[bounds[part.start] : bounds[part.stop]] = data[ranges(starts[part], lengths[part])]
+    return binary_array(joined, bounds)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which runs of equal values begin."""
     begins = np.ones(len(values), bool)

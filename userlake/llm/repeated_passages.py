@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from userlake.llm.arrays import (
-    binary_array,
     bounds_of,
     groups_of,
     ranges,
     run_starts,
     small_batches,
     sorted_set,
+    substrings,
     text_bytes,
 )
 from userlake.llm.suffix_sort import WORD_BYTES, suffix_ranks
@@ -83,6 +83,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes:
 
 def without_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """The rows with just their own columns and the shortened ``text``; one that loses all of its text goes."""
+    # Inside a struct no name can clash. The text is blanked there so that it does not travel twice.
     others = F.struct("*").withField("text", F.lit(False)).alias("row")
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", others), min_bytes)
     emptied = (F.size("removed_spans") > 0) & (F.col("text") == "")
@@ -119,7 +120,7 @@ class _Steps:
         wanted = np.flatnonzero(pc.is_in(keys, pa.array(text_bytes(shared["keys"])[0].view(np.int64))))
         keys, starts, lengths = keys[wanted], segments.starts[wanted], segments.windows[wanted] + self.window - 1
         ids = pc.fill_null(batch["doc_id"].cast(pa.int64()), np.iinfo(np.int64).max).to_numpy()[segments.rows[wanted]]
-        texts = binary_array(data[ranges(starts, lengths)], bounds_of(lengths))
+        texts = substrings(data, starts, lengths)
 
         later = ids > _least_of_class(texts.dictionary_encode().indices.to_numpy(), ids)
         settled = merge_spans(np.column_stack([starts, starts + lengths])[later], bounds)
