@@ -17,12 +17,21 @@ from userlake.llm.tokenizing import vocabulary_file
 from userlake.session import materialize_table
 from userlake.sources.tables import table_path
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spare the executors' memory by handing texts to Python 3 MB at a time, unless the session names a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "3m")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, trained on the folder's ``labels``, accepts.
 
     A null text is judged as an empty one. Without any label for these documents, all stay.
     """
+    _prefer_small_batches(spark)
     network = fit_quality_model(docs, spark.read.parquet(table_path(sf_dir, "labels")))
     return docs.where(quality_score("text", network) >= DEFAULT_THRESHOLD)
 
@@ -32,6 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words and rows without an id belong to no group and stay. Of rows with one id, one stays.
     """
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document of which nothing remains goes. Null, empty and short texts stay as they are.
     """
+    _prefer_small_batches(spark)
     return without_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -53,6 +64,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by two distinct sampled segmentations; a null or empty text has one, without ids."""
+    _prefer_small_batches(spark)
     return sample_segmentations(docs, PieceModel.load(vocabulary_file(PIECE_MODEL)))
 
 
