@@ -63,6 +63,28 @@ def test_draws_follow_sampling_without_replacement_and_inclusion_weights_are_unb
         assert found == pytest.approx([chance, after_another, chance], abs=0.02)
 
 
+def test_a_long_stretch_without_a_cut_is_scored_against_all_its_segmentations(model, library):
+    text = "a" * 1500 + "thether" * 300
+    spelt, log_totals = f"▁{text}", [0.0]
+    for end in range(1, len(spelt) + 1):
+        last_pieces = ((start, library.piece_to_id(spelt[start:end])) for start in range(max(end - 16, 0), end))
+        ways = [log_totals[at] + model.log_weights[piece] for at, piece in last_pieces if piece != library.unk_id()]
+        log_totals.append(np.logaddexp.reduce(ways))
+    found = [each for own in draw(model, text, 40, 2) for each in own]
+    assert all(each.log_prob == pytest.approx(model.log_weights[each.ids].sum() - log_totals[-1]) for each in found)
+    assert set.intersection(*(set(model.lengths[each.ids].cumsum()) for each in found)) == {len(spelt)}
+
+
+def test_units_give_the_same_samples_together_and_one_by_one(model, monkeypatch):
+    def sampled():
+        return [each.ids.tolist() for own in draw(model, f"{prose(3)} {'ла' * 20}", 5, 3) for each in own]
+
+    together = sampled()
+    monkeypatch.setattr("userlake.llm.piece_lattice._STEPS_TOGETHER", 1)
+    monkeypatch.setattr("userlake.llm.piece_lattice._NODES_AT_ONCE", 5)
+    assert sampled() == together
+
+
 def test_samples_are_distinct_and_decode_to_the_whole_text(spark, model, library):
     texts = [prose(seed, 50, "bb") for seed in range(20)] + ODD_TEXTS + [" a  b ", "ла" * 3000, prose(1, 30_000)]
     sampled = sample_segmentations(documents(spark, texts), model, samples=3)

@@ -39,7 +39,7 @@ def sample_without_replacement(lattice: Lattice, seeds: np.ndarray, k: int) -> l
     for _ in range(k):
         texts = np.array([text for text, search in enumerate(searches) if search.agenda], np.int64)
         branches = [searches[text].agenda.pop(0) for text in texts]
-        covered = np.array([lattice.length[branch.prefix].sum() for branch in branches], np.int64)
+        covered = np.array([lattice.length(branch.prefix) for branch in branches], np.int64)
         tail_seeds = np.array([searches[text].random.integers(1 << 62) for text in texts], np.int64)
         tails = lattice.sample_tails(texts, lattice.bounds[texts] + covered, tail_seeds)
         for text, branch, tail in zip(texts, branches, tails):
@@ -59,15 +59,15 @@ class _Search:
         """Record the path that ``tail`` completes, and open the branches that leave it."""
         lattice = self._lattice
         path = np.concatenate([branch.prefix, tail])
-        reached = np.concatenate([[branch.log_prob], lattice.log_prob[tail]]).cumsum()
-        self._found.append((lattice.piece[path], float(reached[-1])))
+        reached = np.concatenate([[branch.log_prob], lattice.log_probs(tail)]).cumsum()
+        self._found.append((lattice.pieces(path), float(reached[-1])))
         # One more than will be sampled: the best of the rest sets the bar for inclusion.
         wanted = self._k - len(self._found) + 1
         for start in range(0, len(tail), _STEPS_AT_ONCE):
             if len(self.agenda) >= wanted and reached[start] + _MAX_NOISE < self.agenda[wanted - 1].perturbed:
                 break
             edges, steps = lattice.alternatives(tail[start : start + _STEPS_AT_ONCE])
-            log_probs = reached[start + steps] + lattice.log_prob[edges]
+            log_probs = reached[start + steps] + lattice.log_probs(edges)
             noisy = log_probs + self.random.gumbel(size=len(edges))
             for best in noisy.argsort()[-wanted:]:
                 prefix = np.concatenate([path[: len(branch.prefix) + start + steps[best]], edges[best : best + 1]])

@@ -1,6 +1,8 @@
 """The lattice of all ways to spell texts with the pieces of a SentencePiece model."""
 
+import math
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +11,10 @@ from sentencepiece import SentencePieceProcessor
 
 from userlake.llm.arrays import binary_array, bounds_of, ranges, scramble, text_bytes
 
-# A stretch without any natural cut, such as one letter a million times, is cut after about so many bytes.
-MAX_UNIT_BYTES = 1024
+# All units of a batch advance together for so many steps. The few longer ones are then finished one by one.
+_STEPS_TOGETHER = 64
+_NODES_AT_ONCE = 1 << 16
 
-_DRAW_BITS = 40
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,7 +74,7 @@ class PieceModel:
             smoothing * scores,
             byte_ids,
             inner_pairs.ravel(),
-            np.concatenate(choices).astype(np.int32),
+            np.concatenate(choices),
             bounds_of([len(own) for own in choices]),
             *_double_array(pieces),
         )
@@ -80,14 +82,16 @@ class PieceModel:
     def longest_pieces(self, data: np.ndarray, room: np.ndarray) -> np.ndarray:
         """At each position the longest piece of at most ``room`` bytes, or the byte's own if there is none."""
         longest = self.byte_ids[data]
-        positions, nodes, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
-        while len(positions):
-            children = self.base[nodes] + data.take(positions + depth, mode="clip")
-            going = np.flatnonzero((self.parent[children] == nodes) & (room[positions] > depth))
-            positions, nodes, depth = positions[going], children[going], depth + 1
-            pieces = self.piece_at[nodes]
-            ending = np.flatnonzero(pieces >= 0)
-            longest[positions[ending]] = pieces[ending]
+        for start in range(0, len(data), _NODES_AT_ONCE):
+            positions = start + np.flatnonzero(room[start : start + _NODES_AT_ONCE])
+            nodes, depth = np.zeros(len(positions), np.int64), 0
+            while len(positions):
+                children = self.base[nodes] + data.take(positions + depth, mode="clip")
+                going = np.flatnonzero((self.parent[children] == nodes) & (room[positions] > depth))
+                positions, nodes, depth = positions[going], children[going], depth + 1
+                pieces = self.piece_at[nodes]
+                ending = np.flatnonzero(pieces >= 0)
+                longest[positions[ending]] = pieces[ending]
         return longest
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -121,52 +125,44 @@ class Lattice:
     """The lattices of a batch of texts, which ``bounds`` mark among their bytes.
 
     No piece spans two bytes that are never neighbours inside a piece. Such places cut the texts into units,
-    mostly words, and the nodes and edges of each distinct unit are built once. An edge has a ``piece`` and a
-    ``log_prob``: that of taking it from its node, given the weights of all ways to go on.
+    mostly words but of any length, and the nodes of each distinct unit are built once. A node keeps only its
+    longest piece and the total weight of all ways to go on. Edges are not stored: an edge is a number with its
+    node in the upper half and its piece in the lower.
     """
 
     def __init__(self, model: PieceModel, texts: pa.Array) -> None:
+        self._model, self._degrees = model, np.diff(model.choice_bounds)
         data, bounds = text_bytes(texts)
         has_text = np.diff(bounds) > 0
         data, self.bounds = np.insert(data, bounds[:-1][has_text], ord(" ")), bounds + bounds_of(has_text)
         self._cuts = _unit_bounds(model, data, self.bounds)
         units = binary_array(data, self._cuts).dictionary_encode()
-        data, unit_bounds = text_bytes(units.dictionary)
-        self._entry_node = unit_bounds[units.indices.to_numpy()]
-
-        # Nodes are positions in the distinct units. Edges are laid out by their node's distance from its unit's end.
-        room = (np.repeat(unit_bounds[1:], np.diff(unit_bounds)) - np.arange(len(data))).astype(np.uint16)
-        nodes = np.argsort(room, kind="stable")
-        longest = model.longest_pieces(data, room)[nodes]
-        degrees = np.diff(model.choice_bounds)[longest]
-        edge_bounds = bounds_of(degrees)
-        self.piece = model.choices[ranges(model.choice_bounds[longest], degrees)]
-        self.length = model.lengths[self.piece]
-        self._node = np.repeat(nodes, degrees)
-        target = np.where(self.length < room[self._node], self._node + self.length, -1)
-
-        self.log_prob, log_total = model.log_weights[self.piece], np.zeros(len(data) + 1)
-        levels = bounds_of(np.bincount(room))
-        for first, end in zip(levels[1:-1], levels[2:]):
-            edges = slice(edge_bounds[first], edge_bounds[end])
-            self.log_prob[edges] += log_total[target[edges]]
-            totals = np.logaddexp.reduceat(self.log_prob[edges], edge_bounds[first:end] - edges.start)
-            self.log_prob[edges] -= np.repeat(totals, degrees[first:end])
-            log_total[nodes[first:end]] = totals
-
-        self._first_edge, self._degree = np.full(len(data) + 1, -1), np.zeros(len(data), np.int64)
-        self._first_edge[nodes], self._degree[nodes] = edge_bounds[:-1], degrees
-        self._next_edge = self._first_edge[target]
-        # A draw passes over an edge if it reaches its ceiling. Integers keep that independent of the other texts.
-        sums = bounds_of((np.exp(self.log_prob) * 2.0**_DRAW_BITS).astype(np.int64))
-        self._ceiling = sums[1:] - np.repeat(sums[edge_bounds[:-1]], degrees)
-        self._ceiling[edge_bounds[1:] - 1] = 1 << _DRAW_BITS
+
+        # Nodes are the positions in the distinct units, with one more for the end of each.
+        data, bounds = text_bytes(units.dictionary)
+        data, bounds = np.insert(data, bounds[1:], 0), bounds + np.arange(len(bounds))
+        self._entry_node = bounds[units.indices.to_numpy()]
+        self._room = (np.repeat(bounds[1:] - 1, np.diff(bounds)) - np.arange(len(data))).astype(np.int32)
+        self._longest, self._log_total = model.longest_pieces(data, self._room), np.zeros(len(data))
+        self._sum_backwards(bounds[:-1], bounds[1:] - 1)
+
+    def pieces(self, edges: np.ndarray) -> np.ndarray:
+        """The id of each edge's piece."""
+        return edges.astype(np.int32)
+
+    def length(self, path: np.ndarray) -> int:
+        """The number of bytes that a path spells."""
+        return self._model.lengths.take(self.pieces(path)).sum()
+
+    def log_probs(self, edges: np.ndarray) -> np.ndarray:
+        """The log probability of taking each edge from its node, given the weights of all ways to go on."""
+        return self._log_probs(edges >> 32, edges & 0xFFFFFFFF)
 
     def alternatives(self, path: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every other edge that leaves a node of the path, and the number of the step that it would replace."""
-        nodes = self._node[path]
-        edges = ranges(self._first_edge[nodes], self._degree[nodes])
-        steps = np.repeat(np.arange(len(path)), self._degree[nodes])
+        pieces, degrees = self._choices(path >> 32)
+        steps = np.repeat(np.arange(len(path)), degrees)
+        edges = path[steps] >> 32 << 32 | pieces
         other = edges != path[steps]
         return edges[other], steps[other]
 
@@ -177,33 +173,87 @@ class Lattice:
         counts = self._cuts.searchsorted(ends) - first
         units = ranges(first, counts)
         at = np.maximum(self._cuts[units], np.repeat(positions, counts))
-        edges = self._first_edge[self._entry_node[units] + at - self._cuts[units]]
+        nodes = self._entry_node[units] + at - self._cuts[units]
         # A draw depends on the text's seed and on the offset inside that text alone.
         streams = np.repeat(seeds - self.bounds[texts], counts)
-        taken = np.full(self.bounds[-1], -1, np.int32)
-        while len(edges):
-            draws = (scramble((streams + at).view(np.uint64) * _ODD_MULTIPLIER) >> 64 - _DRAW_BITS).view(np.int64)
-            passing = np.flatnonzero(draws >= self._ceiling[edges])
-            while len(passing):
-                edges[passing] += 1
-                passing = passing[draws[passing] >= self._ceiling[edges[passing]]]
-            taken[at] = edges
-            at, edges = at + self.length[edges], self._next_edge[edges]
-            going = np.flatnonzero(edges >= 0)
-            at, edges, streams = at[going], edges[going], streams[going]
+        taken = np.full(self.bounds[-1], -1)
+        for _ in range(_STEPS_TOGETHER):
+            if not len(nodes):
+                break
+            pieces = self._draw(nodes, streams + at)
+            taken[at], lengths = nodes << 32 | pieces, self._model.lengths[pieces]
+            at, nodes = at + lengths, nodes + lengths
+            going = np.flatnonzero(self._room[nodes] > 0)
+            at, nodes, streams = at[going], nodes[going], streams[going]
+        for position, node, stream in zip(at, nodes, streams):
+            self._walk(node, stream + position, taken[position : position + self._room[node]])
         starts = np.flatnonzero(taken >= 0)
-        return np.split(taken[starts].astype(np.int64), starts.searchsorted(ends[:-1]))
+        return np.split(taken[starts], starts.searchsorted(ends[:-1]))
+
+    def _choices(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that start at the nodes, end to end, and how many each node has."""
+        longest = self._longest[nodes]
+        degrees = self._degrees.take(longest)
+        return self._model.choices[ranges(self._model.choice_bounds.take(longest), degrees)], degrees
+
+    def _log_total_via(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        return self._model.log_weights[pieces] + self._log_total[nodes + self._model.lengths[pieces]]
+
+    def _log_probs(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        return self._log_total_via(nodes, pieces) - self._log_total[nodes]
+
+    def _sum_backwards(self, starts: np.ndarray, nodes: np.ndarray) -> None:
+        """Fill in the totals of all units, from their end ``nodes`` to their ``starts``."""
+        for _ in range(_STEPS_TOGETHER):
+            if not len(nodes):
+                break
+            nodes = nodes - 1
+            pieces, degrees = self._choices(nodes)
+            ways = self._log_total_via(np.repeat(nodes, degrees), pieces)
+            self._log_total[nodes] = np.logaddexp.reduceat(ways, bounds_of(degrees)[:-1])
+            starts, nodes = starts[nodes > starts], nodes[nodes > starts]
+
+        model, longest, totals = self._model, memoryview(self._longest), memoryview(self._log_total)
+
+        @cache
+        def steps_from(piece: int) -> list[tuple[int, float]]:
+            own = model.choices[model.choice_bounds[piece] : model.choice_bounds[piece + 1]]
+            return list(zip(model.lengths[own].tolist(), model.log_weights[own].tolist()))
+
+        for start, end in zip(starts, nodes):
+            for node in reversed(range(start, end)):
+                ways = [weight + totals[node + length] for length, weight in steps_from(longest[node])]
+                best = max(ways)
+                totals[node] = best + math.log(sum([math.exp(way - best) for way in ways]))
+
+    def _draw(self, nodes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """A random piece for each node, decided by its key. The longest is tried first, then ever shorter ones."""
+        draws = (scramble(keys.view(np.uint64) * _ODD_MULTIPLIER) >> 11).view(np.int64) * 2.0**-53
+        pieces = self._longest[nodes].astype(np.int64)
+        draws -= np.exp(self._log_probs(nodes, pieces))
+        passing = np.flatnonzero(draws >= 0)
+        while len(passing := passing[self._degrees[pieces[passing]] > 1]):
+            pieces[passing] = shorter = self._model.choices[self._model.choice_bounds[pieces[passing]] + 1]
+            draws[passing] = left = draws[passing] - np.exp(self._log_probs(nodes[passing], shorter))
+            passing = passing[left >= 0]
+        return pieces
+
+    def _walk(self, node: int, key: int, taken: np.ndarray) -> None:
+        """Sample the rest of one long unit into ``taken``: draw at every position, then follow the draws."""
+        start = 0
+        while start < len(taken):
+            offsets = np.arange(start, min(start + _NODES_AT_ONCE, len(taken)))
+            pieces = self._draw(node + offsets, key + offsets)
+            lengths, visited, place = self._model.lengths[pieces].tolist(), [], 0
+            while place < len(lengths):
+                visited.append(place)
+                place += lengths[place]
+            taken[offsets[visited]] = ((node + offsets) << 32 | pieces)[visited]
+            start += place
 
 
 def _unit_bounds(model: PieceModel, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~model.inner_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    too_long = np.flatnonzero(np.diff(cuts) > MAX_UNIT_BYTES)
-    for unit in too_long:
-        extra = np.arange(cuts[unit] + MAX_UNIT_BYTES, cuts[unit + 1], MAX_UNIT_BYTES)
-        for _ in range(3):
-            extra -= data[extra] & 0xC0 == 0x80
-        is_cut[extra] = True
-    return np.flatnonzero(is_cut) if len(too_long) else cuts
+    return np.flatnonzero(is_cut)
