@@ -37,11 +37,23 @@ def test_few_partitions_give_the_recall_on_clustered_vectors(spark):
     assert index.sizes.sum() == 4000 and index.probes <= 5 and index.recall >= 0.97
 
 
-def test_a_hot_vector_is_split_over_tasks_and_ties_go_to_smaller_ids(spark):
+def test_crowded_partitions_are_divided_so_that_a_query_reads_less_than_one_of_them(spark):
+    vectors = clustered(6000, clusters=200)
+    table = embeddings(spark, enumerate(vectors))
+    index = build_index(table, partitions=8, partition_rows=50, sample_size=600)
+    result = nearest_neighbours(index, table.where("vec_id % 21 = 0"))
+    assert recall_against_brute_force(result, vectors, range(0, 6000, 21)) >= 0.93
+    read = index.sizes[index.router.ranking(vectors[::21])[:, : index.probes]].sum(axis=1)
+    assert len(index.sizes) == 64 and index.sizes.sum() == 6000 and read.mean() < 6000 / 8
+
+
+@pytest.mark.parametrize("partition_rows", [4096, 50], ids=["one level", "two levels"])
+def test_a_hot_vector_is_split_over_tasks_and_ties_go_to_smaller_ids(spark, partition_rows):
     vectors = np.random.default_rng(0).normal(size=(900, 24)).astype(np.float32)
     vectors[::3] = vectors[0]
     table = embeddings(spark, enumerate(vectors))
-    result = nearest_neighbours(build_index(table), table.where("vec_id % 10 = 0"), part_rows=40)
+    index = build_index(table, partition_rows=partition_rows)
+    result = nearest_neighbours(index, table.where("vec_id % 10 = 0"), part_rows=40)
     assert recall_against_brute_force(result, vectors, range(0, 900, 10)) >= 0.9
     assert [row.vec_id for row in result.where("query_id = 600").orderBy("rank").collect()] == list(range(0, 30, 3))
 

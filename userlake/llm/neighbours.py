@@ -1,8 +1,9 @@
 """Approximate nearest neighbours in learned partitions.
 
-Every vector is stored in the partition that a :class:`~userlake.llm.router.Router` finds most probable. A
-query visits its several most probable partitions, whose vectors are reranked by their exact distance. How
-many it must visit is not guessed: the index measures its recall against brute force when it is built.
+Every vector is stored in the partition that a :class:`~userlake.llm.router.RouterTree` finds most probable.
+Crowded partitions are divided again, so a larger table gets more of them. A query visits its several most
+probable partitions, whose vectors are reranked by their exact distance. How many it must visit is not guessed:
+the index measures its recall against brute force when it is built.
 """
 
 from collections.abc import Iterator
@@ -14,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from userlake.llm.router import Router
+from userlake.llm.router import Router, RouterTree
 from userlake.llm.vectors import is_usable, matrix, one_row_per_id, squared_distances
 from userlake.session import empty_frame, materialize_table
 
 _MATCHES = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _DISTANCES_AT_ONCE = 1 << 20
+_QUERIES_AT_ONCE = 256
 # Far more than a matrix product can lose in rounding, relative to the squared lengths involved.
 _ROUNDING = 1e-10
 
@@ -30,7 +32,7 @@ class PartitionIndex:
     """The stored vectors with their partitions, how many of those a query visits, and the recall measured so."""
 
     vectors: DataFrame
-    router: Router | None
+    router: RouterTree | None
     sizes: np.ndarray
     probes: int
     recall: float
@@ -41,14 +43,17 @@ def build_index(
     k: int = 10,
     min_recall: float = 0.97,
     partitions: int = 128,
+    partition_rows: int = 4096,
     sample_size: int = 8192,
     trial_queries: int = 256,
     seed: int = 0,
 ) -> PartitionIndex:
     """Index all vectors for searches by Euclidean distance that find ``min_recall`` of the ``k`` nearest.
 
-    The partitions are learned on at most ``sample_size`` vectors. Recall is measured for at most
-    ``trial_queries`` others, against all rows.
+    Up to ``partitions`` partitions are learned on at most ``sample_size`` vectors. Each that holds a multiple of
+    ``partition_rows`` is divided into up to as many again, on an executor and from such a sample of its own. So
+    the model has at most ``partitions + 1`` small networks. Recall is measured for at most ``trial_queries``
+    vectors that no network has seen, against all rows.
 
     Vectors that are null, empty or zero or have a null or non-finite component take no part, nor do rows with
     a null id and vectors of another length than the most common one. Rows that share an id count once, with
@@ -62,15 +67,14 @@ def build_index(
 
     drawn = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample_size + trial_queries).toArrow()
     trials = drawn[: min(trial_queries, len(drawn) // 2)]
-    router = Router.fit(np.unique(matrix(drawn[len(trials) :]["embedding"]), axis=0), partitions, seed)
-
-    @F.arrow_udf("long")
-    def home(vectors: pa.Array) -> pa.Array:
-        return pa.array(router.home(matrix(vectors)))
-
-    vectors = materialize_table(usable.withColumn("partition", home("embedding")))
+    router = RouterTree(_fit(drawn[len(trials) :], partitions, seed))
+    vectors, sizes = _store(usable, router)
+    if (divisions := np.minimum(sizes // partition_rows, partitions)).max() > 1:
+        learnable = vectors.where(~F.col("vec_id").isin(trials["vec_id"].to_pylist()))
+        router = RouterTree(router.root, _fit_branches(learnable, sizes, divisions, sample_size, seed))
+        vectors, sizes = _store(usable, router)
     probes, recall = _calibrate(vectors, router, trials, k, min_recall) if len(trials) else (router.partitions, 1.0)
-    return PartitionIndex(vectors, router, _rows_by_partition(vectors, router), probes, recall)
+    return PartitionIndex(vectors, router, sizes, probes, recall)
 
 
 def nearest_neighbours(index: PartitionIndex, queries: DataFrame, k: int = 10, part_rows: int = 16384) -> DataFrame:
@@ -85,17 +89,20 @@ def nearest_neighbours(index: PartitionIndex, queries: DataFrame, k: int = 10, p
         return empty_frame(queries.sparkSession, StructType.fromDDL(_RESULT))
     router, sizes, probes = index.router, index.sizes, index.probes
 
-    @F.arrow_udf("array<long>")
-    def route(vectors: pa.Array) -> pa.Array:
-        ranking = router.ranking(matrix(vectors))
-        visits = np.maximum(probes, (np.cumsum(sizes[ranking], axis=1) <= k).sum(axis=1) + 1)
-        return pa.array([ranked[:count] for ranked, count in zip(ranking, visits)], pa.list_(pa.int64()))
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in pa.table(batch).to_batches(_QUERIES_AT_ONCE):
+                ranking = router.ranking(matrix(block["embedding"]))
+                visits = np.maximum(probes, (np.cumsum(sizes[ranking], axis=1) <= k).sum(axis=1) + 1)
+                chosen = [ranked[:count] for ranked, count in zip(ranking, visits)]
+                yield block.append_column("partitions", pa.array(chosen, pa.list_(pa.int64())))
 
     def rerank(asking: pa.Table, stored: pa.Table) -> pa.Table:
         return _nearest(asking, stored, k)
 
-    fitting = one_row_per_id(queries.where(is_usable() & (F.size("embedding") == len(router.centre))), "embedding")
-    routed = materialize_table(fitting.withColumn("partitions", route("embedding")))
+    fitting = one_row_per_id(queries.where(is_usable() & (F.size("embedding") == len(router.root.centre))), "embedding")
+    routed_schema = StructType(fitting.schema.fields + StructType.fromDDL("partitions array<long>").fields)
+    routed = materialize_table(fitting.mapInArrow(route, routed_schema))
     visits = routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
     query_parts, vector_parts = _parts(_rows_by_partition(visits, router), part_rows), _parts(sizes, part_rows)
     asking = visits.withColumn("query_part", _one_of(query_parts)).withColumn("vector_part", _each_of(vector_parts))
@@ -107,7 +114,41 @@ def nearest_neighbours(index: PartitionIndex, queries: DataFrame, k: int = 10, p
     return _best(matches, k).select("query_id", "rank", "vec_id", "score")
 
 
-def _calibrate(vectors: DataFrame, router: Router, trials: pa.Table, k: int, min_recall: float) -> tuple[int, float]:
+def _fit(sample: pa.Table, partitions: int, seed: int) -> Router:
+    return Router.fit(np.unique(matrix(sample["embedding"]), axis=0), partitions, seed)
+
+
+def _fit_branches(
+    vectors: DataFrame, sizes: np.ndarray, divisions: np.ndarray, sample_size: int, seed: int
+) -> dict[int, Router]:
+    """A router for each partition with several ``divisions``. Only the samples are shuffled, however full it is."""
+
+    def fit(key: tuple[pa.Scalar], drawn: pa.Table) -> pa.Table:
+        partition = key[0].as_py()
+        router = _fit(drawn.sort_by("draw")[:sample_size], int(divisions[partition]), seed)
+        return pa.table({"partition": [partition], "router": [router.to_bytes()]})
+
+    shares = np.where(divisions > 1, sample_size / np.maximum(sizes, 1), 0)
+    drawn = vectors.withColumn("draw", F.xxhash64(F.lit(seed), "partition", "vec_id") / 2.0**64 + 0.5)
+    samples = drawn.where(F.col("draw") < F.lit(shares)[F.col("partition")]).groupBy("partition")
+    fitted = samples.applyInArrow(fit, "partition long, router binary").collect()
+    return {partition: Router.from_bytes(router) for partition, router in fitted}
+
+
+def _store(usable: DataFrame, router: RouterTree) -> tuple[DataFrame, np.ndarray]:
+    """The vectors as stored with their ``partition``, and the number in each."""
+
+    @F.arrow_udf("long")
+    def home(vectors: pa.Array) -> pa.Array:
+        return pa.array(router.home(matrix(vectors)))
+
+    vectors = materialize_table(usable.withColumn("partition", home("embedding")))
+    return vectors, _rows_by_partition(vectors, router)
+
+
+def _calibrate(
+    vectors: DataFrame, router: RouterTree, trials: pa.Table, k: int, min_recall: float
+) -> tuple[int, float]:
     """The fewest visits with which the trial queries find ``min_recall`` of their true neighbours, and how many."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +193,7 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def _rows_by_partition(rows: DataFrame, router: Router) -> np.ndarray:
+def _rows_by_partition(rows: DataFrame, router: RouterTree) -> np.ndarray:
     counts = dict(rows.groupBy("partition").count().collect())
     return np.array([counts.get(partition, 0) for partition in range(router.partitions)])
 

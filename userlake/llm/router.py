@@ -1,15 +1,17 @@
 """Learned space partitions (Dong, Indyk, Razenshteyn and Wagner, ICLR 2020).
 
 The neighbour graph of a sample is cut into parts of equal size with few edges between them. A small
-classifier learns where a point's neighbours lie, and so extends the parts to the whole space.
+classifier learns where a point's neighbours lie, and so extends the parts to the whole space. Parts that
+hold many vectors are divided again in the same way.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from io import BytesIO
 
 import numpy as np
 
 from userlake.llm.adam import minimise
-from userlake.llm.arrays import groups_of
+from userlake.llm.arrays import bounds_of, groups_of
 from userlake.llm.vectors import squared_distances
 
 _GRAPH_DEGREE = 10
@@ -23,7 +25,7 @@ _FARTHEST = 1e3
 
 @dataclass(frozen=True)
 class Router:
-    """A network with one hidden layer that ranks the partitions for a vector."""
+    """A network with one hidden layer that tells how probable each partition is for a vector."""
 
     centre: np.ndarray
     scale: float
@@ -50,6 +52,17 @@ class Router:
         minimise(weights, on_next_batch, _TRAINING_STEPS, rate=0.01)
         return cls(centre, scale, weights)
 
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "Router":
+        """The reverse of :meth:`to_bytes`."""
+        centre, scale, *weights = np.load(BytesIO(packed)).values()
+        return cls(centre, float(scale), tuple(weights))
+
+    def to_bytes(self) -> bytes:
+        """The router as the content of an ``.npz`` file."""
+        np.savez(packed := BytesIO(), self.centre, self.scale, *self.weights)
+        return packed.getvalue()
+
     @property
     def partitions(self) -> int:
         return len(self.weights[-1])
@@ -58,14 +71,49 @@ class Router:
         """The most probable partition of each vector."""
         return self._log_odds(vectors).argmax(axis=1)
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """All partitions for each vector, the most probable first."""
-        return np.argsort(-self._log_odds(vectors), axis=1, kind="stable")
+    def log_probs(self, vectors: np.ndarray) -> np.ndarray:
+        """The log probability of every partition for each vector."""
+        log_odds = self._log_odds(vectors)
+        log_odds -= log_odds.max(axis=1, keepdims=True)
+        return log_odds - np.log(np.exp(log_odds).sum(axis=1, keepdims=True))
 
     def _log_odds(self, vectors: np.ndarray) -> np.ndarray:
         return _forward(self.weights, _standardised(vectors, self.centre, self.scale).astype(np.float64))[1]
 
 
+@dataclass(frozen=True)
+class RouterTree:
+    """A router, and ``branches`` that divide some of its partitions again. The tree's partitions are its leaves."""
+
+    root: Router
+    branches: dict[int, Router] = field(default_factory=dict)
+
+    @property
+    def partitions(self) -> int:
+        return int(self._first_leaves()[-1])
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition that each vector reaches by taking the most probable way on both levels."""
+        parts = self.root.home(vectors)
+        leaves = self._first_leaves()[parts]
+        for part, members in groups_of(parts):
+            if part in self.branches:
+                leaves[members] += self.branches[part].home(vectors[members])
+        return leaves
+
+    def ranking(self, vectors: np.ndarray) -> np.ndarray:
+        """All partitions for each vector, the most probable first."""
+        bounds = self._first_leaves()
+        log_probs = np.repeat(self.root.log_probs(vectors), np.diff(bounds), axis=1)
+        for part, branch in self.branches.items():
+            log_probs[:, bounds[part] : bounds[part + 1]] += branch.log_probs(vectors)
+        return np.argsort(-log_probs, axis=1, kind="stable")
+
+    def _first_leaves(self) -> np.ndarray:
+        parts = range(self.root.partitions)
+        return bounds_of([self.branches[part].partitions if part in self.branches else 1 for part in parts])
+
+
 def neighbour_graph(points: np.ndarray) -> np.ndarray:
     """For each point, the positions of itself and its nearest others."""
     kept = min(_GRAPH_DEGREE + 1, len(points))
