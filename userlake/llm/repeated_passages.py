@@ -9,12 +9,14 @@ of their first window (see :mod:`userlake.llm.text_blocks`), so neighbours trave
    side by side there, and all but those of the least document are reported back to their blocks.
 
 A block sends a segment only for its least document, so no shard is flooded by a passage that most documents
-have. Hashes only route; every match is made on the bytes themselves.
+have. Hashes only route; every match is made on the bytes themselves. The larger the corpus, the less one block
+has to tell one shard, so their messages are bare bytes that stay cheap down to a single segment.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from userlake.llm.arrays import (
+    binary_array,
     bounds_of,
     groups_of,
     ranges,
@@ -39,9 +43,12 @@ from userlake.llm.text_blocks import anchored_segments, merge_spans, pack, unpac
 from userlake.session import materialize_table
 
 _ADDED_COLUMNS = "kept_bytes binary, removed_spans array<struct<start: long, end: long>>"
+_MESSAGE = "shard long, block long, count long, segments binary, spans binary"
 _BLOCKS_PER_SHARD = 3
 # So few that a sort stays in the processor's cache.
 _SUFFIXES_AT_ONCE = 1 << 16
+# What travels with a segment's bytes: its document, its place in the block and some bits of its anchor.
+_HEADER = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("windows", "u1"), ("lot", "<u2")])
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20) -> DataFrame:
@@ -74,7 +81,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes:
     anchors = blocks.mapInArrow(steps.report_anchors, "shard long, block long, tags binary").groupBy("shard")
     shared = anchors.applyInArrow(_find_shared_anchors, "block long, keys binary")
     segments = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        lambda block, keys: steps.send_segments(block, keys), "shard long, block long, segments binary, spans binary"
+        lambda block, keys: steps.send_segments(block, keys), _MESSAGE
     )
     spans = segments.groupBy("shard").applyInArrow(lambda sent: steps.find_repeats(sent), "block long, spans binary")
     answered = blocks.groupBy("block").cogroup(spans.groupBy("block"))
@@ -107,9 +114,8 @@ class _Steps:
                 keys, rows = keys[order], segments.rows[order]
                 again = keys[1:][(keys[1:] == keys[:-1]) & (rows[1:] != rows[:-1])]
                 keys = np.concatenate([keys[run_starts(keys)], again[run_starts(again)]])
-                tags = {shard: keys[own].astype(np.uint32).tobytes() for shard, own in groups_of(keys >> 32)}
-                if tags:
-                    yield pa.record_batch({"shard": [*tags], "block": [block] * len(tags), "tags": [*tags.values()]})
+                shards, tags = _joined_by(keys >> 32, keys.astype(np.uint32))
+                yield pa.record_batch({"shard": shards, "block": np.full(len(shards), block), "tags": tags})
 
     def send_segments(self, block: pa.Table, shared: pa.Table) -> pa.Table:
         """A block's segments with shared anchors, by shard, and the spans of those that it need not ask about."""
@@ -124,44 +130,43 @@ class _Steps:
 
         later = ids > _least_of_class(texts.dictionary_encode().indices.to_numpy(), ids)
         settled = merge_spans(np.column_stack([starts, starts + lengths])[later], bounds)
-        lots = keys.astype(np.uint16)
-        asked = pa.record_batch({"text": texts, "lot": lots, "doc_id": ids, "start": starts}).filter(~later)
-        messages = {shard: pack(asked.take(own)) for shard, own in groups_of(keys[~later] >> 32)}
+        headers = np.rec.fromarrays([ids, starts, segments.windows[wanted], keys.astype(np.uint16)], _HEADER)
+        asked = np.flatnonzero(~later)[np.argsort(keys[~later] >> 32, kind="stable")]
+        shards, counts = np.unique(keys[asked] >> 32, return_counts=True)
         number = block["block"][0].as_py()
         return pa.table(
             {
-                "shard": [*messages, (number + (number >> 32)) % self.shards],
-                "block": [number] * (len(messages) + 1),
-                "segments": pa.array([*messages.values(), None], pa.binary()),
-                "spans": [None] * len(messages) + [settled.tobytes()],
+                "shard": np.append(shards, (number + (number >> 32)) % self.shards),
+                "block": np.full(len(shards) + 1, number),
+                "count": np.append(counts, 0),
+                "segments": pa.array([*_write_segments(headers[asked], texts.take(asked), counts), None], pa.binary()),
+                "spans": [None] * len(shards) + [settled.tobytes()],
             }
         )
 
     def find_repeats(self, messages: pa.Table) -> pa.Table:
         """The spans to remove, by block: those settled already, and those that this shard's suffix array shows."""
         settled = messages.select(["block", "spans"]).drop_null()
-        questions = messages.select(["block", "segments"]).drop_null()
+        questions = messages.select(["block", "count", "segments"]).drop_null()
         if not len(questions):
             return settled
-        batches = [unpack(packed) for packed in questions["segments"]]
-        blocks = np.repeat(questions["block"].to_numpy(), [len(batch) for batch in batches])
-        segments = pa.concat_batches(batches)
-        batches.clear()
+        blocks = np.repeat(questions["block"].to_numpy(), questions["count"].to_numpy())
+        headers, data = _read_segments(questions)
+        texts = binary_array(data, bounds_of(headers["windows"].astype(np.int64) + self.window - 1))
         # Equal windows have one anchor, so any split by anchors can be sorted lot by lot.
-        suffixes = pc.sum(pc.binary_length(segments["text"])).as_py() - (self.window - 1) * len(segments)
-        lots = segments["lot"].to_numpy() % min(suffixes // _SUFFIXES_AT_ONCE + 1, 0xFFFF)
+        lots = headers["lot"] % min(int(headers["windows"].sum()) // _SUFFIXES_AT_ONCE + 1, 0xFFFF)
         owners, spans = [], []
         for _, members in groups_of(lots):
-            found_in, found = self._repeated_spans(segments.take(members))
+            found_in, found = self._repeated_spans(headers[members], texts.take(members))
             owners.append(blocks[members[found_in]])
             spans.append(found)
         return pa.concat_tables([settled, _by_block(np.concatenate(owners), "spans", np.concatenate(spans))])
 
-    def _repeated_spans(self, segments: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def _repeated_spans(self, headers: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The runs of windows that a smaller document has too: the segment of each, and its span in the block."""
-        encoded = segments["text"].dictionary_encode()
+        encoded = texts.dictionary_encode()
         data, bounds = text_bytes(encoded.dictionary)
-        kind, ids = encoded.indices.to_numpy(), segments["doc_id"].to_numpy()
+        kind, ids = encoded.indices.to_numpy(), headers["doc_id"]
         windows = np.diff(bounds) - self.window + 1
         ranks = suffix_ranks(data, ranges(bounds[:-1], windows), self.window)
 
@@ -170,7 +175,7 @@ class _Steps:
         repeated = ids > _least_of_class(ranks, ids)
         continues = np.concatenate([[False], repeated[1:] & repeated[:-1] & (offset[1:] > 0), [False]])
         first, last = np.flatnonzero(repeated & ~continues[:-1]), np.flatnonzero(repeated & ~continues[1:])
-        origins = segments["start"].to_numpy()[segment[first]]
+        origins = headers["start"][segment[first]].astype(np.int64)
         return segment[first], np.column_stack([origins + offset[first], origins + offset[last] + self.window])
 
     def _keys(self, anchors: np.ndarray) -> np.ndarray:
@@ -196,9 +201,33 @@ def _least_of_class(classes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return least[classes]
 
 
+def _write_segments(headers: np.ndarray, texts: pa.Array, counts: np.ndarray) -> Iterator[bytes]:
+    """One compressed message for each of the ``counts``: the headers of so many segments, then their bytes."""
+    (data, bounds), compressor = text_bytes(texts), ZstdCompressor(level=1)
+    heads, body, size = headers.tobytes(), memoryview(data), _HEADER.itemsize
+    for first, end in pairwise(bounds_of(counts).tolist()):
+        yield compressor.compress(heads[size * first : size * end] + body[bounds[first] : bounds[end]])
+
+
+def _read_segments(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The headers and the bytes of all segments in the messages, end to end."""
+    headers, data, decompressor = bytearray(), bytearray(), ZstdDecompressor()
+    for count, packed in zip(messages["count"].to_pylist(), messages["segments"]):
+        message = decompressor.decompress(packed.as_buffer())
+        headers += message[: count * _HEADER.itemsize]
+        data += message[count * _HEADER.itemsize :]
+    return np.frombuffer(headers, _HEADER), np.frombuffer(data, np.uint8)
+
+
+def _joined_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct keys, and for each the bytes of its values or rows of values."""
+    distinct, counts = np.unique(keys, return_counts=True)
+    data = values[np.argsort(keys, kind="stable")].ravel().view(np.uint8)
+    return distinct, binary_array(data, bounds_of(counts) * values[:1].nbytes).cast(pa.binary())
+
+
 def _by_block(blocks: np.ndarray, name: str, values: np.ndarray) -> pa.Table:
-    packed = {block: values[own].tobytes() for block, own in groups_of(blocks)}
-    return pa.table({"block": pa.array([*packed], pa.int64()), name: pa.array([*packed.values()], pa.binary())})
+    return pa.table(list(_joined_by(blocks, values)), ["block", name])
 
 
 def _cut_out(block: pa.Table, answers: pa.Table) -> pa.Table:
