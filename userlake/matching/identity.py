@@ -24,10 +24,11 @@ from userlake.functions.salary import is_finite
 from userlake.functions.text import clean_name, mail_address, state_code
 from userlake.matching.addresses import account_groups
 from userlake.matching.sightings import find_sightings
+from userlake.operators.key_filter import KeyFilter
 from userlake.operators.ordered import next_row, scan
 from userlake.operators.records import RECORD_ORDER
-from userlake.operators.skew import lookup
-from userlake.session import materialize, materialize_table
+from userlake.operators.skew import NO_HOT_KEYS, HotKeys, gather_groups, lookup
+from userlake.session import materialize_table
 from userlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -72,28 +73,40 @@ def _city_and_day(sighting: Column) -> Column:
 def _neighbours(sightings: DataFrame) -> DataFrame:
     """Each sighting ``a`` beside the next one, ``b``, in each of its blocks."""
     a = F.col("a")
+    by_name = sightings.withColumn("block", _letters(a))
+    by_address = sightings.withColumn("block", _address(a)).where(a.address.isNotNull())
+    # An address of one account pairs nobody, and most addresses are such.
+    owners = by_address.groupBy("block").agg((F.min(a.id) != F.max(a.id)).alias("is_shared"))
+    by_address = materialize_table(KeyFilter(owners.where("is_shared"), "block").keep(by_address, "block"))
+    namesakes = _neighbours_in_blocks(by_name, a.address, F.reverse(a.address))
+    return namesakes.union(_neighbours_in_blocks(by_address, _spelt(a), F.concat(a.family, a.given)))
 
-    def in_city(clue: Column) -> Column:
-        return F.when(clue.isNotNull() & a.city.isNotNull(), F.xxhash64(clue, a.city))
-
-    letters, by_time = F.col("letters"), F.lit("")
-    blocks_and_orders = [
-        (letters, a.address),
-        (letters, F.reverse(a.address)),
-        (in_city(letters), by_time),
-        (_address(a), _spelt(a)),
-        (_address(a), F.concat(a.family, a.given)),
-        (in_city(_address(a)), by_time),
+
+def _neighbours_in_blocks(sightings: DataFrame, *orders: Column) -> DataFrame:
+    """The neighbours within each ``block`` in each of the ``orders``, and by time within each of its cities.
+
+    A block is shuffled once for all of these passes.
+    """
+    a = F.col("a")
+    passes = [*((F.lit(""), order) for order in orders), (a.city, F.lit(""))]
+    places = [
+        F.struct(F.when(scope.isNotNull(), F.xxhash64("block", F.lit(n), scope)).alias("pass"), order.alias("order"))
+        for n, (scope, order) in enumerate(passes)
     ]
-    places = (F.struct(block.alias("block"), order.alias("order")) for block, order in blocks_and_orders)
-    placed = (
-        sightings.withColumn("letters", _letters(a))
-        .select(a, F.posexplode(F.array(*places)).alias("pass", "place"))
-        .select(a, "pass", "place.*", a.signed_up.alias("time"), F.xxhash64(a).alias("tie"))
-        .where(F.col("block").isNotNull())
-    )
-    ordered = scan(placed, ["pass", "block"], ["order", "time", "tie"], {"next": next_row("a")})
-    return ordered.select(a, F.col("next.a").alias("b")).where(F.col("a.id") != F.col("b.id"))
+    tie = F.xxhash64(a.family, a.given, a.id, a.has_rare_word, a.address, a.city, a.signed_up)
+
+    def pairs(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        placed = (
+            rows.distinct()
+            .select(a, "block", F.inline(F.array(*places)), a.signed_up.alias("time"), tie.alias("tie"))
+            .where(F.col("pass").isNotNull())
+        )
+        ordered = scan(placed, ["pass", "block"], ["order", "time", "tie"], {"next": next_row("a")}, hot)
+        return ordered.select(a, F.col("next.a").alias("b")).where(F.col("a.id") != F.col("b.id"))
+
+    gathered, hot = gather_groups(sightings, "block", sightings.count(), len(passes))
+    ordinary = pairs(gathered, NO_HOT_KEYS)
+    return ordinary.union(pairs(sightings.where(hot.condition()), hot)) if hot else ordinary
 
 
 def _agreements(pairs: DataFrame) -> DataFrame:
@@ -149,8 +162,9 @@ def _with_chance(agreements: DataFrame, sightings: DataFrame, n_accounts: int) -
     mailbox = F.coalesce(_address(a), a.id)
     held = [(_letters(a), mailbox), (_initialled(a), mailbox), (_address(a), a.id), (_city_and_day(a), a.id)]
     holdings = F.array(*(F.struct(trait.alias("trait"), holder.alias("holder")) for trait, holder in held))
-    holders = sightings.select(F.inline(holdings)).distinct().groupBy("trait").count()
-    shared = lookup(agreements.withColumn("trait", F.explode("traits")), holders.where("count > 2"), ["trait"], "left")
+    claims = agreements.withColumn("trait", F.explode("traits"))
+    claimed = KeyFilter(claims, "trait").keep(sightings.select(F.inline(holdings)), "trait")
+    shared = lookup(claims, claimed.distinct().groupBy("trait").count().where("count > 2"), ["trait"], "left")
     share = F.coalesce(F.col("count") - 1, F.lit(1)) / (n_accounts + _UNSEEN_ACCOUNTS)
     strangers = (n_accounts + _UNSEEN_ACCOUNTS) * F.col("factor") * F.product(share)
     by_sighting = shared.groupBy(agreements.columns).agg((-F.expm1(-strangers)).alias("chance"))
@@ -180,7 +194,7 @@ def _learn_double_rates(candidates: DataFrame, n_accounts: int) -> dict[str, flo
 
 def link_accounts(records: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Links ``(a, b)`` between accounts of one person, with the ``kind`` of evidence and its ``probability``."""
-    sightings = materialize(find_sightings(records).select(F.struct("*").alias("a")))
+    sightings = find_sightings(records).select(F.struct("*").alias("a"))
     n_accounts = sightings.select("a.id").distinct().count()
     agreements = materialize_table(_agreements(_neighbours(sightings)).distinct())
     candidates = materialize_table(_with_chance(agreements, sightings, n_accounts))
@@ -198,7 +212,7 @@ def best_records(records: DataFrame, accounts: DataFrame) -> DataFrame:
         return F.max_by(value, F.when(value.isNotNull(), F.struct(*preference, *RECORD_ORDER)))
 
     salary = F.col("salario")
-    usable = records.withColumns(
+    usable = records.where(F.col("id").isNotNull()).withColumns(
         {
             "nome": F.nullif(F.trim(F.regexp_replace("nome", r"[\s\h]+", " ")), F.lit("")),
             "email": mail_address(F.col("email")),
@@ -207,17 +221,30 @@ def best_records(records: DataFrame, accounts: DataFrame) -> DataFrame:
             "data_cadastro": parse_timestamp(F.col("data_cadastro")),
         }
     )
-    return (
-        lookup(usable, accounts, ["id"])
-        .groupBy("person_id", "n_accounts")
-        .agg(
-            clean_name(latest(F.col("nome"))).alias("nome"),
-            latest(F.col("email")).alias("email"),
-            latest(F.col("cidade"), state_code(F.col("cidade")) != "").alias("cidade"),
-            latest(salary).alias("salario"),
-            F.min("data_cadastro").alias("data_cadastro"),
-        )
-    )
+    best = [
+        clean_name(latest(F.col("nome"))).alias("nome"),
+        latest(F.col("email")).alias("email"),
+        latest(F.col("cidade"), state_code(F.col("cidade")) != "").alias("cidade"),
+        latest(salary).alias("salario"),
+        F.min("data_cadastro").alias("data_cadastro"),
+    ]
+    # The records of a person with one account are together after the first shuffle; only the others need a second.
+    gathered, hot = gather_groups(usable, "id", records.count())
+    owned, is_alone = gathered.join(accounts, "id"), F.col("n_accounts") == 1
+    alone = owned.where(is_alone).groupBy("id", "person_id", "n_accounts").agg(*best).drop("id")
+    scattered = owned.where(~is_alone)
+    if hot:
+        is_hot = hot.condition()
+        scattered = scattered.unionByName(usable.where(is_hot).join(F.broadcast(accounts.where(is_hot)), "id"))
+    return alone.unionByName(scattered.groupBy("person_id", "n_accounts").agg(*best))
+
+
+def accounts_with_persons(accounts: DataFrame, persons: DataFrame) -> DataFrame:
+    """Each account's ``id`` with its person's best record, from the two tables of :func:`resolve_identities`."""
+    # A person is named by one of their accounts, so only the further ones need a join.
+    further = accounts.where(F.col("id") != F.col("person_id")).select("id", "person_id")
+    joined = lookup(further, persons.where(F.col("n_accounts") > 1), ["person_id"])
+    return persons.select(F.col("person_id").alias("id"), "*").unionByName(joined)
 
 
 def resolve_identities(

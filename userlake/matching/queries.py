@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from userlake.matching import addresses, cities, identity
 from userlake.matching.double_signups import find_double_signups
-from userlake.operators.skew import lookup
 from userlake.sources.lake import Lake
 from userlake.sources.tables import read_table
 
@@ -43,4 +42,4 @@ def user_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account with the person it belongs to and that person's best record."""
     accounts, persons = identity.resolve_identities(read_table(spark, data_dir, "raw_users"), Lake.scratch(spark))
-    return lookup(accounts.select("id", "person_id"), persons, ["person_id"]).select("id", *persons.columns)
+    return identity.accounts_with_persons(accounts, persons)

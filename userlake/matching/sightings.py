@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from userlake.functions.dates import parse_timestamp
 from userlake.functions.text import city_name_key, fold, mail_address
 from userlake.operators.edit_distance import EDIT_KEY, one_edit_keys
+from userlake.operators.key_filter import KeyFilter
 from userlake.operators.skew import find_hot_keys, lookup
-from userlake.session import materialize_table
+from userlake.session import materialize_table, spread
 
 # A word is taken for a misspelling of a near word that is this many times as frequent.
 _TYPO_RATIO = 10
@@ -49,16 +50,14 @@ def learn_spellings(uses: DataFrame) -> DataFrame:
 
 
 def find_sightings(records: DataFrame) -> DataFrame:
-    """Each account's distinct ``given``, ``family``, ``has_rare_word``, ``address``, ``city`` and ``signed_up``.
+    """Each record's ``id``, ``given``, ``family``, ``has_rare_word``, ``address``, ``city`` and ``signed_up``.
 
     A name of one word has an empty ``family``. Both parts are empty only for an account that has no name in any
-    record; other nameless records are left out.
+    record; other nameless records are left out. The result is read from stored tables without a shuffle.
     """
     words = F.col("words")
     sightings = materialize_table(
-        records.where(F.col("id").isNotNull())
-        .select("id", "nome", "email", "cidade", "data_cadastro")
-        .distinct()
+        spread(records.where(F.col("id").isNotNull()).select("id", "nome", "email", "cidade", "data_cadastro"), "id")
         .withColumn("words", name_words(F.col("nome")))
         .select(
             "id",
@@ -75,9 +74,24 @@ def find_sightings(records: DataFrame) -> DataFrame:
 
     named = sightings.where(F.col("given").isNotNull())
     uses = named.select("id", F.explode(F.array_compact(F.array("given", "family"))).alias("word")).distinct()
-    spellings = materialize_table(learn_spellings(uses))
-    for part, hot in {part: find_hot_keys(named, [part]) for part in ("given", "family")}.items():
-        corrected = {part: F.col("spelling"), "has_rare_word": F.greatest("has_rare_word", "is_rare")}
+    is_unusual = (F.col("spelling") != F.col("word")) | F.col("is_rare")
+    spellings = materialize_table(learn_spellings(uses).where(is_unusual))
+
+    # Most names are made of common words, which stay as they are and need no join.
+    unusual = KeyFilter(spellings, "word")
+    marked = unusual.mark(unusual.mark(named, "given", "odd_given"), "family", "odd_family")
+    is_odd = F.col("odd_given") | F.col("odd_family")
+    plain, odd = (marked.where(condition).select(named.columns) for condition in (~is_odd, is_odd))
+    others = materialize_table(_respell(odd, spellings).unionByName(nameless))
+    return plain.unionByName(others).fillna("", ["given", "family"])
+
+
+def _respell(named: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The sightings with the ``spellings`` of those of their words that have one."""
+    named = materialize_table(named)
+    n_rows = named.count()
+    for part, hot in {part: find_hot_keys(named, [part], n_rows) for part in ("given", "family")}.items():
+        corrected = {part: F.coalesce("spelling", part), "has_rare_word": F.greatest("has_rare_word", "is_rare")}
         named = lookup(named, spellings.withColumnRenamed("word", part), [part], "left", hot).withColumns(corrected)
         named = named.drop("spelling", "is_rare")
-    return named.unionByName(nameless).fillna("", ["given", "family"]).distinct()
+    return named

@@ -1,5 +1,6 @@
 """Finding keys that are too frequent for one task, and joining without shuffling their rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.userlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+TASK_ROWS_SETTING = "spark.userlake.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # A key beyond the most frequent 2,000 holds at most 0.05% of the rows, which an ordinary shuffle can take.
 MAX_HOT_KEYS = 2_000
 
@@ -37,12 +41,15 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys((), ())
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], most_rows: int | None = None, least_tasks: int = 1
+) -> HotKeys:
     """Estimate, in one scan of the key columns, which keys are hot.
 
     A key is hot if it has more rows than an even shuffle would give one task, and at least
     ``spark.userlake.hotKeyRows``, below which splitting costs more than it saves. No scan is needed if
-    ``most_rows``, a known bound on the rows, is below that.
+    ``most_rows``, a known bound on the rows, is below that. The shuffle is taken to have the session's
+    number of partitions, or ``least_tasks`` if that is more.
     """
     conf = rows.sparkSession.conf
     threshold = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -59,10 +66,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int | None =
         .orderBy(F.desc("count"), "key_hash")
         .take(MAX_HOT_KEYS + 1)
     )
-    fair_share = counts.pop(None, 0) / int(conf.get("spark.sql.shuffle.partitions"))
+    fair_share = counts.pop(None, 0) / max(int(conf.get("spark.sql.shuffle.partitions")), least_tasks)
     return HotKeys(tuple(keys), tuple(key_hash for key_hash, count in counts.items() if count > fair_share))
 
 
+def gather_groups(rows: DataFrame, key: str, most_rows: int, fan_out: int = 1) -> tuple[DataFrame, HotKeys]:
+    """The rows of ordinary keys with each ``key`` in one task, and the hot keys, whose rows are left to the caller.
+
+    Windows and aggregates whose keys include ``key`` then need no further shuffle. There are enough tasks for each
+    to hold about ``spark.userlake.taskRows`` rows when each of at most ``most_rows`` has grown into ``fan_out``.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(most_rows * fan_out / task_rows))
+    hot = find_hot_keys(rows, [key], most_rows, n_tasks)
+    return (rows.where(~hot.condition()) if hot else rows).repartition(n_tasks, key), hot
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
