@@ -3,33 +3,68 @@
 Matches are counted without ever forming pairs, so a million copies of one name cost a million rows
 and not their square. Each user is filed under a few keys that only its matches share, and a running
 count over each key in order of ``id`` tells how many earlier users it meets there.
+
+The users of one city and day are brought into one task, which makes and counts their keys without
+shuffling them. Only for a city and day with too many users for that are the keys spread over tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from userlake.functions.dates import parse_utc_date
 from userlake.operators.edit_distance import EDIT_KEY, one_edit_keys
 from userlake.operators.ordered import min_before, scan, sum_before
 from userlake.operators.records import latest_records
-from userlake.operators.skew import lookup
-from userlake.session import materialize
+from userlake.operators.skew import NO_HOT_KEYS, HotKeys, gather_groups, lookup
+from userlake.session import materialize, materialize_table
 
 # A 128-bit hash of city, day and name.
 _NAME_KEY = ["name_high", "name_low"]
 
+# With two pieces, a common given name would be enough for two names to look alike.
+_PIECES = 3
+
 
 def find_double_signups(records: DataFrame) -> DataFrame:
     """Each current user who matches users of smaller id, with the least of them and their number."""
-    users = materialize(
+    users = materialize_table(
         latest_records(records, "nome", "cidade", "data_cadastro")
         .where((F.col("nome") != "") & (F.col("cidade") != ""))
         .select("id", "cidade", parse_utc_date(F.col("data_cadastro")).alias("day"), F.lower("nome").alias("name"))
-        .withColumns({key: F.xxhash64(F.lit(key), "cidade", "day", "name") for key in _NAME_KEY})
-    ).where(F.col("day").isNotNull())
+        # As a number, because Spark refuses to write dates before 1582 to Parquet.
+        .withColumn("day", F.unix_date("day"))
+    )
+    dated = users.where(F.col("day").isNotNull()).withColumn("block", F.xxhash64("cidade", "day"))
+    gathered, hot = gather_groups(dated, "block", users.count(), 2 * _PIECES)
+    matches = _count_earlier(_file_in_place(gathered), [*EDIT_KEY, "block"], NO_HOT_KEYS)
+    if not hot:
+        return matches
+    return matches.unionByName(_count_earlier(_file_across_tasks(dated.where(hot.condition())), EDIT_KEY))
+
+
+def _file_in_place(users: DataFrame) -> DataFrame:
+    """The keys of the users who may have a match. Users that are gathered by ``block`` are not shuffled."""
+    candidates = (
+        users.withColumn("remnant", F.explode(F.array(*_remnants())))
+        .withColumn("n_users", F.count("*").over(Window.partitionBy("remnant", "block")))
+        .where(F.col("n_users") > 1)
+        .select(*users.columns, F.length("name").alias("n_gaps"))
+        .distinct()
+    )
+    return one_edit_keys(candidates, "name", ["id", "block", "n_gaps"], scope=["cidade", "day"])
+
+
+def _file_across_tasks(users: DataFrame) -> DataFrame:
+    """The keys of the users who may have a match, for any number of users of one city, day and name."""
+    users = users.withColumns({key: F.xxhash64(F.lit(key), "cidade", "day", "name") for key in _NAME_KEY})
     keys = materialize(_keys_per_name(users.groupBy(*_NAME_KEY, "cidade", "day", "name").count()))
-    filed = materialize(lookup(users, keys, _NAME_KEY).select("id", "n_gaps", F.inline("keys")))
+    return materialize(lookup(users, keys, _NAME_KEY).select("id", "n_gaps", F.inline("keys")))
 
+
+def _count_earlier(filed: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """For each user the least and the number of the earlier matches that it meets under its ``keys``."""
     is_shortened = F.col("role") == "shortened"
     earlier = {
         "n_any": sum_before(F.lit(1)),
@@ -45,31 +80,38 @@ def find_double_signups(records: DataFrame) -> DataFrame:
     )
     first_id = F.when(is_shortened, F.col("first_whole")).otherwise(F.col("first_any"))
     return (
-        scan(filed, EDIT_KEY, ["id"], earlier)
+        scan(filed, keys, ["id"], earlier, hot)
         .where(first_id.isNotNull())
         .groupBy("id")
         .agg(F.min(first_id).alias("first_id"), F.sum(n_matches).alias("n_matches"))
     )
 
 
-def _loners(names: DataFrame) -> DataFrame:
-    """The names that cannot match a different one, which spares most names the many keys.
+def _remnants() -> list[Column]:
+    """Hashes of the city, the day and what remains of the name without each of its pieces.
 
-    One edit leaves the first or the last half of the shorter name intact. A loner shares neither
-    half with another name of the same city and day, be it as the shorter name or as the longer.
+    One edit touches only one piece of the shorter name, so names that match share a remnant. Each name
+    is cut twice: as the shorter of two names and as the longer.
     """
-    halves = [
-        F.xxhash64("cidade", "day", shorter, F.lit(side), part("name", F.shiftright(shorter, 1)))
-        for shorter in (F.length("name"), F.length("name") - 1)
-        for side, part in enumerate((F.left, F.right))
-    ]
+    remnants = []
+    for shorter in (F.length("name"), F.length("name") - 1):
+        for piece in range(_PIECES):
+            start, end = (F.floor(shorter * n / _PIECES).cast("int") for n in (piece, piece + 1))
+            before, after = F.left("name", start), F.right("name", shorter - end)
+            remnants.append(F.xxhash64("cidade", "day", shorter, F.lit(piece), before, after))
+    return remnants
+
+
+def _loners(names: DataFrame) -> DataFrame:
+    """The names that share no remnant and so cannot match a different one, which spares them the many keys."""
+    remnants = _remnants()
     return (
-        names.select(*_NAME_KEY, F.explode(F.array(*halves)).alias("half"))
-        .groupBy("half")
+        names.select(*_NAME_KEY, F.explode(F.array(*remnants)).alias("remnant"))
+        .groupBy("remnant")
         .agg(*(F.min(key).alias(key) for key in _NAME_KEY), F.count("*").alias("n_names"))
         .where(F.col("n_names") == 1)
         .groupBy(_NAME_KEY)
-        .agg((F.count("*") == len(halves)).alias("is_loner"))
+        .agg((F.count("*") == len(remnants)).alias("is_loner"))
         .where("is_loner")
     )
 
