@@ -1,11 +1,11 @@
 """Accounts that share e-mail addresses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from userlake.functions.text import mail_address
 from userlake.operators.components import connected_components
-from userlake.operators.skew import find_hot_keys, lookup
+from userlake.operators.skew import find_hot_keys, gather_groups, lookup
 
 # An address that more accounts than this hold is a placeholder and says nothing about them.
 MAX_HOLDERS = 50
@@ -18,10 +18,35 @@ def _with_address(records: DataFrame) -> DataFrame:
 
 def shared_addresses(records: DataFrame) -> DataFrame:
     """The addresses that several accounts hold, with their numbers of accounts, records and spellings."""
+    uses = _with_address(records).select("address", "id", "email", "record_id")
+    gathered, hot = gather_groups(uses, "address", records.count(), fan_out=3)
+    shared = _count_in_place(gathered)
+    return shared.unionByName(_count_across_tasks(uses.where(hot.condition()))) if hot else shared
+
+
+def _count_in_place(uses: DataFrame) -> DataFrame:
+    """The figures of addresses that each lie in one task, from three sorts and without a further shuffle."""
+    address = Window.partitionBy("address")
+    # The greatest dense rank of a column is its number of distinct values.
+    ranks = {f"{name}_rank": F.dense_rank().over(address.orderBy(name)) for name in ("id", "record_id", "email")}
+    return (
+        uses.withColumn("is_shared", F.min("id").over(address) != F.max("id").over(address))
+        .where("is_shared")
+        .withColumns(ranks)
+        .groupBy("address")
+        .agg(
+            F.max("id_rank").cast("long").alias("n_ids"),
+            F.min("id").alias("first_id"),
+            F.max("record_id_rank").cast("long").alias("n_records"),
+            F.max("email_rank").cast("long").alias("n_spellings"),
+        )
+    )
+
+
+def _count_across_tasks(uses: DataFrame) -> DataFrame:
+    """The figures of addresses that have too many records for one task."""
     return (
-        _with_address(records)
-        .select("address", "id", "email", "record_id")
-        .distinct()
+        uses.distinct()
         .groupBy("address")
         .agg(
             F.count_distinct("id").alias("n_ids"),
