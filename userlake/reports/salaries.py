@@ -12,7 +12,7 @@ from userlake.functions.text import state_code, state_or_blank
 from userlake.operators.ordered import last_before, scan
 from userlake.operators.quantiles import percentile, rank_values, value_at
 from userlake.operators.records import RECORD_ORDER, distinct_records, latest_records
-from userlake.operators.skew import find_hot_keys, lookup
+from userlake.operators.skew import find_hot_keys, gather_groups, lookup
 from userlake.reports.cities import with_city
 from userlake.session import materialize
 
@@ -73,11 +73,22 @@ def _least_amount(cents: int) -> float:
 def state_band_cube(users: DataFrame) -> DataFrame:
     """Rows, distinct users and salary figures by state and band, with ``ALL`` for what is summed over."""
     dimensions = {"estado": state_or_blank(F.col("cidade")), "faixa_salario": salary_band(F.col("salario"))}
+    placed = users.withColumns(dimensions)
+    figures = placed.cube(*dimensions).agg(F.count("*").alias("n_rows"), *salary_figures())
+
+    def count_ids(rows: DataFrame) -> DataFrame:
+        for name in dimensions:
+            rows = rows.withColumn(name, F.explode(F.array(name, F.lit("ALL"))))
+        return rows.distinct().groupBy(*dimensions).count()
+
+    # With each user's rows in one task, the tasks find their distinct users on their own and only counts move on.
+    members = placed.where(F.col("id").isNotNull()).select("id", *dimensions)
+    gathered, hot = gather_groups(members, "id", users.count(), 2 ** len(dimensions))
+    counts = count_ids(gathered).union(count_ids(members.where(hot.condition()))) if hot else count_ids(gathered)
     return (
-        users.withColumns(dimensions)
-        .cube(*dimensions)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"), *salary_figures())
-        .fillna("ALL", list(dimensions))
+        figures.fillna("ALL", list(dimensions))
+        .join(counts.groupBy(*dimensions).agg(F.sum("count").alias("n_ids")), list(dimensions), "left")
+        .fillna(0, ["n_ids"])
         .select(*dimensions, "n_rows", "n_ids", "salario_medio", "salario_min", "salario_max")
     )
 
