@@ -1,7 +1,10 @@
 """Linking accounts shuffles a record once for its name, and otherwise only where it may find a partner."""
 
+from pyspark.sql import functions as F
+
 from tests.costs import accounts_with_doubles, measured
 from userlake.matching.identity import link_accounts
+from userlake.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING, reduce_groups
 
 
 def test_a_record_is_not_shuffled_for_each_order_of_its_blocks(spark, tmp_path, set_conf):
@@ -10,3 +13,29 @@ def test_a_record_is_not_shuffled_for_each_order_of_its_blocks(spark, tmp_path,
         links = link_accounts(accounts_with_doubles(spark, 5000, 50)).collect()
     assert sorted((link.a, link.b) for link in links) == [(5000 + i, i) for i in range(50)]
     assert costs.shuffled_rows < 8 * 5050
+
+
+def test_common_names_and_crowded_days_add_little_to_the_shuffle(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Made up so that every record has the initial, the family name, the city and the day of some linked pair.
+    person = F.col("id") % 5000
+    given = F.translate(F.repeat(F.lpad(F.floor(person / 50), 2, "0"), 3), "0123456789", "bcdfghjklm")
+    crowd = {
+        "nome": F.concat(F.lit("A"), F.when(F.col("id") < 5025, given).otherwise(""), F.lit(" Lima")),
+        "cidade": F.concat(F.lit("City "), person % 50),
+        "data_cadastro": F.lit("2024-03-01"),
+    }
+    with measured(spark, tmp_path) as costs:
+        links = link_accounts(accounts_with_doubles(spark, 5000, 50).withColumns(crowd), min_probability=0).collect()
+    assert sorted((link.a, link.b) for link in links) == [(5000 + i, i) for i in range(50)]
+    assert costs.shuffled_rows < 6 * 5050
+
+
+def test_groups_are_reduced_exactly_in_small_tasks_even_with_a_hot_key(spark, tmp_path, set_conf):
+    set_conf(HOT_KEY_ROWS_SETTING, "1000")
+    set_conf(TASK_ROWS_SETTING, "1000")
+    rows = spark.range(40_000).selectExpr("if(id < 20000, id div 2, -1) as key")
+    with measured(spark, tmp_path) as costs:
+        counts = reduce_groups(rows, "key", lambda part: part.groupBy("key").count(), 40_000).collect()
+    assert sorted(counts) == [(-1, 20_000), *((key, 2) for key in range(10_000))]
+    assert costs.most_rows_in_a_task < 5000

@@ -27,7 +27,7 @@ from userlake.matching.sightings import find_sightings
 from userlake.operators.key_filter import KeyFilter
 from userlake.operators.ordered import next_row, scan
 from userlake.operators.records import RECORD_ORDER
-from userlake.operators.skew import NO_HOT_KEYS, HotKeys, gather_groups, lookup
+from userlake.operators.skew import NO_HOT_KEYS, HotKeys, gather_groups, lookup, reduce_groups
 from userlake.session import materialize_table
 from userlake.sources.lake import Lake
 
@@ -70,19 +70,47 @@ def _city_and_day(sighting: Column) -> Column:
     return F.xxhash64(F.lit("city"), sighting.city, F.floor(sighting.signed_up / SECONDS_PER_DAY))
 
 
-def _neighbours(sightings: DataFrame) -> DataFrame:
+def _count_by_mailbox(sightings: DataFrame, n_sightings: int) -> DataFrame:
+    """Rows whose ``count`` adds up to the holders of each name ``trait``, and of each trait that ``is_address``.
+
+    A name is counted by its addresses, so that one person's many accounts do not make it seem common. An address is
+    counted by its accounts, and left out if it has only one. One shuffle by mailbox thus serves all of these counts.
+    """
+    a, mailbox, name = F.col("a"), F.col("mailbox"), F.struct("given", "family")
+    held = [(_letters(name), mailbox), (_initialled(name), mailbox), (mailbox, F.col("id"))]
+    holdings = F.array(*(F.struct(trait.alias("trait"), holder.alias("holder")) for trait, holder in held))
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.select(mailbox, F.inline(holdings)).distinct().groupBy(mailbox, "trait").count()
+
+    owners = sightings.select(F.coalesce(_address(a), a.id).alias("mailbox"), "a.id", "a.given", "a.family")
+    counts = reduce_groups(owners, "mailbox", count, n_sightings, len(held))
+    counts = counts.select("trait", "count", (F.col("trait") == mailbox).alias("is_address"))
+    return counts.where(~F.col("is_address") | (F.col("count") > 1))
+
+
+def _count_holders(claims: DataFrame, sightings: DataFrame, n_sightings: int, by_mailbox: DataFrame) -> DataFrame:
+    """The ``count`` of holders of each ``trait`` of the ``claims`` that has more than two, and of a few others."""
+    a, claimed = F.col("a"), KeyFilter(claims, "trait")
+    signups = claimed.keep(sightings.select(_city_and_day(a).alias("trait"), "a.id"), "trait")
+    days = reduce_groups(signups, "trait", lambda rows: rows.distinct().groupBy("trait").count(), n_sightings)
+    others = claimed.keep(by_mailbox, "trait").groupBy("trait").agg(F.sum("count").alias("count"))
+    return materialize_table(days.union(others).where("count > 2"))
+
+
+def _neighbours(sightings: DataFrame, n_sightings: int, shared_addresses: DataFrame) -> DataFrame:
     """Each sighting ``a`` beside the next one, ``b``, in each of its blocks."""
     a = F.col("a")
     by_name = sightings.withColumn("block", _letters(a))
     by_address = sightings.withColumn("block", _address(a)).where(a.address.isNotNull())
     # An address of one account pairs nobody, and most addresses are such.
-    owners = by_address.groupBy("block").agg((F.min(a.id) != F.max(a.id)).alias("is_shared"))
-    by_address = materialize_table(KeyFilter(owners.where("is_shared"), "block").keep(by_address, "block"))
-    namesakes = _neighbours_in_blocks(by_name, a.address, F.reverse(a.address))
-    return namesakes.union(_neighbours_in_blocks(by_address, _spelt(a), F.concat(a.family, a.given)))
+    by_address = materialize_table(KeyFilter(shared_addresses, "trait").keep(by_address, "block"))
+    namesakes = _neighbours_in_blocks(by_name, n_sightings, a.address, F.reverse(a.address))
+    sharers = _neighbours_in_blocks(by_address, by_address.count(), _spelt(a), F.concat(a.family, a.given))
+    return namesakes.union(sharers)
 
 
-def _neighbours_in_blocks(sightings: DataFrame, *orders: Column) -> DataFrame:
+def _neighbours_in_blocks(sightings: DataFrame, n_sightings: int, *orders: Column) -> DataFrame:
     """The neighbours within each ``block`` in each of the ``orders``, and by time within each of its cities.
 
     A block is shuffled once for all of these passes.
@@ -104,7 +132,7 @@ def _neighbours_in_blocks(sightings: DataFrame, *orders: Column) -> DataFrame:
         ordered = scan(placed, ["pass", "block"], ["order", "time", "tie"], {"next": next_row("a")}, hot)
         return ordered.select(a, F.col("next.a").alias("b")).where(F.col("a.id") != F.col("b.id"))
 
-    gathered, hot = gather_groups(sightings, "block", sightings.count(), len(passes))
+    gathered, hot = gather_groups(sightings, "block", n_sightings, len(passes))
     ordinary = pairs(gathered, NO_HOT_KEYS)
     return ordinary.union(pairs(sightings.where(hot.condition()), hot)) if hot else ordinary
 
@@ -155,19 +183,12 @@ def _agreements(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _with_chance(agreements: DataFrame, sightings: DataFrame, n_accounts: int) -> DataFrame:
-    """Add the ``chance`` that some stranger would agree with the account as well."""
-    a = F.col("a")
-    # A name is counted by its addresses, so that one person's many accounts do not make it seem common.
-    mailbox = F.coalesce(_address(a), a.id)
-    held = [(_letters(a), mailbox), (_initialled(a), mailbox), (_address(a), a.id), (_city_and_day(a), a.id)]
-    holdings = F.array(*(F.struct(trait.alias("trait"), holder.alias("holder")) for trait, holder in held))
-    claims = agreements.withColumn("trait", F.explode("traits"))
-    claimed = KeyFilter(claims, "trait").keep(sightings.select(F.inline(holdings)), "trait")
-    shared = lookup(claims, claimed.distinct().groupBy("trait").count().where("count > 2"), ["trait"], "left")
+def _with_chance(claims: DataFrame, holders: DataFrame, n_accounts: int) -> DataFrame:
+    """From one claim per agreement and ``trait``: the ``chance`` that some stranger would agree as well."""
+    shared = lookup(claims, holders, ["trait"], "left")
     share = F.coalesce(F.col("count") - 1, F.lit(1)) / (n_accounts + _UNSEEN_ACCOUNTS)
     strangers = (n_accounts + _UNSEEN_ACCOUNTS) * F.col("factor") * F.product(share)
-    by_sighting = shared.groupBy(agreements.columns).agg((-F.expm1(-strangers)).alias("chance"))
+    by_sighting = shared.groupBy(claims.drop("trait").columns).agg((-F.expm1(-strangers)).alias("chance"))
     return by_sighting.groupBy("a", "b", "kind").agg(F.min("chance").alias("chance"))
 
 
@@ -194,10 +215,13 @@ def _learn_double_rates(candidates: DataFrame, n_accounts: int) -> dict[str, flo
 
 def link_accounts(records: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Links ``(a, b)`` between accounts of one person, with the ``kind`` of evidence and its ``probability``."""
-    sightings = find_sightings(records).select(F.struct("*").alias("a"))
-    n_accounts = sightings.select("a.id").distinct().count()
-    agreements = materialize_table(_agreements(_neighbours(sightings)).distinct())
-    candidates = materialize_table(_with_chance(agreements, sightings, n_accounts))
+    found, n_accounts = find_sightings(records)
+    sightings, n_sightings = found.select(F.struct("*").alias("a")), found.count()
+    by_mailbox = materialize_table(_count_by_mailbox(sightings, n_sightings))
+    neighbours = _neighbours(sightings, n_sightings, by_mailbox.where("is_address"))
+    claims = materialize_table(_agreements(neighbours).distinct()).withColumn("trait", F.explode("traits"))
+    holders = _count_holders(claims, sightings, n_sightings, by_mailbox)
+    candidates = materialize_table(_with_chance(claims, holders, n_accounts))
 
     rates = _learn_double_rates(candidates, n_accounts)
     rate = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in rates.items()), F.lit(0.0))

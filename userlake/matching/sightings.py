@@ -7,7 +7,7 @@ from userlake.functions.dates import parse_timestamp
 from userlake.functions.text import city_name_key, fold, mail_address
 from userlake.operators.edit_distance import EDIT_KEY, one_edit_keys
 from userlake.operators.key_filter import KeyFilter
-from userlake.operators.skew import find_hot_keys, lookup
+from userlake.operators.skew import find_hot_keys, lookup, reduce_groups
 from userlake.session import materialize_table, spread
 
 # A word is taken for a misspelling of a near word that is this many times as frequent.
@@ -49,9 +49,16 @@ def learn_spellings(uses: DataFrame) -> DataFrame:
     )
 
 
-def find_sightings(records: DataFrame) -> DataFrame:
-    """Each record's ``id``, ``given``, ``family``, ``has_rare_word``, ``address``, ``city`` and ``signed_up``.
+def _words_by_account(names: DataFrame) -> DataFrame:
+    """Per account a row for each distinct ``word``, and one without; if that is all, it has a ``nameless_id``."""
+    uses = names.withColumn("word", F.explode(F.array("given", "family", F.lit(None))))
+    return uses.groupBy("id", "word").agg(F.when(F.count("given") == 0, F.col("id")).alias("nameless_id")).drop("id")
 
+
+def find_sightings(records: DataFrame) -> tuple[DataFrame, int]:
+    """The sightings in the records, and the number of their accounts.
+
+    A sighting is a record's ``id``, ``given``, ``family``, ``has_rare_word``, ``address``, ``city`` and ``signed_up``.
     A name of one word has an empty ``family``. Both parts are empty only for an account that has no name in any
     record; other nameless records are left out. The result is read from stored tables without a shuffle.
     """
@@ -68,12 +75,17 @@ def find_sightings(records: DataFrame) -> DataFrame:
             F.nullif(city_name_key(F.col("cidade")), F.lit("")).alias("city"),
             F.unix_seconds(parse_timestamp(F.col("data_cadastro"))).alias("signed_up"),
         )
+        # With namesakes side by side, this table and every shuffle of it compress far better.
+        .sortWithinPartitions("family", "given", "id")
     )
-    never_named = sightings.groupBy("id").agg(F.count("given").alias("n_names")).where(F.col("n_names") == 0)
-    nameless = lookup(sightings.where(F.col("given").isNull()), never_named.select("id"), ["id"])
+    names = sightings.select("id", "given", "family")
+    account_words = materialize_table(reduce_groups(names, "id", _words_by_account, sightings.count(), fan_out=3))
+    n_accounts = account_words.where(F.col("word").isNull()).count()
+    never_named = account_words.select(F.col("nameless_id").alias("id")).dropna()
+    nameless = lookup(sightings.where(F.col("given").isNull()), never_named, ["id"])
 
     named = sightings.where(F.col("given").isNotNull())
-    uses = named.select("id", F.explode(F.array_compact(F.array("given", "family"))).alias("word")).distinct()
+    uses = account_words.select("word").dropna()
     is_unusual = (F.col("spelling") != F.col("word")) | F.col("is_rare")
     spellings = materialize_table(learn_spellings(uses).where(is_unusual))
 
@@ -83,7 +95,7 @@ def find_sightings(records: DataFrame) -> DataFrame:
     is_odd = F.col("odd_given") | F.col("odd_family")
     plain, odd = (marked.where(condition).select(named.columns) for condition in (~is_odd, is_odd))
     others = materialize_table(_respell(odd, spellings).unionByName(nameless))
-    return plain.unionByName(others).fillna("", ["given", "family"])
+    return plain.unionByName(others).fillna("", ["given", "family"]), n_accounts
 
 
 def _respell(named: DataFrame, spellings: DataFrame) -> DataFrame:

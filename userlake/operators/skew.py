@@ -1,7 +1,7 @@
 """Finding keys that are too frequent for one task, and joining without shuffling their rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -83,6 +83,18 @@ def gather_groups(rows: DataFrame, key: str, most_rows: int, fan_out: int = 1) -
     return (rows.where(~hot.condition()) if hot else rows).repartition(n_tasks, key), hot
 
 
+def reduce_groups(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], most_rows: int, fan_out: int = 1
+) -> DataFrame:
+    """Apply ``reduce``, whose aggregates all have ``key`` among their keys, in the tasks of :func:`gather_groups`.
+
+    This suits groups of mostly a few rows. Reducing those before the shuffle saves little, and takes a hash table
+    of a whole input split, which spills. Only the rows of hot keys are reduced that way.
+    """
+    gathered, hot = gather_groups(rows, key, most_rows, fan_out)
+    return reduce(gathered).union(reduce(rows.where(hot.condition()))) if hot else reduce(gathered)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
