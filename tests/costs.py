@@ -1,4 +1,4 @@
-"""What jobs shuffle and hold, according to Spark's event log, and records to try them on."""
+"""What jobs read, shuffle and hold, according to Spark's event log, and records to try them on."""
 
 import json
 import tempfile
@@ -13,6 +13,7 @@ from tests.support import raw_user
 
 @dataclass
 class Costs:
+    read_rows: int = 0
     shuffled_rows: int = 0
     most_rows_in_a_task: int = 0
 
@@ -38,6 +39,7 @@ def measured(spark, tmp_path):
     for event in map(json.loads, (folder / "costs").read_bytes().splitlines()):
         if task := event.get("Task Metrics"):
             n_read = task["Shuffle Read Metrics"]["Total Records Read"]
+            costs.read_rows += task["Input Metrics"]["Records Read"]
             costs.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             costs.most_rows_in_a_task = max(costs.most_rows_in_a_task, n_read)
 

Read the stored users once in a large users_upsert merge

Symptom: a merge big enough to rewrite the table scanned and shuffled all stored users twice, once to find the changed ones and once to copy the rest.
Evidence: on 1.9 million raw records two stages each read all 1,295,937 stored users, and the resolved rows were cached and counted between them.
Fix: KeyedTable.merge counts the incoming rows per bucket first; when every bucket must be read and rewritten anyway, one full outer join yields the whole new table. Callers opt in with keeps_others, and small merges still write only their own rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 906 -> 715 s, shuffle 7.91 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 4.51 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3384 -> 2734 s, shuffle 48.24 -> 40.43 GB, spill 0.00 -> 0.00 GB, read 62.39 -> 27.49 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 843 -> 711 s, shuffle 7.82 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 10.23 -> 4.50 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -49,20 +49,24 @@ def merge_responses(responses: DataFrame, lake: Lake) -> DataFrame:
     merge_no = table.version() + 1
 
     def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        old, new = F.col("old"), F.col("new")
-        pairs = incoming.select("id", F.struct(*_VALUES).alias("new")).join(
-            stored.select("id", F.struct(*_VALUES).alias("old")), "id", "left"
+        pairs = stored.alias("old").join(incoming.alias("new"), F.col("old.id") == F.col("new.id"), "full")
+        is_untouched, is_stale = F.col("new.id").isNull(), F.col("new.fetched_at") < F.col("old.fetched_at")
+        values = (
+            F.when(is_untouched | is_stale, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
+            for name in ("id", *_VALUES)
+        )
+        action = F.when(F.col("old.id").isNull(), "inserted").when(is_stale, "stale").otherwise("updated")
+        return pairs.select(
+            *values,
+            F.when(is_untouched, F.col("old.action")).otherwise(action).alias("action"),
+            F.when(is_untouched, F.col("old.merge_no")).otherwise(merge_no).alias("merge_no"),
         )
-        action = F.when(old.isNull(), "inserted").when(new.fetched_at < old.fetched_at, "stale").otherwise("updated")
-        winner = F.when(F.col("action").isin("inserted", "updated"), new).otherwise(old)
-        decided = pairs.withColumn("action", action).withColumn("winner", winner)
-        return decided.select("id", "winner.*", "action", F.lit(merge_no).alias("merge_no"))
 
     with cached(unpack_responses(responses)) as unpacked:
         quarantine_responses(unpacked, lake)
         records = good_records(unpacked)
         lake.replace(RECORDS_WITHOUT_ID, records.where(F.col("id").isNull()))
-        table.merge(latest_per_key(records, "id", ["fetched_at", "response_id", "pos"]), resolve)
+        table.merge(latest_per_key(records, "id", ["fetched_at", "response_id", "pos"]), resolve, keeps_others=True)
 
     action = F.when(F.col("merge_no") == merge_no, F.col("action")).otherwise("kept")
     return table.read().select("id", *_VALUES, action.alias("action"))

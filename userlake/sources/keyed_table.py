@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 
@@ -36,6 +36,15 @@ class _Pointer:
     waiting_folders: int = 0
     waiting_rows: int = 0
 
+    def has_room_for(self, n_rows: int) -> bool:
+        """Whether so many more rows may wait beside the buckets."""
+        is_few = self.waiting_rows + n_rows < _REWRITE_SHARE * self.bucket_rows
+        return is_few and self.waiting_folders < _MAX_WAITING_FOLDERS
+
+    def bytes_with(self, n_rows: int) -> float:
+        """About how large the table is with so many more rows."""
+        return (self.bucket_rows + self.waiting_rows + n_rows) * self.bytes_per_row
+
 
 class KeyedTable:
     """Rows in hash buckets of ``key``, and later upserts that wait beside them and are applied on reading.
@@ -67,13 +76,17 @@ class KeyedTable:
         pointer = self._pointer()
         return self._read(pointer, pointer.filled_buckets)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``. Only the buckets of those keys are read."""
+    def rows_for(self, keys: DataFrame, buckets: Collection[int] = (), exact: bool = True) -> DataFrame:
+        """The stored rows whose key occurs in ``keys``. Only their ``buckets`` are read; pass these if known.
+
+        Unless ``exact``, the other rows of those buckets and all waiting rows come along, which spares a join.
+        """
         pointer = self._pointer()
-        buckets = set(pointer.filled_buckets)
-        if len(buckets) > 1:
-            buckets &= {row.bucket for row in keys.select(self._bucket(pointer.n_buckets)).distinct().collect()}
-        return self._read(pointer, buckets).join(keys, self.key, "left_semi").select(self.schema.names)
+        needed = set(pointer.filled_buckets)
+        if len(needed) > 1:
+            needed &= set(buckets or self._rows_per_bucket(pointer, keys))
+        rows = self._read(pointer, needed)
+        return rows.join(keys, self.key, "left_semi").select(self.schema.names) if exact else rows
 
     def upsert(self, changes: DataFrame) -> None:
         """Add ``changes``, which hold each key at most once."""
@@ -81,28 +94,41 @@ class KeyedTable:
         with cached(changes.select(self.schema.names)) as rows:
             if not (n_rows := rows.count()):
                 return
-            grown = replace(pointer, version=pointer.version + 1, waiting_rows=pointer.waiting_rows + n_rows)
             numbered = rows.withColumn("upsert_no", F.lit(pointer.waiting_folders))
-            is_few = grown.waiting_rows < _REWRITE_SHARE * pointer.bucket_rows
-            if is_few and pointer.waiting_folders < _MAX_WAITING_FOLDERS:
+            if pointer.has_room_for(n_rows):
                 partition_replacer(numbered.hint("rebalance"), "upsert_no").parquet(f"{self.location}/waiting")
-                moved = replace(grown, waiting_folders=pointer.waiting_folders + 1)
+                n_waiting = pointer.waiting_rows + n_rows
+                self._commit(replace(pointer, waiting_folders=pointer.waiting_folders + 1, waiting_rows=n_waiting))
+                return
+            if pointer.bucket_rows:
+                stored = self._buckets(pointer, pointer.filled_buckets)
+                rows = self._apply(self._waiting(pointer).union(numbered), stored)
+            self._rewrite_buckets(pointer, rows, pointer.bytes_with(n_rows))
+
+    def merge(
+        self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame], keeps_others: bool = False
+    ) -> None:
+        """Upsert ``resolve(stored, changes)``, where ``stored`` holds just the rows with the keys of ``changes``.
+
+        ``keeps_others`` promises that ``resolve`` would return any further stored rows unchanged. A merge that has
+        to read and rewrite all buckets then hands it the whole table, which is thus read once instead of twice.
+        """
+        pointer = self._pointer()
+        with cached(changes):
+            # Under an ``order``, a resolved row must still compete with the stored one.
+            counts = self._rows_per_bucket(pointer, changes) if keeps_others and not self.order else {}
+            n_rows = sum(counts.values())
+            meets_all_buckets = pointer.filled_buckets and counts.keys() >= set(pointer.filled_buckets)
+            if meets_all_buckets and not pointer.has_room_for(n_rows):
+                stored = self.rows_for(changes, counts.keys(), exact=False)
+                merged = resolve(stored, changes.where(F.col(self.key).isNotNull()))
+                self._rewrite_buckets(pointer, merged.select(self.schema.names), pointer.bytes_with(n_rows))
             else:
-                moved = self._rewrite_buckets(grown, numbered)
-        filesystem.write_text(self.spark, self._pointer_file(moved.version), json.dumps(asdict(moved)))
+                self.upsert(resolve(self.rows_for(changes, counts.keys()), changes))
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Upsert ``resolve(stored, changes)``, where ``stored`` holds just the rows with the keys of ``changes``."""
-        with cached(changes):
-            self.upsert(resolve(self.rows_for(changes), changes))
-
-    def _rewrite_buckets(self, pointer: _Pointer, newest: DataFrame) -> _Pointer:
-        """Write the whole table, with the ``newest`` upsert, to the idle side."""
-        rows = newest.drop("upsert_no")
-        if pointer.bucket_rows:
-            rows = self._apply(self._waiting(pointer).union(newest), self._buckets(pointer, pointer.filled_buckets))
-        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        n_buckets = math.ceil((pointer.bucket_rows + pointer.waiting_rows) * pointer.bytes_per_row / bucket_bytes)
+    def _rewrite_buckets(self, pointer: _Pointer, rows: DataFrame, n_bytes: float) -> None:
+        """Write ``rows``, the whole table of about ``n_bytes``, to the idle side and make that side live."""
+        n_buckets = math.ceil(n_bytes / int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES))))
         side, written = 1 - pointer.side, Observation()
         # The rebalance lets several tasks write one bucket.
         placed = rows.select("*", self._bucket(n_buckets)).hint("rebalance", "bucket" if n_buckets > 1 else self.key)
@@ -111,7 +137,12 @@ class KeyedTable:
 
         moved = _Pointer(pointer.version, side, n_buckets, sorted(written.get["buckets"]), written.get["n_rows"])
         typical = filesystem.size_of(self.spark, self._bucket_folder(moved, moved.filled_buckets[0]))
-        return replace(moved, bytes_per_row=typical * len(moved.filled_buckets) / moved.bucket_rows)
+        self._commit(replace(moved, bytes_per_row=typical * len(moved.filled_buckets) / moved.bucket_rows))
+
+    def _commit(self, pointer: _Pointer) -> None:
+        """Make the folders that ``pointer`` names live, as the next version."""
+        moved = replace(pointer, version=pointer.version + 1)
+        filesystem.write_text(self.spark, self._pointer_file(moved.version), json.dumps(asdict(moved)))
 
     def _read(self, pointer: _Pointer, buckets: Iterable[int]) -> DataFrame:
         stored = self._buckets(pointer, buckets)
@@ -129,6 +160,9 @@ class KeyedTable:
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(n_buckets)).alias("bucket")
 
+    def _rows_per_bucket(self, pointer: _Pointer, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(pointer.n_buckets)).count().collect())
+
     def _bucket_folder(self, pointer: _Pointer, bucket: int) -> str:
         return f"{self.location}/side={pointer.side}/bucket={bucket}"
 
