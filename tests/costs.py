@@ -13,6 +13,7 @@ from tests.support import raw_user
 
 @dataclass
 class Costs:
+    stages: int = 0
     read_rows: int = 0
     shuffled_rows: int = 0
     most_rows_in_a_task: int = 0
@@ -37,6 +38,7 @@ def measured(spark, tmp_path):
         context.removeSparkListener(listener)
         listener.stop()
     for event in map(json.loads, (folder / "costs").read_bytes().splitlines()):
+        costs.stages += event["Event"] == "SparkListenerStageCompleted"
         if task := event.get("Task Metrics"):
             n_read = task["Shuffle Read Metrics"]["Total Records Read"]
             costs.read_rows += task["Input Metrics"]["Records Read"]

@@ -1,13 +1,17 @@
 """Upserts read the stored table no more often than they must, and give the same rows on every route."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.costs import measured, numbered_records
-from tests.support import failing, frame, utc
+from tests.support import failing, frame, raw_user, utc, write_table
 from userlake.plans.current_users import current_users_table, merge_responses, seed_current_users
+from userlake.session import estimated_bytes
 from userlake.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
+from userlake.sources.tables import read_path, stream_path
+from userlake.streaming.ingest import LatestUsers
 
 EARLIER, STORED, LATER = utc("2024-07-01"), utc("2024-08-01"), utc("2024-09-01")
 
@@ -22,6 +26,10 @@ def things(spark, *rows):
     return spark.createDataFrame(list(rows), "id long, value string")
 
 
+def buckets_of(table):
+    return {Path(path).parent.name for path in table.read().inputFiles()}
+
+
 def newer_or_stored(stored, new):
     return stored.join(new, "id", "left_anti").union(new)
 
@@ -71,3 +79,35 @@ def test_a_merge_in_one_pass_treats_stops_null_keys_and_the_order_alike(spark, l
 
     table.merge(changes, newer_or_stored, keeps_others)
     assert table.read().orderBy("id").collect() == [(None, "old"), (1, winner), (2, None)]
+
+
+def test_a_first_load_is_bucketed_by_the_size_of_its_files_without_a_count(spark, lake, tmp_path, set_conf):
+    source, job = tmp_path / "records.parquet", LatestUsers(lake)
+    write_table(source, "raw_users", [raw_user(number, id=number % 500) for number in range(1000)])
+    set_conf(BUCKET_BYTES_SETTING, str(source.stat().st_size // 4 + 1))
+    with measured(spark, tmp_path) as streamed:
+        job.catch_up(stream_path(spark, str(source), "raw_users"))
+    with measured(spark, tmp_path) as seeded:
+        seed_current_users(read_path(spark, str(source), "raw_users"), lake)
+    assert (streamed.stages, streamed.read_rows) == (seeded.stages, seeded.read_rows) == (3, 1000)
+    for table in (job.table, current_users_table(lake)):
+        assert (table.read().count(), len(buckets_of(table))) == (500, 4)
+        assert table.rows_for(spark.range(7, 8)).select("email").collect() == [("user507@mail.example",)]
+
+
+def test_a_first_load_of_unknown_size_is_counted(spark, lake):
+    rows = things(spark, *((number, "old") for number in range(20)))
+    table = KeyedTable(lake, "things", "id", rows.schema)
+    table.upsert(rows, estimated_bytes(rows))
+    assert (table.read().count(), len(buckets_of(table))) == (20, 1)
+
+
+@pytest.mark.parametrize("records", [[], [raw_user(1, id=None)]], ids=["no rows", "no ids"])
+def test_a_first_load_without_users_leaves_the_table_empty(spark, lake, tmp_path, records):
+    source, job = tmp_path / "arriving", LatestUsers(lake)
+    for number, (arrived, expected) in enumerate([(records, []), ([raw_user(2, nome=None)] * 2, [(2, None)])]):
+        write_table(source / f"{number}.parquet", "raw_users", arrived)
+        job.catch_up(stream_path(spark, str(source), "raw_users"))
+        seed_current_users(read_path(spark, str(source), "raw_users"), lake)
+        for table in (job.table, current_users_table(lake)):
+            assert (table.version(), table.read().select("id", "nome").collect()) == (number, expected)

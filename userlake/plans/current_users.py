@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 from userlake.operators.records import latest_per_key, latest_records
 from userlake.plans.etl import quarantine_responses
 from userlake.schemas import API_USER
-from userlake.session import cached
+from userlake.session import cached, estimated_bytes
 from userlake.sources.api_json import good_records, unpack_responses
 from userlake.sources.keyed_table import KeyedTable
 from userlake.sources.lake import Lake
@@ -36,7 +36,7 @@ def seed_current_users(records: DataFrame, lake: Lake) -> None:
     table = current_users_table(lake)
     if table.version() == 0:
         users = latest_records(records, *_USER_FIELDS).drop("record_id")
-        table.upsert(users.withColumns({"action": F.lit("inserted"), "merge_no": F.lit(1)}))
+        table.upsert(users.withColumns({"action": F.lit("inserted"), "merge_no": F.lit(1)}), estimated_bytes(records))
 
 
 def merge_responses(responses: DataFrame, lake: Lake) -> DataFrame:

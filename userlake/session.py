Write the first batch of stream_latest_users without caching it

Symptom: the first load of a keyed table cached all its rows and scanned them twice, once just to count them.
Evidence: on 1.9 million raw records the source was read once, but 144 MB of users were cached and read back twice, and 3 of the 7 stages existed only for that.
Fix: KeyedTable.upsert takes an expected size and chooses an empty table's buckets from it. The stream and the seed of users_upsert pass the size of their input files; input of unknown size is still counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 592 -> 484 s, shuffle 3.53 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 1.60 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3684 -> 3137 s, shuffle 55.05 -> 43.83 GB, spill 0.00 -> 0.00 GB, read 50.69 -> 25.71 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 562 -> 466 s, shuffle 3.49 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 1.60 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -70,6 +70,11 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's guess at the size of ``rows``: that of their files, or a huge one if it has no clue."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table from :func:`materialize_table` is within the session's limit for broadcasts."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -88,10 +88,18 @@ class KeyedTable:
         rows = self._read(pointer, needed)
         return rows.join(keys, self.key, "left_semi").select(self.schema.names) if exact else rows
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Add ``changes``, which hold each key at most once."""
-        pointer = self._pointer()
-        with cached(changes.select(self.schema.names)) as rows:
+    def upsert(self, changes: DataFrame, expected_bytes: int | None = None) -> None:
+        """Add ``changes``, which hold each key at most once.
+
+        Given their rough size in ``expected_bytes``, a table's first rows are written without being cached and
+        counted. A size of more than a bucket for each shuffle partition is taken for a blind guess and ignored.
+        """
+        pointer, rows = self._pointer(), changes.select(self.schema.names)
+        most_bytes = self._bucket_bytes() * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if not pointer.version and expected_bytes and expected_bytes <= most_bytes:
+            self._rewrite_buckets(pointer, rows, expected_bytes)
+            return
+        with cached(rows):
             if not (n_rows := rows.count()):
                 return
             numbered = rows.withColumn("upsert_no", F.lit(pointer.waiting_folders))
@@ -128,12 +136,14 @@ class KeyedTable:
 
     def _rewrite_buckets(self, pointer: _Pointer, rows: DataFrame, n_bytes: float) -> None:
         """Write ``rows``, the whole table of about ``n_bytes``, to the idle side and make that side live."""
-        n_buckets = math.ceil(n_bytes / int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES))))
+        n_buckets = math.ceil(n_bytes / self._bucket_bytes())
         side, written = 1 - pointer.side, Observation()
         # The rebalance lets several tasks write one bucket.
         placed = rows.select("*", self._bucket(n_buckets)).hint("rebalance", "bucket" if n_buckets > 1 else self.key)
         watched = placed.observe(written, F.collect_set("bucket").alias("buckets"), F.count("*").alias("n_rows"))
         partition_replacer(watched.withColumn("side", F.lit(side)), "side", "bucket").parquet(self.location)
+        if not written.get["n_rows"]:
+            return
 
         moved = _Pointer(pointer.version, side, n_buckets, sorted(written.get["buckets"]), written.get["n_rows"])
         typical = filesystem.size_of(self.spark, self._bucket_folder(moved, moved.filled_buckets[0]))
@@ -160,6 +170,9 @@ class KeyedTable:
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(n_buckets)).alias("bucket")
 
+    def _bucket_bytes(self) -> int:
+        return int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+
     def _rows_per_bucket(self, pointer: _Pointer, rows: DataFrame) -> dict[int, int]:
         return dict(rows.groupBy(self._bucket(pointer.n_buckets)).count().collect())
 

@@ -10,7 +10,7 @@ from userlake.functions.dates import utc_month
 from userlake.operators.records import RECORD_ORDER, distinct_records, latest_records
 from userlake.plans.etl import silver_records
 from userlake.plans.silver import SILVER_COLUMNS, to_silver
-from userlake.session import cached, run_together
+from userlake.session import cached, estimated_bytes, run_together
 from userlake.sources.api_json import rejected_responses, unpack_responses
 from userlake.sources.keyed_table import KeyedTable
 from userlake.sources.lake import Lake
@@ -57,7 +57,7 @@ class LatestUsers(StreamingJob):
         self.table = KeyedTable(lake, self.name, "id", self._silver(self._no_input()).schema, RECORD_ORDER)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self._silver(latest_records(batch)))
+        self.table.upsert(self._silver(latest_records(batch)), estimated_bytes(batch))
 
     def result(self) -> DataFrame:
         return self.table.read()
