@@ -117,22 +117,23 @@ def _place_in_cells(vectors: DataFrame, min_cosine: float, cell_rows: int) -> Da
     needed = F.ceil(F.log(_SHRINKAGE_PER_AXIS, F.count("*") / cell_rows))
     axes = F.least(F.greatest(needed, F.lit(0)), F.lit(_BLOCK_AXES)).cast("int").alias("axes")
     blocks = (F.size("rotated") / _BLOCK_AXES).cast("int")
-    radius = F.ceil(_radius(min_cosine, blocks))
+    radius, guest, walls = F.col("radius"), F.col("guest"), F.col("walls")
 
-    def cell_of(coordinate: Column) -> Column:
-        return F.floor(coordinate / (_CELL_RADII * radius))
+    # One expression per axis, because Spark compiles these but interprets lambdas over arrays.
+    def cell_on(axis: int, offset: int | Column = 0) -> Column:
+        coordinate = F.get("rotated", F.col("block") * _BLOCK_AXES + axis)
+        return F.when(F.col("axes") > axis, F.floor((coordinate + offset) / (_CELL_RADII * radius)))
 
-    bits = F.transform("point", lambda x, axis: (cell_of(x + radius) - cell_of(x)) * F.pow(2, axis))
-    near_walls = F.aggregate(bits, F.lit(0.0), lambda total, bit: total + bit).cast("int")
-    subsets = F.filter(F.sequence(F.lit(0), "walls"), lambda guest: guest.bitwiseAND(F.col("walls")) == guest)
-    cell = F.transform("point", lambda x, axis: cell_of(x) + F.getbit("guest", axis))
+    bits = (F.when(cell_on(axis, radius) > cell_on(axis), 1 << axis).otherwise(0) for axis in range(_BLOCK_AXES))
+    cell = (cell_on(axis) + F.getbit(guest, F.lit(axis)) for axis in range(_BLOCK_AXES))
     return (
         attach(vectors, vectors.groupBy("space").agg(axes), ["space"])
+        .withColumn("radius", F.ceil(_radius(min_cosine, blocks)))
         .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("point", F.slice("rotated", F.col("block") * _BLOCK_AXES + 1, F.col("axes")))
-        .withColumn("walls", near_walls)
-        .withColumn("guest", F.explode(subsets))
-        .withColumn("cell", F.concat_ws(",", cell.cast("array<string>")))
+        .withColumn("walls", sum(bits))
+        .withColumn("guest", F.explode(F.sequence(F.lit(0), walls)))
+        .where(guest.bitwiseAND(walls) == guest)
+        .withColumn("cell", F.concat_ws(",", *cell))
         .select(*_CELL, "guest", "node", "copies", "embedding", "rotated")
     )
 
