@@ -4,8 +4,11 @@ import itertools
 
 import numpy as np
 
+from tests.costs import measured
+from tests.llm.support import by_id, embeddings
+from tests.llm.test_embedding_duplicates import brute_force_links, clouds
 from tests.support import physical_plan
-from userlake.llm.embedding_duplicates import _place_in_cells
+from userlake.llm.embedding_duplicates import _place_in_cells, embedding_duplicate_classes
 
 
 def test_vectors_are_placed_on_all_axes_without_interpreted_lambdas(spark):
@@ -22,3 +25,18 @@ def test_vectors_are_placed_on_all_axes_without_interpreted_lambdas(spark):
     ]
     assert sorted(placed.select("node", "cell", "guest").collect()) == sorted(expected)
     assert "lambdafunction" not in physical_plan(placed)
+
+
+def test_a_label_of_few_parts_is_not_shuffled_for_each_block(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(1000, 128)).astype(np.float32)
+    table = embeddings(spark, zip(range(1000), vectors, [0] * 1000))
+    with measured(spark, tmp_path) as costs:
+        classes = by_id(embedding_duplicate_classes(table, part_rows=600))
+    assert classes == {node: (0, node, True) for node in range(1000)}
+    assert costs.shuffled_rows < 8 * 1000
+
+
+def test_labels_with_and_without_a_grid_give_the_links_of_brute_force(spark):
+    vectors, labels = clouds(900, 30)
+    table = embeddings(spark, zip(range(900), vectors, labels))
+    assert by_id(embedding_duplicate_classes(table, part_rows=50)) == brute_force_links(vectors, labels)

@@ -8,6 +8,9 @@ A range join is spread over a grid. A vector near the upper wall of its cell is
 guest, and overfull cells are cut into parts that meet two at a time. A pair is judged only in the first block
 that finds it and in the lowest cell that holds both. Tasks can therefore count links and return a spanning
 forest instead of pairs.
+
+A grid sends each vector at least once per block. So where a scope's vectors make no more parts than they have
+blocks, they stay in one cell, and a meeting of two parts runs the range joins of all blocks.
 """
 
 import math
@@ -112,11 +115,14 @@ def _radius(min_cosine: float, blocks: int | Column) -> float | Column:
 
 
 def _place_in_cells(vectors: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
-    """A row for each vector, block and cell; ``guest`` has a bit for each axis on which it crossed a wall."""
+    """A row for each vector, block and cell; ``guest`` has a bit for each axis on which it crossed a wall.
+
+    A grid without axes has the same single cell in all blocks, so one row with a null ``block`` stands for them all.
+    """
     vectors = vectors.withColumn("length", F.size("embedding")).withColumn("space", F.xxhash64("scope", "length"))
-    needed = F.ceil(F.log(_SHRINKAGE_PER_AXIS, F.count("*") / cell_rows))
-    axes = F.least(F.greatest(needed, F.lit(0)), F.lit(_BLOCK_AXES)).cast("int").alias("axes")
-    blocks = (F.size("rotated") / _BLOCK_AXES).cast("int")
+    blocks, parts = F.ceil(F.col("length") / _BLOCK_AXES).cast("int"), F.count("*") / cell_rows
+    needed = F.least(F.ceil(F.log(_SHRINKAGE_PER_AXIS, parts)), F.lit(_BLOCK_AXES))
+    axes = F.when(parts > F.max(blocks), needed).otherwise(0).cast("int").alias("axes")
     radius, guest, walls = F.col("radius"), F.col("guest"), F.col("walls")
 
     # One expression per axis, because Spark compiles these but interprets lambdas over arrays.
@@ -129,7 +135,7 @@ def _place_in_cells(vectors: DataFrame, min_cosine: float, cell_rows: int) -> Da
     return (
         attach(vectors, vectors.groupBy("space").agg(axes), ["space"])
         .withColumn("radius", F.ceil(_radius(min_cosine, blocks)))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("block", F.explode_outer(F.when(F.col("axes") > 0, F.sequence(F.lit(0), blocks - 1))))
         .withColumn("walls", sum(bits))
         .withColumn("guest", F.explode(F.sequence(F.lit(0), walls)))
         .where(guest.bitwiseAND(walls) == guest)
@@ -152,9 +158,16 @@ def _link_tile(rows: pa.Table, min_cosine: float) -> pa.Table:
 
 
 def _candidates(rows: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Sweep along one axis for the pairs that this tile must judge; yields rows, columns and a mask of them."""
-    block, low, high = (rows[name][0].as_py() for name in ("block", "low", "high"))
+    """The pairs that this tile must judge, in its block or else in all; yields rows, columns and a mask of them."""
     points = matrix(rows["rotated"], np.float32).reshape(len(rows), -1, _BLOCK_AXES)
+    own_block = rows["block"][0].as_py()
+    for block in range(points.shape[1]) if own_block is None else [own_block]:
+        yield from _range_join(rows, points, block, min_cosine)
+
+
+def _range_join(rows: pa.Table, points: np.ndarray, block: int, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sweep along one axis for the tile's pairs that are near in ``block`` and in no earlier one."""
+    low, high = (rows[name][0].as_py() for name in ("low", "high"))
     guest, part = rows["guest"].to_numpy().astype(np.uint8), rows["part"].to_numpy()
     radius, sweep = _radius(min_cosine, points.shape[1]), points[:, block, -1]
     order = np.argsort(sweep)
