@@ -1,14 +1,18 @@
 """The embedding join moves and compares vectors no more than it must, and finds the same links on every route."""
 
 import itertools
+import math
+import re
 
 import numpy as np
+import pytest
 
 from tests.costs import measured
 from tests.llm.support import by_id, embeddings
 from tests.llm.test_embedding_duplicates import brute_force_links, clouds
 from tests.support import physical_plan
 from userlake.llm.embedding_duplicates import _place_in_cells, embedding_duplicate_classes
+from userlake.operators.skew import HOT_KEY_ROWS_SETTING
 
 
 def test_vectors_are_placed_on_all_axes_without_interpreted_lambdas(spark):
@@ -40,3 +44,20 @@ def test_labels_with_and_without_a_grid_give_the_links_of_brute_force(spark):
     vectors, labels = clouds(900, 30)
     table = embeddings(spark, zip(range(900), vectors, labels))
     assert by_id(embedding_duplicate_classes(table, part_rows=50)) == brute_force_links(vectors, labels)
+
+
+def test_vectors_are_sorted_by_their_hash_first(spark, as_if_large):
+    plan = physical_plan(embedding_duplicate_classes(embeddings(spark, [(1, [1, 0], 0), (2, [1, 0], 0)])))
+    assert set(re.findall(r"Sort \[(\w+)#.*embedding#", plan)) == {"digest"}
+
+
+@pytest.mark.parametrize("hot_key_rows", [20, 50_000])
+def test_crowds_of_copies_and_of_odd_rows_keep_one_row_per_id(spark, as_if_large, set_conf, hot_key_rows):
+    set_conf(HOT_KEY_ROWS_SETTING, str(hot_key_rows))
+    copies = [(vec_id, [3, zero, 1], 0) for vec_id, zero in enumerate([0.0, -0.0] * 20)]
+    odd = [(None, 0), ([], 0), ([0, 0, 0], 0), ([3, None, 1], 0), ([3, math.nan, 1], 0), ([3, 0, 1], None)] * 7
+    alone = [(vec_id, *row) for vec_id, row in enumerate([*odd, ([3, 0, 1], 1)], 100)]
+    table = embeddings(spark, [*copies, *alone, copies[5], (7, [2, 9, 9], 0), (None, [3, 0, 1], 0)])
+    expected = {row[0]: (39, 0, row[0] == 0) for row in copies} | {row[0]: (0, row[0], True) for row in alone}
+    # Rounding puts this vector's cosine with itself just below 1, so the copies link only by being equal.
+    assert by_id(embedding_duplicate_classes(table, min_cosine=1.0)) == expected

@@ -26,7 +26,7 @@ from userlake.llm.arrays import groups_of, unite
 from userlake.llm.frames import attach, tiles_of
 from userlake.llm.vectors import is_usable, matrix, one_row_per_id, squared_distances
 from userlake.operators.components import connected_components
-from userlake.operators.skew import lookup
+from userlake.operators.skew import find_hot_keys, lookup
 from userlake.session import materialize_table
 
 _BLOCK_AXES = 8
@@ -39,6 +39,8 @@ _SHRINKAGE_PER_AXIS = 1.6
 _PROBES_AT_ONCE = 256
 
 _CELL = ("scope", "length", "block", "cell")
+# What the copies of a vector share. Its hash leads, so that a sort seldom has to compare the vectors themselves.
+_VECTOR = ("digest", "scope", "embedding")
 
 
 def embedding_duplicate_classes(
@@ -56,10 +58,12 @@ def embedding_duplicate_classes(
     bounds the memory of a task and has no bearing on the result.
     """
     scope = F.lit(0) if within is None else F.col(within)
-    rows = materialize_table(one_row_per_id(embeddings.withColumn("scope", scope), "embedding", "scope"))
-    usable = rows.where(is_usable() & F.col("scope").isNotNull())
+    rows = one_row_per_id(embeddings.withColumn("scope", scope), "embedding", "scope")
+    digest = F.when(is_usable() & F.col("scope").isNotNull(), F.xxhash64("scope", "embedding"))
+    rows = materialize_table(rows.withColumn("digest", digest))
+    usable = rows.where(F.col("digest").isNotNull())
 
-    distinct = usable.groupBy("scope", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    distinct = usable.groupBy(*_VECTOR).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize_table(distinct.withColumn("rotated", F.arrow_udf(_rotate, "array<short>")("embedding")))
     tiles = _tiles(_place_in_cells(distinct, min_cosine, part_rows), part_rows).groupBy(*_CELL, "low", "high")
     found = tiles.applyInArrow(lambda members: _link_tile(members, min_cosine), "node long, root long, links long")
@@ -68,14 +72,13 @@ def embedding_duplicate_classes(
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     results = distinct.join(links, "node", "left").join(components, "node", "left").select(
-        "scope",
-        "embedding",
+        *_VECTOR,
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),
     )
-    linked = lookup(usable, results.where(F.col("n_links") > 0), ["scope", "embedding"])
+    linked = lookup(rows, results.where(F.col("n_links") > 0), _VECTOR, "left", find_hot_keys(rows, ["digest"]))
     component = F.coalesce("component_id", "vec_id")
-    return rows.select("vec_id").join(linked.drop("scope", "embedding"), "vec_id", "left").select(
+    return linked.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
