@@ -5,13 +5,14 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.costs import measured
 from tests.llm.support import by_id, embeddings
 from tests.llm.test_embedding_duplicates import brute_force_links, clouds
 from tests.support import physical_plan
-from userlake.llm.embedding_duplicates import _place_in_cells, embedding_duplicate_classes
+from userlake.llm.embedding_duplicates import _candidates, _place_in_cells, _rotate, embedding_duplicate_classes
 from userlake.operators.skew import HOT_KEY_ROWS_SETTING
 
 
@@ -61,3 +62,15 @@ def test_crowds_of_copies_and_of_odd_rows_keep_one_row_per_id(spark, as_if_large
     expected = {row[0]: (39, 0, row[0] == 0) for row in copies} | {row[0]: (0, row[0], True) for row in alone}
     # Rounding puts this vector's cosine with itself just below 1, so the copies link only by being equal.
     assert by_id(embedding_duplicate_classes(table, min_cosine=1.0)) == expected
+
+
+def test_a_tile_hands_on_each_near_pair_once_and_no_batch_without_one():
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(700, 64))
+    vectors[-5:] = vectors[:5] + 0.05 * random.normal(size=(5, 64))
+    alike = {"block": None, "low": 0, "high": 0, "part": 0, "guest": 0}
+    tile = {name: [value] * 700 for name, value in alike.items()} | {"rotated": _rotate(pa.array(list(vectors)))}
+    batches = list(_candidates(pa.table(tile), 0.98))
+    pairs = [sorted((left[row], right[column])) for left, right, near in batches for row, column in np.argwhere(near)]
+    assert [pairs.count([node, 695 + node]) for node in range(5)] == [1] * 5
+    assert all(near.any() for _, _, near in batches)

@@ -37,6 +37,7 @@ _CELL_RADII = 3
 # About how much each further axis of the grid shrinks its fullest cell.
 _SHRINKAGE_PER_AXIS = 1.6
 _PROBES_AT_ONCE = 256
+_ABOVE_DIAGONAL = ~np.tri(_PROBES_AT_ONCE, dtype=bool)
 
 _CELL = ("scope", "length", "block", "cell")
 # What the copies of a vector share. Its hash leads, so that a sort seldom has to compare the vectors themselves.
@@ -180,14 +181,22 @@ def _range_join(rows: pa.Table, points: np.ndarray, block: int, min_cosine: floa
         first = start if low == high else sweep[others].searchsorted(sweep[left[0]] - radius - 1)
         right = others[first : sweep[others].searchsorted(sweep[left[-1]] + radius + 1)]
         near = squared_distances(points[left, block], points[right, block]) <= radius**2
-        near &= guest[left, None] & guest[right] == 0
-        left, right, near = _without_blanks(left, right, np.triu(near, 1) if low == high else near)
+        if low == high:
+            # The probes themselves are the first columns; of those pairs, one side of the diagonal is enough.
+            near[:, : len(left)] &= _ABOVE_DIAGONAL[: len(left), : len(left)]
+        left, right, near = _without_blanks(left, right, near)
+        left, right, near = _without_blanks(left, right, near & (guest[left, None] & guest[right] == 0))
         for earlier in range(block):
+            if not near.size:
+                break
             near &= squared_distances(points[left, earlier], points[right, earlier]) > radius**2
             left, right, near = _without_blanks(left, right, near)
-        yield left, right, near
+        if near.size:
+            yield left, right, near
 
 
 def _without_blanks(left: np.ndarray, right: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, ...]:
-    rows, columns = mask.any(axis=1), mask.any(axis=0)
-    return left[rows], right[columns], mask[rows][:, columns]
+    rows = mask.any(axis=1)
+    mask = mask[rows]
+    columns = mask.any(axis=0)
+    return left[rows], right[columns], mask if columns.all() else mask.compress(columns, axis=1)
