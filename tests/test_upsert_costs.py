@@ -111,3 +111,34 @@ def test_a_first_load_without_users_leaves_the_table_empty(spark, lake, tmp_path
         seed_current_users(read_path(spark, str(source), "raw_users"), lake)
         for table in (job.table, current_users_table(lake)):
             assert (table.version(), table.read().select("id", "nome").collect()) == (number, expected)
+
+
+def test_a_later_batch_and_a_reader_each_scan_the_stored_users_once(spark, lake, tmp_path, as_if_large):
+    job = LatestUsers(lake)
+    job.store(numbered_records(spark, 5000), 0)
+    with measured(spark, tmp_path) as rewriting:
+        job.store(numbered_records(spark, 600, nome="'New'"), 1)
+    job.store(numbered_records(spark, 100, nome="'Newer'"), 2)
+    with measured(spark, tmp_path) as reading:
+        names = dict(job.result().groupBy("nome").count().collect())
+    assert names == {"Ana Luz": 4400, "New": 500, "Newer": 100}
+    assert rewriting.read_rows < 1.1 * 5600
+    assert reading.read_rows == 5100
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("n_others", [0, 200], ids=["rewritten", "waiting"])
+def test_the_greater_row_wins_and_else_the_later_also_with_nulls(spark, lake, set_conf, broadcast_limit, n_others):
+    def ranked(value, ranks):
+        rows = [(key, rank, value) for key, rank in ranks.items()]
+        return spark.createDataFrame(rows, "id long, rank int, value string")
+
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    stored = ranked("old", {None: 1, 1: 1, 2: 1, 3: 1, 4: 1, 5: None, 6: None} | dict.fromkeys(range(9, 9 + n_others)))
+    table = KeyedTable(lake, "things", "id", stored.schema, ["rank"])
+    table.upsert(stored)
+    table.upsert(ranked("new", {None: 2, 1: 0, 2: 1, 3: 2, 4: None, 5: 0, 6: None, 7: None, 8: 1}))
+    table.upsert(ranked(None, {3: 1, 8: 1}))
+    rows = table.read().select("id", "value").orderBy("id").collect()
+    assert rows[:9] == list(zip([None, *range(1, 9)], ["old", "old", "new", "new", "old", "new", "new", "new", None]))
+    assert len(rows) == 9 + n_others

Read the stored users once per later batch of stream_latest_users

Symptom: every rewrite after the first batch, and every read with upserts waiting, scanned and shuffled the stored table twice.
Evidence: with 1.9 million raw records fed two files at a time, each of the three later batches had two stages that read all stored users, for a semi join and an anti join.
Fix: when the upserted keys are too many to broadcast, an ordered KeyedTable picks each winner in one full outer join. Few keys still take the broadcast joins, which leave the stored rows in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 592 -> 484 s, shuffle 3.53 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 1.60 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3684 -> 3137 s, shuffle 55.05 -> 43.83 GB, spill 0.00 -> 0.00 GB, read 50.69 -> 25.71 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 562 -> 466 s, shuffle 3.49 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 1.60 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -76,7 +76,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table from :func:`materialize_table` is within the session's limit for broadcasts."""
+    """Whether a table of known size, as from :func:`materialize_table`, is within the limit for broadcasts."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from userlake.operators.records import latest_per_key
-from userlake.session import cached, empty_frame
+from userlake.session import cached, empty_frame, fits_broadcast
 from userlake.sources import filesystem
 from userlake.sources.lake import Lake, partition_replacer
 
@@ -162,11 +162,21 @@ class KeyedTable:
         """Only the stored rows that an upsert contests take part in the aggregation."""
         rivals = upserts
         if self.order:
+            # The two joins below leave the stored rows in place only while the keys can be broadcast.
+            if not fits_broadcast(upserts.select(self.key)):
+                return self._apply_in_one_join(upserts, stored)
             contested = stored.join(upserts, self.key, "left_semi")
             rivals = upserts.unionByName(contested.withColumn("upsert_no", F.lit(-1)))
         winners = latest_per_key(rivals, self.key, [*self.order, "upsert_no"]).drop("upsert_no")
         return stored.join(upserts, self.key, "left_anti").unionByName(winners).select(self.schema.names)
 
+    def _apply_in_one_join(self, upserts: DataFrame, stored: DataFrame) -> DataFrame:
+        old, new = stored, latest_per_key(upserts, self.key, [*self.order, "upsert_no"])
+        old_rank, new_rank = (F.struct(*(side[name] for name in self.order)) for side in (old, new))
+        stays = new[self.key].isNull() | (old_rank > new_rank)
+        pairs = old.join(new, old[self.key] == new[self.key], "full")
+        return pairs.select(*(F.when(stays, old[name]).otherwise(new[name]).alias(name) for name in self.schema.names))
+
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(n_buckets)).alias("bucket")
 
